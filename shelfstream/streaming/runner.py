@@ -19,10 +19,10 @@ class RunningJob:
     queries: Sequence[StreamingQuery]
     finish: Callable[[], DataFrame]
 
-    def wait(self) -> DataFrame:
-        """Block until the job ends and return its stored result. If one query fails, all stop."""
+    def wait(self, until: Callable[[], bool] = lambda: False) -> DataFrame:
+        """Block until the job ends or `until()` holds, then `stop`. If one query fails, all stop."""
         try:
-            while not any(query.awaitTermination(1) for query in self.queries):
+            while not (any(query.awaitTermination(1) for query in self.queries) or until()):
                 pass
         except Exception:
             self._halt()

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A comma and then a field: either quoted text, whose closing quote may be missing, or bare text.
-_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
+_FIELD = r',"?+((?<=")[^"]*(?:""[^"]*)*+|[^,]*)[^,]*'
 
 
 def split_fields(line: Column | str) -> Column:

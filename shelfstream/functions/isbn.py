@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfstream.functions.text import WHITE_SPACE_CLASS
+from shelfstream.functions.text import WHITE_SPACE
 
 _ISBN13_SHAPE = r"\A97[89][0-9]{10}\z"
 _ISBN10_SHAPE = r"\A[0-9]{9}[0-9Xx]\z"
@@ -15,7 +15,7 @@ _ISBN10_WEIGHTS = tuple(range(10, 0, -1))
 
 def compact(isbn: Column | str) -> Column:
     """The ISBN without white space and hyphens."""
-    return F.regexp_replace(isbn, f"[-{WHITE_SPACE_CLASS}]", "")
+    return F.translate(isbn, f"-{WHITE_SPACE}", "")
 
 
 def _weighted_sum(digits: Column, weights: Sequence[int]) -> Column:

@@ -1,28 +1,25 @@
 """Strict reading of JSON whose fields may be of any type, on top of Spark's variant type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.functions.evaluation import computed_once
+
 # How a variant spells the JSON values that count as empty; the last two come from 0e0 and -0e0.
 _EMPTY_VALUES = ("null", '""', "false", "[]", "{}", "0", "0.0", "-0.0")
 
 
-def json_object(text: Column | str) -> Column:
-    """The members of a JSON object as `map<string, variant>`; null for anything else.
+def with_members(rows: DataFrame, text: str) -> DataFrame:
+    """Add `members`: the JSON object in the column `text` as `map<string, variant>`, else null.
 
     An object that repeats a key is not valid. Spark stops reading after the first value and would
     accept `{} junk`, so the text is put in an array before its own hash: the hash comes back as the
     second element only if the text is exactly one value.
     """
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def members(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "map<string, variant>"))
-
-    # The lambda names the parsed value, so that both of its uses share one parse.
-    return F.get(F.transform(F.array(parsed), members), 0)
+    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
+    members = F.expr(f"IF({intact}, try_variant_get(_sealed, '$[0]', 'map<string, variant>'), NULL)")
+    return rows.withColumn("_sealed", sealed).withColumn("members", computed_once(members)).drop("_sealed")
 
 
 def json_string(value: Column) -> Column:

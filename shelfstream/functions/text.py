@@ -3,21 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space plus the separators U+001C to U+001F, as ranges of code points.
-_WHITE_SPACE_RANGES = (
-    (0x0009, 0x000D),
-    (0x001C, 0x0020),
-    (0x0085, 0x0085),
-    (0x00A0, 0x00A0),
-    (0x1680, 0x1680),
-    (0x2000, 0x200A),
-    (0x2028, 0x2029),
-    (0x202F, 0x202F),
-    (0x205F, 0x205F),
-    (0x3000, 0x3000),
+# Unicode White_Space plus the separators U+001C to U+001F, as characters and as a pattern.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 "
+    "           "
+    "    　"
 )
-WHITE_SPACE = "".join(chr(code) for low, high in _WHITE_SPACE_RANGES for code in range(low, high + 1))
-WHITE_SPACE_CLASS = "".join(rf"\u{low:04x}-\u{high:04x}" for low, high in _WHITE_SPACE_RANGES)
+_WORD = r"(?U)[^\s\x1c-\x1f]+"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -27,7 +19,7 @@ def trimmed(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of characters between white space, with case and punctuation kept."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE_CLASS}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def folded(text: Column | str) -> Column:

@@ -35,5 +35,6 @@ def segment_readers(
     if profiles.isEmpty():
         return profiles.selectExpr("login", "n_loans", "0 AS segment")
     points = profiles.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=n_segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=0).fit(points)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=n_segments, predictionCol="segment", solver="row", maxIter=100, tol=1e-3, seed=0).fit(points)
     return model.transform(points).select("login", "n_loans", "segment")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.casts import as_bigint, as_date, as_double
 from shelfstream.functions.csv_fields import field_at, split_fields, unescaped
+from shelfstream.functions.evaluation import computed_once
 from shelfstream.functions.text import trimmed
 from shelfstream.operators.catalogue import typed_holdings
 from shelfstream.operators.ordered import numbered
@@ -32,7 +33,7 @@ def _column_positions(lines: DataFrame) -> DataFrame:
 
 def records_by_position(lines: DataFrame) -> DataFrame:
     """Typed records whose fields bind to the catalogue's columns in order, whatever the header says."""
-    fields = lines.where(_IS_RECORD).select(split_fields("line").alias("fields"))
+    fields = lines.where(_IS_RECORD).select(computed_once(split_fields("line")).alias("fields"))
     columns = (field_at("fields", place).alias(name) for place, name in enumerate(CATALOGUE_COLUMNS))
     return typed_holdings(fields.select(*columns))
 
@@ -51,7 +52,7 @@ def records_by_name(lines: DataFrame, with_row_seq: bool = False) -> DataFrame:
     }
     return (
         lookup(records, _column_positions(lines), ["file_name"], hot=large_files)
-        .withColumn("fields", split_fields("line"))
+        .withColumn("fields", computed_once(split_fields("line")))
         .withColumns(columns)
         .drop("line", "fields", "positions")
     )

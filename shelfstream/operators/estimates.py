@@ -94,7 +94,9 @@ def frequent_words(lines: DataFrame, share: float = 0.001, error: float = 0.0001
         occurrences(lines, "line")
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(merged, "sum(n) AS n_total")
+        # Grouped by a constant, because combining no sketches at all is an error.
+        .groupBy(F.lit(True))
+        .agg(F.expr(merged), F.expr("sum(n) AS n_total"))
         .selectExpr("inline(words) AS (word, estimate)", "n_total")
         .where(F.col("estimate") >= F.col("n_total") * (share - error))
     )

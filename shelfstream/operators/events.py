@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.functions.casts import as_bigint, as_timestamp, stamp
-from shelfstream.functions.json_values import is_empty_json, json_object, json_string, json_whole_part
+from shelfstream.functions.json_values import is_empty_json, json_string, json_whole_part, with_members
 from shelfstream.functions.text import trimmed
 from shelfstream.operators.stock import with_deltas
 from shelfstream.schemas import LOAN, RETURN
@@ -15,11 +15,6 @@ from shelfstream.schemas import LOAN, RETURN
 REQUIRED_FIELDS = ("isbn", "action", "login")
 
 
-def _with_members(rows: DataFrame, text: str) -> DataFrame:
-    # Filters are not pushed below a generator, where each would parse the text once more.
-    return rows.withColumn("members", F.explode(F.array(json_object(text))))
-
-
 def _member(name: str) -> Column:
     return F.expr(f"members['{name}']")
 
@@ -53,7 +48,7 @@ def validate(submissions: DataFrame) -> DataFrame:
         "stamp": stamp("received_at"),
     }
     return (
-        _with_members(submissions, "body")
+        with_members(submissions, "body")
         .withColumns(findings)
         .withColumn("status", F.expr(status))
         .selectExpr(
@@ -88,7 +83,7 @@ def decode(messages: DataFrame) -> DataFrame:
              WHEN isbn IS NULL THEN 'bad_isbn'
              WHEN action IS NULL OR action NOT IN ('{LOAN}', '{RETURN}') THEN 'unknown_action' END
     """
-    decoded = _with_members(messages, "msg_value").withColumns(fields).withColumn("reason", F.expr(reason))
+    decoded = with_members(messages, "msg_value").withColumns(fields).withColumn("reason", F.expr(reason))
     return with_deltas(decoded.drop("members"))
 
 

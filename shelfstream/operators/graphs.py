@@ -1,18 +1,26 @@
-"""Iterative graph algorithms. Every iteration is stored, so a lost executor costs at most one of them."""
+"""Iterative graph algorithms. They store their state as they go, so a lost executor costs little."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.skew import find_hot_keys, lookup
 from shelfstream.scratch import cached, materialize, release
 from shelfstream.session import shuffle_partitions
 
+_POOL = -1
+_ITERATIONS_PER_SAVE = 5
+
 
 def star_links(members: DataFrame) -> DataFrame:
-    """From `(key, node)` rows, links `(a, b)` that join all nodes of a key: one per node, not per pair."""
-    hubs = members.groupBy("key").agg(F.expr("min(node) AS hub"), F.expr("max(node) AS last"))
-    linked = lookup(members, hubs.where("hub <> last").drop("last"), ["key"], "inner")
-    return linked.where("node <> hub").selectExpr("node AS a", "hub AS b")
+    """Links `(a, b)` that join each `node` to those equal in the other columns: one per node, not per pair."""
+    key = [name for name in members.columns if name != "node"]
+    shared = members.groupBy(*key).count().where("count > 1")
+    common_keys = find_hot_keys(members, key)
+    linked = materialize(lookup(members, shared, key, "semi", common_keys))
+    hubs = linked.groupBy(*key).agg(F.expr("min(node) AS b"))
+    return lookup(linked, hubs, key, "inner", common_keys).selectExpr("node AS a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,35 +59,51 @@ def page_rank(
     The links are shuffled once and stay cached; only scores move in an iteration. A node with many
     links has them spread over several lanes, and sends its score to each lane.
     """
-    outgoing = links.groupBy("node").agg(
-        F.expr("sum(weight) AS total"), F.expr(f"ceil(count(*) / {links_per_lane}) AS n_lanes")
+    outgoing = links.groupBy("node").agg(F.expr("sum(weight) AS total"), F.expr("count(*) AS n_links"))
+    index = materialize(
+        nodes.join(outgoing, "node", "left").selectExpr(
+            "node",
+            "monotonically_increasing_id() AS id",
+            f"ifnull(n_links, 0) DIV {links_per_lane} + 1 AS n_lanes",
+            "total",
+            f"IF(total IS NULL, 1, 1 - {damping}D) AS pooled",
+        )
     )
-    routes = (
-        lookup(links, outgoing, ["node"], "inner")
-        .selectExpr("node", "pmod(xxhash64(target), n_lanes) + 1 AS lane", "target", "weight / total AS share")
-        .repartition(shuffle_partitions(links.sparkSession), "node", "lane")
-        .sortWithinPartitions("node", "lane")
+    n_nodes = max(index.count(), 1)
+    pool = (f"{_POOL} AS id", f"{n_nodes // links_per_lane + 1} AS n_lanes")
+    scores = index.selectExpr("id", "n_lanes", f"1 / {n_nodes} AS score").union(
+        index.selectExpr(*pool, f"sum(pooled) / {n_nodes}")
     )
-    state = materialize(nodes.join(outgoing, "node", "left").selectExpr("node", "n_lanes", "0D AS inflow"))
-    n_nodes = max(state.count(), 1)
-
-    def scores(passed_on: float) -> DataFrame:
-        # Scores sum to 1, so whatever did not follow a link is shared equally.
-        return state.withColumn("score", F.col("inflow") * damping + (1 - damping * passed_on) / n_nodes)
-
-    passed_on = 0.0
+    routes = _routes(index, links, pool, n_nodes).repartition(shuffle_partitions(links.sparkSession), "id", "lane")
     with cached(routes):
-        for _ in range(iterations):
-            senders = scores(passed_on).selectExpr("node", "explode(sequence(1L, n_lanes)) AS lane", "score")
-            sent = routes.join(senders, ["node", "lane"]).selectExpr("target", "NULL", "score * share")
-            total = Observation()
-            following = materialize(
-                state.selectExpr("node", "n_lanes", "0D AS inflow")
-                .union(sent)
-                .groupBy("node")
-                .agg(F.expr("max(n_lanes) AS n_lanes"), F.expr("sum(inflow) AS inflow"))
-                .observe(total, F.expr("sum(inflow) AS inflow"))
+        for done in range(1, iterations + 1):
+            scores = (
+                scores.selectExpr("id", "explode(sequence(0, n_lanes - 1)) AS lane", "score")
+                .hint("shuffle_hash")
+                .join(routes, ["id", "lane"])
+                .groupBy(F.expr("target_id AS id"), F.expr("target_lanes AS n_lanes"))
+                .agg(F.expr("sum(score * share) AS score"))
             )
-            release(state)
-            state, passed_on = following, total.get.get("inflow") or 0.0
-    return scores(passed_on).select("node", "score")
+            if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
+                scores = materialize(scores)
+    return index.join(scores, "id").select("node", "score")
+
+
+def _routes(index: DataFrame, links: DataFrame, pool: Sequence[str], n_nodes: int) -> DataFrame:
+    """The `share` of its score that each node sends to each other in one iteration.
+
+    What is spread over all nodes comes from a pool. Whatever a node receives, the part of it that the
+    node will leave to the pool is sent there in the same iteration, so the pool is never one behind
+    and no iteration has to wait for a total.
+    """
+    targets = index.selectExpr("node AS target", "id AS target_id", "n_lanes AS target_lanes", "pooled AS leaves")
+    linked = lookup(links, index, ["node"], "inner").selectExpr(
+        "id", "n_lanes", "target", "(1 - pooled) * weight / total AS share"
+    )
+    to_nodes = materialize(
+        lookup(linked, targets, ["target"], "inner", find_hot_keys(links, ["target"]))
+        .unionByName(targets.selectExpr("*", *pool, f"1 / {n_nodes} AS share"))
+        .selectExpr("id", "pmod(xxhash64(target), n_lanes) AS lane", "target_id", "target_lanes", "share", "leaves")
+    )
+    to_pool = to_nodes.groupBy("id", "lane").agg(F.expr("sum(share * leaves) AS share"))
+    return to_nodes.drop("leaves").union(to_pool.selectExpr("id", "lane", *pool, "share"))

@@ -8,26 +8,28 @@ from shelfstream.functions.text import folded, name_form, trimmed
 from shelfstream.operators.graphs import connected_components, star_links
 from shelfstream.operators.skew import lookup
 from shelfstream.scratch import materialize
+from shelfstream.session import shuffle_partitions
 
+_EDIT_KEY = ["key_high", "key_low"]
 
-def _one_edit_keys(text: str) -> str:
-    """SQL for an array of keys, of which two texts share one exactly if they are at most one edit apart.
 
-    A key is the text with a blank in one place, either over a character or between two. It is stored
-    as a 128-bit digest, so a long text gives many keys but not long ones.
-    """
-    blanked = f"concat(place DIV 2, ':', left({text}, place DIV 2), substr({text}, (place + 3) DIV 2))"
-    return f"transform(sequence(0, 2 * length({text})), place -> unhex(md5({blanked})))"
-
-
-def _swap_keys(text: str) -> str:
-    """SQL for the digests of the text with each two neighbours swapped."""
-    swapped = f"overlay({text}, reverse(substr({text}, place, 2)), place)"
-    return f"transform(sequence(1, greatest(length({text}) - 1, 1)), place -> {_whole_key(swapped)})"
+def _with_edit_keys(rows: DataFrame, text: str, swaps: bool = False) -> DataFrame:
+    """Repeat each row with every key of its `text`. Texts share a key if they are at most one edit apart.
 
-
-def _whole_key(text: str) -> str:
-    return f"unhex(md5(concat('=', {text})))"
+    A key is the text with a blank in one place, over a character or between two. With `swaps`, there
+    are also keys with two neighbours put in order. A key is stored as 128 bits of hash, so a long
+    text gives many keys but not long ones.
+    """
+    pair = f"substr({text}, place + 1, 2)"
+    marker = f"IF(width = 2, concat('~', least({pair}, reverse({pair}))), '')"
+    pieces = f"place, left({text}, place), {marker}, substr({text}, place + width + 1)"
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession))
+        .selectExpr("*", f"explode(sequence(0, {2 if swaps else 1})) AS width")
+        .where(f"width <= length({text})")
+        .selectExpr("*", f"explode(sequence(0, length({text}) - width)) AS place")
+        .selectExpr(*rows.columns, f"xxhash64({pieces}) AS key_high", f"xxhash64(1, {pieces}) AS key_low")
+    )
 
 
 def isbn_spellings(catalogue: DataFrame, movements: DataFrame) -> DataFrame:
@@ -60,17 +62,11 @@ def suggest_isbns(books: DataFrame, movements: DataFrame) -> DataFrame:
         .join(catalogued, "isbn", "anti")
         .withColumn("typed", compact("isbn"))
     )
-    index = (
-        catalogued.groupBy("known")
-        .agg(F.expr("count(*) AS n_books"), F.expr("min(isbn) AS lowest"))
-        .selectExpr("*", f"explode(array_append({_one_edit_keys('known')}, {_whole_key('known')})) AS key")
-    )
+    known = catalogued.groupBy("known").agg(F.expr("count(*) AS n_books"), F.expr("min(isbn) AS lowest"))
     nearest = (
-        unknown.select("typed")
-        .distinct()
-        .selectExpr("typed", f"explode(concat({_one_edit_keys('typed')}, {_swap_keys('typed')})) AS key")
-        .join(index, "key")
-        .drop("key")
+        _with_edit_keys(unknown.select("typed").distinct(), "typed", swaps=True)
+        .join(_with_edit_keys(known, "known", swaps=True), _EDIT_KEY)
+        .drop(*_EDIT_KEY)
         .distinct()
         .groupBy("typed", F.expr("IF(typed = known, 0, 1) AS distance"))
         .agg(F.expr("sum(n_books) AS n_candidates"), F.expr("min(lowest) AS suggestion"))
@@ -114,7 +110,7 @@ def author_spellings(catalogue: DataFrame) -> DataFrame:
         .where("node <> ''")
         .withColumn("form", name_form("node"))
     )
-    keys = materialize(names.selectExpr("node", f"explode({_one_edit_keys('form')}) AS key"))
+    keys = materialize(_with_edit_keys(names, "form").selectExpr("node", *_EDIT_KEY))
     clustered = _with_cluster_facts(
         names.drop("form"), keys, "min_by(node, (-n_holdings, node)) AS canonical", "count(*) AS n_spellings"
     )

@@ -35,6 +35,11 @@ class OrderedGroups:
         """The rows with all columns added so far."""
         return self.parts.drop(PART)
 
+    @property
+    def hot_parts(self) -> DataFrame:
+        """The rows of the groups that were split. Picking them by key lets the filter run at the scan."""
+        return self.parts.where(self.hot.include(self.keys)) if self.keys else self.parts
+
     def attach(self, table: DataFrame) -> "OrderedGroups":
         """Left-join a table with one row per key, sharing the shuffle of the windows."""
         if self.hot:
@@ -66,10 +71,8 @@ class OrderedGroups:
 
     def _carried(self, totals: dict[str, tuple[str, str]]) -> DataFrame:
         """For each part of a hot group, the totals over the parts before it."""
-        per_part = (
-            self.parts.where(f"{PART} > 0")
-            .groupBy(*self._task_keys)
-            .agg(*(F.expr(f"{function}({value}) AS {name}") for name, (function, value) in totals.items()))
+        per_part = self.hot_parts.groupBy(*self._task_keys).agg(
+            *(F.expr(f"{function}({value}) AS {name}") for name, (function, value) in totals.items())
         )
         carried = (
             _preceding(function, name, self.keys, [PART]).alias(f"_carried_{name}")
@@ -91,17 +94,14 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Group `rows` by `keys` and order them by the SQL expressions `order`, splitting hot groups."""
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    part = F.lit(0)
-    if hot:
-        is_hot = hot.include(keys)
-        part = F.when(is_hot, _part_number(rows.where(is_hot), order, hot.n_rows)).otherwise(0)
-    return OrderedGroups(rows.withColumn(PART, part), keys, order, hot)
+    parts = _with_parts(rows, hot.include(keys), order, hot.n_rows) if hot else rows.withColumn(PART, F.lit(0))
+    return OrderedGroups(parts, keys, order, hot)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in a total `order`. They are read several times, so pass stored rows."""
-    parts = rows.withColumn(PART, _part_number(rows, order, rows.count()))
-    table = OrderedGroups(parts, [], order, HotKeys((), 0))
+    parts = _with_parts(rows, F.lit(True), order, rows.count())
+    table = OrderedGroups(parts, [], order, HotKeys())
     return table.earlier(**{name: ("sum", "1")}).derive(**{name: f"{name} + 1"}).rows
 
 
@@ -121,23 +121,23 @@ def _preceding(function: str, value: str, keys: Sequence[str], order: Sequence[s
     return F.expr(f"ifnull({total}, 0)" if function == "sum" else total)
 
 
-def _part_number(rows: DataFrame, order: Sequence[str], n_rows: int) -> Column:
-    """A number from 1 to `n_parts` that never falls along `order` and cuts `rows` into similar parts.
+def _with_parts(rows: DataFrame, to_split: Column, order: Sequence[str], n_rows: int) -> DataFrame:
+    """Cut the about `n_rows` rows `to_split` into similar parts, numbered from 1 along `order`.
 
     The cut points are quantiles of a small sample. They enter the plan as a constant, so every
-    stage and every retried task agrees on them.
+    stage and every retried task agrees on them, and each row finds its part by binary search.
     """
     parts = n_parts(rows.sparkSession)
-    position = F.struct(*(F.expr(f"{term} AS by_{index}") for index, term in enumerate(order)))
+    position = F.expr(f"struct({', '.join(f'{term} AS by_{index}' for index, term in enumerate(order))})")
     fraction = min(1.0, _SAMPLED_PER_PART * parts / max(n_rows, 1))
-    sample = rows.sample(fraction, seed=0).select(position.alias("position"))
+    sample = rows.where(to_split).sample(fraction, seed=0).select(position.alias("position"))
     quantiles = f"filter(sorted, (cut, index) -> index > 0 AND index % ceil(size(sorted) / {parts}) = 0)"
     sorted_sample = sample.selectExpr("sort_array(collect_list(position)) AS sorted")
     as_text = sorted_sample.selectExpr(f"to_json({quantiles})").first()[0]
     cuts = F.sort_array(F.from_json(F.lit(as_text), ArrayType(sample.schema["position"].dataType)))
 
-    def bisect(part: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, part + step - 2) <= position, part + step).otherwise(part)
-
-    steps = [2**power for power in reversed(range(parts.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(1), bisect)
+    placed = rows.withColumns({PART: to_split.cast("int"), "_at": F.when(to_split, position), "_cuts": cuts})
+    for power in reversed(range((parts - 1).bit_length())):
+        further = f"{PART} + IF(get(_cuts, {PART} + {2**power - 2}) <= _at, {2**power}, 0)"
+        placed = placed.withColumn(PART, F.expr(further))
+    return placed.drop("_at", "_cuts")

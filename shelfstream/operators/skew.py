@@ -21,6 +21,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 PART = "_part"
 
 _SAMPLED_PER_HOT_KEY = 100
+_BYTES_PER_ROW = 100
 _NUMBERS_PER_ROW = 10_000
 
 
@@ -33,8 +34,8 @@ def n_parts(spark: SparkSession) -> int:
 class HotKeys:
     """The hashes of the keys that are too large for one task, and about how many rows they hold."""
 
-    hashes: tuple[int, ...]
-    n_rows: int
+    hashes: tuple[int, ...] = ()
+    n_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -54,11 +55,21 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `rows.explain("cost")` shows, by which Spark also decides on broadcasts."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys hold over 1/`n_parts` of the rows; so there are fewer than that."""
+    """Estimate from a sample which keys hold over 1/`n_parts` of the rows; so there are fewer than that.
+
+    Rows that would all fit one task, such as a small micro-batch, are not sampled.
+    """
     spark = rows.sparkSession
     parts = n_parts(spark)
     least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    if _estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
+        return HotKeys()
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     sample = rows.sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(parts + 1))

@@ -32,7 +32,7 @@ def strict_replay(opening: DataFrame, movements: DataFrame) -> DataFrame:
     walks = _walk(books.parts.withColumn("start", F.col("opening")))
     if books.hot:
         walks = materialize(walks)
-        settled = _settle(books.parts.where(f"{PART} > 0"), walks.where(f"{PART} > 0"))
+        settled = _settle(books.hot_parts, walks.where(f"{PART} > 0"))
         walks = walks.where(f"{PART} = 0").unionByName(settled)
     return (
         walks.groupBy("isbn")

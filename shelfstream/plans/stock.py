@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfstream import schemas
 from shelfstream.operators.catalogue import consolidate
 from shelfstream.operators.stock import apply_summaries, rebase_changes, replay, summarize
-from shelfstream.scratch import materialize, release
+from shelfstream.scratch import cached, materialize, release
 from shelfstream.sources.reports import write_table
 from shelfstream.sources.snapshots import load_snapshot, read_snapshot_files, snapshot_stock, write_snapshot
 from shelfstream.sources.stored import BatchLog, KeyedTable
@@ -71,8 +71,8 @@ def merge_months(
     summaries = materialize(summarize(log, ["isbn", "month_start"]).sortWithinPartitions("month_start"))
     for (month,) in sorted(summaries.select("month_start").distinct().collect()):
         number = month.year * 100 + month.month
-        merged = apply_summaries(stock.read(), summaries.where(f"month_start = DATE'{month}'"))
-        history.append(merged.withColumn("stock_after", F.col("stock_actuel")), number)
-        stock.upsert(merged.fillna(0, "stock_initial"), number)
+        with cached(apply_summaries(stock.read(), summaries.where(f"month_start = DATE'{month}'"))) as merged:
+            history.append(merged.withColumn("stock_after", F.col("stock_actuel")), number)
+            stock.upsert(merged.fillna(0, "stock_initial"), number)
     release(summaries)
     return history.read()

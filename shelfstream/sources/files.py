@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,6 +22,11 @@ class Location:
         """The number of folders from the root of the file system down to here."""
         return self._system.makeQualified(self._path).depth()
 
+    def mounted_path(self) -> str | None:
+        """The ordinary path of a `file:` location, such as a network mount; None on other file systems."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -33,18 +39,26 @@ class Location:
         self._system.delete(self._path, True)
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark listed for a scan, empty files included."""
+    spark = scan.sparkSession
+    # `inputFiles()` would fetch the names from the JVM one call at a time.
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n\n", scan._jdf.inputFiles()).split()
+    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+
+
+def _percent_decoded(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def file_name(spark: SparkSession, folder: str, uri: Column | str) -> Column:
-    """The name of the file at `uri`: its path below `folder`, unless a `file=<name>` folder names it.
+def file_name(spark: SparkSession, folder: str, uri: str) -> Column:
+    """The name of the file in the column `uri`: its path below `folder`, unless `file=<name>` is part of that.
 
     Spark cannot choose the names of the files it writes, so files exported by a Spark job lie in
     partition folders that carry their URL-encoded name.
     """
-    above = rf"\A[^:/]+:(//[^/]*)?(/[^/]+(?=/)){{0,{Location(spark, folder).depth()}}}/"
-    below = _percent_decoded(F.regexp_replace(uri, above, ""))
-    named = r"(?:\A|/)file=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/"
-    exported = F.url_decode(_percent_decoded(F.regexp_extract(below, named, 1)))
-    return F.when(below.rlike(named), exported).otherwise(below)
+    above = f"^[^:/]+:(//[^/]*)?(/[^/]+(?=/)){{0,{Location(spark, folder).depth()}}}/"
+    below = _percent_decoded(f"regexp_replace({uri}, '{above}', '')")
+    named = "(?:^|/)file=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)"
+    exported = _percent_decoded(f"regexp_extract({below}, '{named}')")
+    return F.expr(f"IF({below} RLIKE '{named}', url_decode({exported}), {below})")

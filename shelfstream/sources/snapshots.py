@@ -6,13 +6,12 @@ Snapshots are therefore written as many files of bounded size.
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions.json_values import json_integer, json_object
+from shelfstream.functions.json_values import json_integer, with_members
 from shelfstream.scratch import cached, materialize
-from shelfstream.sources.files import file_name
+from shelfstream.sources.files import file_name, listed_files
 from shelfstream.sources.reports import write_table
 
 COUNTERS = ("stock_initial", "stock_actuel")
@@ -28,13 +27,10 @@ def load_snapshot(spark: SparkSession, snapshot: str, unreadable: str) -> DataFr
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """`parse_snapshot_files` of every file below `folder`, each read once."""
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    parsed = parse_snapshot_files(
-        texts.select(file_name(spark, folder, "_metadata.file_path"), "value").toDF("file_name", "content")
-    )
+    name = file_name(spark, folder, "uri").alias("file_name")
+    files = texts.selectExpr("_metadata.file_path AS uri", "value AS content").select(name, "content")
     # A scan passes over files of length zero, which an interrupted save leaves behind.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
-    names = listed.select(file_name(spark, folder, "uri").alias("file_name"))
-    return materialize(names.join(parsed, "file_name", "left"))
+    return materialize(listed_files(texts).select(name).join(parse_snapshot_files(files), "file_name", "left"))
 
 
 def parse_snapshot_files(files: DataFrame) -> DataFrame:
@@ -45,7 +41,8 @@ def parse_snapshot_files(files: DataFrame) -> DataFrame:
             *(json_integer(F.try_variant_get(entry, f"$.{name}", "variant")).alias(name) for name in COUNTERS)
         )
 
-    return files.select("file_name", F.transform_values(json_object("content"), counters).alias("entries"))
+    entries = F.transform_values("members", counters).alias("entries")
+    return with_members(files, "content").select("file_name", entries)
 
 
 def snapshot_stock(parsed: DataFrame) -> DataFrame:

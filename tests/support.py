@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -9,8 +10,11 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfstream.sources.stored import BatchLog
 from shelfstream.sources.tables import TABLE_SCHEMAS, table_path
 
+CRASH = "crash staged by the test"
+
 
 def table(spark, schema, rows):
     """A DataFrame of tuples. Tuples that are too short end in nulls."""
@@ -75,3 +79,28 @@ def setting(spark, key, value):
         yield
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+@contextmanager
+def crashing_writes():
+    """Make every job die right after it has stored a batch in any one table."""
+    append = BatchLog.append
+
+    def append_and_crash(log, rows, batch):
+        is_new = batch not in log.batches
+        append(log, rows, batch)
+        if is_new:
+            raise OSError(CRASH)
+
+    with patch.object(BatchLog, "append", append_and_crash):
+        yield
+
+
+def until_it_succeeds(run):
+    """Start `run` again after each crash of `crashing_writes`."""
+    while True:
+        try:
+            return run()
+        except Exception as error:
+            if CRASH not in str(error):
+                raise

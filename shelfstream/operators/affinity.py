@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from shelfstream.operators.graphs import page_rank
 from shelfstream.operators.loans import reader_loans
 from shelfstream.operators.ordered import ordered_groups, top_k
-from shelfstream.operators.pairs import shared_groups
+from shelfstream.operators.pairs import MASK_BITS, shared_groups
 from shelfstream.operators.skew import lookup
 from shelfstream.scratch import materialize
 
-# This many of the busiest readers never have their books paired; the work for them is 4 to this power.
-_UNPAIRED_READERS = 8
-
 
 def co_borrowed(movements: DataFrame, k: int = 10, least_readers: int = 2) -> DataFrame:
     """For each book, exactly the `k` others that share most readers with it.
@@ -21,13 +18,13 @@ def co_borrowed(movements: DataFrame, k: int = 10, least_readers: int = 2) -> Da
     others with the same bits are alike but for their ISBN, so only the lowest few can make its list.
     """
     readers = materialize(reader_loans(movements).selectExpr("login AS group", "isbn AS item").distinct())
-    books, pairs = shared_groups(readers, least_readers, _UNPAIRED_READERS)
+    books, pairs = shared_groups(readers, least_readers, MASK_BITS)
     best_first = ["n_common DESC", "b"]
     paired = pairs.selectExpr("inline(array((a, b), (b AS a, a AS b)))", "n_common")
 
     read_by_busiest = books.where(f"bit_count(mask) >= {least_readers}")
     lowest = top_k(read_by_busiest, ["mask"], ["item"], k + 1).selectExpr(
-        "struct(item, n_groups, mask) AS b", f"explode(sequence(0, {2**_UNPAIRED_READERS - 1})) AS mask"
+        "struct(item, n_groups, mask) AS b", f"explode(sequence(0, {2**MASK_BITS - 1})) AS mask"
     )
     shared = lowest.withColumn("n_common", F.expr("bit_count(mask & b.mask)"))
     best_for_mask = top_k(shared.where(f"n_common >= {least_readers}"), ["mask"], best_first, k + 1)
@@ -58,14 +55,12 @@ def frequent_sets(movements: DataFrame, least_baskets: int = 3) -> DataFrame:
     """
     loans = reader_loans(movements).selectExpr("(login, date(logged_at) AS day) AS group", "isbn AS item")
     baskets = materialize(loans.distinct())
-    _, pairs = shared_groups(baskets, least_baskets, n_unpaired=min(least_baskets - 1, 30))
-    rarer_first = "a.n_groups <= b.n_groups"
-    pairs = materialize(
-        pairs.selectExpr(f"IF({rarer_first}, a, b) AS a", f"IF({rarer_first}, b, a) AS b", "n_common")
-    )
+    _, pairs = shared_groups(baskets, least_baskets, n_unpaired=least_baskets - 1)
 
-    links = pairs.drop("n_common")
-    candidates = lookup(links, links.toDF("b", "c"), ["b"], "inner").join(links.toDF("a", "c"), ["a", "c"])
+    a_is_rarer = "(a.n_groups, a.item) < (b.n_groups, b.item)"
+    links = materialize(pairs.selectExpr(f"IF({a_is_rarer}, a, b) AS a", f"IF({a_is_rarer}, b, a) AS b"))
+    paths = lookup(links, links.toDF("b", "c"), ["b"], "inner")
+    candidates = materialize(paths.join(links.toDF("a", "c"), ["a", "c"]))
     found = lookup(baskets, candidates.withColumn("item", F.expr("a.item")), ["item"], "inner")
     for member in "bc":
         found = found.withColumn("item", F.expr(f"{member}.item")).join(baskets, ["group", "item"], "semi")

@@ -11,9 +11,9 @@ from shelfstream.functions.csv_fields import field_at, split_fields, unescaped
 from shelfstream.functions.evaluation import computed_once
 from shelfstream.functions.text import trimmed
 from shelfstream.operators.catalogue import typed_holdings
-from shelfstream.operators.ordered import numbered
-from shelfstream.operators.skew import find_hot_keys, lookup
+from shelfstream.operators.skew import lookup
 from shelfstream.schemas import CATALOGUE_COLUMNS
+from shelfstream.scratch import materialize
 
 _IS_RECORD = "line_no <> 1 AND line <> ''"
 
@@ -38,20 +38,15 @@ def records_by_position(lines: DataFrame) -> DataFrame:
     return typed_holdings(fields.select(*columns))
 
 
-def records_by_name(lines: DataFrame, with_row_seq: bool = False) -> DataFrame:
-    """Text records whose fields bind by their file's header; what is missing is empty.
-
-    `with_row_seq` numbers them from 1 by file name and line, which costs a shuffle.
-    """
-    records = lines.where(_IS_RECORD)
-    large_files = find_hot_keys(records, ["file_name"])
-    if with_row_seq:
-        records = numbered(records, ["file_name", "line_no"], "row_seq")
+def records_by_name(lines: DataFrame) -> DataFrame:
+    """Text records whose fields bind by their file's header; what is missing is empty."""
+    # Stored, so that Spark knows their true size and need not shuffle the lines to find out.
+    positions = materialize(_column_positions(lines))
     columns = {
         name: field_at("fields", F.expr(f"positions[{place}]")) for place, name in enumerate(CATALOGUE_COLUMNS)
     }
     return (
-        lookup(records, _column_positions(lines), ["file_name"], hot=large_files)
+        lookup(lines.where(_IS_RECORD), positions, ["file_name"])
         .withColumn("fields", computed_once(split_fields("line")))
         .withColumns(columns)
         .drop("line", "fields", "positions")

@@ -30,7 +30,8 @@ def shelf(books: DataFrame, stock: DataFrame | None = None) -> DataFrame:
     return isbns.join(stock.selectExpr("isbn", "stock_actuel"), "isbn", "left").fillna(0, "stock_actuel")
 
 
-def _loans_and_returns(requests: DataFrame) -> DataFrame:
+def loans_and_returns(requests: DataFrame) -> DataFrame:
+    """The borrow and return requests, with the ISBN as the desk reads it."""
     typed_isbn = F.when(F.col("route") == RETURN_ROUTE, trimmed("isbn")).otherwise(F.col("isbn"))
     return (
         requests.where(f"route IN ('{BORROW_ROUTE}', '{RETURN_ROUTE}')")
@@ -52,7 +53,7 @@ def judge_by_snapshot(requests: DataFrame, on_shelf: DataFrame) -> DataFrame:
     }
     if_accepted = (f"IF(status = 'accepted', {value}, NULL) AS {name}" for name, value in event.items())
     return (
-        lookup(_loans_and_returns(requests), on_shelf.selectExpr("isbn", "stock_actuel AS on_shelf"), ["isbn"])
+        lookup(loans_and_returns(requests), on_shelf.selectExpr("isbn", "stock_actuel AS on_shelf"), ["isbn"])
         .withColumn("status", F.expr(_STATUS))
         .selectExpr("request_id", "route", "isbn", "status", *if_accepted)
     )
@@ -66,7 +67,7 @@ def judge_in_turn(requests: DataFrame, on_shelf: DataFrame) -> DataFrame:
     """
     floor = "least(opening + returned, 0)"
     return (
-        ordered_groups(_loans_and_returns(requests).fillna("", "isbn"), ["isbn"], ["request_id"])
+        ordered_groups(loans_and_returns(requests).fillna("", "isbn"), ["isbn"], ["request_id"])
         .attach(on_shelf.selectExpr("isbn", "stock_actuel AS opening"))
         .derive(delta=f"IF(route = '{BORROW_ROUTE}', -1, 1)")
         .earlier(net=("sum", "delta"), returned=("sum", "greatest(delta, 0)"))

@@ -30,9 +30,11 @@ def validate(submissions: DataFrame) -> DataFrame:
     The message keeps all of the body's fields, but its `timestamp` becomes the time of receipt.
     Neither the action nor the book is checked here.
     """
-    stamped = """to_json(map_concat(
-        map_filter(members, (name, value) -> name <> 'timestamp'), map('timestamp', CAST(stamp AS VARIANT))
-    ))"""
+    stamped = """
+        IF(members['timestamp'] IS NULL,
+           concat('{"timestamp":"', stamp, '",', substr(body, instr(body, '{') + 1)),
+           to_json(transform_values(members, (name, value) -> IF(name = 'timestamp', stamp::VARIANT, value))))
+    """
     status = """
         CASE WHEN members IS NULL THEN 'malformed'
              WHEN size(members) = 0 THEN 'no_data'

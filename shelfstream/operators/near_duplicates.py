@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.text import folded
 from shelfstream.operators.pairs import tiled_pairs
-from shelfstream.operators.skew import find_hot_keys, lookup
-from shelfstream.scratch import materialize
+from shelfstream.operators.skew import lookup
+from shelfstream.scratch import materialize, release
+from shelfstream.session import shuffle_partitions
 
 # Bands are long enough that a text meets about one stranger of this similarity in each.
 _UNRELATED_SIMILARITY = 0.25
@@ -31,38 +32,45 @@ def band_shape(n_texts: int, threshold: float, miss_rate: float) -> tuple[int, i
     return (math.ceil(math.log(miss_rate) / math.log1p(-agree)) if agree < 1 else 1), band_size
 
 
-def similar_books(books: DataFrame, threshold: float = 0.8, miss_rate: float = 0.001) -> DataFrame:
-    """The pairs of books with at least `threshold` similarity. Pairs of similarity 1 are never missed."""
+def similar_books(
+    books: DataFrame, threshold: float = 0.8, miss_rate: float = 0.001, crowded: int = 200
+) -> DataFrame:
+    """The pairs of books with at least `threshold` similarity. Pairs of similarity 1 are never missed.
+
+    Buckets with over `crowded` texts, as a prolific author or a common title make, are split without loss.
+    """
     grams = F.sort_array(F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."))))
     described = materialize(
         books.where("isbn <> '' AND titre <> ''")
-        .withColumn("text", folded(F.concat_ws(" ", "titre", "auteur")))
+        .select("isbn", folded(F.concat_ws(" ", "titre", "auteur")).alias("text"))
         .where("length(text) >= 3")
+        .repartition(shuffle_partitions(books.sparkSession), "text")
         .select("isbn", grams.alias("grams"))
-        .withColumn("text_id", F.expr("unhex(md5(array_join(grams, '')))"))
+        .withColumn("digest", F.expr("unhex(md5(array_join(grams, '')))"))
+    )
+    texts = materialize(
+        described.dropDuplicates(["digest"]).selectExpr("monotonically_increasing_id() AS item", "digest", "grams")
     )
-    texts = materialize(described.select("text_id", "grams").dropDuplicates(["text_id"]))
-    buckets = materialize(_band_buckets(texts, *band_shape(texts.count(), threshold, miss_rate)))
-    similar_texts = (
-        tiled_pairs(buckets)
-        .distinct()
-        .join(texts.toDF("a", "grams_a"), "a")
-        .join(texts.toDF("b", "grams_b"), "b")
+    buckets = _shared_buckets(texts, *band_shape(texts.count(), threshold, miss_rate))
+    candidates = tiled_pairs(_split_crowded(buckets, texts, threshold, crowded)).distinct()
+    similar_texts = materialize(
+        candidates.join(texts.toDF("a", "digest_a", "grams_a"), "a")
+        .join(texts.toDF("b", "digest_b", "grams_b"), "b")
         .withColumn("n_both", F.expr("size(array_intersect(grams_a, grams_b))"))
-        .selectExpr("a", "b", "n_both / (size(grams_a) + size(grams_b) - n_both) AS similarity")
+        .selectExpr("digest_a", "digest_b", "n_both / (size(grams_a) + size(grams_b) - n_both) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
-    copies = described.select("text_id", "isbn")
-    often_copied = find_hot_keys(copies, ["text_id"])
-    similar = lookup(copies.toDF("a", "x"), similar_texts, ["a"], "inner", often_copied)
-    similar = lookup(copies.toDF("b", "y"), similar, ["b"], "inner", often_copied)
+    # From here on every row made is a row of the result.
+    copies = described.select("digest", "isbn")
+    similar = lookup(copies.toDF("digest_a", "x"), similar_texts, ["digest_a"], "inner")
+    similar = lookup(copies.toDF("digest_b", "y"), similar, ["digest_b"], "inner")
     equal = tiled_pairs(copies.toDF("group", "item")).selectExpr("a", "b", "1D")
     return similar.selectExpr("least(x, y) AS isbn_a", "greatest(x, y) AS isbn_b", "similarity").union(equal)
 
 
-def _band_buckets(texts: DataFrame, n_bands: int, band_size: int) -> DataFrame:
-    """`(group, item)`: for every band of every text, the band's hash and the text's id."""
+def _shared_buckets(texts: DataFrame, n_bands: int, band_size: int) -> DataFrame:
+    """`(group, item, count)`: each band hash that several texts have, with those texts and their number."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd_factors = np.random.default_rng(0).integers(2**64, size=(n_bands, band_size), dtype=np.uint64) | 1
@@ -72,7 +80,32 @@ def _band_buckets(texts: DataFrame, n_bands: int, band_size: int) -> DataFrame:
             starts = np.cumsum(sizes) - sizes
             for band in odd_factors:
                 bucket = sum(np.minimum.reduceat(hashes * factor, starts) for factor in band)
-                yield pa.record_batch({"group": bucket.view(np.int64), "item": batch["text_id"]})
+                yield pa.record_batch({"group": bucket.view(np.int64), "item": batch["item"]})
+
+    hashed = texts.selectExpr("item", "transform(grams, gram -> xxhash64(gram)) AS hashes")
+    buckets = materialize(hashed.mapInArrow(sign, "group bigint, item bigint"))
+    shared = materialize(lookup(buckets, buckets.groupBy("group").count().where("count > 1"), ["group"], "inner"))
+    release(buckets)
+    return shared
+
 
-    hashed = texts.selectExpr("text_id", "transform(grams, gram -> xxhash64(gram)) AS hashes")
-    return hashed.mapInArrow(sign, "group bigint, item binary")
+def _split_crowded(buckets: DataFrame, texts: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """Divide each crowded bucket by the rarest trigrams of its texts.
+
+    Similar texts differ in at most `1 - threshold` of their trigrams, so they agree on one of that many
+    plus one rarest (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). What made the bucket
+    crowded is not rare, and so plays no part.
+    """
+    in_crowd = buckets.where(f"count > {crowded}").drop("count")
+    others = buckets.where(f"count <= {crowded}").drop("count")
+    if in_crowd.isEmpty():
+        return others
+    grams = materialize(
+        texts.join(in_crowd, "item", "semi").selectExpr("item", "size(grams) AS n_grams", "explode(grams) AS gram")
+    )
+    rarest = (
+        lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
+        .withColumn("n_rarer", F.expr("row_number() OVER (PARTITION BY item ORDER BY count, gram) - 1"))
+        .where(F.expr("(n_grams - n_rarer) / n_grams") >= threshold)
+    )
+    return others.union(materialize(in_crowd.join(rarest, "item").selectExpr("xxhash64(group, gram) AS group", "item")))

@@ -2,16 +2,20 @@
 
 Pairing the members of a group costs the square of its size, so the largest groups are never paired.
 Each item carries a bit for each of them instead, and a pair found elsewhere reads its remaining
-count from the bits. The other groups are cut into tiles, which bounds the work of any one row.
+count from the bits. Items in too few groups to qualify are dropped first, and what remains of a
+group is cut into tiles, which bounds the work of any one row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.skew import lookup
-from shelfstream.scratch import materialize
+from shelfstream.scratch import materialize, release
 from shelfstream.session import shuffle_partitions
 
+# How many groups can be left unpaired: an item's bits for them are the lowest of its 64-bit code.
+MASK_BITS = 8
+
 
 def tiled_pairs(members: DataFrame, tile_size: int = 256) -> DataFrame:
     """From distinct `(group, item)` rows, one row `(a, b)` with `a < b` for each group that holds both."""
@@ -21,15 +25,18 @@ def tiled_pairs(members: DataFrame, tile_size: int = 256) -> DataFrame:
         .groupBy("group", "n_tiles", F.expr("pmod(xxhash64(item), n_tiles) AS tile"))
         .agg(F.expr("sort_array(collect_list(item)) AS items"))
     )
-    cell = ["group", "row", "col"]
-    tasks = shuffle_partitions(members.sparkSession)
-    rows = tiles.selectExpr("group", "tile AS row", "explode(sequence(0L, tile)) AS col", "items AS xs")
-    cols = tiles.selectExpr("group", "explode(sequence(tile, n_tiles - 1)) AS row", "tile AS col", "items AS ys")
+    # Each tile goes to the cells of its row and its column in the lower triangle of its group.
+    cells = (
+        tiles.withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
+        .selectExpr("group", "greatest(tile, other) AS row", "least(tile, other) AS col", "tile", "items")
+        .repartition(shuffle_partitions(members.sparkSession), "group", "row", "col")
+        .groupBy("group", "row", "col")
+        .agg(F.expr("max_by(items, tile) AS xs"), F.expr("min_by(items, tile) AS ys"))
+    )
     return (
-        rows.repartition(tasks, *cell)
-        .join(cols.repartition(tasks, *cell).hint("merge"), cell)
-        .selectExpr("row = col AS same_tile", "ys", "posexplode(xs) AS (place, x)")
-        .selectExpr("x", "explode(IF(same_tile, slice(ys, 1, place), ys)) AS y")
+        cells.selectExpr("row = col AS same_tile", "ys", "explode(xs) AS x")
+        .selectExpr("same_tile", "x", "explode(ys) AS y")
+        .where("x < y OR NOT same_tile")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
     )
 
@@ -38,33 +45,35 @@ def shared_groups(members: DataFrame, least: int, n_unpaired: int) -> tuple[Data
     """The items in `least` groups or more, and the pairs of them that share as many.
 
     `members` holds stored, distinct `(group, item)` rows. The first result has `item`, `n_groups` and
-    `mask`, its bits for the `n_unpaired` largest groups. The second has two such structs `a < b` and
-    their exact `n_common`. It lacks only pairs that share none but those largest groups, so it is
+    `mask`, its bits for the `n_unpaired` largest groups. The second has two such structs `a` and `b`
+    and their exact `n_common`. It lacks only pairs that share none but those largest groups, so it is
     complete when `n_unpaired < least`.
     """
-    largest = (
+    largest = materialize(
         members.groupBy("group")
         .count()
         .orderBy(F.desc("count"), "group")
-        .limit(n_unpaired)
-        .selectExpr("sort_array(collect_list(group)) AS groups")
-        .selectExpr("posexplode(groups) AS (bit, group)")
+        .limit(min(n_unpaired, MASK_BITS))
+        .selectExpr("posexplode(collect_list(group)) AS (bit, group)")
     )
-    marked = members.join(F.broadcast(materialize(largest)), "group", "left")
+    marked = members.join(F.broadcast(largest), "group", "left")
     items = materialize(
         marked.groupBy("item")
         .agg(F.expr("count(*) AS n_groups"), F.expr("ifnull(bit_or(shiftleft(1, bit)), 0) AS mask"))
         .where(f"n_groups >= {least}")
+        .withColumn("code", F.expr(f"shiftleft(monotonically_increasing_id(), {MASK_BITS}) + mask"))
     )
-    paired = materialize(
-        lookup(marked.where("bit IS NULL").drop("bit"), items, ["item"], "inner").selectExpr(
-            "group", "struct(item, n_groups, mask) AS item"
-        )
-    )
-    pairs = (
-        tiled_pairs(paired)
-        .groupBy("a", "b")
-        .agg(F.expr("count(*) + bit_count(a.mask & b.mask) AS n_common"))
+    ordinary = marked.where("bit IS NULL").drop("bit")
+    coded = materialize(lookup(ordinary, items, ["item"], "inner").selectExpr("group", "code AS item"))
+    pairs = materialize(
+        tiled_pairs(coded)
+        .groupBy(F.expr("a AS code_a"), F.expr("b AS code_b"))
+        .count()
+        .selectExpr("code_a", "code_b", f"count + bit_count(code_a & code_b & {2**MASK_BITS - 1}) AS n_common")
         .where(f"n_common >= {least}")
     )
-    return items, pairs
+    release(largest, coded)
+    for side in "ab":
+        decoded = items.selectExpr(f"code AS code_{side}", f"struct(item, n_groups, mask) AS {side}")
+        pairs = lookup(pairs, decoded, [f"code_{side}"], "inner")
+    return items.drop("code"), pairs.select("a", "b", "n_common")

@@ -42,7 +42,7 @@ class HotKeys:
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        return _key_hash(keys).isin(*self.hashes)
+        return F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, self.hashes))})")
 
     def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`table` with a `PART` column, and the rows of hot keys repeated once for every part."""
@@ -50,31 +50,34 @@ class HotKeys:
         return table.withColumn(PART, F.explode(F.when(self.include(keys), every_part).otherwise(F.lit([0]))))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def _key_hash(keys: Sequence[str]) -> str:
     # Hashed as text, so that the two sides of a join agree even if one holds int and the other bigint.
-    return F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
+    return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `rows.explain("cost")` shows, by which Spark also decides on broadcasts."""
+    """The size that `rows.explain("cost")` shows."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _spark_will_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= limit
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys hold over 1/`n_parts` of the rows; so there are fewer than that.
 
     Rows that would all fit one task, such as a small micro-batch, are not sampled.
     """
     spark = rows.sparkSession
-    parts = n_parts(spark)
     least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     if _estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
-    sample = rows.sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(parts + 1))
-    threshold = max(least_rows * fraction, counts.pop(None, 0) / parts)
-    hot = {key: count for key, count in counts.items() if count > threshold}
+    counts = rows.sample(fraction, seed=0).groupBy(F.expr(_key_hash(keys))).count()
+    threshold = counts.selectExpr(f"greatest(sum(count) / {n_parts(spark)}, {least_rows * fraction})").scalar()
+    hot = dict(counts.where(F.col("count") > threshold).collect())
     return HotKeys(tuple(hot), int(sum(hot.values()) / fraction))
 
 
@@ -83,10 +86,14 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` (left, inner, semi or anti), salting the keys that are hot in `rows`.
 
-    The salt is a hash of the whole row, so a retried task sends every row the same way; rows that
-    are exact copies should be counted beforehand. Pass `hot` when the hot keys are already known.
+    A table within the session's broadcast limit needs no salt, since `rows` are then not shuffled. The
+    salt is a hash of the whole row, so a retried task sends every row the same way; rows that are
+    exact copies should be counted beforehand. Pass `hot` when the hot keys are already known.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if _spark_will_broadcast(table):
+        hot = HotKeys()
+    elif hot is None:
+        hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     salt = F.pmod(F.hash(*rows.columns), n_parts(rows.sparkSession)) + 1

@@ -33,7 +33,7 @@ def ingest(spark: SparkSession, delivery: str, landed: str) -> DataFrame:
 
 def land(lines: DataFrame, landed: str) -> DataFrame:
     """Store every record as untrimmed text, with its file, its line and its `row_seq` in the delivery."""
-    records = records_by_name(lines, with_row_seq=True)
+    records = records_by_name(lines)
     columns = ("row_seq", *schemas.CATALOGUE_COLUMNS, "file_name", "line_no")
     return reconcile(lines, write_table(records.selectExpr(*columns).sortWithinPartitions("row_seq"), landed))
 

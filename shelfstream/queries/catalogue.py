@@ -22,8 +22,7 @@ def catalogue_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
 def catalogue_scan_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered CSV records by header name, all as text, numbered in file order."""
     lines = read_delivery(spark, Warehouse(spark, folder).delivery_folder())
-    records = delivery.records_by_name(lines, with_row_seq=True)
-    return records.selectExpr("row_seq", "file_name", *CATALOGUE_COLUMNS)
+    return delivery.records_by_name(lines).selectExpr("row_seq", "file_name", *CATALOGUE_COLUMNS)
 
 
 def catalogue_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:

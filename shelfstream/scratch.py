@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from shelfstream.sources.files import Location
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -39,6 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
+    if (made_in_block := _made_in_block.get()) is not None:
+        made_in_block.append(folder)
     rows.write.parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _materialized[table] = folder
@@ -51,6 +55,19 @@ def release(*tables: DataFrame) -> None:
         Location(table.sparkSession, _materialized.pop(table)).delete()
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete what `materialize` stores within a block at its end, so that an endless job leaves nothing behind."""
+    folders: list[str] = []
+    token = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            Location(spark, folder).delete()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Their lineage stays, so lost partitions are recomputed."""

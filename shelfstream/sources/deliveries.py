@@ -1,8 +1,9 @@
-"""A delivery of CSV files, read as numbered lines `(file_name, line_no, line)`.
+"""A delivery of CSV files, read as numbered lines `(file_name, line_no, line, row_seq)`.
 
 Spark's CSV reader applies one header to all files and forgets where a record stood. Here each file
 has its own header and a book's first record wins, so the files are read as text, split by split,
-and the fields are bound afterwards (see `operators.delivery`).
+and the fields are bound afterwards (see `operators.delivery`). Lines are numbered from a table with
+one row per split, so they are never sorted.
 
 A file may arrive in pieces. Each piece then lies in `file=<name>/first_line=<number>/`.
 """
@@ -16,41 +17,61 @@ from shelfstream.sources.files import file_name
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below `folder`."""
-    lines = materialize(placed(scan_lines(spark.read, folder)))
-    return number_lines(lines, materialize(block_offsets(lines, folder)))
+    """Every line of every file below `folder`, numbered."""
+    return number_lines(scan_lines(spark.read, folder), folder)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines below `folder`, with the file and the split that they come from."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS block",
+        "_metadata.file_block_start AS split",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
-def placed(scanned: DataFrame) -> DataFrame:
-    """Count the lines as they are scanned. Store the result: another scan may split the files elsewhere."""
-    return scanned.withColumn("place", F.monotonically_increasing_id())
+def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+    """Give lines fresh from `scan_lines` their file name and numbers.
+
+    `row_seq` numbers the records from 1 by file name and line; it is null for headers and empty lines.
+    """
+    # Two counters, of all lines and of those with text. They are stored because the next scan may
+    # split the files elsewhere.
+    lines = materialize(
+        scanned.selectExpr(
+            "*",
+            "monotonically_increasing_id() AS nth_line",
+            "IF(line = '', NULL, monotonically_increasing_id()) AS nth_text",
+        )
+    )
+    return lines.join(materialize(_split_offsets(lines, folder)), ["uri", "split"]).selectExpr(
+        "file_name",
+        "nth_line + line_shift AS line_no",
+        "line",
+        "IF(nth_line + line_shift = 1, NULL, nth_text + row_shift) AS row_seq",
+    )
 
 
-def block_offsets(lines: DataFrame, folder: str) -> DataFrame:
-    """For each split of stored `placed` lines, its file and what turns a `place` into a line number."""
-    first_line = "ifnull(try_cast(regexp_extract(uri, '/first_line=([0-9]+)/[^/]+$') AS BIGINT), 1)"
-    lines_before = "sum(n_lines) OVER (PARTITION BY uri ORDER BY block) - n_lines"
+def _split_offsets(lines: DataFrame, folder: str) -> DataFrame:
+    """One row per split, with its file and what turns its counters into the final numbers."""
+    piece_start = "ifnull(try_cast(regexp_extract(uri, '/first_line=([0-9]+)/[^/]+$') AS BIGINT), 1)"
     return (
-        lines.groupBy("uri", "block")
-        .agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS n_lines"))
-        .select(
+        lines.groupBy("uri", "split")
+        .agg(
+            F.expr("min(nth_line) AS first_line"),
+            F.expr("count(nth_line) AS n_lines"),
+            F.expr("min(nth_text) AS first_text"),
+            F.expr("count(nth_text) AS n_texts"),
+            F.expr("min_by(nth_text IS NOT NULL, nth_line) AS starts_with_text"),
+        )
+        .withColumn("file_name", file_name(lines.sparkSession, folder, "uri"))
+        .withColumn("line_no", F.expr(f"{piece_start} + sum(n_lines) OVER (PARTITION BY uri ORDER BY split) - n_lines"))
+        .withColumn("n_records", F.expr("n_texts - int(line_no = 1 AND starts_with_text)"))
+        .selectExpr(
             "uri",
-            "block",
-            file_name(lines.sparkSession, folder, "uri").alias("file_name"),
-            F.expr(f"{first_line} + {lines_before} - first_place AS shift"),
+            "split",
+            "file_name",
+            "line_no - first_line AS line_shift",
+            "sum(n_records) OVER (ORDER BY file_name, line_no) - (first_text + n_texts - 1) AS row_shift",
         )
     )
-
-
-def number_lines(lines: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Give stored `placed` lines their file name and line number. No key is larger than one split."""
-    return lines.join(offsets, ["uri", "block"]).selectExpr("file_name", "place + shift AS line_no", "line")

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,14 @@ class Location:
         self._system.delete(self._path, True)
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output in `folder`. Raises if the folder holds anything else."""
+    for name in Location(rows.sparkSession, folder).names():
+        if not name.startswith(("part-", "_", ".")):
+            raise FileExistsError(f"Not replacing {folder}: it holds {name}, which no job wrote")
+    return rows.write.mode("overwrite")
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `uri` of every file that Spark listed for a scan, empty files included."""
     spark = scan.sparkSession

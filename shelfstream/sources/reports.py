@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfstream.sources.files import replacing
+
 # Quotes are doubled, and values keep the white space around them.
 _CSV_DIALECT = {
     "header": True,
@@ -16,7 +18,7 @@ _CSV_DIALECT = {
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table in `folder` and return it as stored."""
-    rows.write.mode("overwrite").parquet(folder)
+    replacing(rows, folder).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -26,7 +28,7 @@ def write_csv_report(rows: DataFrame, folder: str, order: Sequence[Column | str]
     One task writes the file, so this is for reports of bounded length, such as a top-k or a row per year.
     """
     one_file = rows.repartition(1).sortWithinPartitions(*order)
-    one_file.write.mode("overwrite").options(**_CSV_DIALECT).csv(folder)
+    replacing(one_file, folder).options(**_CSV_DIALECT).csv(folder)
     return read_csv_report(rows.sparkSession, folder, rows.schema.toDDL())
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.json_values import json_integer, with_members
 from shelfstream.scratch import cached, materialize
-from shelfstream.sources.files import file_name, listed_files
+from shelfstream.sources.files import file_name, listed_files, replacing
 from shelfstream.sources.reports import write_table
 
 COUNTERS = ("stock_initial", "stock_actuel")
 
+_LARGEST_VARIANT = 128 * 2**20
+
 
 def load_snapshot(spark: SparkSession, snapshot: str, unreadable: str) -> DataFrame:
     """The stock in a folder of JSON files. The names of files that cannot be read go to `unreadable`."""
@@ -41,8 +43,12 @@ def parse_snapshot_files(files: DataFrame) -> DataFrame:
             *(json_integer(F.try_variant_get(entry, f"$.{name}", "variant")).alias(name) for name in COUNTERS)
         )
 
-    entries = F.transform_values("members", counters).alias("entries")
-    return with_members(files, "content").select("file_name", entries)
+    # A file that may be valid but is too large must not pass for unreadable: older saves would win.
+    entries = F.when(
+        F.expr(f"members IS NULL AND octet_length(content) > {_LARGEST_VARIANT}"),
+        F.expr("raise_error(concat('Snapshot file too large to parse: ', file_name))"),
+    ).otherwise(F.transform_values("members", counters))
+    return with_members(files, "content").select("file_name", entries.alias("entries"))
 
 
 def snapshot_stock(parsed: DataFrame) -> DataFrame:
@@ -63,4 +69,4 @@ def write_snapshot(stock: DataFrame, folder: str, isbns_per_file: int = 100_000)
         objects = rows.groupBy(F.expr(f"pmod(xxhash64(isbn), {n_files})")).agg(
             F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"}).alias("content")
         )
-        objects.select("content").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+        replacing(objects.select("content"), folder).option("maxRecordsPerFile", 1).text(folder)

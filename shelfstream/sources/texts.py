@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstream.sources.files import replacing
+
 
 def read_text(spark: SparkSession, folder: str) -> DataFrame:
     """One row per `line` of the files below `folder`."""
@@ -11,7 +13,7 @@ def read_text(spark: SparkSession, folder: str) -> DataFrame:
 def write_word_counts(counts: DataFrame, folder: str) -> None:
     """Replace `folder` by files in word order. Words hold no tabs, so nothing is quoted or escaped."""
     lines = counts.sortWithinPartitions("word").selectExpr(r"concat(word, '\t', count)")
-    lines.write.mode("overwrite").text(folder)
+    replacing(lines, folder).text(folder)
 
 
 def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:

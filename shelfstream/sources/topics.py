@@ -1,10 +1,10 @@
 """Message topics, as rows `(seq, msg_key, msg_value, logged_at)`.
 
-A topic is either `kafka://<servers>/<name>`, which needs Spark's Kafka connector, or a folder of
-Parquet files to which one publisher adds messages in `seq` order.
+A topic is either `kafka://<servers>/<name>?<connector options>`, which needs Spark's Kafka connector,
+or a folder of Parquet files to which one publisher adds messages in `seq` order.
 """
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +32,8 @@ def stream_topic(spark: SparkSession, topic: str) -> DataFrame:
 def kafka_options(topic: str, name_option: str) -> dict[str, str]:
     """The connector options for a `kafka://` address, with the topic's name under `name_option`."""
     address = urlsplit(topic)
-    return {"kafka.bootstrap.servers": address.netloc, name_option: address.path.strip("/")}
+    options = {"kafka.bootstrap.servers": address.netloc, name_option: address.path.strip("/")}
+    return options | dict(parse_qsl(address.query))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfstream import schemas
 from shelfstream.operators.catalogue import consolidate
-from shelfstream.operators.desk import desk_messages, judge_by_snapshot, judge_in_turn, shelf
+from shelfstream.operators.desk import desk_messages, judge_by_snapshot, judge_in_turn, loans_and_returns, shelf
 from shelfstream.scratch import materialize
 from shelfstream.sources.stored import BatchLog, KeyedTable
 from shelfstream.sources.topics import Publisher, stream_folder
@@ -62,8 +62,9 @@ def _start_with_stock(
     def decide(asked: DataFrame, batch: int) -> None:
         stock = live_stock_table(spark, live)
         version = version_to_use(stock)
-        judged = judge_by_snapshot(asked, shelf(books, stock.read(before=version + 1)))
-        decisions.append(judged.withColumn("stock_version", F.lit(version)), batch)
+        isbns = loans_and_returns(asked).select("isbn").distinct()
+        on_shelf = shelf(books.join(isbns, "isbn", "semi"), stock.read(before=version + 1, matching=isbns))
+        decisions.append(judge_by_snapshot(asked, on_shelf).withColumn("stock_version", F.lit(version)), batch)
         # Published from the stored decisions: a repeated batch might judge by a newer stock.
         publisher.publish(desk_messages(decisions.read_batches([batch])), batch)
 
@@ -82,7 +83,8 @@ def start_live_admission(
         stock.initialize(shelf(consolidate(spark.read.parquet(catalogue)), spark.read.parquet(opening)))
 
     def decide(asked: DataFrame, batch: int) -> None:
-        decisions.append(judge_in_turn(asked, stock.read(before=batch)), batch)
+        on_shelf = stock.read(before=batch, matching=loans_and_returns(asked).select("isbn"))
+        decisions.append(judge_in_turn(asked, on_shelf), batch)
         accepted = decisions.read_batches([batch]).where("status = 'accepted'")
         latest = F.expr("max_by(stock_actuel, request_id) AS stock_actuel")
         stock.upsert(accepted.groupBy("isbn").agg(latest), batch)

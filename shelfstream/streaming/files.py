@@ -6,8 +6,8 @@ from shelfstream import schemas
 from shelfstream.operators.catalogue import FILE_ORDER, combine_books, consolidate, rejected_holdings
 from shelfstream.operators.delivery import records_by_name
 from shelfstream.operators.words import count_words
-from shelfstream.scratch import cached, materialize, release
-from shelfstream.sources import deliveries
+from shelfstream.scratch import cached
+from shelfstream.sources.deliveries import number_lines, scan_lines
 from shelfstream.sources.stored import BatchLog, KeyedTable
 from shelfstream.sources.topics import stream_folder
 from shelfstream.streaming.runner import RunningJob, start_batches
@@ -22,19 +22,16 @@ def start_books(spark: SparkSession, delivery: str, output: str, every: str | No
     rejected = BatchLog(spark, f"{output}/rejected", _RECORDS)
 
     def merge(scanned: DataFrame, batch: int) -> None:
-        lines = materialize(deliveries.placed(scanned))
-        offsets = materialize(deliveries.block_offsets(lines, delivery))
-        with cached(records_by_name(deliveries.number_lines(lines, offsets))) as records:
+        with cached(records_by_name(number_lines(scanned, delivery))) as records:
             rejected.append(rejected_holdings(records), batch)
             arrived = consolidate(records, FILE_ORDER)
             stored = books.read(before=batch, matching=arrived.select("isbn"))
             books.upsert(combine_books(stored.unionByName(arrived)), batch)
-        release(lines, offsets)
 
     def current() -> DataFrame:
         return books.read().selectExpr("* EXCEPT (first_seq)", "first_seq.file_name AS first_file")
 
-    return start_batches(deliveries.scan_lines(spark.readStream, delivery), merge, output, every, current)
+    return start_batches(scan_lines(spark.readStream, delivery), merge, output, every, current)
 
 
 def start_word_counts(spark: SparkSession, documents: str, output: str, every: str | None = None) -> RunningJob:

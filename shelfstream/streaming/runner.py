@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfstream.scratch import cached
+from shelfstream.scratch import cached, short_lived_scratch
 from shelfstream.sources.stored import BatchLog
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -46,7 +46,7 @@ def start_batches(
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         # Counting reads every partition, which a stateful query needs in order to commit its state.
-        with cached(rows):
+        with cached(rows), short_lived_scratch(rows.sparkSession):
             if rows.count():
                 handle(rows, batch)
 

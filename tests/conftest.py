@@ -42,8 +42,8 @@ def unruly(tmp_path_factory):
 
 @pytest.fixture
 def split_hot_keys(spark):
-    """Treat even a handful of rows as too many for one task."""
-    with setting(spark, HOT_KEY_ROWS, "2"):
+    """Treat even a handful of rows as too many for one task, and every table as too large to broadcast."""
+    with setting(spark, HOT_KEY_ROWS, "2"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
 
 

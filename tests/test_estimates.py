@@ -7,9 +7,10 @@ from itertools import combinations, pairwise
 import pytest
 
 from shelfstream.operators.loans import reader_loans, reader_movements
-from shelfstream.operators.near_duplicates import band_shape
+from shelfstream.operators.near_duplicates import band_shape, similar_books
 from shelfstream.queries import catalogue, circulation, reports, words
 from shelfstream.queries.warehouse import Warehouse
+from tests.support import tuples
 
 
 @pytest.fixture(params=["sample", "unruly"])
@@ -87,6 +88,10 @@ def test_near_duplicates(data):
     assert 1 not in missed and len(missed) <= 0.05 * sum(score < 1 for score in expected.values())
 
 
+def test_splitting_crowded_buckets_loses_no_pair(data):
+    assert tuples(similar_books(data.books(), crowded=1)) == tuples(similar_books(data.books(), crowded=10**9))
+
+
 @pytest.mark.parametrize("n_texts", [0, 1000, 10**9])
 def test_bands_keep_the_miss_rate_at_any_size(n_texts):
     n_bands, band_size = band_shape(n_texts, threshold=0.8, miss_rate=0.001)

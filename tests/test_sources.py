@@ -9,7 +9,7 @@ from shelfstream import schemas
 from shelfstream.scratch import materialize, release, scratch_folder
 from shelfstream.sources import archives, snapshots, topics
 from shelfstream.sources.deliveries import read_delivery
-from shelfstream.sources.reports import write_csv_report
+from shelfstream.sources.reports import write_csv_report, write_table
 from shelfstream.sources.stored import BatchLog, KeyedTable
 from shelfstream.sources.tables import read_table
 from tests.support import assert_same_rows, data_files, setting, table, tuples, write_files
@@ -24,14 +24,16 @@ def test_lines_are_numbered_across_splits_folders_and_line_ends(spark, tmp_path)
         lines = read_delivery(spark, write_files(tmp_path, files))
     expected = [("a b+c%.csv", number, line) for number, line in enumerate(long_file, start=1)]
     expected += [("x/same.csv", 1, "h"), ("x/same.csv", 2, ""), ("x/same.csv", 3, "in\rside"), ("y/same.csv", 1, "h")]
-    assert_same_rows(lines, expected)
-    assert tuples(read_delivery(spark, f"{tmp_path}/y/same.csv")) == [("same.csv", 1, "h")]
+    assert_same_rows(lines.drop("row_seq"), expected)
+    records = [line for _, number, line in expected if number > 1 and line]
+    assert tuples(lines.dropna(), "row_seq", "line") == list(enumerate(records, start=1))
+    assert tuples(read_delivery(spark, f"{tmp_path}/y/same.csv")) == [("same.csv", 1, "h", None)]
 
 
 def test_a_delivery_restored_in_pieces_reads_back_unchanged(spark, data_dir, tmp_path):
     lines = read_table(spark, str(data_dir / "sf0.001"), "catalogue_lines")
     archives.restore_delivery(lines, str(tmp_path), lines_per_piece=40)
-    assert tuples(read_delivery(spark, str(tmp_path))) == tuples(lines)
+    assert tuples(read_delivery(spark, str(tmp_path)).drop("row_seq")) == tuples(lines)
 
 
 def test_snapshot_files_restored_as_partitions_keep_their_names(spark, unruly, tmp_path):
@@ -64,6 +66,12 @@ def test_a_csv_report_keeps_every_character(spark, tmp_path):
     assert_same_rows(write_csv_report(table(spark, PAIRS, rows), str(tmp_path), ["value"]), rows)
 
 
+def test_a_folder_that_holds_other_things_is_not_replaced(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), write_files(tmp_path, {"notes.txt": "keep"}))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
     BatchLog(spark, str(tmp_path), PAIRS).append(table(spark, PAIRS, [("a", 1)]), 0)
     log = BatchLog(spark, str(tmp_path), PAIRS)

@@ -21,6 +21,11 @@ def _cast_if(shape: str, text: Column | str, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(data_type))
 
 
+def as_text(text: Column | str) -> Column:
+    """Any text that is not empty."""
+    return F.nullif(text, F.lit(""))
+
+
 def as_int(text: Column | str) -> Column:
     """An optional sign and ASCII digits, within 32 bits."""
     return _cast_if(_INTEGER, text, "int")

@@ -9,19 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.functions.casts import as_date, as_int
+from shelfstream.functions.casts import as_date, as_int, as_text
+from shelfstream.functions.evaluation import computed_once
 from shelfstream.functions.text import trimmed
-from shelfstream.schemas import BOOK_ATTRIBUTES, CATALOGUE_COLUMNS
+from shelfstream.schemas import BOOK_ATTRIBUTES, CATALOGUE_COLUMNS, CATALOGUE_TYPES
 
 # The order of the records of a delivery that has not been landed.
 FILE_ORDER = "struct(file_name, line_no)"
 
+_READERS = {"string": as_text, "date": as_date, "int": as_int}
+
 
 def typed_holdings(catalogue: DataFrame) -> DataFrame:
-    """Untrimmed holdings with a date and an integer count; empty and unreadable values are null."""
-    columns = {name: F.expr(f"nullif({name}, '')") for name in CATALOGUE_COLUMNS}
-    typed = {"date_publication": as_date("date_publication"), "nb_exemplaires": as_int("nb_exemplaires")}
-    return catalogue.withColumns(columns | typed)
+    """Untrimmed holdings under the declared schema; empty and unreadable values are null."""
+    return catalogue.withColumns({name: _READERS[kind](name) for name, kind in CATALOGUE_TYPES.items()})
 
 
 def trimmed_holdings(catalogue: DataFrame) -> DataFrame:
@@ -44,21 +45,20 @@ def rejected_holdings(catalogue: DataFrame) -> DataFrame:
 
 
 def consolidate(catalogue: DataFrame, order: str = "row_seq") -> DataFrame:
-    """The books: one row per trimmed ISBN, with the attributes of its first holding and all its copies.
+    """The books: one row per ISBN of `clean_holdings`, with its first holding's attributes and all its copies.
 
     `first_seq` is the value of the SQL expression `order` on that first holding.
     """
-    return (
-        clean_holdings(catalogue)
-        .groupBy("isbn")
-        .agg(
-            F.expr(f"min_by(struct({', '.join(BOOK_ATTRIBUTES)}), {order}) AS attributes"),
-            F.expr("sum(nb_exemplaires) AS stock_initial"),
-            F.expr("count(*) AS n_holdings"),
-            F.expr(f"min({order}) AS first_seq"),
-        )
-        .selectExpr("isbn", "attributes.*", "stock_initial", "n_holdings", "first_seq")
+    single_holdings = catalogue.select(
+        trimmed("isbn").alias("isbn"),
+        *BOOK_ATTRIBUTES,
+        computed_once(as_int(trimmed("nb_exemplaires"))).alias("stock_initial"),
+        F.expr("1 AS n_holdings"),
+        F.expr(f"{order} AS first_seq"),
     )
+    # Only the attributes that win are worth trimming.
+    books = combine_books(single_holdings.where("stock_initial IS NOT NULL"))
+    return books.withColumns({name: trimmed(name) for name in BOOK_ATTRIBUTES})
 
 
 def combine_books(books: DataFrame) -> DataFrame:

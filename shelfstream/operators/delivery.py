@@ -32,7 +32,7 @@ def _column_positions(lines: DataFrame) -> DataFrame:
 
 
 def records_by_position(lines: DataFrame) -> DataFrame:
-    """Typed records whose fields bind to the catalogue's columns in order, whatever the header says."""
+    """Records under the declared schema, whose fields bind by position whatever the header says."""
     fields = lines.where(_IS_RECORD).select(computed_once(split_fields("line")).alias("fields"))
     columns = (field_at("fields", place).alias(name) for place, name in enumerate(CATALOGUE_COLUMNS))
     return typed_holdings(fields.select(*columns))

@@ -39,20 +39,21 @@ def similar_books(
 
     Buckets with over `crowded` texts, as a prolific author or a common title make, are split without loss.
     """
-    grams = F.sort_array(F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."))))
+    tasks = shuffle_partitions(books.sparkSession)
+    grams = "transform(regexp_extract_all(text, '(?s)(?=(...)).'), gram -> xxhash64(gram))"
     described = materialize(
         books.where("isbn <> '' AND titre <> ''")
         .select("isbn", folded(F.concat_ws(" ", "titre", "auteur")).alias("text"))
         .where("length(text) >= 3")
-        .repartition(shuffle_partitions(books.sparkSession), "text")
-        .select("isbn", grams.alias("grams"))
-        .withColumn("digest", F.expr("unhex(md5(array_join(grams, '')))"))
+        .repartition(tasks, "isbn")
+        .selectExpr("isbn", f"sort_array(array_distinct({grams})) AS grams")
+        .withColumn("digest", F.expr("unhex(md5(string(grams)))"))
     )
     texts = materialize(
         described.dropDuplicates(["digest"]).selectExpr("monotonically_increasing_id() AS item", "digest", "grams")
     )
     buckets = _shared_buckets(texts, *band_shape(texts.count(), threshold, miss_rate))
-    candidates = tiled_pairs(_split_crowded(buckets, texts, threshold, crowded)).distinct()
+    candidates = tiled_pairs(_split_crowded(buckets, texts, threshold, crowded)).repartition(tasks, "a", "b").distinct()
     similar_texts = materialize(
         candidates.join(texts.toDF("a", "digest_a", "grams_a"), "a")
         .join(texts.toDF("b", "digest_b", "grams_b"), "b")
@@ -75,15 +76,14 @@ def _shared_buckets(texts: DataFrame, n_bands: int, band_size: int) -> DataFrame
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd_factors = np.random.default_rng(0).integers(2**64, size=(n_bands, band_size), dtype=np.uint64) | 1
         for batch in batches:
-            hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
-            sizes = batch["hashes"].value_lengths().to_numpy()
+            hashes = batch["grams"].flatten().to_numpy().view(np.uint64)
+            sizes = batch["grams"].value_lengths().to_numpy()
             starts = np.cumsum(sizes) - sizes
             for band in odd_factors:
                 bucket = sum(np.minimum.reduceat(hashes * factor, starts) for factor in band)
                 yield pa.record_batch({"group": bucket.view(np.int64), "item": batch["item"]})
 
-    hashed = texts.selectExpr("item", "transform(grams, gram -> xxhash64(gram)) AS hashes")
-    buckets = materialize(hashed.mapInArrow(sign, "group bigint, item bigint"))
+    buckets = materialize(texts.select("item", "grams").mapInArrow(sign, "group bigint, item bigint"))
     shared = materialize(lookup(buckets, buckets.groupBy("group").count().where("count > 1"), ["group"], "inner"))
     release(buckets)
     return shared

@@ -5,16 +5,18 @@ categorie (category), nb_exemplaires (number of copies), bibliotheque (branch),
 stock_initial (copies owned), stock_actuel (copies on the shelf) and quantite (quantity).
 """
 
-# The columns of a catalogue file, in their usual order.
-CATALOGUE_COLUMNS = (
-    "isbn",
-    "titre",
-    "auteur",
-    "categorie",
-    "date_publication",
-    "nb_exemplaires",
-    "bibliotheque",
-)
+# The declared schema of a catalogue file: its columns in their usual order, with their types.
+CATALOGUE_TYPES = {
+    "isbn": "string",
+    "titre": "string",
+    "auteur": "string",
+    "categorie": "string",
+    "date_publication": "date",
+    "nb_exemplaires": "int",
+    "bibliotheque": "string",
+}
+CATALOGUE_COLUMNS = tuple(CATALOGUE_TYPES)
+CATALOGUE_AS_TEXT = ", ".join(f"{name} string" for name in CATALOGUE_COLUMNS)
 BOOK_ATTRIBUTES = ("titre", "auteur", "categorie", "date_publication")
 
 # The two actions that change the stock.

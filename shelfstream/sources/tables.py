@@ -7,7 +7,7 @@ from shelfstream import schemas
 _LINES = "file_name string, line_no bigint, line string"
 
 TABLE_SCHEMAS = {
-    "catalogue": "row_seq bigint, " + ", ".join(f"{name} string" for name in schemas.CATALOGUE_COLUMNS),
+    "catalogue": f"row_seq bigint, {schemas.CATALOGUE_AS_TEXT}",
     "catalogue_lines": _LINES,
     "opening_stock": schemas.STOCK,
     "stock_files": "file_name string, content string",

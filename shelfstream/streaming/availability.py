@@ -27,7 +27,8 @@ def start_stock_alerts(
 
     def announce(moved: DataFrame, batch: int) -> None:
         before = stock.read(before=batch, matching=moved.select("isbn"))
-        with cached(stock_history(before, moved).rows) as history:
+        needed = ("seq", "isbn", "logged_at", "stock_initial", "stock_before", "stock_actuel")
+        with cached(stock_history(before, moved).rows.selectExpr(*needed)) as history:
             alerts.append(availability_changes(history), batch)
             latest = F.expr("max_by(stock_actuel, seq) AS stock_actuel")
             stock.upsert(history.groupBy("isbn", "stock_initial").agg(latest), batch)

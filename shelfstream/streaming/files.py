@@ -13,7 +13,7 @@ from shelfstream.sources.topics import stream_folder
 from shelfstream.streaming.runner import RunningJob, start_batches
 
 _BOOKS = f"{schemas.BOOKS}, n_holdings bigint, first_seq struct<file_name: string, line_no: bigint>"
-_RECORDS = "file_name string, line_no bigint, " + ", ".join(f"{name} string" for name in schemas.CATALOGUE_COLUMNS)
+_RECORDS = f"file_name string, line_no bigint, {schemas.CATALOGUE_AS_TEXT}"
 
 
 def start_books(spark: SparkSession, delivery: str, output: str, every: str | None = None) -> RunningJob:

@@ -24,7 +24,7 @@ from tests.support import (
 )
 
 NOON = datetime(2026, 1, 1, 12)
-HOLDINGS = "row_seq bigint, " + ", ".join(f"{name} string" for name in schemas.CATALOGUE_COLUMNS)
+HOLDINGS = f"row_seq bigint, {schemas.CATALOGUE_AS_TEXT}"
 
 
 def message(seq, action, day=0):

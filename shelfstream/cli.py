@@ -10,8 +10,9 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstream.plans import catalogue, library, reports, stock, words
+from shelfstream.plans import catalogue, library, reports, serving, stock, words
 from shelfstream.queries.index import named_queries
+from shelfstream.scratch import short_lived_scratch
 from shelfstream.session import build_session
 from shelfstream.sources.reports import write_table
 from shelfstream.streaming import availability, circulation, desk, files, intake, live_stock, messages
@@ -38,6 +39,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {
     "refresh-years": reports.refresh_years,
     "refresh-opening-stock": reports.refresh_opening_stock,
     "top-authors": reports.serve_top_authors,
+    "book": serving.find_book,
+    "books": serving.list_books,
+    "stock": serving.find_stock,
     "import-snapshot": stock.import_snapshot,
     "export-snapshot": stock.export_snapshot,
     "rebuild-stock": stock.rebuild_stock,
@@ -101,10 +105,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     spark = build_session(arguments.pop("master"), settings)
-    result = COMMANDS[arguments.pop("command")](spark, **arguments)
-    if isinstance(result, RunningJob):
-        result = _wait_for_end_or_signal(result)
-    result.show(truncate=40)
+    with short_lived_scratch(spark):
+        result = COMMANDS[arguments.pop("command")](spark, **arguments)
+        if isinstance(result, RunningJob):
+            result = _wait_for_end_or_signal(result)
+        result.show(truncate=40)
 
 
 def _wait_for_end_or_signal(job: RunningJob) -> DataFrame:

@@ -63,15 +63,12 @@ def consolidate(catalogue: DataFrame, order: str = "row_seq") -> DataFrame:
 
 def combine_books(books: DataFrame) -> DataFrame:
     """Join results of `consolidate` over separate holdings into the result over all of them."""
-    return (
-        books.groupBy("isbn")
-        .agg(
-            F.expr(f"min_by(struct({', '.join(BOOK_ATTRIBUTES)}), first_seq) AS attributes"),
-            F.expr("sum(stock_initial) AS stock_initial"),
-            F.expr("sum(n_holdings) AS n_holdings"),
-            F.expr("min(first_seq) AS first_seq"),
-        )
-        .selectExpr("isbn", "attributes.*", "stock_initial", "n_holdings", "first_seq")
+    return books.groupBy("isbn").agg(
+        # One aggregate each, so that attributes which nobody asks for are not even read.
+        *(F.expr(f"min_by({name}, first_seq) AS {name}") for name in BOOK_ATTRIBUTES),
+        F.expr("sum(stock_initial) AS stock_initial"),
+        F.expr("sum(n_holdings) AS n_holdings"),
+        F.expr("min(first_seq) AS first_seq"),
     )
 
 

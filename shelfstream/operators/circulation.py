@@ -96,13 +96,20 @@ def daily_book_loans(movements: DataFrame) -> DataFrame:
     return dated.groupBy(F.expr("date(event_ts) AS loan_date"), "isbn").agg(F.expr("count(*) AS n_loans"))
 
 
-def in_sliding_weeks(daily: DataFrame) -> DataFrame:
-    """Each row once for the `window_start` of every week that covers its `loan_date`."""
-    return daily.selectExpr("*", f"explode(sequence(loan_date - {WEEK_DAYS - 1}, loan_date)) AS window_start")
+def weeks_around(daily: DataFrame) -> DataFrame:
+    """`(window_start, loan_date)` for all days of the sliding weeks that cover a day of `daily`."""
+    return (
+        daily.select("loan_date")
+        .distinct()
+        .selectExpr(f"explode(sequence(loan_date - {WEEK_DAYS - 1}, loan_date)) AS window_start")
+        .distinct()
+        .selectExpr("window_start", f"explode(sequence(window_start, window_start + {WEEK_DAYS - 1})) AS loan_date")
+    )
 
 
-def most_borrowed(windowed: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` books with most loans in each week of `in_sliding_weeks`."""
+def most_borrowed(daily: DataFrame, weeks: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` books with most loans in each of `weeks_around`, which has seven rows per calendar day at most."""
+    windowed = daily.join(F.broadcast(weeks), "loan_date")
     totals = windowed.groupBy("window_start", "isbn").agg(F.expr("sum(n_loans) AS n_loans"))
     ranked = top_k(totals, ["window_start"], ["n_loans DESC", "isbn"], k)
     return ranked.selectExpr("window_start", "rank_no", "isbn", "n_loans")

@@ -75,6 +75,7 @@ def page_rank(
         index.selectExpr(*pool, f"sum(pooled) / {n_nodes}")
     )
     routes = _routes(index, links, pool, n_nodes).repartition(shuffle_partitions(links.sparkSession), "id", "lane")
+    saved = []
     with cached(routes):
         for done in range(1, iterations + 1):
             scores = (
@@ -86,6 +87,8 @@ def page_rank(
             )
             if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
                 scores = materialize(scores)
+                saved.append(scores)
+    release(*saved[:-1])
     return index.join(scores, "id").select("node", "score")
 
 

@@ -1,5 +1,7 @@
 """Checks of the landed catalogue. They report and remove nothing; values are trimmed before judging."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,30 +12,27 @@ from shelfstream.operators.skew import lookup
 from shelfstream.schemas import BOOK_ATTRIBUTES, CATALOGUE_COLUMNS
 
 
-def _with_faults(holdings: DataFrame) -> DataFrame:
+def _with_faults(holdings: DataFrame, other_date_formats: Sequence[str] = ()) -> DataFrame:
     """Flag trimmed holdings. A book may lack a date, but not a number of copies."""
+    text = F.col("date_publication")
+    day = F.coalesce(as_date(text), *(F.try_to_date(text, pattern) for pattern in other_date_formats))
     return holdings.withColumns(
-        {
-            "bad_date": (F.col("date_publication") != "") & as_date("date_publication").isNull(),
-            "bad_copies": as_bigint("nb_exemplaires").isNull(),
-        }
+        {"bad_date": (text != "") & day.isNull(), "bad_copies": as_bigint("nb_exemplaires").isNull()}
     )
 
 
-def _verdict(catalogue: DataFrame, fault: str) -> DataFrame:
-    return _with_faults(trimmed_holdings(catalogue)).selectExpr(
-        "count(*) AS n_rows", f"count_if({fault}) AS n_bad", f"count_if({fault}) = 0 AS ok"
-    )
+def _verdict(flagged: DataFrame, fault: str) -> DataFrame:
+    return flagged.selectExpr("count(*) AS n_rows", f"count_if({fault}) AS n_bad", f"count_if({fault}) = 0 AS ok")
 
 
-def date_verdict(catalogue: DataFrame) -> DataFrame:
-    """One row `(n_rows, n_bad, ok)`: is every date empty or a real day written yyyy-MM-dd?"""
-    return _verdict(catalogue, "bad_date")
+def date_verdict(catalogue: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
+    """One row `(n_rows, n_bad, ok)`: is every date empty or a real day, in yyyy-MM-dd or `other_formats`?"""
+    return _verdict(_with_faults(trimmed_holdings(catalogue), other_formats), "bad_date")
 
 
 def copies_verdict(catalogue: DataFrame) -> DataFrame:
     """One row `(n_rows, n_bad, ok)`: is every number of copies an integer?"""
-    return _verdict(catalogue, "bad_copies")
+    return _verdict(_with_faults(trimmed_holdings(catalogue)), "bad_copies")
 
 
 def verdicts(catalogue: DataFrame) -> DataFrame:

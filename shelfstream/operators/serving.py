@@ -13,7 +13,8 @@ UNKNOWN_TITLE = "Titre inconnu"
 UNKNOWN_AUTHOR = "Inconnu"
 
 # The page that a request gets when it names none.
-DEFAULT_PAGE = {"page_no": 1, "page_size": 10}
+DEFAULT_PAGE_NO = 1
+DEFAULT_PAGE_SIZE = 10
 
 _SERVED = (*BOOK_ATTRIBUTES, "stock_initial", "stock_actuel")
 
@@ -54,10 +55,20 @@ def _answer(requests: DataFrame, route: str, table: DataFrame) -> DataFrame:
     return answers.selectExpr("request_id", "isbn", "found IS NOT NULL AS found", *table.columns[1:])
 
 
+def one_page(view: DataFrame, page_no: int = DEFAULT_PAGE_NO, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The books of a single page in order, each with the `total` of all pages. Past the end there are none."""
+    if min(page_no, page_size) < 1:
+        raise ValueError("Page number and page size start at 1")
+    total, skipped = view.count(), (page_no - 1) * page_size
+    n_books = min(page_size, total - skipped)
+    page = view.orderBy("first_seq").offset(skipped).limit(n_books) if n_books > 0 else view.limit(0)
+    return page.withColumn("total", F.lit(total))
+
+
 def _page_requests(requests: DataFrame) -> DataFrame:
     return (
         requests.where(f"route = '{PAGE_ROUTE}'")
-        .fillna(DEFAULT_PAGE)
+        .fillna({"page_no": DEFAULT_PAGE_NO, "page_size": DEFAULT_PAGE_SIZE})
         .selectExpr(
             "request_id",
             "page_no",

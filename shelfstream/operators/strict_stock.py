@@ -50,7 +50,8 @@ def _walk(parts: DataFrame) -> DataFrame:
         current, stock = None, 0
         for batch in batches:
             refusals = []
-            for isbn, part, start, delta in zip(*(batch[name].to_pylist() for name in (*_WALK, "delta"))):
+            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in (*_WALK, "delta"))
+            for isbn, part, start, delta in zip(*columns):
                 if (isbn, part) != current:
                     current, stock = (isbn, part), start
                 refused = delta < 0 and stock + delta < 0

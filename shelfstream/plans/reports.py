@@ -12,7 +12,7 @@ from shelfstream.operators.delivery import records_by_position
 from shelfstream.scratch import materialize, release
 from shelfstream.sources.deliveries import read_delivery
 from shelfstream.sources.reports import read_csv_report, write_csv_report, write_table
-from shelfstream.sources.snapshots import read_snapshot_files, snapshot_stock, write_snapshot
+from shelfstream.sources.snapshots import read_snapshot, write_snapshot
 
 CATEGORIES = "categories"
 AUTHORS = "top_authors"
@@ -98,4 +98,4 @@ def _write_opening_stock(holdings: DataFrame, output: str) -> None:
 
 
 def _read_opening_stock(spark: SparkSession, output: str) -> DataFrame:
-    return snapshot_stock(read_snapshot_files(spark, f"{output}/{OPENING_STOCK}")).drop("file_name")
+    return read_snapshot(spark, f"{output}/{OPENING_STOCK}").drop("file_name")

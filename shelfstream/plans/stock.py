@@ -10,7 +10,7 @@ from shelfstream.operators.catalogue import consolidate
 from shelfstream.operators.stock import apply_summaries, rebase_changes, replay, summarize
 from shelfstream.scratch import cached, materialize, release
 from shelfstream.sources.reports import write_table
-from shelfstream.sources.snapshots import load_snapshot, read_snapshot_files, snapshot_stock, write_snapshot
+from shelfstream.sources.snapshots import load_snapshot, read_snapshot, write_snapshot
 from shelfstream.sources.stored import BatchLog, KeyedTable
 
 _MONTHLY_CHANGES = "month_start date, isbn string, n_movements bigint, stock_before bigint, stock_after bigint"
@@ -24,7 +24,7 @@ def import_snapshot(spark: SparkSession, snapshot: str, output: str) -> DataFram
 def export_snapshot(spark: SparkSession, stock: str, snapshot: str) -> DataFrame:
     """Replace a folder of ISBN-keyed JSON files by a stock table, and return what they hold."""
     write_snapshot(spark.read.parquet(stock), snapshot)
-    return snapshot_stock(read_snapshot_files(spark, snapshot)).drop("file_name")
+    return read_snapshot(spark, snapshot).drop("file_name")
 
 
 def rebuild_stock(spark: SparkSession, opening: str, movements: str, output: str) -> DataFrame:

@@ -20,7 +20,10 @@ _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", defau
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, below the shared folder of this application."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/shelfstream/{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/shelfstream/{application}/{label}-{uuid.uuid4().hex}"
+    if (made_in_block := _made_in_block.get()) is not None:
+        made_in_block.append(folder)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,8 +44,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    if (made_in_block := _made_in_block.get()) is not None:
-        made_in_block.append(folder)
     rows.write.parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _materialized[table] = folder
@@ -57,7 +58,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Delete what `materialize` stores within a block at its end, so that an endless job leaves nothing behind."""
+    """At the end of a block, delete the scratch folders that were made within it."""
     folders: list[str] = []
     token = _made_in_block.set(folders)
     try:

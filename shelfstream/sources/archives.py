@@ -31,8 +31,13 @@ def restore_delivery(lines: DataFrame, folder: str, lines_per_piece: int = 500_0
         "line_no",
         "line",
     )
-    ordered = pieces.sortWithinPartitions("file", "first_line", "line_no").drop("line_no")
-    ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file", "first_line").text(folder)
+    # Readers drop a byte order mark that opens a file and a carriage return that ends a line.
+    lossless = r"""concat(
+        IF(line_no = first_line AND startswith(line, '\uFEFF'), '\uFEFF', ''), line, IF(endswith(line, '\r'), '\r', '')
+    )"""
+    ordered = pieces.withColumn("line", F.expr(lossless)).sortWithinPartitions("file", "first_line", "line_no")
+    writer = ordered.drop("line_no").write.mode("append").option("maxRecordsPerFile", 0)
+    writer.partitionBy("file", "first_line").text(folder)
 
 
 def restore_snapshot(files: DataFrame, folder: str) -> None:
@@ -67,7 +72,8 @@ def _write_to_mount(files: DataFrame, folder: str) -> None:
 
 def restore_text(lines: DataFrame, folder: str) -> None:
     """Write the `line` column as text files."""
-    lines.select("line").write.text(folder)
+    # Any line may come to open a file, where readers would take U+FEFF for a byte order mark.
+    lines.selectExpr(r"IF(startswith(line, '\uFEFF'), concat(' ', line), line)").write.text(folder)
 
 
 def stretches(log: DataFrame, position: str) -> list[DataFrame]:

@@ -19,20 +19,28 @@ COUNTERS = ("stock_initial", "stock_actuel")
 _LARGEST_VARIANT = 128 * 2**20
 
 
-def load_snapshot(spark: SparkSession, snapshot: str, unreadable: str) -> DataFrame:
-    """The stock in a folder of JSON files. The names of files that cannot be read go to `unreadable`."""
-    files = read_snapshot_files(spark, snapshot)
-    write_table(files.where("entries IS NULL").select("file_name"), unreadable)
-    return snapshot_stock(files)
-
-
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`parse_snapshot_files` of every file below `folder`, each read once."""
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    name = file_name(spark, folder, "uri").alias("file_name")
-    files = texts.selectExpr("_metadata.file_path AS uri", "value AS content").select(name, "content")
-    # A scan passes over files of length zero, which an interrupted save leaves behind.
-    return materialize(listed_files(texts).select(name).join(parse_snapshot_files(files), "file_name", "left"))
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock in the JSON files below `folder`, with the `file_name` that each entry comes from."""
+    return snapshot_stock(_parse_scan(_scan(spark, folder), folder))
+
+
+def load_snapshot(spark: SparkSession, folder: str, unreadable: str) -> DataFrame:
+    """`read_snapshot`, which also stores the names of the files that cannot be read in `unreadable`."""
+    texts = _scan(spark, folder)
+    parsed = materialize(_parse_scan(texts, folder))
+    # From the listing, since a scan passes over the files of length zero that an interrupted save leaves.
+    names = listed_files(texts).select(file_name(spark, folder, "uri").alias("file_name"))
+    write_table(names.join(parsed.where("entries IS NOT NULL"), "file_name", "anti"), unreadable)
+    return snapshot_stock(parsed)
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+
+
+def _parse_scan(texts: DataFrame, folder: str) -> DataFrame:
+    name = file_name(texts.sparkSession, folder, "_metadata.file_path")
+    return parse_snapshot_files(texts.select(name, "value").toDF("file_name", "content"))
 
 
 def parse_snapshot_files(files: DataFrame) -> DataFrame:

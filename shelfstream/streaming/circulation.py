@@ -53,10 +53,8 @@ def start_weekly_charts(spark: SparkSession, movements: str, output: str, every:
 
     def rank(changed: DataFrame, batch: int) -> None:
         daily.upsert(changed, batch)
-        # At most one row per day of the calendar.
-        weeks = circulation.in_sliding_weeks(changed).select("window_start").distinct()
-        windowed = circulation.in_sliding_weeks(daily.read()).join(F.broadcast(weeks), "window_start", "semi")
-        charts.upsert(circulation.most_borrowed(windowed), batch)
+        weeks = materialize(circulation.weeks_around(changed))
+        charts.upsert(circulation.most_borrowed(daily.read(matching=weeks.select("loan_date")), weeks), batch)
 
     counts = circulation.daily_book_loans(_stream(spark, movements))
     return start_batches(counts, rank, output, every, charts.read)

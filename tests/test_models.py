@@ -48,7 +48,8 @@ def test_categories_beat_the_commonest_one_without_seeing_held_out_labels(spark,
 
 
 def test_a_book_with_no_known_word_gets_the_commonest_category(spark):
-    rows = [("1", "mer", "", "A"), ("2", "mer", "", "A"), ("3", "roc", "Roy", "B"), ("4", "", "", ""), ("5", "Roc", "", "A")]
+    rows = [("1", "mer", "", "A"), ("2", "mer", "", "A"), ("3", "roc", "Roy", "B")]
+    rows += [("4", "", "", ""), ("5", "Roc", "", "A")]
     books = table(spark, "isbn string, titre string, auteur string, categorie string", rows)
     assert tuples(propose_categories(books)) == [("4", None, "A"), ("5", "A", "B")]
     assert tuples(propose_categories(books.where("isbn = '4'"))) == [("4", None, None)]
@@ -99,7 +100,8 @@ def test_the_forecast_beats_the_mean_without_seeing_its_days(spark, sample):
     assert all(row.actual == actual[row[:2]] for row in rows)
     error = sum(abs(row.actual - row.predicted) for row in rows)
     assert error < 0.9 * sum(abs(row.actual - totals[row.categorie] / n_days) for row in rows)
-    assert tuples(forecast_demand(sample.books(), past, date(2025, 12, 4)).drop("actual")) == tuples(forecast.drop("actual"))
+    from_the_past = forecast_demand(sample.books(), past, date(2025, 12, 4))
+    assert tuples(from_the_past.drop("actual")) == tuples(forecast.drop("actual"))
 
 
 @pytest.mark.parametrize("days_later", [1, 40_000])
@@ -158,8 +160,9 @@ def test_planted_communities_are_found_despite_a_bestseller(spark, split_hot_key
 
 
 def test_a_runaway_client_and_invented_returns_stand_out(spark):
-    usual = [(day, f"reader{n}", f"b{n}", action) for day in range(30) for n in range(10) for action in ("pret", "retour")]
-    runaway = [(30, "reader1", "b1", action) for _ in range(30) for action in ("pret", "retour")]
+    both = ("pret", "retour")
+    usual = [(day, f"reader{n}", f"b{n}", action) for day in range(30) for n in range(10) for action in both]
+    runaway = [(30, "reader1", "b1", action) for action in both * 30]
     invented = [(31, "reader2", "b2", "retour")] * 4
     opening = table(spark, schemas.STOCK, [(f"b{number}", 2, 2) for number in range(10)])
     flagged = find_anomalies(opening, log_of(spark, usual + runaway + invented))

@@ -6,12 +6,13 @@ from datetime import date, datetime
 import pytest
 
 from shelfstream import cli, schemas
-from shelfstream.plans import catalogue, reports, stock
+from shelfstream.operators.quality import date_verdict
+from shelfstream.plans import catalogue, reports, serving, stock
 from shelfstream.plans.library import run_library
 from shelfstream.plans.words import count_folder
 from shelfstream.sources.deliveries import read_delivery
 from shelfstream.sources.tables import table_path
-from tests.support import crashing_writes, data_files, setting, store, tuples, until_it_succeeds, write_files
+from tests.support import crashing_writes, data_files, setting, store, table, tuples, until_it_succeeds, write_files
 
 # A dirty delivery, made up for the tests.
 DELIVERY = """\
@@ -55,6 +56,13 @@ def test_all_checks_report_and_the_repeated_rows_are_stored(spark, landed, tmp_p
     assert tuples(spark.read.parquet(f"{tmp_path}/repeated_isbns"), "row_seq") == [(1,), (2,), (3,), (4,)]
 
 
+def test_the_date_check_can_accept_further_formats(spark):
+    dates = ["2001-03-04", "31/12/1999", "31/02/1999", "1999", ""]
+    holdings = table(spark, schemas.CATALOGUE_AS_TEXT, [("1", "", "", "", text) for text in dates])
+    assert tuples(date_verdict(holdings)) == [(5, 3, False)]
+    assert tuples(date_verdict(holdings, ["dd/MM/yyyy", "yyyy"])) == [(5, 1, False)]
+
+
 def test_cleaning_sets_rejected_rows_aside_or_fails_on_them(spark, landed, tmp_path):
     assert catalogue.clean(spark, landed, str(tmp_path)).count() == 5
     assert tuples(spark.read.parquet(f"{tmp_path}/rejected"), "isbn", "nb_exemplaires") == [("004", "2.5")]
@@ -85,7 +93,12 @@ def test_a_delivery_merges_once_and_a_withdrawn_book_can_return(spark, delivery,
 
 def test_rebasing_keeps_the_loans_and_changes_nothing_twice(spark, landed, tmp_path):
     opening = store(spark, schemas.STOCK, [("001", 3, 1), ("002", 5, 2), ("gone", 1, None)], tmp_path / "opening")
-    expected = [("001", 5, 3, "adjusted"), ("002", 5, 2, "unchanged"), ("003", 6, 6, "inserted"), ("gone", 1, 0, "orphan")]
+    expected = [
+        ("001", 5, 3, "adjusted"),
+        ("002", 5, 2, "unchanged"),
+        ("003", 6, 6, "inserted"),
+        ("gone", 1, 0, "orphan"),
+    ]
     for _ in range(2):
         assert tuples(stock.rebase_stock(spark, opening, landed, f"{tmp_path}/stock")) == expected
 
@@ -93,7 +106,8 @@ def test_rebasing_keeps_the_loans_and_changes_nothing_twice(spark, landed, tmp_p
 def test_monthly_runs_resume_and_apply_nothing_twice(spark, tmp_path):
     opening = store(spark, schemas.STOCK, [("a", 9, 9)], tmp_path / "opening")
     months = [datetime(2024, 12, 31), datetime(2025, 1, 1), datetime(2025, 3, 5)]
-    log = store(spark, schemas.MOVEMENTS, [(n, "a", "pret", "u", 2, at, at) for n, at in enumerate(months)], tmp_path / "log")
+    loans = [(seq, "a", "pret", "ana", 2, moment, moment) for seq, moment in enumerate(months)]
+    log = store(spark, schemas.MOVEMENTS, loans, tmp_path / "log")
 
     def run(today=None):
         return tuples(stock.merge_months(spark, opening, log, f"{tmp_path}/out", today), "month_start", "stock_after")
@@ -121,6 +135,16 @@ def test_the_whole_run_can_be_repeated_without_wiping_loans(spark, delivery, tmp
 
     assert run_after(7, "pret") == [("001", 4, True), ("002", 0, False), ("003", 6, True)]
     assert run_after(8, "retour") == [("001", 4, True), ("002", 8, True), ("003", 6, True)]
+    assert tuples(serving.find_book(spark, f"{tmp_path}/out/books", "002"), "titre") == [('Été "bleu", tome 1',)]
+    assert tuples(serving.find_stock(spark, f"{tmp_path}/out/live", "002")) == [("002", 5, 8)]
+
+
+def test_single_pages_follow_the_first_seen_order(spark, tmp_path):
+    books = store(spark, "isbn string, first_seq bigint", [("c", 1), ("a", 9), ("b", 4)], tmp_path)
+    pages = [serving.list_books(spark, books, page_no, 2).collect() for page_no in (1, 2, 2**40)]
+    assert [[(row.isbn, row.total) for row in page] for page in pages] == [[("c", 3), ("b", 3)], [("a", 3)], []]
+    with pytest.raises(ValueError):
+        serving.list_books(spark, books, page_no=0)
 
 
 def test_the_command_line_runs_jobs_streams_and_queries(spark, unruly, tmp_path, monkeypatch, capsys):

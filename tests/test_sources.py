@@ -32,6 +32,7 @@ def test_lines_are_numbered_across_splits_folders_and_line_ends(spark, tmp_path)
 
 def test_a_delivery_restored_in_pieces_reads_back_unchanged(spark, data_dir, tmp_path):
     lines = read_table(spark, str(data_dir / "sf0.001"), "catalogue_lines")
+    lines = lines.union(table(spark, lines.schema.toDDL(), [("marks.csv", 1, "\ufeffisbn"), ("marks.csv", 2, "1\r")]))
     archives.restore_delivery(lines, str(tmp_path), lines_per_piece=40)
     assert tuples(read_delivery(spark, str(tmp_path)).drop("row_seq")) == tuples(lines)
 
@@ -39,7 +40,7 @@ def test_a_delivery_restored_in_pieces_reads_back_unchanged(spark, data_dir, tmp
 def test_snapshot_files_restored_as_partitions_keep_their_names(spark, unruly, tmp_path):
     files = read_table(spark, unruly, "stock_files")
     archives.write_named_partitions(files, f"{tmp_path}/files")
-    restored = snapshots.snapshot_stock(snapshots.read_snapshot_files(spark, f"{tmp_path}/files"))
+    restored = snapshots.read_snapshot(spark, f"{tmp_path}/files")
     assert tuples(restored) == tuples(snapshots.snapshot_stock(snapshots.parse_snapshot_files(files)))
 
 
@@ -102,7 +103,8 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_pat
 def test_kafka_records_become_messages_and_back(spark):
     logged = datetime(2026, 3, 29, 2, 30, tzinfo=timezone.utc)
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    records = [("é".encode(), b"second", 0, 8, logged), ("é".encode(), b"first", 0, 7, logged), (None, b"x", 1, 7, logged)]
+    key = "é".encode()
+    records = [(key, b"second", 0, 8, logged), (key, b"first", 0, 7, logged), (None, b"x", 1, 7, logged)]
     messages = topics.from_kafka_records(table(spark, schema, records))
     assert tuples(messages, "count(DISTINCT seq)", "max(logged_at)") == [(3, datetime(2026, 3, 29, 2, 30))]
     assert [row.value for row in topics.to_kafka_records(messages).collect() if row.key == "é"] == ["first", "second"]

@@ -101,7 +101,8 @@ def test_a_very_late_movement_joins_two_visits(spark, tmp_path):
 
 
 def test_an_earlier_file_that_arrives_later_still_gives_the_attributes(spark, tmp_path):
-    for name, text in {"b.csv": "isbn,titre,nb_exemplaires\n1,B,2\n1,X,deux", "a.csv": "nb_exemplaires,isbn\n3,1"}.items():
+    arrivals = {"b.csv": "isbn,titre,nb_exemplaires\n1,B,2\n1,X,deux", "a.csv": "nb_exemplaires,isbn\n3,1"}
+    for name, text in arrivals.items():
         books = files.start_books(spark, write_files(tmp_path / "in", {name: text}), f"{tmp_path}/out").wait()
     assert tuples(books, "titre", "stock_initial", "n_holdings", "first_file") == [("", 5, 2, "a.csv")]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected"), "file_name", "line_no") == [("b.csv", 3)]

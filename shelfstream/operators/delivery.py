@@ -14,6 +14,7 @@ from shelfstream.operators.catalogue import typed_holdings
 from shelfstream.operators.skew import lookup
 from shelfstream.schemas import CATALOGUE_COLUMNS
 from shelfstream.scratch import materialize
+from shelfstream.sizes import broadcast_if_few
 
 _IS_RECORD = "line_no <> 1 AND line <> ''"
 
@@ -40,8 +41,7 @@ def records_by_position(lines: DataFrame) -> DataFrame:
 
 def records_by_name(lines: DataFrame) -> DataFrame:
     """Text records whose fields bind by their file's header; what is missing is empty."""
-    # Stored, so that Spark knows their true size and need not shuffle the lines to find out.
-    positions = materialize(_column_positions(lines))
+    positions = broadcast_if_few(materialize(_column_positions(lines)))
     columns = {
         name: field_at("fields", F.expr(f"positions[{place}]")) for place, name in enumerate(CATALOGUE_COLUMNS)
     }

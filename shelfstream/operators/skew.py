@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.session import shuffle_partitions
+from shelfstream.sizes import estimated_bytes, spark_will_broadcast
 
 # A key with fewer rows than this setting is never split.
 HOT_KEY_ROWS = "spark.shelfstream.hotKeyRows"
@@ -55,16 +56,6 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `rows.explain("cost")` shows."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _spark_will_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys hold over 1/`n_parts` of the rows; so there are fewer than that.
 
@@ -72,7 +63,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    if _estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
+    if estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     counts = rows.sample(fraction, seed=0).groupBy(F.expr(_key_hash(keys))).count()
@@ -90,7 +81,7 @@ def lookup(
     salt is a hash of the whole row, so a retried task sends every row the same way; rows that are
     exact copies should be counted beforehand. Pass `hot` when the hot keys are already known.
     """
-    if _spark_will_broadcast(table):
+    if spark_will_broadcast(table):
         hot = HotKeys()
     elif hot is None:
         hot = find_hot_keys(rows, keys)

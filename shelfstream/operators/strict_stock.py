@@ -9,13 +9,14 @@ right, so the result is exact; as walks from different stocks soon meet, a few p
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.ordered import ordered_groups
+from shelfstream.operators.ordered import OrderedGroups, ordered_groups
 from shelfstream.operators.skew import PART
 from shelfstream.operators.stock import with_deltas
 from shelfstream.scratch import materialize, release
@@ -29,10 +30,10 @@ def strict_replay(opening: DataFrame, movements: DataFrame) -> DataFrame:
     changes = with_deltas(movements.where("isbn IS NOT NULL")).selectExpr("isbn", "seq", "delta")
     starts = opening.selectExpr("isbn", "stock_actuel AS opening")
     books = ordered_groups(changes, ["isbn"], ["seq"]).attach(starts).derive(opening="ifnull(opening, 0)")
-    walks = _walk(books.parts.withColumn("start", F.col("opening")))
+    walks = _walk(books.derive(start="opening"))
     if books.hot:
         walks = materialize(walks)
-        settled = _settle(books.hot_parts, walks.where(f"{PART} > 0"))
+        settled = _settle(books, walks.where(f"{PART} > 0"))
         walks = walks.where(f"{PART} = 0").unionByName(settled)
     return (
         walks.groupBy("isbn")
@@ -43,7 +44,7 @@ def strict_replay(opening: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def _walk(parts: DataFrame) -> DataFrame:
+def _walk(books: OrderedGroups) -> DataFrame:
     """The totals of each part's movements, taken in order from its `start`."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,7 @@ def _walk(parts: DataFrame) -> DataFrame:
                 refusals.append(refused)
             yield batch.append_column("refused", pa.array(refusals, pa.bool_()))
 
-    ordered = parts.repartition("isbn", PART).sortWithinPartitions("isbn", PART, "seq")
+    ordered = books.sorted_parts()
     return (
         ordered.mapInArrow(decide, f"{ordered.schema.toNullable().toDDL()}, refused boolean")
         .groupBy(*_WALK, "opening")
@@ -72,16 +73,17 @@ def _walk(parts: DataFrame) -> DataFrame:
     )
 
 
-def _settle(parts: DataFrame, walks: DataFrame) -> DataFrame:
+def _settle(books: OrderedGroups, walks: DataFrame) -> DataFrame:
     """Walk parts again until each has a walk that starts where the part before it ends; return those."""
-    parts, walks = materialize(parts), materialize(walks)
+    parts, walks = materialize(books.hot_parts), materialize(walks)
     while True:
         starts = materialize(_chained_starts(walks))
         unwalked = starts.join(walks, _WALK, "anti")
         if unwalked.isEmpty():
             release(parts)
             return walks.join(starts, _WALK, "semi")
-        extended = materialize(walks.unionByName(_walk(parts.join(unwalked, ["isbn", PART]))))
+        again = replace(books, parts=parts.join(unwalked, ["isbn", PART]))
+        extended = materialize(walks.unionByName(_walk(again)))
         release(starts, walks)
         walks = extended
 

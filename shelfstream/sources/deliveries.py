@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfstream.scratch import materialize
+from shelfstream.sizes import broadcast_if_few
 from shelfstream.sources.files import file_name
 
 
@@ -44,7 +45,8 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
             "IF(line = '', NULL, monotonically_increasing_id()) AS nth_text",
         )
     )
-    return lines.join(materialize(_split_offsets(lines, folder)), ["uri", "split"]).selectExpr(
+    offsets = broadcast_if_few(materialize(_split_offsets(lines, folder)))
+    return lines.join(offsets, ["uri", "split"]).selectExpr(
         "file_name",
         "nth_line + line_shift AS line_no",
         "line",
@@ -53,7 +55,10 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
 
 
 def _split_offsets(lines: DataFrame, folder: str) -> DataFrame:
-    """One row per split, with its file and what turns its counters into the final numbers."""
+    """One row per split, with its file and what turns its counters into the final numbers.
+
+    The last window has a single partition, and as many rows as the list of splits that planned the scan.
+    """
     piece_start = "ifnull(try_cast(regexp_extract(uri, '/first_line=([0-9]+)/[^/]+$') AS BIGINT), 1)"
     return (
         lines.groupBy("uri", "split")

@@ -1,18 +1,18 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from shelfstream.operators.skew import HOT_KEY_ROWS
 from shelfstream.session import build_session
-from tests.support import setting
+from tests.support import SPLIT_EVERYTHING, setting
 from tests.unruly import write_unruly_warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "2",
@@ -42,8 +42,9 @@ def unruly(tmp_path_factory):
 
 @pytest.fixture
 def split_hot_keys(spark):
-    """Treat even a handful of rows as too many for one task, and every table as too large to broadcast."""
-    with setting(spark, HOT_KEY_ROWS, "2"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with ExitStack() as stack:
+        for key, value in SPLIT_EVERYTHING.items():
+            stack.enter_context(setting(spark, key, value))
         yield
 
 

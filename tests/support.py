@@ -10,11 +10,15 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfstream.operators.skew import HOT_KEY_ROWS
 from shelfstream.sources.stored import BatchLog
 from shelfstream.sources.tables import TABLE_SCHEMAS, table_path
 
 CRASH = "crash staged by the test"
 
+# Even a handful of rows is too many for one task, and every table is too large to broadcast.
+SPLIT_EVERYTHING = {HOT_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def table(spark, schema, rows):
     """A DataFrame of tuples. Tuples that are too short end in nulls."""
@@ -41,14 +45,18 @@ def tuples(frame, *columns):
     return in_order((frame.selectExpr(*columns) if columns else frame).collect())
 
 
-def assert_same_rows(frame, expected):
-    """The frame holds exactly the expected tuples, but for rounding in floats."""
-    assert tuples(frame) == [
+def roughly(rows):
+    """Sorted tuples that compare equal despite rounding in floats."""
+    return [
         tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
-        for row in in_order(expected)
+        for row in in_order(rows)
     ]
 
 
+def assert_same_rows(frame, expected):
+    assert tuples(frame) == roughly(expected)
+
+
 def duck(warehouse):
     """An in-process DuckDB connection with the warehouse's tables as views."""
     connection = duckdb.connect(config={"threads": 1})

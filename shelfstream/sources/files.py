@@ -12,9 +12,12 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
@@ -32,7 +35,7 @@ class Location:
 
     def rename(self, target: "Location") -> None:
         """Move to a place that does not exist yet."""
-        if self._system.exists(target._path) or not self._system.rename(self._path, target._path):
+        if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"Cannot move {self._path.toString()} to {target._path.toString()}")
 
     def delete(self) -> None:

@@ -56,14 +56,17 @@ class Publisher:
     """Sends batches of messages to a topic, and does not send a finished batch again.
 
     A folder receives each batch whole or not at all. Kafka may receive part of a batch twice if
-    the job dies while sending it; `outbox` is where the batches sent to Kafka are noted.
+    the job dies while sending it. `outbox` is the publisher's own folder, for what it sent to Kafka.
     """
 
     def __init__(self, spark: SparkSession, topic: str, outbox: str):
         self._kafka = kafka_options(topic, "topic") if topic.startswith(_KAFKA_PREFIX) else None
         folder = outbox if self._kafka else topic
-        Location(spark, folder).make_folder()
         self.sent = BatchLog(spark, folder, schemas.MESSAGES)
+        if self.sent.batches and not Location(spark, outbox).exists():
+            raise FileExistsError(f"Another job already publishes to {topic}")
+        for path in (outbox, folder):
+            Location(spark, path).make_folder()
 
     def publish(self, messages: DataFrame, batch: int) -> None:
         """Send one batch."""

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstream.scratch import cached, short_lived_scratch
+from shelfstream.sources.files import Location
 from shelfstream.sources.stored import BatchLog
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -50,9 +51,22 @@ def start_batches(
             if rows.count():
                 handle(rows, batch)
 
+    checkpoint = _checkpoint(stream.sparkSession, output)
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return RunningJob([writer.start(checkpointLocation=f"{output}/checkpoint")], finish)
+    return RunningJob([writer.start(checkpointLocation=checkpoint)], finish)
+
+
+def _checkpoint(spark: SparkSession, output: str) -> str:
+    """The job's checkpoint folder. Without it batch numbers would start over, and new rows pass for retries."""
+    path = f"{output}/checkpoint"
+    checkpoint, started = Location(spark, path), Location(spark, f"{output}/_started")
+    if not started.exists():
+        checkpoint.make_folder()
+        started.make_folder()
+    elif not checkpoint.exists():
+        raise FileNotFoundError(f"{path} is gone; restore it or start the job on a new output")
+    return path
 
 
 def chain(upstream: RunningJob, start_downstream: Callable[[], RunningJob], every: str | None) -> RunningJob:

@@ -1,6 +1,7 @@
 """Restarts, crashes, redeliveries and continuous running of the streaming jobs."""
 
 import json
+import shutil
 import time
 from datetime import datetime, timedelta
 
@@ -10,7 +11,7 @@ from shelfstream import schemas
 from shelfstream.queries.index import named_queries
 from shelfstream.queries.statements import statements
 from shelfstream.queries.warehouse import Warehouse
-from shelfstream.streaming import circulation, desk, files, live_stock, messages
+from shelfstream.streaming import circulation, desk, files, intake, live_stock, messages
 from shelfstream.streaming.runner import RunningJob
 from tests.support import (
     assert_same_rows,
@@ -90,6 +91,16 @@ def test_the_archive_takes_each_seq_once_in_any_order(spark, tmp_path):
     assert days == {"log_date=2026-01-01", "log_date=2026-01-02"}
 
 
+def test_a_job_whose_batch_numbers_would_start_over_is_refused(spark, tmp_path):
+    inbox, topic = store(spark, schemas.SUBMISSIONS, [(1, NOON, "{}")], tmp_path / "in"), f"{tmp_path}/topic"
+    intake.start_intake(spark, inbox, topic, f"{tmp_path}/out").wait()
+    with pytest.raises(FileExistsError, match="already publishes"):
+        intake.start_intake(spark, inbox, topic, f"{tmp_path}/other")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        intake.start_intake(spark, inbox, topic, f"{tmp_path}/copy")
+
+
 def test_a_very_late_movement_joins_two_visits(spark, tmp_path):
     def visits_after(*minutes):
         rows = [(minute, "a", "pret", "ana", 1, NOON + timedelta(minutes=minute), NOON) for minute in minutes]

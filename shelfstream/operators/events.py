@@ -92,3 +92,21 @@ def decode(messages: DataFrame) -> DataFrame:
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The decoded messages that change no stock, with their raw value and the reason."""
     return decoded.where("reason IS NOT NULL").selectExpr("seq", "msg_value AS raw", "reason")
+
+
+def daily_health(messages: DataFrame, late_after: str = "1 hour") -> DataFrame:
+    """Per day of arrival, the topic's messages and those delivered again, unusable, wrongly keyed or late.
+
+    A wrong key matters because a broker keeps the order of messages only within a key.
+    """
+    return (
+        decode(messages.groupBy(*messages.columns).count())
+        .groupBy(F.expr("date(logged_at) AS log_date"))
+        .agg(
+            F.expr("count(*) AS n_messages"),
+            F.expr("sum(count - 1) AS n_redelivered"),
+            F.expr("count(reason) AS n_dead_letters"),
+            F.expr("count(isbn) FILTER (WHERE isbn IS DISTINCT FROM msg_key) AS n_wrong_key"),
+            F.expr(f"count_if(logged_at > event_ts + INTERVAL {late_after}) AS n_late"),
+        )
+    )

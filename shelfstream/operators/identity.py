@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.isbn import compact, isbn10_to_isbn13, isbn_status
 from shelfstream.functions.text import folded, name_form, trimmed
+from shelfstream.operators.catalogue import clean_holdings
 from shelfstream.operators.graphs import connected_components, star_links
+from shelfstream.operators.holdings import author_totals
 from shelfstream.operators.skew import lookup
 from shelfstream.scratch import materialize
 from shelfstream.session import shuffle_partitions
@@ -32,21 +34,24 @@ def _with_edit_keys(rows: DataFrame, text: str, swaps: bool = False) -> DataFram
     )
 
 
-def isbn_spellings(catalogue: DataFrame, movements: DataFrame) -> DataFrame:
-    """Every ISBN as written in the catalogue or the log, with its check status and thirteen-digit form."""
+def with_canonical_isbn(rows: DataFrame) -> DataFrame:
+    """Add the check `status` of each row's ISBN and, if it is valid, its thirteen digits as `canonical`."""
     digits, status = F.col("digits"), F.col("status")
     canonical = F.when(status == "isbn13", digits).when(status == "isbn10", isbn10_to_isbn13(digits))
-    return (
+    checked = rows.withColumn("digits", compact("isbn")).withColumn("status", isbn_status(digits))
+    return checked.withColumn("canonical", canonical).drop("digits")
+
+
+def isbn_spellings(catalogue: DataFrame, movements: DataFrame) -> DataFrame:
+    """Every ISBN as written in the catalogue or the log, with its check status and thirteen-digit form."""
+    spellings = (
         catalogue.selectExpr("isbn", "TRUE AS is_holding")
         .union(movements.selectExpr("isbn", "FALSE"))
         .where("isbn IS NOT NULL")
         .groupBy("isbn")
         .agg(F.expr("count_if(is_holding) AS n_holdings"), F.expr("count_if(NOT is_holding) AS n_movements"))
-        .withColumn("digits", compact("isbn"))
-        .withColumn("status", isbn_status(digits))
-        .withColumn("canonical", canonical)
-        .selectExpr("isbn", "status", "canonical", "n_holdings", "n_movements")
     )
+    return with_canonical_isbn(spellings).selectExpr("isbn", "status", "canonical", "n_holdings", "n_movements")
 
 
 def suggest_isbns(books: DataFrame, movements: DataFrame) -> DataFrame:
@@ -65,6 +70,8 @@ def suggest_isbns(books: DataFrame, movements: DataFrame) -> DataFrame:
     known = catalogued.groupBy("known").agg(F.expr("count(*) AS n_books"), F.expr("min(isbn) AS lowest"))
     nearest = (
         _with_edit_keys(unknown.select("typed").distinct(), "typed", swaps=True)
+        # Spark sizes an exploded table as if it were not, and might broadcast it.
+        .hint("merge")
         .join(_with_edit_keys(known, "known", swaps=True), _EDIT_KEY)
         .drop(*_EDIT_KEY)
         .distinct()
@@ -115,3 +122,14 @@ def author_spellings(catalogue: DataFrame) -> DataFrame:
         names.drop("form"), keys, "min_by(node, (-n_holdings, node)) AS canonical", "count(*) AS n_spellings"
     )
     return clustered.selectExpr("node AS auteur", "n_holdings", "canonical", "n_spellings")
+
+
+def totals_by_canonical_author(catalogue: DataFrame) -> DataFrame:
+    """The copies of each author under all `author_spellings`; null if none of their counts can be read."""
+    per_spelling = author_totals(clean_holdings(catalogue))
+    return (
+        author_spellings(catalogue)
+        .join(per_spelling, "auteur", "left")
+        .groupBy(F.expr("canonical AS auteur"), "n_spellings")
+        .agg(F.expr("sum(total_exemplaires) AS total_exemplaires"))
+    )

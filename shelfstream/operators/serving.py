@@ -88,7 +88,8 @@ def page_contents(requests: DataFrame, view: DataFrame) -> DataFrame:
     pages = _page_requests(requests).where("is_valid")
     wanted = explode_range(pages, "page_end - page_size + 1", f"least(page_end, {books.count()})", "book_no")
     listed = numbered(books, ["first_seq"], "book_no")
-    found = lookup(wanted.selectExpr("request_id", "book_no"), listed, ["book_no"], "inner")
+    # Every number has its book. A left join keeps Spark, which underrates exploded rows, from broadcasting them.
+    found = lookup(wanted.selectExpr("request_id", "book_no"), listed, ["book_no"])
     return found.selectExpr("request_id", "book_no", "isbn", *_SERVED)
 
 

@@ -22,6 +22,9 @@ from shelfstream.schemas import LOAN, RETURN
 _LIFT = "IF(delta < 0, -(net + delta), NULL)"
 _LARGEST_STOCK = 2**63 - 1
 
+# What a sender repeats when it sends a movement again.
+_PAYLOAD = ("isbn", "action", "login", "quantite", "event_ts")
+
 
 def with_deltas(movements: DataFrame) -> DataFrame:
     """Make `quantite` at least 1 and add `delta`: negative for a loan, positive for a return, else 0."""
@@ -30,6 +33,18 @@ def with_deltas(movements: DataFrame) -> DataFrame:
     return usable.withColumn("delta", F.expr(f"{sign} * quantite"))
 
 
+def first_sendings(movements: DataFrame) -> DataFrame:
+    """The movements that do not repeat an earlier one, own time included. Also works on a stream.
+
+    `dropDuplicates` would keep any one of the copies, whereas the first one is wanted.
+    """
+    return (
+        movements.groupBy(*_PAYLOAD, F.expr("IF(event_ts IS NULL, seq, NULL) AS never_a_resend"))
+        .agg(F.expr("min(seq) AS seq"), F.expr("min_by(logged_at, seq) AS logged_at"))
+        .selectExpr("seq", *_PAYLOAD, "logged_at")
+    )
+
+
 def stock_history(opening: DataFrame, movements: DataFrame) -> OrderedGroups:
     """Each book's movements in order, with `delta`, `stock_before`, `stock_actuel` and `stock_initial`."""
     changes = with_deltas(movements.where("isbn IS NOT NULL"))
@@ -78,7 +93,7 @@ def summarize(movements: DataFrame, keys: Sequence[str] = ("isbn",)) -> DataFram
 def apply_summaries(stock: DataFrame, summaries: DataFrame, how: str = "right") -> DataFrame:
     """Move `stock_actuel` past the summarized movements, keeping the old value as `stock_before`.
 
-    `how` picks the books: `right` those with movements, `inner` those also in `stock`, `full` all.
+    `how` joins `stock` to the summaries; by default only the books with movements come back.
     A book that `stock` lacks starts at 0. A stock too large for 64 bits stays at the largest value.
     """
     after = f"bigint(least(greatest(stock_before + ifnull(net, 0), least_stock), {_LARGEST_STOCK}))"

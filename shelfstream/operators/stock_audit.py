@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.operators.identity import with_canonical_isbn
 from shelfstream.operators.ordered import ordered_groups
 from shelfstream.operators.serving import book_view
-from shelfstream.operators.stock import replay, stock_history
+from shelfstream.operators.skew import lookup
+from shelfstream.operators.stock import apply_summaries, first_sendings, replay, stock_history, summarize, with_deltas
 from shelfstream.schemas import BORROW_ROUTE
 from shelfstream.scratch import materialize
 
@@ -23,6 +25,62 @@ def snapshot_drift(opening: DataFrame, movements: DataFrame, saved: DataFrame) -
     )
 
 
+def resend_drift(opening: DataFrame, movements: DataFrame) -> DataFrame:
+    """The books whose final stock is off because resent movements were applied again."""
+    without = replay(opening, materialize(first_sendings(movements).drop("login", "event_ts", "logged_at")))
+    return (
+        replay(opening, movements)
+        .join(without.selectExpr("isbn", "stock_actuel AS without_resends"), "isbn")
+        .selectExpr("isbn", "stock_actuel", "without_resends", "stock_actuel - without_resends AS drift")
+        .where("drift <> 0")
+    )
+
+
+def replay_by_canonical_isbn(opening: DataFrame, movements: DataFrame) -> DataFrame:
+    """The stock if all spellings of a valid ISBN had been one key; other keys stay as they are.
+
+    The separate stocks cannot just be added up: a loan under a rare spelling found no copies there and
+    was forgotten, so the log is replayed.
+    """
+    spellings = opening.select("isbn").union(movements.select("isbn")).dropna().distinct()
+    keys = materialize(with_canonical_isbn(spellings).selectExpr("isbn", "ifnull(canonical, isbn) AS book"))
+    merged = (
+        keys.join(opening, "isbn", "left")
+        .fillna(0)
+        .groupBy(F.expr("book AS isbn"))
+        .agg(
+            F.expr("count(*) AS n_spellings"),
+            F.expr("sum(stock_initial) AS stock_initial"),
+            F.expr("sum(stock_actuel) AS stock_actuel"),
+        )
+    )
+    log = lookup(movements.selectExpr("seq", "isbn", "action", "quantite"), keys.where("book <> isbn"), ["isbn"])
+    respelt = materialize(log.selectExpr("seq", "ifnull(book, isbn) AS isbn", "action", "quantite"))
+    return apply_summaries(merged, summarize(respelt), "left").selectExpr(*merged.columns)
+
+
+def peak_demand(books: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per book, the most copies ever out at once, when that first was, and how many more that is than it owns.
+
+    Copies out mirror the stock: loans raise them, and returns lower them but never below 0.
+    """
+    peaks = (
+        ordered_groups(with_deltas(movements.where("isbn IS NOT NULL")), ["isbn"], ["seq"])
+        .earlier(net=("sum", "delta"))
+        .earlier(surplus=("max", "net + delta"))
+        .derive(copies_out="greatest(surplus, 0) - (net + delta)")
+        .rows.where("delta < 0")
+        .groupBy("isbn")
+        .agg(F.expr("max(copies_out) AS peak_out"), F.expr("min_by(logged_at, (-copies_out, seq)) AS peak_at"))
+    )
+    return (
+        books.selectExpr("isbn", "stock_initial AS copies")
+        .join(peaks, "isbn", "left")
+        .fillna(0, "peak_out")
+        .withColumn("copies_short", F.expr("greatest(peak_out - greatest(copies, 0), 0)"))
+    )
+
+
 def flag_breaches(history: DataFrame) -> DataFrame:
     """Flag loans beyond the stock and returns that lift it above the copies owned, in a `stock_history`."""
     return history.selectExpr(

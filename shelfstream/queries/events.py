@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstream.operators.events import accepted_messages, validate
+from shelfstream.operators.events import accepted_messages, daily_health, validate
 from shelfstream.queries.warehouse import Warehouse
 from shelfstream.streaming import intake, messages
 
@@ -45,3 +45,8 @@ def event_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 def stream_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the streamed topic by day, and return what each day holds."""
     return Warehouse(spark, folder).replay("topic_messages", "seq", messages.start_archive)
+
+
+def topic_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many of the topic's messages were delivered twice, unusable, wrongly keyed or late."""
+    return daily_health(Warehouse(spark, folder).table("topic_messages"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream.operators import holdings
+from shelfstream.operators.identity import totals_by_canonical_author
 from shelfstream.plans import reports
 from shelfstream.plans.catalogue import sketch_branches
 from shelfstream.queries.warehouse import Warehouse
@@ -25,6 +26,11 @@ def author_totals(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.author_totals(Warehouse(spark, folder).holdings())
 
 
+def merged_author_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The copies of every author, with the spellings of a name counted together."""
+    return totals_by_canonical_author(Warehouse(spark, folder).table("catalogue"))
+
+
 def top_authors(spark: SparkSession, folder: str) -> DataFrame:
     """The three authors with most copies."""
     return holdings.top_authors(Warehouse(spark, folder).holdings())

@@ -1,8 +1,3 @@
-WITH stamped AS (
-    SELECT *, regexp_extract(doc ->> 'timestamp', '^\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?$') AS stamp
-    FROM topic_events
-)
 SELECT seq, isbn, action, login, q AS quantite,
-       CASE action WHEN 'pret' THEN -q WHEN 'retour' THEN q ELSE 0 END AS delta,
-       IF(stamp >= '0001', TRY_CAST(stamp AS TIMESTAMP), NULL) AS event_ts
-FROM stamped
+       CASE action WHEN 'pret' THEN -q WHEN 'retour' THEN q ELSE 0 END AS delta, event_ts
+FROM topic_events

@@ -35,7 +35,7 @@ def _standalone(statement: str) -> str:
         for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
             if name in shared and name not in needed:
                 gather(shared[name])
-                needed[name] = f"{name} AS (\n{shared[name]})"
+                needed[name] = f"{name} AS MATERIALIZED (\n{shared[name]})"
 
     gather(statement)
     if needed:

@@ -112,6 +112,24 @@ def stock_snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
     return stock_audit.snapshot_drift(data.table("opening_stock"), data.table("movements"), saved)
 
 
+def resend_stock_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The books whose stock is off because senders sent movements again."""
+    data = Warehouse(spark, folder)
+    return stock_audit.resend_drift(data.table("opening_stock"), data.table("movements"))
+
+
+def canonical_stock_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock rebuilt with all spellings of an ISBN as one book."""
+    data = Warehouse(spark, folder)
+    return stock_audit.replay_by_canonical_isbn(data.table("opening_stock"), data.table("movements"))
+
+
+def peak_copies_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The most copies of each book that were out at once, against the copies it owns."""
+    data = Warehouse(spark, folder)
+    return stock_audit.peak_demand(data.books(), data.table("movements"))
+
+
 def stock_overdraft_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The books with loans beyond their stock, or returns that lift it above the copies owned."""
     data = Warehouse(spark, folder)

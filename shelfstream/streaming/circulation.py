@@ -10,6 +10,7 @@ from shelfstream import schemas
 from shelfstream.operators import circulation
 from shelfstream.operators.catalogue import consolidate
 from shelfstream.operators.loans import READER_AND_BOOK, loan_outcomes, reader_movements
+from shelfstream.operators.stock import first_sendings
 from shelfstream.scratch import cached, materialize
 from shelfstream.sources.stored import BatchLog, KeyedTable
 from shelfstream.sources.topics import stream_folder
@@ -23,9 +24,6 @@ _SLOTS = f"login string, slot timestamp_ntz, first_at timestamp_ntz, last_at tim
 _REMINDERS = "loan_seq bigint, login string, isbn string, due_at timestamp_ntz"
 _READER_MOVEMENT = "login string, isbn string, seq bigint, logged_at timestamp_ntz, is_loan boolean"
 
-# What a sender repeats when it sends a movement again.
-_PAYLOAD = ("isbn", "action", "login", "quantite", "event_ts")
-
 
 def _stream(spark: SparkSession, movements: str) -> DataFrame:
     return stream_folder(spark, movements, schemas.MOVEMENTS)
@@ -71,18 +69,15 @@ def start_visits(spark: SparkSession, movements: str, output: str, every: str |
 
 
 def start_resend_filter(spark: SparkSession, movements: str, output: str, every: str | None = None) -> RunningJob:
-    """Append the movements that are not resends of an earlier one. They must arrive in `seq` order.
-
-    `dropDuplicates` would keep any one of the copies in a batch, whereas the first one is wanted.
-    """
+    """Append the movements that are not resends of an earlier one. They must arrive in `seq` order."""
     kept = BatchLog(spark, f"{output}/movements", schemas.MOVEMENTS)
     stored = SeenFilter(kept)
-    firsts = (
-        _stream(spark, movements)
-        .groupBy(*_PAYLOAD, F.expr("IF(event_ts IS NULL, seq, NULL) AS never_a_resend"))
-        .agg(F.expr("min(seq) AS seq"), F.expr("min_by(logged_at, seq) AS logged_at"))
-    )
-    return start_batches(firsts, lambda rows, batch: kept.append(stored.unseen(rows), batch), output, every, kept.read)
+
+    def keep(firsts: DataFrame, batch: int) -> None:
+        # A resend makes the state store emit its first sending once more.
+        kept.append(stored.unseen(firsts), batch)
+
+    return start_batches(first_sendings(_stream(spark, movements)), keep, output, every, kept.read)
 
 
 def start_reminders(spark: SparkSession, movements: str, output: str, every: str | None = None) -> RunningJob:

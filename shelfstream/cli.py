@@ -90,7 +90,10 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     kinds = get_args(parameter.annotation) or (parameter.annotation,)
     option = "--" + parameter.name.replace("_", "-")
     if parameter.name == "name":
-        command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+        queries = named_queries()
+        command.add_argument("name", choices=list(queries), metavar="name", help="one of the queries below")
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+        command.epilog = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in queries.items())
     elif parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name)
     elif bool in kinds:

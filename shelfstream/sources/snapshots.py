@@ -26,21 +26,22 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_snapshot(spark: SparkSession, folder: str, unreadable: str) -> DataFrame:
     """`read_snapshot`, which also stores the names of the files that cannot be read in `unreadable`."""
-    texts = _scan(spark, folder)
-    parsed = materialize(_parse_scan(texts, folder))
+    files = _scan(spark, folder)
+    parsed = materialize(_parse_scan(files, folder).hint("rebalance"))
     # From the listing, since a scan passes over the files of length zero that an interrupted save leaves.
-    names = listed_files(texts).select(file_name(spark, folder, "uri").alias("file_name"))
+    names = listed_files(files).select(file_name(spark, folder, "uri").alias("file_name"))
     write_table(names.join(parsed.where("entries IS NOT NULL"), "file_name", "anti"), unreadable)
     return snapshot_stock(parsed)
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # Several times faster per file than the text reader's `wholetext` mode.
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
 
 
-def _parse_scan(texts: DataFrame, folder: str) -> DataFrame:
-    name = file_name(texts.sparkSession, folder, "_metadata.file_path")
-    return parse_snapshot_files(texts.select(name, "value").toDF("file_name", "content"))
+def _parse_scan(files: DataFrame, folder: str) -> DataFrame:
+    name = file_name(files.sparkSession, folder, "_metadata.file_path")
+    return parse_snapshot_files(files.select(name, F.expr("string(content)")).toDF("file_name", "content"))
 
 
 def parse_snapshot_files(files: DataFrame) -> DataFrame:

@@ -55,6 +55,7 @@ def find_anomalies(opening: DataFrame, movements: DataFrame, least_score: float
             "deviance", F.expr("2 * (IF(observed > 0, observed * ln(observed / expected), 0) - observed + expected)")
         )
     )
+    # One row per entry of SIGNALS.
     spreads = counts.groupBy("signal").agg(F.expr("greatest(avg(deviance), 1) AS spread"))
     return (
         counts.join(F.broadcast(spreads), "signal")

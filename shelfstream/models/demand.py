@@ -64,6 +64,7 @@ def _weekday_rates(demand: DataFrame, last_day: date, half_life_days: int) -> Da
         )
     )
     library_week = cells.groupBy("weekday").agg(F.expr("(sum(loans) + 1) / (sum(flat) + 1) AS usual_factor"))
+    # Seven rows at most.
     cells = cells.join(F.broadcast(library_week), "weekday")
     library_trend = cells.selectExpr("sum(recent_loans) / sum(recent_flat * usual_factor)").scalar()
     pooled = _POOLING_LOANS

@@ -28,6 +28,7 @@ def co_borrowed(movements: DataFrame, k: int = 10, least_readers: int = 2) -> Da
     )
     shared = lowest.withColumn("n_common", F.expr("bit_count(mask & b.mask)"))
     best_for_mask = top_k(shared.where(f"n_common >= {least_readers}"), ["mask"], best_first, k + 1)
+    # At most k + 1 rows for each of the 2 ** MASK_BITS masks.
     unpaired = read_by_busiest.join(F.broadcast(best_for_mask), "mask").where("item <> b.item")
 
     finalists = (

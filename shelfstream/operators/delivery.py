@@ -71,18 +71,19 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
         .withColumn("value", trimmed("field"))
     )
     evidence = values.groupBy("file_name", "position").agg(
+        F.expr("count(*) AS n_fields"),
         F.expr("count_if(value <> '') AS n_values"),
         F.count(as_bigint("value")).alias("n_integers"),
         F.count(as_double("value")).alias("n_numbers"),
         F.count(as_date("value")).alias("n_dates"),
     )
-    n_records = lines.where(_IS_RECORD).groupBy("file_name").agg(F.expr("count(*) AS n_records"))
     return (
         _headers(lines)
-        .join(n_records, "file_name", "left")
-        .selectExpr("file_name", "n_records", "posexplode(names) AS (position, name)")
+        .selectExpr("file_name", "posexplode(names) AS (position, name)")
         .withColumn("column_name", unescaped("name"))
         .join(evidence, ["file_name", "position"], "left")
+        # Every record has a first field.
+        .withColumn("n_records", F.expr("max(n_fields) OVER (PARTITION BY file_name)"))
         .fillna(0, ["n_values", "n_records"])
         .selectExpr(
             "file_name",

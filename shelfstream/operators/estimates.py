@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfstream.operators.loans import durations, reader_loans
 from shelfstream.operators.skew import find_hot_keys, lookup
 from shelfstream.operators.words import occurrences
+from shelfstream.scratch import materialize
 
 # HyperLogLog with 2^14 registers: 16 KiB a sketch and a standard error of 0.8%.
 _HLL_BITS = 14
@@ -49,11 +50,13 @@ def distinct_books(sketches: DataFrame) -> DataFrame:
 
 def active_readers(movements: DataFrame, window_days: int = 30) -> DataFrame:
     """For every day, the loans, distinct readers and distinct books of the `window_days` that end on it."""
-    loans = reader_loans(movements).selectExpr("date(logged_at) AS day", "login", "isbn")
-    windows = (
-        loans.groupBy("day")
+    days = materialize(
+        reader_loans(movements)
+        .groupBy(F.expr("date(logged_at) AS day"))
         .agg(F.expr("count(*) AS n"), _distinct_sketch("login", "readers"), _distinct_sketch("isbn", "isbns"))
-        .withColumn("end_date", F.expr(f"explode(sequence(day, day + {window_days - 1}))"))
+    )
+    windows = (
+        days.withColumn("end_date", F.expr(f"explode(sequence(day, day + {window_days - 1}))"))
         .groupBy("end_date")
         .agg(
             F.expr("sum(n) AS n_loans"),
@@ -61,7 +64,7 @@ def active_readers(movements: DataFrame, window_days: int = 30) -> DataFrame:
             _distinct_estimate("isbns", "n_isbns"),
         )
     )
-    calendar = loans.selectExpr("explode(sequence(min(day), max(day))) AS end_date")
+    calendar = days.selectExpr("explode(sequence(min(day), max(day))) AS end_date")
     return calendar.join(windows, "end_date", "left").fillna(0)
 
 

@@ -57,7 +57,7 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys hold over 1/`n_parts` of the rows; so there are fewer than that.
+    """Estimate from a sample which keys hold over 1/`n_parts` of the rows. Fewer than `n_parts` keys can.
 
     Rows that would all fit one task, such as a small micro-batch, are not sampled.
     """

@@ -31,9 +31,11 @@ def restore_delivery(lines: DataFrame, folder: str, lines_per_piece: int = 500_0
         "line_no",
         "line",
     )
-    # Readers drop a byte order mark that opens a file and a carriage return that ends a line.
+    # Readers drop a byte order mark that opens a file and a carriage return that ends a line, so double them.
     lossless = r"""concat(
-        IF(line_no = first_line AND startswith(line, '\uFEFF'), '\uFEFF', ''), line, IF(endswith(line, '\r'), '\r', '')
+        IF(line_no = first_line AND startswith(line, '\uFEFF'), '\uFEFF', ''),
+        line,
+        IF(endswith(line, '\r'), '\r', '')
     )"""
     ordered = pieces.withColumn("line", F.expr(lossless)).sortWithinPartitions("file", "first_line", "line_no")
     writer = ordered.drop("line_no").write.mode("append").option("maxRecordsPerFile", 0)
@@ -44,7 +46,7 @@ def restore_snapshot(files: DataFrame, folder: str) -> None:
     """Write one file for each row of `(file_name, content)`."""
     location = Location(files.sparkSession, folder)
     if mounted := location.mounted_path():
-        # On a mount, Hadoop may start a process per file just to set permissions: a hundred times slower.
+        # On a mount, Hadoop may start a process per file just to set permissions, which is far slower.
         location.make_folder()
         _write_to_mount(files, mounted)
     else:

@@ -4,6 +4,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+# How the names in an output folder of Spark begin, finished or interrupted.
+_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", "__magic", "spark-staging")
+
 
 class Location:
     """A file or folder, reached with the session's own Hadoop settings."""
@@ -45,7 +48,7 @@ class Location:
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`. Raises if the folder holds anything else."""
     for name in Location(rows.sparkSession, folder).names():
-        if not name.startswith(("part-", "_", ".")):
+        if not name.lstrip(".").startswith(_WRITTEN_BY_SPARK):
             raise FileExistsError(f"Not replacing {folder}: it holds {name}, which no job wrote")
     return rows.write.mode("overwrite")
 
@@ -53,8 +56,8 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `uri` of every file that Spark listed for a scan, empty files included."""
     spark = scan.sparkSession
-    # `inputFiles()` would fetch the names from the JVM one call at a time.
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n\n", scan._jdf.inputFiles()).split()
+    # `inputFiles()` would fetch the names from the JVM one call at a time. URIs hold no white space.
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\r\n", scan._jdf.inputFiles()).split()
     return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
 
 

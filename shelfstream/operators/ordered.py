@@ -40,6 +40,10 @@ class OrderedGroups:
         """The rows of the groups that were split. Picking them by key lets the filter run at the scan."""
         return self.parts.where(self.hot.include(self.keys)) if self.keys else self.parts
 
+    def part_by_part(self) -> "OrderedGroups":
+        """The same rows with each part as a group of its own, for callers that combine the parts themselves."""
+        return replace(self, keys=self._task_keys, hot=HotKeys())
+
     def sorted_parts(self) -> DataFrame:
         """The rows laid out for a streaming pass: each part is together in one partition, and in order."""
         return self.parts.repartition(*self._task_keys).sortWithinPartitions(*self._task_keys, *map(F.expr, self.order))

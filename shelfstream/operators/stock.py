@@ -8,15 +8,18 @@ closed form. With `net` the running sum of the changes and `lift` the greatest `
 
     stock = net + max(opening, lift)
 
-So two running totals replace the row-by-row loop, and a hot ISBN can be split like any other.
+So two running totals replace the row-by-row loop. Any stretch of the log also comes down to two
+numbers, which lets the parts of a hot book be worked on separately and then be chained.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.ordered import OrderedGroups, ordered_groups
+from shelfstream.operators.skew import PART
 from shelfstream.schemas import LOAN, RETURN
 
 _LIFT = "IF(delta < 0, -(net + delta), NULL)"
@@ -47,20 +50,33 @@ def first_sendings(movements: DataFrame) -> DataFrame:
 
 def stock_history(opening: DataFrame, movements: DataFrame) -> OrderedGroups:
     """Each book's movements in order, with `delta`, `stock_before`, `stock_actuel` and `stock_initial`."""
-    changes = with_deltas(movements.where("isbn IS NOT NULL"))
+    books = ordered_groups(with_deltas(movements.where("isbn IS NOT NULL")), ["isbn"], ["seq"])
+    within_parts = books.part_by_part().earlier(net=("sum", "delta")).earlier(lift=("max", _LIFT)).parts
+    start = "ifnull(opening, 0)"
+    if books.hot:
+        within_parts = within_parts.join(_lead_ins(books), ["isbn", PART], "left")
+        start = f"ifnull(net_before, 0) + greatest({start}, lift_before)"
     return (
-        ordered_groups(changes, ["isbn"], ["seq"])
-        .earlier(net=("sum", "delta"))
-        .earlier(lift=("max", _LIFT))
+        replace(books, parts=within_parts)
         .attach(opening.selectExpr("isbn", "stock_initial", "stock_actuel AS opening"))
         .derive(
             stock_initial="ifnull(stock_initial, 0)",
-            stock_before="net + greatest(ifnull(opening, 0), lift)",
+            stock_before=f"net + greatest({start}, lift)",
             stock_actuel="greatest(stock_before + delta, IF(delta < 0, 0, NULL))",
         )
     )
 
 
+def _lead_ins(books: OrderedGroups) -> DataFrame:
+    """For each part of a hot book, the `net` and `lift` of all movements before it."""
+    earlier_parts = f"OVER (PARTITION BY isbn ORDER BY {PART} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        _part_summaries(replace(books, parts=books.hot_parts))
+        .withColumn("net_before", F.expr(f"ifnull(sum(net) {earlier_parts}, 0)"))
+        .selectExpr("isbn", PART, "net_before", f"max(least_stock - net - net_before) {earlier_parts} AS lift_before")
+    )
+
+
 def ledger(opening: DataFrame, movements: DataFrame) -> DataFrame:
     """The stock of a book just after each of its movements."""
     return stock_history(opening, movements).rows.selectExpr("seq", "isbn", "delta", "stock_actuel")
@@ -74,10 +90,31 @@ def summarize(movements: DataFrame, keys: Sequence[str] = ("isbn",)) -> DataFram
     """
     changes = with_deltas(movements.where("isbn IS NOT NULL"))
     wide = changes.withColumn("delta", F.expr("CAST(delta AS DECIMAL(20, 0))"))
+    books = ordered_groups(wide, keys, ["seq"])
+    return chain_summaries(_part_summaries(books), keys) if books.hot else _part_summaries(books)
+
+
+def chain_summaries(summaries: DataFrame, keys: Sequence[str] = ("isbn",)) -> DataFrame:
+    """Join the summaries of consecutive stretches of a log into the summary of them all."""
+    net_after = f"sum(net) OVER (PARTITION BY {', '.join(keys)} ORDER BY first_seq DESC) - net"
+    return (
+        summaries.withColumn("net_after", F.expr(net_after))
+        .groupBy(*keys)
+        .agg(
+            *(F.expr(f"sum({count}) AS {count}") for count in ("n_movements", "n_loans", "n_returns")),
+            F.expr("min(first_seq) AS first_seq"),
+            F.expr("max(last_seq) AS last_seq"),
+            F.expr("sum(net) AS net"),
+            F.expr("max(least_stock + net_after) AS least_stock"),
+        )
+    )
+
+
+def _part_summaries(books: OrderedGroups) -> DataFrame:
+    parts = books.part_by_part()
     return (
-        ordered_groups(wide, keys, ["seq"])
-        .earlier(net=("sum", "delta"))
-        .rows.groupBy(*keys)
+        parts.earlier(net=("sum", "delta"))
+        .parts.groupBy(*parts.keys)
         .agg(
             F.expr("count(*) AS n_movements"),
             F.expr("count_if(delta < 0) AS n_loans"),

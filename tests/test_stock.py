@@ -1,7 +1,7 @@
 import random
 
 from shelfstream import schemas
-from shelfstream.operators.stock import apply_summaries, ledger, replay, summarize
+from shelfstream.operators.stock import apply_summaries, chain_summaries, ledger, replay, summarize
 from shelfstream.operators.strict_stock import strict_replay
 from tests.support import assert_same_rows, table, tuples
 
@@ -50,6 +50,10 @@ def test_a_summary_restores_the_stock_from_any_opening(spark, split_hot_keys):
     restored = apply_summaries(openings, summarize(log_of(spark, moves)))
     assert tuples(restored, "stock_before", "stock_actuel") == expected
 
+    log = log_of(spark, moves)
+    halves = summarize(log.where("seq >= 150")).unionByName(summarize(log.where("seq < 150")))
+    assert tuples(chain_summaries(halves)) == tuples(summarize(log))
+
 
 def test_the_largest_quantities_cannot_fail_a_replay(spark):
     largest = 2**63 - 1

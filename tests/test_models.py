@@ -159,7 +159,7 @@ def test_planted_communities_are_found_despite_a_bestseller(spark, split_hot_key
     assert len({row.community for row in members}) == len({(row.member[0], row.community) for row in members}) == 3
 
 
-def test_a_runaway_client_and_invented_returns_stand_out(spark):
+def test_a_runaway_client_and_invented_returns_stand_out(spark, either_layout):
     both = ("pret", "retour")
     usual = [(day, f"reader{n}", f"b{n}", action) for day in range(30) for n in range(10) for action in both]
     runaway = [(30, "reader1", "b1", action) for action in both * 30]

@@ -1,12 +1,14 @@
 import json
 from datetime import datetime, timezone
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfstream import schemas
-from shelfstream.scratch import materialize, release, scratch_folder
+from shelfstream.scratch import materialize, release, scratch_folder, short_lived_scratch
 from shelfstream.sources import archives, snapshots, topics
 from shelfstream.sources.deliveries import read_delivery
 from shelfstream.sources.reports import write_csv_report, write_table
@@ -120,6 +122,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_can_be_released(s
         release(read_table(spark, unruly, "catalogue"))
 
 
+def test_short_lived_scratch_deletes_only_what_was_made_within(spark):
+    def files_of(stored):
+        return [Path(urlsplit(uri).path) for uri in stored.inputFiles()]
+
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = files_of(materialize(lasting))
+        assert passing and all(path.exists() for path in passing)
+    assert not any(path.exists() for path in passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ downstream needs the join's partitioning. Most joins here are against an aggrega
 their hot keys themselves. Which keys count as hot changes the layout of the work, never a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,17 +56,20 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame] = lambda sample: sample
+) -> HotKeys:
     """Estimate from a sample which keys hold over 1/`n_parts` of the rows. Fewer than `n_parts` keys can.
 
-    Rows that would all fit one task, such as a small micro-batch, are not sampled.
+    Rows that would all fit one task, such as a small micro-batch, are not sampled. Where the keyed rows
+    are costly to derive, pass their source as `rows` and the derivation as `expand`.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     if estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
-    counts = rows.sample(fraction, seed=0).groupBy(F.expr(_key_hash(keys))).count()
+    counts = expand(rows.sample(fraction, seed=0)).groupBy(F.expr(_key_hash(keys))).count()
     threshold = counts.selectExpr(f"greatest(sum(count) / {n_parts(spark)}, {least_rows * fraction})").scalar()
     hot = dict(counts.where(F.col("count") > threshold).collect())
     return HotKeys(tuple(hot), int(sum(hot.values()) / fraction))

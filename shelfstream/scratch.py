@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -33,18 +34,20 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfstream-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="shelfstream-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, cutting their lineage.
 
     A Parquet table, unlike an RDD checkpoint, lets later steps prune columns and see its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     table = spark.read.schema(rows.schema).parquet(folder)
     _materialized[table] = folder
     return table

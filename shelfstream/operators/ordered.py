@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfstream.operators.skew import PART, HotKeys, find_hot_keys, n_parts
+from shelfstream.scratch import materialize
 
 _SAMPLED_PER_PART = 20
 
@@ -74,7 +75,9 @@ class OrderedGroups:
             name: F.expr(_COMBINE[function].format(f"_carried_{name}", name))
             for name, (function, _) in totals.items()
         }
-        joined = parts.join(self._carried(totals), self._task_keys, "left")
+        # Stored, or each further total would double the plan. A numbering has just the one.
+        carried = materialize(self._carried(totals)) if self.keys else self._carried(totals)
+        joined = parts.join(carried, self._task_keys, "left")
         return replace(self, parts=joined.withColumns(combined).selectExpr(*parts.columns))
 
     def _carried(self, totals: dict[str, tuple[str, str]]) -> DataFrame:
@@ -102,7 +105,11 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Group `rows` by `keys` and order them by the SQL expressions `order`, splitting hot groups."""
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    parts = _with_parts(rows, hot.include(keys), order, hot.n_rows) if hot else rows.withColumn(PART, F.lit(0))
+    if not hot:
+        return OrderedGroups(rows.withColumn(PART, F.lit(0)), keys, order, hot)
+    # A key with a small share of the hot rows takes several neighbouring cuts as one part.
+    own_part = F.ceil(F.col(PART).cast("long") * hot.parts(rows.sparkSession, keys) / n_parts(rows.sparkSession))
+    parts = _with_parts(rows, hot.include(keys), order, hot.n_rows).withColumn(PART, own_part.cast("int"))
     return OrderedGroups(parts, keys, order, hot)
 
 

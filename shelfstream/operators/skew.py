@@ -5,8 +5,9 @@ downstream needs the join's partitioning. Most joins here are against an aggrega
 their hot keys themselves. Which keys count as hot changes the layout of the work, never a result.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from shelfstream.sizes import estimated_bytes, spark_will_broadcast
 HOT_KEY_ROWS = "spark.shelfstream.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Which part of its key's rows a row belongs to: 0 for ordinary keys, 1 to `n_parts` for hot ones.
+# Which part of its key's rows a row belongs to: 0 for ordinary keys, from 1 for hot ones.
 PART = "_part"
 
 _SAMPLED_PER_HOT_KEY = 100
@@ -27,28 +28,43 @@ _NUMBERS_PER_ROW = 10_000
 
 
 def n_parts(spark: SparkSession) -> int:
-    """Into how many parts a hot key is split: several per task, so that hashing spreads them evenly."""
+    """Into how many parts the hot keys are split: several per task, so that hashing spreads them evenly."""
     return 4 * shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too large for one task, and about how many rows they hold."""
+    """The keys that are too large for one task: about how many rows each holds, by its hash."""
 
-    hashes: tuple[int, ...] = ()
-    n_rows: int = 0
+    sizes: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.sizes.values())
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        return F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, self.hashes))})")
+        return _has_hash(keys, self.sizes)
+
+    def parts(self, spark: SparkSession, keys: Sequence[str]) -> Column:
+        """Into how many parts a row's key is split: 0 unless it is hot. Hot keys share `n_parts` by their size."""
+        most, n_rows, by_parts = n_parts(spark), self.n_rows, defaultdict(list)
+        for key_hash, size in self.sizes.items():
+            # Powers of two, so that a row is tested against few sets.
+            by_parts[min(most, max(2, 1 << ((most * size - 1) // n_rows).bit_length()))].append(key_hash)
+        return F.coalesce(*(F.when(_has_hash(keys, hashes), parts) for parts, hashes in by_parts.items()), F.lit(0))
 
     def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`table` with a `PART` column, and the rows of hot keys repeated once for every part."""
-        every_part = F.sequence(F.lit(1), F.lit(n_parts(table.sparkSession)))
-        return table.withColumn(PART, F.explode(F.when(self.include(keys), every_part).otherwise(F.lit([0]))))
+        """`table` with a `PART` column, and the rows of hot keys repeated once for each of their parts."""
+        counted = table.withColumn(PART, self.parts(table.sparkSession, keys))
+        return counted.withColumn(PART, F.expr(f"explode(sequence(least({PART}, 1), {PART}))"))
+
+
+def _has_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, hashes))})")
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -71,8 +87,8 @@ def find_hot_keys(
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     counts = expand(rows.sample(fraction, seed=0)).groupBy(F.expr(_key_hash(keys))).count()
     threshold = counts.selectExpr(f"greatest(sum(count) / {n_parts(spark)}, {least_rows * fraction})").scalar()
-    hot = dict(counts.where(F.col("count") > threshold).collect())
-    return HotKeys(tuple(hot), int(sum(hot.values()) / fraction))
+    hot = counts.where(F.col("count") > threshold).collect()
+    return HotKeys({key_hash: int(count / fraction) for key_hash, count in hot})
 
 
 def lookup(
@@ -90,7 +106,7 @@ def lookup(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    salt = F.pmod(F.hash(*rows.columns), n_parts(rows.sparkSession)) + 1
+    salt = F.pmod(F.hash(*rows.columns), hot.parts(rows.sparkSession, keys)) + 1
     salted = rows.withColumn(PART, F.when(hot.include(keys), salt).otherwise(0))
     return salted.join(hot.replicate(table, keys), [*keys, PART], how).drop(PART)
 

@@ -15,13 +15,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstream.functions.evaluation import computed_once
 from shelfstream.llm.columns import has_word, let, unused_name, words_of
 from shelfstream.llm.tasks import short_lived_shuffles
-from shelfstream.operators.skew import find_hot_keys, lookup, n_parts
+from shelfstream.operators.skew import find_hot_keys, lookup
 from shelfstream.scratch import materialize, release
 
-_RARITY_BUCKETS = 2**18
+_RARITY_BUCKETS = 2**16
 _HASH_BITS = 56
+_POSITION = 2**32 - 1
+_STEPS = 256
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, report: str = "removed_lines") -> DataFrame:
@@ -57,7 +60,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select(F.struct("doc", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"), "line")
     )
     with short_lived_shuffles(docs.sparkSession):
-        sets = materialize(_distinct_sets(lines))
+        sets = materialize(_distinct_sets(lines), "zstd")
         matches = _earlier_matches(sets, least)
         firsts = sets.join(matches, "id", "left").where("n_copies > 1 OR match IS NOT NULL")
         verdicts = materialize(firsts.selectExpr("digest", "place AS first", "match", "similarity"))
@@ -98,36 +101,35 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
     )
 
 
-def _frequency_levels(sets: DataFrame) -> bytes:
+def _frequency_levels(sets: DataFrame) -> Column:
     """For each bucket of token hashes, the logarithm of the number of distinct lines that hold its tokens.
 
     Any order that all lines share keeps the join exact, so a table of fixed size can stand for the
     vocabulary, and ordering the tokens needs no join.
     """
     tokens = sets.select(F.explode("tokens").alias("token"))
-    counts = tokens.groupBy(F.expr(f"int(token % {_RARITY_BUCKETS}) AS bucket")).count()
-    levels = np.zeros(_RARITY_BUCKETS, np.uint8)
-    for level, buckets in counts.groupBy(F.expr("int(2 * log2(count))")).agg(F.collect_list("bucket")).collect():
-        levels[buckets] = level
-    return levels.tobytes()
+    counts = tokens.groupBy(F.expr(f"token & {_RARITY_BUCKETS - 1} AS bucket")).count().coalesce(1).toArrow()
+    levels = np.zeros(_RARITY_BUCKETS, int)
+    levels[counts["bucket"].to_numpy()] = 2 * np.log2(counts["count"].to_numpy())
+    return F.from_json(F.lit(str(levels.tolist())), "array<bigint>")
 
 
-def _signatures(sets: DataFrame, levels: bytes, least: Fraction) -> DataFrame:
-    """`(signature, id, reach)` for each two tokens of one lane in a line's prefix.
+def _signatures(sets: DataFrame, levels: Column, least: Fraction) -> DataFrame:
+    """`(signature, entry)` for each two tokens of one lane in a line's prefix.
 
     The number of lanes follows the `band` of the larger line: its size, rounded down to a power of two.
-    A line close below the next band signs for that band too. `reach` is the greatest overlap that the
-    line can have with one whose first signature in common this is.
+    A line close below the next band signs for that band too. These are the most numerous rows of the job, so
+    `entry` packs two things: the line's `id`, and what share of its tokens cannot be in a line whose first
+    signature in common this is, in `_STEPS` and rounded down.
     """
 
     def ranked(token: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), (token % _RARITY_BUCKETS + 1).cast("int"), 1).cast("string"))
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(token)
+        return F.shiftleft(levels[token.bitwiseAND(_RARITY_BUCKETS - 1)], _HASH_BITS).bitwiseOR(token)
 
     p, q = least.as_integer_ratio()
     own_band = f"(floor_size AS band, ({p}L * size + {q - 1}) DIV {q} AS overlap)"
     next_band = f"(2 * floor_size AS band, ({p}L * (size + 2 * floor_size) + {p + q - 1}) DIV {p + q} AS overlap)"
-    lane_changes = "i -> NOT shiftright(get(by_lane, i), 32) <=> shiftright(get(by_lane, i - 1), 32)"
+    lane_changes = f"i -> ifnull((get(by_lane, i) ^ get(by_lane, i - 1)) > {_POSITION}, TRUE)"
     return (
         sets.select("id", "size", F.sort_array(F.transform("tokens", ranked)).alias("rarest"))
         .selectExpr("*", "shiftleft(1, length(bin(size)) - 1) AS floor_size")
@@ -136,16 +138,15 @@ def _signatures(sets: DataFrame, levels: bytes, least: Fraction) -> DataFrame:
         .selectExpr("*", f"int(greatest(1, {q - p}L * band DIV {q})) AS lanes")
         .selectExpr("*", "IF(size = 1, rarest || rarest, slice(rarest, 1, int(size - overlap) + lanes + 1)) AS prefix")
         .selectExpr("*", "sort_array(transform(prefix, (token, i) -> shiftleft(token % lanes, 32) | i)) AS by_lane")
-        .selectExpr("*", f"filter(sequence(0, size(prefix)), {lane_changes}) AS lane_starts")
+        .withColumn("lane_starts", computed_once(F.expr(f"filter(sequence(0, size(prefix)), {lane_changes})")))
         .selectExpr("*", "posexplode_outer(lane_starts) AS (lane, lane_start)")
         .where("get(lane_starts, lane + 1) - lane_start > 1")
         .selectExpr("*", "explode(sequence(lane_start + 1, lane_starts[lane + 1] - 1)) AS second")
         .selectExpr("*", "explode(slice(by_lane, lane_start + 1, second - lane_start)) AS first")
-        .selectExpr("*", "int(by_lane[second] & 2147483647) AS position")
+        .selectExpr("*", f"by_lane[second] & {_POSITION} AS position")
         .selectExpr(
-            "xxhash64(band, prefix[int(first & 2147483647)], prefix[position]) AS signature",
-            "id",
-            "least(lanes, position) + size - position AS reach",
+            f"xxhash64(band, prefix[first & {_POSITION}], prefix[position]) AS signature",
+            f"id * {_STEPS} + greatest(position - lanes, 0) * {_STEPS} DIV size AS entry",
         )
     )
 
@@ -154,11 +155,13 @@ def _shared_signatures(sets: DataFrame, least: Fraction) -> DataFrame:
     """The signatures that two or more lines have. Hot ones are known to be shared, and are spread over tasks."""
     levels = _frequency_levels(sets)
     hot = find_hot_keys(sets, ["signature"], lambda sample: _signatures(sample, levels, least))
-    key = F.col("signature")
-    is_hot = hot.include(["signature"]) if hot else F.lit(False)
-    salted = F.when(is_hot, key.bitwiseXOR(F.pmod(F.hash("id"), n_parts(sets.sparkSession)))).otherwise(key)
+    is_hot, salted = F.lit(False), F.col("signature")
+    if hot:
+        is_hot = hot.include(["signature"])
+        salted = salted.bitwiseXOR(F.pmod(F.hash("entry"), hot.parts(sets.sparkSession, ["signature"]) + 1))
     counted = _signatures(sets, levels, least).withColumn("n_lines", F.count("*").over(Window.partitionBy(salted)))
-    return counted.where(is_hot | (F.col("n_lines") > 1)).drop("n_lines")
+    shared = counted.where(is_hot | (F.col("n_lines") > 1))
+    return shared.selectExpr("signature", f"entry DIV {_STEPS} AS id", f"entry % {_STEPS} AS unmatched")
 
 
 def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -168,7 +171,8 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     which settles a crowd of near copies in linear time. Only the lines left over try all earlier ones.
     """
     shared = materialize(_shared_signatures(sets, least))
-    entries = materialize(shared.join(sets.select("id", "place", "size"), "id"))
+    reach = F.expr(f"size - size * unmatched DIV {_STEPS}")
+    entries = materialize(shared.join(sets.select("id", "place", "size"), "id").withColumn("reach", reach))
     others = entries.select("signature", F.struct("place", "id", "size", "reach").alias("other"))
     p, q = least.as_integer_ratio()
     length_filter = f"{q}L * least(size, other.size) >= {p}L * greatest(size, other.size)"

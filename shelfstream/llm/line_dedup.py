@@ -76,7 +76,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             )
             .distinct()
         )
-    release(verdicts, matches)
+    release(verdicts)
     return repeats
 
 
@@ -124,7 +124,11 @@ def _signatures(sets: DataFrame, levels: Column, least: Fraction) -> DataFrame:
     """
 
     def ranked(token: Column) -> Column:
-        return F.shiftleft(levels[token.bitwiseAND(_RARITY_BUCKETS - 1)], _HASH_BITS).bitwiseOR(token)
+        level = levels[token.bitwiseAND(_RARITY_BUCKETS - 1)]
+        return _never_null(F.shiftleft(level, _HASH_BITS).bitwiseOR(token))
+
+    def in_lane(token: Column, position: Column) -> Column:
+        return _never_null(F.shiftleft(token % F.col("lanes"), 32).bitwiseOR(position))
 
     p, q = least.as_integer_ratio()
     own_band = f"(floor_size AS band, ({p}L * size + {q - 1}) DIV {q} AS overlap)"
@@ -137,7 +141,7 @@ def _signatures(sets: DataFrame, levels: Column, least: Fraction) -> DataFrame:
         .where("overlap <= size")
         .selectExpr("*", f"int(greatest(1, {q - p}L * band DIV {q})) AS lanes")
         .selectExpr("*", "IF(size = 1, rarest || rarest, slice(rarest, 1, int(size - overlap) + lanes + 1)) AS prefix")
-        .selectExpr("*", "sort_array(transform(prefix, (token, i) -> shiftleft(token % lanes, 32) | i)) AS by_lane")
+        .withColumn("by_lane", F.sort_array(F.transform("prefix", in_lane)))
         .withColumn("lane_starts", computed_once(F.expr(f"filter(sequence(0, size(prefix)), {lane_changes})")))
         .selectExpr("*", "posexplode_outer(lane_starts) AS (lane, lane_start)")
         .where("get(lane_starts, lane + 1) - lane_start > 1")
@@ -151,6 +155,11 @@ def _signatures(sets: DataFrame, levels: Column, least: Fraction) -> DataFrame:
     )
 
 
+def _never_null(number: Column) -> Column:
+    """Spark sorts an array as plain numbers only if it knows that none is null."""
+    return F.coalesce(number, F.lit(0))
+
+
 def _shared_signatures(sets: DataFrame, least: Fraction) -> DataFrame:
     """The signatures that two or more lines have. Hot ones are known to be shared, and are spread over tasks."""
     levels = _frequency_levels(sets)
@@ -177,39 +186,33 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     p, q = least.as_integer_ratio()
     length_filter = f"{q}L * least(size, other.size) >= {p}L * greatest(size, other.size)"
     positional_filter = f"{p + q}L * least(reach, other.reach) >= {p}L * (size + other.size)"
-    possible = F.expr(f"signature = other_signature AND id <> other.id AND {length_filter} AND {positional_filter}")
-    suspects = entries.join(others.toDF("other_signature", "other"), possible, "semi").select("id").distinct()
-    tokens = materialize(sets.join(suspects.hint("shuffle_hash"), "id", "semi").select("id", "place", "tokens"))
 
     def verified(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        met = probes.join(partners.toDF("other_signature", "other"), possible & F.expr("other.place < place"))
-        return _verify(met.selectExpr("id", "other.id AS other_id").distinct(), tokens, least)
+        met = probes.join(partners, "signature").where(f"other.place < place AND {length_filter} AND {positional_filter}")
+        return _verify(met.selectExpr("id", "other.id AS other_id").distinct(), sets, least)
 
     earliest = materialize(others.groupBy("signature").agg(F.min("other").alias("other")))
     settled = verified(entries, earliest)
     remaining = verified(entries.join(settled, "id", "anti"), others)
-    matches = materialize(settled.union(remaining))
-    release(shared, entries, tokens, earliest, settled, remaining)
-    return matches
+    release(shared, entries, earliest)
+    return settled.union(remaining)
 
 
-def _verify(candidates: DataFrame, tokens: DataFrame, least: Fraction) -> DataFrame:
+def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """For each `id`, the earliest of its candidates `other_id` that reaches the threshold."""
     pairs = materialize(candidates)
+    involved = pairs.selectExpr("explode(array(id, other_id)) AS id").distinct()
+    tokens = materialize(sets.join(involved.hint("shuffle_hash"), "id", "semi").select("id", "place", "tokens"))
     p, q = least.as_integer_ratio()
     matches = materialize(
         lookup(pairs, tokens.toDF("other_id", "match", "other_tokens"), ["other_id"], "inner")
         .join(tokens, "id")
-        .selectExpr(
-            "id",
-            "match",
-            "size(tokens) + size(other_tokens) AS total",
-            "size(array_intersect(tokens, other_tokens)) AS overlap",
-        )
-        .where(f"{p + q}L * overlap >= {p}L * total")
+        .withColumn("overlap", computed_once(F.size(F.array_intersect("tokens", "other_tokens"))))
+        .withColumn("similarity", F.expr("overlap / (size(tokens) + size(other_tokens) - overlap)"))
+        .where(f"{p + q}L * overlap >= {p}L * (size(tokens) + size(other_tokens))")
         .groupBy("id")
-        .agg(F.expr("min((match, overlap / (total - overlap) AS similarity)) AS best"))
+        .agg(F.expr("min((match, similarity)) AS best"))
         .select("id", "best.*")
     )
-    release(pairs)
+    release(pairs, tokens)
     return matches

@@ -60,14 +60,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Of each group of `near_duplicate_groups`, the row with the least `doc_id`, with all its columns.
+    """Of each group of `near_duplicate_groups`, the row with the least `doc_id`, null last, with all its columns.
 
-    Rows that share an id, null included, are taken for one document, of which one row stays.
+    Of rows equal in id and text one stays.
     """
-    key = unused_name(docs, "kept_id")
-    kept = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id <=> component_id")
-    kept_ids = kept.select(F.struct("doc_id").alias(key)).hint("shuffle_hash")
-    return docs.withColumn(key, F.struct("doc_id")).join(kept_ids, key, "semi").dropDuplicates([key]).drop(key)
+    key = unused_name(docs, "rank")
+    ranked = docs.withColumn(key, F.expr("(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)"))
+    groups = near_duplicate_groups(ranked.select(F.col(key).alias("doc_id"), "text"), shingle_words, max_distance)
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return ranked.join(firsts.hint("shuffle_hash"), key, "semi").dropDuplicates([key]).drop(key)
 
 
 def hamming_links(distinct: DataFrame, max_distance: int, max_subtrie: int = 20_000) -> DataFrame:

@@ -25,10 +25,14 @@ from shelfstream.llm.words import HashTable, Words
 from shelfstream.operators.skew import lookup
 from shelfstream.scratch import materialize, release
 
-_STEM_BYTES = 4
+_STEM_BYTES = 5
 _PRIOR_COUNT = 1
-# A word is scored for itself only if it is this many times likelier in toxic text. Less is usually its topic or language.
+# A word counts for its stem as at most this many documents, so that no single word speaks for its siblings.
+_MOST_PER_WORD = 3
+# A word scores only if it is this many times likelier in toxic text. Less is usually its topic or language.
 _LEAST_ODDS = 8
+# Of V words, about V ** (1 - this) are let in by chance. Calibration makes up for them.
+_STRICTNESS = 0.7
 _SKETCH_SIZE, _SKETCH_WORDS = 9, 5
 _CALIBRATION_ONE_IN = 4
 
@@ -58,13 +62,13 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon; K and lambda; the odds of a toxic document; and the mean evidence that one gives."""
+    """A lexicon, ln K and lambda, and the line that turns a document's evidence into its log-odds of being toxic."""
 
     lexicon: Lexicon
-    segments_per_word: float
+    log_rate: float
     decay: float
-    prior_odds: float
-    toxic_evidence: float
+    intercept: float
+    slope: float
 
 
 def fit_toxicity(
@@ -73,7 +77,7 @@ def fit_toxicity(
     """Learn from the `text` of those `docs` that `labels` `(doc_id, toxic)` marks 0 or 1; if both, 1 counts.
 
     Beyond `max_training_rows` labels, a fixed pseudo-random sample is used. The model holds the `max_lexicon`
-    most significant words, and as many stems. Without toxic examples it scores every text 0.
+    most significant words, and as many stems. Without toxic examples it finds no text toxic.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     sample = known.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
@@ -93,7 +97,7 @@ def fit_toxicity(
         )
     )
     trial = _fit_lexicon(counts.selectExpr("word", "stem", "n_seen AS n", "n_toxic_seen AS n_toxic"), max_lexicon)
-    calibration = _calibrate(examples, trial)
+    calibration = _calibrate(examples.where("held_back"), trial)
     model = ToxicityModel(_fit_lexicon(counts, max_lexicon), *calibration)
     release(stored, weights, counts)
     return model
@@ -108,13 +112,15 @@ def toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.05) -
 
     def judge(found: Column) -> Column:
         def with_e_value(segment: Column) -> Column:
-            surprise = _surprise(found, segment, model.segments_per_word, model.decay)
-            return segment.withField("e_value", F.exp(-surprise))
+            return segment.withField("e_value", F.exp(-surprise(segment)))
 
-        # Evidence is exponential with mean 1 in clean documents, and with a greater mean in toxic ones.
-        evidence = _evidence(found, model.segments_per_word, model.decay)
-        clean_odds = model.toxic_evidence * F.exp((1 / model.toxic_evidence - 1) * evidence)
-        score = model.prior_odds / (model.prior_odds + clean_odds)
+        def surprise(segment: Column) -> Column:
+            return model.decay * segment.log_odds - model.log_rate - F.log(found.n_words)
+
+        # The sum statistic, over the segments that chance would give less than once.
+        zero = F.lit(0.0)
+        evidence = F.aggregate(found.segments, zero, lambda total, segment: total + F.greatest(zero, surprise(segment)))
+        score = 1 / (1 + F.exp(-model.intercept - model.slope * evidence))
         passages = F.filter(F.transform(found.segments, with_e_value), lambda passage: passage.e_value <= max_e_value)
         return F.struct(score.alias("score"), passages.alias("passages"))
 
@@ -134,20 +140,6 @@ def _segments(docs: DataFrame, lexicon: Lexicon) -> Column:
     return text_function(docs.sparkSession, lambda texts: shared.value.segments(texts), returns)(F.col("text"))
 
 
-def _surprise(found: Column, segment: Column, segments_per_word: float, decay: float) -> Column:
-    """Minus the logarithm of a segment's E-value."""
-    return decay * segment.log_odds - F.log(segments_per_word * found.n_words)
-
-
-def _evidence(found: Column, segments_per_word: float, decay: float) -> Column:
-    """The summed surprise of a text's segments, of those that chance would give less than once."""
-    return F.aggregate(
-        found.segments,
-        F.lit(0.0),
-        lambda total, segment: total + F.greatest(F.lit(0.0), _surprise(found, segment, segments_per_word, decay)),
-    )
-
-
 def _sketches(texts: pa.Array) -> list[np.ndarray]:
     """The smallest shingle hashes of each text, most of which its near copies share."""
     words = Words.without_punctuation(texts)
@@ -199,38 +191,49 @@ def _fit_lexicon(counts: DataFrame, max_lexicon: int) -> Lexicon:
         "ifnull(n_toxic * ln(n_toxic / n / prior), 0) + ifnull((n - n_toxic) * ln((1 - n_toxic / n) / (1 - prior)), 0)"
     )
 
-    def significant(entries: DataFrame, key: str) -> DataFrame:
-        """Those that depart from their prior by more than one of so many would by chance."""
-        strongest = entries.where(surprise > math.log(n_distinct)).orderBy(surprise.desc(), key).limit(max_lexicon)
-        return materialize(strongest.select(key, share.alias("share"), score.alias("score")))
-
-    by_stem = counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    stems = significant(by_stem.withColumn("prior", base).where(score > 0), "stem")
-    under_stems = counts.join(F.broadcast(stems.toDF("stem", "prior", "stem_score")), "stem", "left")
-    under_stems = under_stems.withColumn("prior", F.coalesce("prior", base))
-    words = significant(under_stems.where((score > 0) | F.isnotnull("stem_score")), "word")
-
-    scored = under_stems.join(F.broadcast(words), "word", "left").where("ifnull(score, stem_score) > 0")
-    in_toxic, in_clean = scored.selectExpr("ifnull(sum(n_toxic), 0)", "ifnull(sum(n - n_toxic), 0)").first()
-    background = math.log1p(-in_toxic / (n_toxic + _PRIOR_COUNT)) - math.log1p(-in_clean / (n_clean + _PRIOR_COUNT))
-    tables = [entries.toArrow() for entries in (words, stems)]
-    release(words, stems)
-    return Lexicon(*(HashTable(t[0].to_numpy().view(np.uint64), t["score"].to_numpy()) for t in tables), min(background, 0))
-
-
-def _calibrate(examples: DataFrame, lexicon: Lexicon) -> tuple[float, float, float, float]:
-    """The numbers of a `ToxicityModel`. One imagined segment and document keep them finite on little data."""
-    unseen = examples.where("held_back")
-    scanned = materialize(unseen.select("toxic", "weight", _segments(unseen, lexicon).alias("found")))
-    found = F.col("found")
-
-    def totals(rows: DataFrame, *values: Column) -> list[float]:
-        return [total or 0.0 for total in rows.select(*(F.sum(F.col("weight") * value) for value in values)).first()]
-
-    summed = F.aggregate(found.segments.log_odds, F.lit(0.0), lambda total, log_odds: total + log_odds)
-    n_words, n_segments, log_odds = totals(scanned.where("NOT toxic"), found.n_words, F.size(found.segments), summed)
-    segments_per_word, decay = (n_segments + 1) / (n_words + 1), (n_segments + 1) / (log_odds + 1)
-    n_scanned, evidence = totals(scanned.where("toxic"), F.lit(1), _evidence(found, segments_per_word, decay))
-    n_all, n_toxic = totals(examples, F.lit(1), F.col("toxic").cast("int"))
-    release(scanned)
-    return segments_per_word, decay, n_toxic / (n_all - n_toxic + 1), max(2.0, evidence / (n_scanned + 1))
+    def most_significant(entries: DataFrame, key: str) -> DataFrame:
+        strongest = entries.orderBy(surprise.desc(), key).limit(max_lexicon)
+        return strongest.select(key, share.alias("share"), score.alias("score"), "n", "n_toxic")
+
+    capped = (F.expr(f"sum({name} * least(1, {_MOST_PER_WORD} / n)) AS {name}") for name in ("n", "n_toxic"))
+    by_stem = counts.groupBy("stem").agg(*capped).withColumn("prior", base)
+    stems = materialize(most_significant(by_stem.where((score > 0) & (surprise > math.log(n_distinct))), "stem"))
+    under_stems = counts.join(F.broadcast(stems.selectExpr("stem", "share AS stem_share")), "stem", "left")
+    stands_out = (score > 0) & (surprise > _STRICTNESS * math.log(n_distinct))
+    candidates = under_stems.withColumn("prior", F.coalesce("stem_share", base)).where(stands_out | F.isnotnull("stem_share"))
+    words, stem_rows = most_significant(candidates, "word").toArrow(), stems.toArrow()
+    release(stems)
+
+    n_scored, in_toxic = (words[name].to_numpy() @ (words["score"].to_numpy() > 0) for name in ("n", "n_toxic"))
+    rest_toxic, rest_clean = 1 - in_toxic / (n_toxic + _PRIOR_COUNT), 1 - (n_scored - in_toxic) / (n_clean + _PRIOR_COUNT)
+    tables = (HashTable(rows[0].to_numpy().view(np.uint64), rows["score"].to_numpy()) for rows in (words, stem_rows))
+    return Lexicon(*tables, min(math.log(rest_toxic / rest_clean), 0))
+
+
+def _calibrate(unseen: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:
+    """The numbers of a `ToxicityModel`, from the segment scores of examples that the lexicon has not seen."""
+    found = unseen.select("toxic", "weight", _segments(unseen, lexicon).alias("found"))
+    rows = found.selectExpr("toxic", "weight", "greatest(found.n_words, 1)", "found.segments.log_odds").toArrow()
+    toxic, weights, n_words = (column.to_numpy() for column in rows.columns[:3])
+    scores, owners = pc.list_flatten(rows[3]).to_numpy(), pc.list_parent_indices(rows[3]).to_numpy()
+
+    # Clean segments score an exponential amount above some floor. One imagined segment keeps the fit finite.
+    clean = weights * ~toxic
+    n_clean = clean[owners].sum()
+    mean = clean[owners] @ scores / n_clean if n_clean else 0.0
+    decay = 1 / max(1.0, math.sqrt((clean[owners] @ (scores - mean) ** 2 + math.log(_LEAST_ODDS) ** 2) / (n_clean + 1)))
+    log_rate = math.log((n_clean + 1) / (clean @ n_words + 1)) + max(0.0, decay * mean - 1)
+
+    evidence = np.bincount(owners, np.maximum(0, decay * scores - log_rate - np.log(n_words[owners])), len(toxic))
+    return tuple(map(float, (log_rate, decay, *_fit_logistic(evidence, toxic, weights))))
+
+
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Intercept and slope by damped Newton steps, drawn towards taking evidence at face value where toxicity is rare."""
+    features, prior, pull = np.c_[np.ones(len(evidence)), evidence], np.array([math.log(0.01), 1.0]), np.diag([0.1, 1.0])
+    line = np.zeros(2)
+    for _ in range(100):
+        chances = (1 + np.tanh(features @ line / 2)) / 2
+        gradient = features.T @ (weights * (chances - toxic)) + pull @ (line - prior)
+        line -= np.linalg.solve(features.T * (weights * chances * (1 - chances)) @ features + pull, gradient) / 2
+    return line[0], max(line[1], 0.0)

@@ -21,6 +21,28 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+# Plain restatements for DuckDB, which the tests compare the queries with. They leave out the learnt columns.
+URL_RULINGS_SQL = r"""
+WITH rules(verdict, site, prefix) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1) AS authority,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(authority, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule,
+       arg_max(verdict, length(site || prefix)) AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+GROUP BY ALL
+"""
+REVISITS_SQL = """
+SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+       nullif(max(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
+FROM pages
+"""
+
 
 def toxicity_model(spark: SparkSession, corpus: str) -> toxicity.ToxicityModel:
     """The model of the corpus's labels. A fixed quarter of them is left out, so that it can be evaluated."""

@@ -54,7 +54,7 @@ def label_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> Dat
     A page is bad if the visible text of its `html` fails the quality rules or holds a spam word, and has no
     outcome if `html` is null.
     """
-    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?(</\1>|\z)|<!--.*?(-->|\z)|<[^<>]*>|&#?\w+;", " ")
+    text = F.regexp_replace("html", r"(?is)<(head|script|style)\b.*?(</\1>|\z)|<!--.*?(-->|\z)|<[^<>]*>|&#?\w+;", " ")
     spam = rf"(?i)\b({'|'.join(map(re.escape, spam_words)) or '(?!)'})\b"
     bad = let(text, lambda visible: visible.rlike(spam) | ~assess(visible).kept)
     return pages.withColumn("bad", F.when(F.isnotnull("html"), bad))

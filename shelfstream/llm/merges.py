@@ -43,9 +43,7 @@ class MergeRules:
         self._family_places = np.array([self._family[number][0] for number in self._ids])
         self.n_symbols = np.ones(max(*vocabulary.values(), *special_ids) + 1, np.int32)
         self.n_symbols[self._ids] = [len(spelling) for spelling in self._spellings]
-        self._followers = lru_cache(2**12)(self._find_followers)
-        self._begin = lru_cache(2**15)(self._begin_token)
-        self._advance = lru_cache(2**16)(self._advance_token)
+        self._followers = lru_cache(2**11)(self._find_followers)
 
     def step(self, state: tuple, symbol: int) -> tuple[tuple, int, int]:
         """The next state, the change in the number of tokens, and the token that ends at `symbol`."""
@@ -54,16 +52,13 @@ class MergeRules:
         if symbol >= SPECIAL:
             return START, 1, self._special_ids[symbol - SPECIAL]
         outcomes = [(*self._advance(begun, symbol), lag) for begun, lag in zip(state[1::2], state[2::2])]
-        outcomes.append((*self._begin(state[0], symbol), 0))
+        outcomes.append((*self._advance(("", 0, self._followers(state[0])), symbol), 0))
         [(token, emitted)] = [(ended, lag + 1) for ended, _, lag in outcomes if ended != NO_TOKEN]
         if symbol >= WORD_END:
             return START, emitted, token
         return (token, *(part for _, begun, lag in outcomes if begun for part in (begun, lag - emitted))), emitted, token
 
-    def _begin_token(self, after: int, symbol: int) -> tuple[int, tuple | None]:
-        return self._advance_token(("", 0, self._followers(after)), symbol)
-
-    def _advance_token(self, begun: tuple[str, int, int], symbol: int) -> tuple[int, tuple | None]:
+    def _advance(self, begun: tuple[str, int, int], symbol: int) -> tuple[int, tuple | None]:
         """Read on in a token: the token that this completes, and what may still become a longer one.
 
         `begun` holds the symbols so far, the first spelling that starts with them, and one bit for each

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfstream.llm.columns import unused_name
-from shelfstream.llm.tasks import share_library
+from shelfstream.llm.tasks import prepare_workers
 from shelfstream.scratch import materialize, release
 
 _PIECE = -1
@@ -33,7 +33,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     is null, below 1 or above `capacity` raises. The two new columns replace any of the same name.
     """
     spark, key = pieces.sparkSession, unused_name(pieces, "piece_key")
-    share_library(spark)
+    prepare_workers(spark)
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
     waiting = stored.selectExpr(f"{key} AS id", "bigint(length) AS size")
     gaps = spark.range(0).selectExpr("id", "id AS size")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.llm.columns import unused_name
 from shelfstream.llm.hamming_trie import linked_groups
-from shelfstream.llm.tasks import share_library, slabs, text_function
+from shelfstream.llm.tasks import prepare_workers, slabs, text_function
 from shelfstream.llm.words import Words, from_bits, hash_bits, ranges
 from shelfstream.operators.graphs import connected_components
 from shelfstream.operators.skew import lookup
@@ -79,7 +79,7 @@ def hamming_links(distinct: DataFrame, max_distance: int, max_subtrie: int = 20_
     """
     if not 0 <= max_distance < 16:
         raise ValueError("The distance must be from 0 to 15 bits")
-    share_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     masks = _first_masks(distinct.count(), max_distance)
     leaves, links = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
     finer = {0: masks}

@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_SLAB_BYTES = 2**20
+_SLAB_BYTES = 2**19
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this library. A cluster gets it by `--py-files`."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send Python workers small batches, unless the session says otherwise, and let local ones import this library.
+
+    Both the JVM and the worker hold several copies of a batch outside the heap, and keep that memory afterwards.
+    On a cluster the library comes by `--py-files`.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * _SLAB_BYTES))
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     folders = [folder for folder in context.environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if context.master.startswith("local") and root not in folders:
@@ -27,7 +34,7 @@ def share_library(spark: SparkSession) -> None:
 
 
 def slabs(values: pa.Array, n_bytes: np.ndarray) -> Iterator[pa.Array]:
-    """Consecutive slices of about a megabyte, so that working arrays stay small. No value is cut."""
+    """Consecutive slices of about half a megabyte, so that working arrays stay small. No value is cut."""
     begins = (np.cumsum(n_bytes) - n_bytes) // _SLAB_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(begins)) + 1), len(values)]
     return (values[first:end] for first, end in pairwise(cuts))
@@ -40,7 +47,7 @@ def text_function(
 
     It is declared nondeterministic only so that Spark never copies it into a filter and runs it twice.
     """
-    share_library(spark)
+    prepare_workers(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

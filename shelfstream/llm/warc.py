@@ -17,7 +17,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm.tasks import share_library
+from shelfstream.llm.tasks import prepare_workers
 from shelfstream.operators.skew import lookup
 from shelfstream.scratch import materialize, release
 from shelfstream.session import shuffle_partitions
@@ -61,7 +61,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 2**23) -> Dat
 
     Where a file is cut short or its chain breaks, one last row has the offset and neither header nor block.
     """
-    share_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(folder).selectExpr("path AS file", "length AS size").where("size > 0")
     splits = files.selectExpr("*", f"explode(sequence(0, size - 1, {split_bytes})) AS start")
     splits = splits.selectExpr("*", f"least(start + {split_bytes}, size) AS end")

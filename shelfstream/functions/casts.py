@@ -4,6 +4,8 @@ Spark's casts forgive padding, fractions and partial dates, so each conversion c
 Times are UTC without a zone, and nothing here depends on the session's time zone.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,16 @@ def as_date(text: Column | str) -> Column:
     return _cast_if(_DATE, text, "date")
 
 
+def as_date_in(text: Column, date_format: str) -> Column:
+    """A real day in a format of `yyyy`, `MM`, `dd` and signs between them. A month or day that it lacks is 1."""
+    if not re.fullmatch(r"(?=.*yyyy)(?:(yyyy|MM|dd)(?!.*\1)|[^A-Za-z])+", date_format):
+        raise ValueError(f"Not a date format of yyyy, MM and dd: {date_format}")
+    places = {field: date_format.find(field) + 1 for field in ("yyyy", "MM", "dd")}
+    fields = (F.substring(text, place, len(field)) if place else F.lit("01") for field, place in places.items())
+    shape = re.sub("[yMd]", "[0-9]", re.escape(date_format))
+    return F.when(text.rlike(rf"\A{shape}\z"), as_date(F.concat_ws("-", *fields)))
+
+
 def as_timestamp(text: Column | str) -> Column:
     """A real time written yyyy-MM-ddTHH:mm:ss, with up to six decimals."""
     return _cast_if(_TIMESTAMP, text, "timestamp_ntz")

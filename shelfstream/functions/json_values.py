@@ -8,6 +8,9 @@ from shelfstream.functions.evaluation import computed_once
 # How a variant spells the JSON values that count as empty; the last two come from 0e0 and -0e0.
 _EMPTY_VALUES = ("null", '""', "false", "[]", "{}", "0", "0.0", "-0.0")
 
+# A string, a bracket or comma, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]+'
+
 
 def with_members(rows: DataFrame, text: str) -> DataFrame:
     """Add `members`: the JSON object in the column `text` as `map<string, variant>`, else null.
@@ -22,6 +25,42 @@ def with_members(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("_sealed", sealed).withColumn("members", computed_once(members)).drop("_sealed")
 
 
+def with_many_members(rows: DataFrame, text: str) -> DataFrame:
+    """`with_members` for objects beyond the 128 MiB that one variant can hold: each value is parsed by itself."""
+    seal = f"string(xxhash64({text}))"
+    sealed = F.from_json(
+        F.expr(f"""concat('{{"sealed":[', {text}, ',{{"', {seal}, '":0}}]}}')"""),
+        "sealed array<map<string, variant>>, fault string",
+        {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    intact = f"""_parsed.fault IS NULL AND map_contains_key(get(_parsed.sealed, 1), {seal})
+                 AND size(array_distinct(map_keys(_parsed.sealed[0]))) = size(_parsed.sealed[0])"""
+    parsed = rows.withColumn("_parsed", computed_once(sealed))
+    return parsed.withColumn("members", F.expr(f"IF({intact}, _parsed.sealed[0], NULL)")).drop("_parsed")
+
+
+def set_members(text: Column, **values: Column) -> Column:
+    """The valid JSON object `text` with these top-level members set. All others keep their exact spelling."""
+
+    def note_border(found: Column, token: Column) -> Column:
+        depth = found.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        place = found.place + F.length(token)
+        is_border = (F.least(depth, found.depth) == 0) & (depth != found.depth) | (depth == 1) & (token == ",")
+        borders = F.when(is_border, F.array_append(found.borders, place)).otherwise(found.borders)
+        return F.struct(depth.alias("depth"), place.alias("place"), borders.alias("borders"))
+
+    def members(found: Column) -> Column:
+        return F.transform(found.borders, lambda low, i: text.substr(low + 1, F.get(found.borders, i + 1) - low - 1))
+
+    def stays(member: Column) -> Column:
+        return ~F.get(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), 0).isin(*values)
+
+    nothing = F.expr("(0 AS depth, 0 AS place, CAST(array() AS ARRAY<INT>) AS borders)")
+    kept = F.filter(F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), nothing, note_border, members), stays)
+    added = F.to_json(F.struct(*(value.alias(name) for name, value in values.items())))
+    return F.concat(F.lit("{"), F.concat_ws(",", kept, F.substr(added, F.lit(2))))
+
+
 def json_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -32,11 +32,16 @@ def _column_positions(lines: DataFrame) -> DataFrame:
     return _headers(lines).selectExpr("file_name", f"array({', '.join(places)}) AS positions")
 
 
+def bind_by_position(lines: DataFrame) -> DataFrame:
+    """`line` replaced by the columns of the declared schema, which bind by position whatever the header says."""
+    fields = lines.withColumn("fields", computed_once(split_fields("line")))
+    columns = {name: field_at("fields", place) for place, name in enumerate(CATALOGUE_COLUMNS)}
+    return typed_holdings(fields.withColumns(columns).drop("line", "fields"))
+
+
 def records_by_position(lines: DataFrame) -> DataFrame:
-    """Records under the declared schema, whose fields bind by position whatever the header says."""
-    fields = lines.where(_IS_RECORD).select(computed_once(split_fields("line")).alias("fields"))
-    columns = (field_at("fields", place).alias(name) for place, name in enumerate(CATALOGUE_COLUMNS))
-    return typed_holdings(fields.select(*columns))
+    """The records under the declared schema."""
+    return bind_by_position(lines.where(_IS_RECORD).select("line"))
 
 
 def records_by_name(lines: DataFrame) -> DataFrame:

@@ -5,40 +5,65 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.functions.casts import as_bigint, as_date
+from shelfstream.functions.casts import as_bigint, as_date_in
 from shelfstream.functions.text import trimmed
 from shelfstream.operators.catalogue import trimmed_holdings
 from shelfstream.operators.skew import lookup
 from shelfstream.schemas import BOOK_ATTRIBUTES, CATALOGUE_COLUMNS
 
+# Accepted date formats, the preferred reading first.
+ISO_DATES = ("yyyy-MM-dd",)
+USUAL_DATES = (*ISO_DATES, "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM", "yyyy")
 
-def _with_faults(holdings: DataFrame, other_date_formats: Sequence[str] = ()) -> DataFrame:
+
+def _with_faults(holdings: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
     """Flag trimmed holdings. A book may lack a date, but not a number of copies."""
     text = F.col("date_publication")
-    day = F.coalesce(as_date(text), *(F.try_to_date(text, pattern) for pattern in other_date_formats))
+    day = F.coalesce(*(as_date_in(text, date_format) for date_format in date_formats))
     return holdings.withColumns(
         {"bad_date": (text != "") & day.isNull(), "bad_copies": as_bigint("nb_exemplaires").isNull()}
     )
 
 
-def _verdict(flagged: DataFrame, fault: str) -> DataFrame:
-    return flagged.selectExpr("count(*) AS n_rows", f"count_if({fault}) AS n_bad", f"count_if({fault}) = 0 AS ok")
+def verdict(rows: DataFrame, fault: str) -> DataFrame:
+    """One row `(n_rows, n_bad, ok)`: is the SQL condition `fault` true of no row?"""
+    return rows.selectExpr("count(*) AS n_rows", f"count_if({fault}) AS n_bad", f"count_if({fault}) = 0 AS ok")
 
 
 def date_verdict(catalogue: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
     """One row `(n_rows, n_bad, ok)`: is every date empty or a real day, in yyyy-MM-dd or `other_formats`?"""
-    return _verdict(_with_faults(trimmed_holdings(catalogue), other_formats), "bad_date")
+    return verdict(_with_faults(trimmed_holdings(catalogue), (*ISO_DATES, *other_formats)), "bad_date")
+
+
+def read_dates(catalogue: DataFrame, date_formats: Sequence[str] = USUAL_DATES) -> DataFrame:
+    """Add the trimmed `date_text`, its `status`, and the first format that fits it with the day that this gives.
+
+    A date is `ambiguous` if formats that fit give different days, as 01/02/2003 does.
+    """
+    readings = (
+        F.struct(F.lit(date_format).alias("format"), as_date_in(F.col("date_text"), date_format).alias("day"))
+        for date_format in date_formats
+    )
+    status = """CASE WHEN date_text = '' THEN 'blank' WHEN size(fits) = 0 THEN 'unreadable'
+                     WHEN size(array_distinct(fits.day)) > 1 THEN 'ambiguous' ELSE 'readable' END"""
+    first = F.get("fits", 0)
+    return (
+        catalogue.withColumn("date_text", trimmed("date_publication"))
+        .withColumn("fits", F.filter(F.array(*readings), lambda reading: F.isnotnull(reading.day)))
+        .withColumns({"status": F.expr(status), "matched_format": first.format, "published_on": first.day})
+        .drop("fits")
+    )
 
 
 def copies_verdict(catalogue: DataFrame) -> DataFrame:
     """One row `(n_rows, n_bad, ok)`: is every number of copies an integer?"""
-    return _verdict(_with_faults(trimmed_holdings(catalogue)), "bad_copies")
+    return verdict(_with_faults(trimmed_holdings(catalogue)), "bad_copies")
 
 
-def verdicts(catalogue: DataFrame) -> DataFrame:
+def verdicts(catalogue: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
     """The checks `duplicate_isbn`, `dates` and `copies`, from a single pass over the catalogue."""
     per_isbn = (
-        _with_faults(trimmed_holdings(catalogue))
+        _with_faults(trimmed_holdings(catalogue), date_formats)
         .groupBy("isbn")
         .agg(
             F.expr("count(*) AS n_rows"),

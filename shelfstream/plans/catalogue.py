@@ -1,5 +1,7 @@
 """Landing, checking, cleaning and publishing the catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from shelfstream.operators.catalogue import (
 )
 from shelfstream.operators.delivery import file_summaries, records_by_name
 from shelfstream.operators.serving import book_view
-from shelfstream.scratch import materialize
-from shelfstream.sources.deliveries import read_delivery
+from shelfstream.scratch import materialize, short_lived_scratch
+from shelfstream.sources.deliveries import delivered_files, read_delivery
+from shelfstream.sources.files import replacing
 from shelfstream.sources.reports import write_table
 from shelfstream.sources.snapshots import load_snapshot
 from shelfstream.sources.stored import KeyedTable
@@ -28,32 +31,49 @@ class LandingError(RuntimeError):
 
 def ingest(spark: SparkSession, delivery: str, landed: str) -> DataFrame:
     """Replace the landed catalogue by a folder of CSV files, and return one manifest row per file."""
-    return land(read_delivery(spark, delivery), landed)
+    return land(read_delivery(spark, delivery), delivered_files(spark, delivery), landed)
+
 
+def land(lines: DataFrame, files: DataFrame, landed: str) -> DataFrame:
+    """Store every record as untrimmed text, with its file, its line and its `row_seq` in the delivery.
 
-def land(lines: DataFrame, landed: str) -> DataFrame:
-    """Store every record as untrimmed text, with its file, its line and its `row_seq` in the delivery."""
-    records = records_by_name(lines)
-    columns = ("row_seq", *schemas.CATALOGUE_COLUMNS, "file_name", "line_no")
-    return reconcile(lines, write_table(records.selectExpr(*columns).sortWithinPartitions("row_seq"), landed))
+    The earlier copy is replaced only once the new one has been read back and found complete.
+    """
+    spark, columns = lines.sparkSession, ("row_seq", *schemas.CATALOGUE_COLUMNS, "file_name", "line_no")
+    records = records_by_name(lines).selectExpr(*columns).sortWithinPartitions("row_seq")
+    with replacing(spark, landed) as aside:
+        records.write.parquet(aside)
+        return reconcile(lines, files, spark.read.schema(records.schema).parquet(aside))
 
 
-def reconcile(lines: DataFrame, landed: DataFrame) -> DataFrame:
-    """The manifest of a landed delivery. Raises `LandingError` if a file's record count is off."""
+def reconcile(lines: DataFrame, files: DataFrame, landed: DataFrame) -> DataFrame:
+    """The manifest, with a row for each of `files`. Raises `LandingError` if a file's record count is off."""
     arrived = landed.groupBy("file_name").agg(
         F.expr("count(*) AS n_landed"), F.expr("count(DISTINCT nullif(isbn, '')) AS n_isbns")
     )
-    manifest = materialize(file_summaries(lines).join(arrived, "file_name", "full").fillna(0))
+    counted = files.join(file_summaries(lines), "file_name", "left").join(arrived, "file_name", "full")
+    manifest = materialize(counted.fillna(0).fillna(False))
     if wrong := manifest.where("n_landed <> n_records").first():
         raise LandingError(f"{wrong.file_name} has {wrong.n_records} records but {wrong.n_landed} landed")
     return manifest.selectExpr("file_name", "n_lines", "n_landed", "n_isbns", "header_ok")
 
 
-def verify(spark: SparkSession, catalogue: str, output: str) -> DataFrame:
+def verify(
+    spark: SparkSession, catalogue: str, output: str, date_formats: Sequence[str] = quality.ISO_DATES
+) -> DataFrame:
     """Check the landed catalogue for repeated ISBNs, unreadable dates and counts that are not integers."""
     holdings = spark.read.parquet(catalogue)
     write_table(quality.repeated_isbn_rows(holdings), f"{output}/repeated_isbns")
-    return write_table(quality.verdicts(holdings), f"{output}/verdicts")
+    return write_table(quality.verdicts(holdings, date_formats), f"{output}/verdicts")
+
+
+def normalize_dates(
+    spark: SparkSession, catalogue: str, output: str, date_formats: Sequence[str] = quality.USUAL_DATES
+) -> DataFrame:
+    """Store the catalogue with real publication dates beside their text, and the verdict on those dates."""
+    dated = write_table(quality.read_dates(spark.read.parquet(catalogue), date_formats), f"{output}/catalogue")
+    write_table(quality.verdict(dated, "status = 'unreadable'"), f"{output}/verdict")
+    return dated
 
 
 def clean(spark: SparkSession, catalogue: str, output: str, strict: bool = False) -> DataFrame:
@@ -67,9 +87,10 @@ def clean(spark: SparkSession, catalogue: str, output: str, strict: bool = False
 def publish_books(spark: SparkSession, catalogue: str, snapshot: str, output: str) -> DataFrame:
     """Replace the served list of books: the catalogue by ISBN, with stock from a folder of JSON files."""
     holdings = spark.read.parquet(catalogue)
-    stock = load_snapshot(spark, snapshot, f"{output}/unreadable_files")
     write_table(rejected_holdings(holdings), f"{output}/rejected")
-    return write_table(book_view(consolidate(holdings), stock), f"{output}/books")
+    with short_lived_scratch(spark):
+        stock = load_snapshot(spark, snapshot, f"{output}/unreadable_files")
+        return write_table(book_view(consolidate(holdings), stock), f"{output}/books")
 
 
 def merge_delivery(spark: SparkSession, catalogue: str, delivery: str, books: str) -> DataFrame:
@@ -77,8 +98,9 @@ def merge_delivery(spark: SparkSession, catalogue: str, delivery: str, books: st
     table = KeyedTable(spark, books, f"{schemas.BOOKS}, change string", ["isbn"])
     if table.version is None:
         table.initialize(consolidate(spark.read.parquet(catalogue)).withColumn("change", F.lit("unchanged")))
-    delivered = consolidate(records_by_name(read_delivery(spark, delivery)), FILE_ORDER)
-    table.upsert(book_changes(table.read(), delivered), table.version + 1)
+    with short_lived_scratch(spark):
+        delivered = consolidate(records_by_name(read_delivery(spark, delivery)), FILE_ORDER)
+        table.upsert(book_changes(table.read(), delivered), table.version + 1)
     return table.read()
 
 

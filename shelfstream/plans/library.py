@@ -6,7 +6,8 @@ from shelfstream.operators.catalogue import consolidate
 from shelfstream.operators.delivery import records_by_position
 from shelfstream.operators.serving import book_view
 from shelfstream.plans import catalogue, reports
-from shelfstream.sources.deliveries import read_delivery
+from shelfstream.scratch import materialize, short_lived_scratch
+from shelfstream.sources.deliveries import delivered_files, read_delivery
 from shelfstream.sources.reports import write_table
 from shelfstream.streaming.live_stock import start_from_snapshot
 
@@ -18,11 +19,12 @@ def run_library(spark: SparkSession, delivery: str, topic: str, output: str) ->
     that stopped anywhere can simply be started again. The live stock takes the opening snapshot only
     the first time; later runs never wipe the loans that are out.
     """
-    lines = read_delivery(spark, delivery)
     landed = f"{output}/catalogue"
-    write_table(catalogue.land(lines, landed), f"{output}/manifest")
-    catalogue.verify(spark, landed, f"{output}/checks")
-    reports.write_all(records_by_position(lines), f"{output}/reports")
+    with short_lived_scratch(spark):
+        lines = read_delivery(spark, delivery)
+        write_table(catalogue.land(lines, delivered_files(spark, delivery), landed), f"{output}/manifest")
+        catalogue.verify(spark, landed, f"{output}/checks")
+        reports.write_all(materialize(reports.reported_columns(records_by_position(lines))), f"{output}/reports")
 
     opening = f"{output}/reports/{reports.OPENING_STOCK}"
     stock = start_from_snapshot(spark, topic, opening, f"{output}/live").wait()

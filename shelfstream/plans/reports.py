@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators import holdings as reports
 from shelfstream.operators.catalogue import typed_holdings
-from shelfstream.operators.delivery import records_by_position
-from shelfstream.scratch import materialize, release
-from shelfstream.sources.deliveries import read_delivery
+from shelfstream.operators.delivery import bind_by_position
+from shelfstream.scratch import short_lived_scratch
+from shelfstream.sources.deliveries import read_records
 from shelfstream.sources.reports import read_csv_report, write_csv_report, write_table
 from shelfstream.sources.snapshots import read_snapshot, write_snapshot
 
@@ -25,7 +25,8 @@ _YEAR_LABELS = "annee string, nb_livres_distincts bigint"
 
 def batch_reports(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     """Write all reports and the opening snapshot from CSV files, and return them as one table."""
-    write_all(records_by_position(read_delivery(spark, delivery)), output)
+    with short_lived_scratch(spark):
+        write_all(read_records(spark, delivery, lambda lines: reported_columns(bind_by_position(lines))), output)
     stored = {
         "categorie": spark.read.parquet(f"{output}/{CATEGORIES}").toDF("label", "n_isbns", "copies"),
         "auteur": read_csv_report(spark, f"{output}/{AUTHORS}", _AUTHOR_COLUMNS).toDF("label", "copies"),
@@ -38,12 +39,15 @@ def batch_reports(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     return combined.selectExpr("report", "label", "n_isbns", "copies")
 
 
+def reported_columns(holdings: DataFrame) -> DataFrame:
+    """Holdings without the columns that no report reads."""
+    return holdings.drop("titre", "bibliotheque")
+
+
 def write_all(holdings: DataFrame, output: str) -> None:
-    """Replace the four outputs from typed holdings, which are parsed only once."""
-    holdings = materialize(holdings.drop("titre", "bibliotheque"))
+    """Replace the four outputs from typed holdings. They are read for each, so pass stored rows."""
     for write in (_write_categories, _write_authors, _write_years, _write_opening_stock):
         write(holdings, output)
-    release(holdings)
 
 
 def refresh_categories(spark: SparkSession, catalogue: str, output: str) -> DataFrame:

@@ -10,13 +10,13 @@ from shelfstream.plans import catalogue
 from shelfstream.queries.warehouse import Warehouse
 from shelfstream.schemas import CATALOGUE_COLUMNS
 from shelfstream.sources.archives import restore_delivery, stretches
-from shelfstream.sources.deliveries import read_delivery
+from shelfstream.sources.deliveries import read_delivery, read_records
 from shelfstream.streaming.files import start_books
 
 
 def catalogue_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered CSV records under the fixed schema of the reports; a bad value nulls only its field."""
-    return delivery.records_by_position(read_delivery(spark, Warehouse(spark, folder).delivery_folder()))
+    return read_records(spark, Warehouse(spark, folder).delivery_folder(), delivery.bind_by_position)
 
 
 def catalogue_scan_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +47,13 @@ def check_dates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.date_verdict(Warehouse(spark, folder).table("catalogue"))
 
 
+def catalogue_date_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's publication date as a real day, by the first of the usual formats that fits, or why it is none."""
+    data = Warehouse(spark, folder)
+    dated = catalogue.normalize_dates(spark, data.path("catalogue"), data.scratch())
+    return dated.select("row_seq", "date_text", "status", "matched_format", "published_on")
+
+
 def check_copies_integer(spark: SparkSession, folder: str) -> DataFrame:
     """The copy count check alone, which reads one column and shuffles nothing."""
     return quality.copies_verdict(Warehouse(spark, folder).table("catalogue"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows about files, of some 200 bytes each. At one row per split of 128 MiB, this many cover 128 TiB.
-MAX_BROADCAST_FILE_ROWS = 2**20
+# Stored bytes of a table about files. At some 30 bytes per split of 128 MiB, this covers over 128 TiB.
+MAX_BROADCAST_FILE_BYTES = 2**25
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,10 +19,8 @@ def spark_will_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_few(files: DataFrame) -> DataFrame:
-    """Mark a stored table of files or splits for broadcast, unless it has over `MAX_BROADCAST_FILE_ROWS` rows.
+    """Mark a stored table of files or splits for broadcast, unless it takes over `MAX_BROADCAST_FILE_BYTES`.
 
     That is more than Spark would broadcast by itself, but the alternative is to shuffle the files' contents.
     """
-    if spark_will_broadcast(files) or files.count() > MAX_BROADCAST_FILE_ROWS:
-        return files
-    return F.broadcast(files)
+    return F.broadcast(files) if estimated_bytes(files) <= MAX_BROADCAST_FILE_BYTES else files

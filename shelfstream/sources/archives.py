@@ -4,16 +4,12 @@ The warehouse keeps deliveries, snapshots, texts and logs as tables. To run a jo
 these functions restore the same rows as files, or as the successive arrivals of a stream.
 """
 
-import uuid
-from collections.abc import Iterator
-from itertools import pairwise
-from pathlib import Path
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.session import shuffle_partitions
-from shelfstream.sources.files import Location
 
 # In how many batches an archived log is replayed.
 REPLAY_BATCHES = "spark.shelfstream.replayBatches"
@@ -43,35 +39,13 @@ def restore_delivery(lines: DataFrame, folder: str, lines_per_piece: int = 500_0
 
 
 def restore_snapshot(files: DataFrame, folder: str) -> None:
-    """Write one file for each row of `(file_name, content)`."""
-    location = Location(files.sparkSession, folder)
-    if mounted := location.mounted_path():
-        # On a mount, Hadoop may start a process per file just to set permissions, which is far slower.
-        location.make_folder()
-        _write_to_mount(files, mounted)
-    else:
-        write_named_partitions(files, folder)
-
-
-def write_named_partitions(files: DataFrame, folder: str) -> None:
-    """Write each `content` into a partition folder `file=<name>`, on any file system."""
+    """Write the `content` of each row of `(file_name, content)` into a partition folder `file=<name>`."""
     tasks = shuffle_partitions(files.sparkSession)
     shard = f"pmod(xxhash64(file_name), {max(tasks, _LEAST_SHARDS)}) AS shard"
     named = files.selectExpr(shard, "url_encode(file_name) AS file", "content")
     named.repartition(tasks, "shard").write.partitionBy("shard", "file").text(folder)
 
 
-def _write_to_mount(files: DataFrame, folder: str) -> None:
-    def write(rows: Iterator[Row]) -> None:
-        for name, content in rows:
-            # Written aside and then renamed, so that two attempts of a task cannot mix their bytes.
-            hidden = Path(folder, f".{uuid.uuid4().hex}")
-            hidden.write_bytes(content)
-            hidden.replace(Path(folder, f"file={name}"))
-
-    files.selectExpr("replace(url_encode(file_name), '%', '%25')", "binary(content)").foreachPartition(write)
-
-
 def restore_text(lines: DataFrame, folder: str) -> None:
     """Write the `line` column as text files."""
     # Any line may come to open a file, where readers would take U+FEFF for a byte order mark.
@@ -87,6 +61,16 @@ def stretches(log: DataFrame, position: str) -> list[DataFrame]:
     quantiles = F.percentile_approx(position, shares, 100 * n_batches).cast("array<string>")
     position_type = log.schema[position].dataType
     cuts = [F.lit(cut).cast(position_type) for cut in dict.fromkeys(log.agg(quantiles).first()[0] or [])]
+    return _cut(log, position, cuts)
+
+
+def periods(log: DataFrame, position: str, time: str, period: str) -> list[DataFrame]:
+    """Cut a log after the last `position` of each week, month, quarter or year of the column `time`."""
+    lasts = sorted(log.groupBy(F.trunc(F.to_date(time), period)).agg(F.max(position)).collect())
+    return _cut(log, position, list(dict.fromkeys(accumulate((last for _, last in lasts), max)))[:-1])
+
+
+def _cut(log: DataFrame, position: str, cuts: list) -> list[DataFrame]:
     return [
         log.where(F.lit(True) if low is None else F.col(position) > low).where(
             F.lit(True) if high is None else F.col(position) <= high

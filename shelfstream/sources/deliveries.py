@@ -8,18 +8,47 @@ one row per split, so they are never sorted.
 A file may arrive in pieces. Each piece then lies in `file=<name>/first_line=<number>/`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfstream.scratch import materialize
 from shelfstream.sizes import broadcast_if_few
-from shelfstream.sources.files import file_name
+from shelfstream.sources.files import Location, file_name, listed_files
+
+_PIECE_START = "ifnull(try_cast(regexp_extract(uri, '/first_line=([0-9]+)/[^/]+$') AS BIGINT), 1)"
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below `folder`, numbered."""
-    return number_lines(scan_lines(spark.read, folder), folder)
+    """Every line of every file below `folder`, numbered. Raises if Spark would skip a file for its name."""
+    return number_lines(_scan_all(spark, folder), folder)
+
+
+def read_records(spark: SparkSession, folder: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `parse` makes of the non-empty lines but the headers. It must pass all columns other than `line` on.
+
+    For callers that need no line numbers: only the parsed columns are stored, never the lines.
+    """
+    place = ("IF(split = 0 AND first_line = 1, uri, NULL) AS opens", "monotonically_increasing_id() AS nth_line")
+    lines = _scan_all(spark, folder).withColumn("first_line", F.expr(_PIECE_START))
+    parsed = materialize(parse(lines.selectExpr(*place, "line = '' AS is_empty", "line")))
+    headers = parsed.where("opens IS NOT NULL").groupBy("opens").agg(F.expr("min(nth_line) AS nth_line"))
+    records = parsed.where("NOT is_empty").join(broadcast_if_few(materialize(headers.drop("opens"))), "nth_line", "anti")
+    return records.drop("opens", "nth_line", "is_empty")
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of every file below `folder`, even of one without a single line."""
+    listed = listed_files(scan_lines(spark.read, folder))
+    return listed.select(file_name(spark, folder, "uri").alias("file_name")).distinct()
+
+
+def _scan_all(spark: SparkSession, folder: str) -> DataFrame:
+    if hidden := Location(spark, folder).hidden_paths():
+        raise OSError(f"Names that begin with _ or . cannot be read; rename or remove {', '.join(hidden)}")
+    return scan_lines(spark.read, folder)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -59,7 +88,7 @@ def _split_offsets(lines: DataFrame, folder: str) -> DataFrame:
 
     The last window has a single partition, and as many rows as the list of splits that planned the scan.
     """
-    piece_start = "ifnull(try_cast(regexp_extract(uri, '/first_line=([0-9]+)/[^/]+$') AS BIGINT), 1)"
+    lines_before = "sum(n_lines) OVER (PARTITION BY uri ORDER BY split) - n_lines"
     return (
         lines.groupBy("uri", "split")
         .agg(
@@ -70,7 +99,7 @@ def _split_offsets(lines: DataFrame, folder: str) -> DataFrame:
             F.expr("min_by(nth_text IS NOT NULL, nth_line) AS starts_with_text"),
         )
         .withColumn("file_name", file_name(lines.sparkSession, folder, "uri"))
-        .withColumn("line_no", F.expr(f"{piece_start} + sum(n_lines) OVER (PARTITION BY uri ORDER BY split) - n_lines"))
+        .withColumn("line_no", F.expr(f"{_PIECE_START} + {lines_before}"))
         .withColumn("n_records", F.expr("n_texts - int(line_no = 1 AND starts_with_text)"))
         .selectExpr(
             "uri",

@@ -1,8 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # How the names in an output folder of Spark begin, finished or interrupted.
 _WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", "__magic", "spark-staging")
@@ -12,7 +18,8 @@ class Location:
     """A file or folder, reached with the session's own Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -24,14 +31,20 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def uri(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of folders from the root of the file system down to here."""
         return self._system.makeQualified(self._path).depth()
 
-    def mounted_path(self) -> str | None:
-        """The ordinary path of a `file:` location, such as a network mount; None on other file systems."""
-        uri = self._system.makeQualified(self._path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
+    def hidden_paths(self) -> list[str]:
+        """What lies below here under a name that Spark's readers pass over, but for Spark's own markers."""
+        level, found = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self._path.toString()), []
+        while self._system.globStatus(self._to_path(f"{level}/*")):
+            found += [entry.getPath().toString() for entry in self._system.globStatus(self._to_path(f"{level}/[_.]*"))]
+            level += "/*"
+        return [path for path in found if not path.endswith(("/_SUCCESS", ".crc"))]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -45,20 +58,43 @@ class Location:
         self._system.delete(self._path, True)
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output in `folder`. Raises if the folder holds anything else."""
-    for name in Location(rows.sparkSession, folder).names():
-        if not name.lstrip(".").startswith(_WRITTEN_BY_SPARK):
-            raise FileExistsError(f"Not replacing {folder}: it holds {name}, which no job wrote")
-    return rows.write.mode("overwrite")
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path to write to, which takes the place of `folder` only if the block ends without an error.
+
+    The earlier output is not deleted: it stays beside `folder`, in `.<name>.earlier`, until someone expires
+    it. Raises if `folder` holds anything but an output.
+    """
+    target = Location(spark, folder)
+    for entry in target.names():
+        if not entry.lstrip(".").startswith(_WRITTEN_BY_SPARK):
+            raise FileExistsError(f"Not replacing {folder}: it holds {entry}, which no job wrote")
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    aside, earlier = f"{parent}{slash}{name}.writing-{attempt}", f"{parent}{slash}.{name}.earlier"
+    try:
+        yield aside
+    except BaseException:
+        Location(spark, aside).delete()
+        raise
+    if target.exists():
+        Location(spark, earlier).make_folder()
+        target.rename(Location(spark, f"{earlier}/{attempt}"))
+    Location(spark, aside).rename(target)
+
+
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark ignores those a week older than the newest."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="100000d")
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark listed for a scan, empty files included."""
+    """The `uri` of every file that Spark listed for a scan, which itself passes over the empty ones."""
     spark = scan.sparkSession
-    # `inputFiles()` would fetch the names from the JVM one call at a time. URIs hold no white space.
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\r\n", scan._jdf.inputFiles()).split()
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    # The names stay in the JVM, where the scan already holds them.
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 def _percent_decoded(text: str) -> str:

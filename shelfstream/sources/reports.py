@@ -18,7 +18,8 @@ _CSV_DIALECT = {
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table in `folder` and return it as stored."""
-    replacing(rows, folder).parquet(folder)
+    with replacing(rows.sparkSession, folder) as aside:
+        rows.write.parquet(aside)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -28,7 +29,8 @@ def write_csv_report(rows: DataFrame, folder: str, order: Sequence[Column | str]
     One task writes the file, so this is for reports of bounded length, such as a top-k or a row per year.
     """
     one_file = rows.repartition(1).sortWithinPartitions(*order)
-    replacing(one_file, folder).options(**_CSV_DIALECT).csv(folder)
+    with replacing(rows.sparkSession, folder) as aside:
+        one_file.write.options(**_CSV_DIALECT).csv(aside)
     return read_csv_report(rows.sparkSession, folder, rows.schema.toDDL())
 
 

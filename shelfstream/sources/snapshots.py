@@ -1,23 +1,21 @@
 """Stock snapshots as JSON files: `{"<isbn>": {"stock_initial": 3, "stock_actuel": 2}, ...}`.
 
-A file is valid or not as a whole, so one task parses it, up to Spark's 128 MiB limit for a variant.
-Snapshots are therefore written as many files of bounded size.
+A file is valid or not as a whole, so one task parses it, entry by entry. Snapshots are therefore
+written as many files of bounded size.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions.json_values import json_integer, with_members
+from shelfstream.functions.json_values import json_integer, with_many_members
 from shelfstream.scratch import cached, materialize
 from shelfstream.sources.files import file_name, listed_files, replacing
 from shelfstream.sources.reports import write_table
 
 COUNTERS = ("stock_initial", "stock_actuel")
 
-_LARGEST_VARIANT = 128 * 2**20
-
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stock in the JSON files below `folder`, with the `file_name` that each entry comes from."""
@@ -30,7 +28,8 @@ def load_snapshot(spark: SparkSession, folder: str, unreadable: str) -> DataFram
     parsed = materialize(_parse_scan(files, folder).hint("rebalance"))
     # From the listing, since a scan passes over the files of length zero that an interrupted save leaves.
     names = listed_files(files).select(file_name(spark, folder, "uri").alias("file_name"))
-    write_table(names.join(parsed.where("entries IS NOT NULL"), "file_name", "anti"), unreadable)
+    readable = parsed.where("is_readable").select("file_name").distinct()
+    write_table(names.join(readable, "file_name", "anti"), unreadable)
     return snapshot_stock(parsed)
 
 
@@ -45,25 +44,20 @@ def _parse_scan(files: DataFrame, folder: str) -> DataFrame:
 
 
 def parse_snapshot_files(files: DataFrame) -> DataFrame:
-    """From `(file_name, content)` to `(file_name, entries)`; `entries` is null for an unreadable file."""
-
-    def counters(_: Column, entry: Column) -> Column:
-        return F.struct(
-            *(json_integer(F.try_variant_get(entry, f"$.{name}", "variant")).alias(name) for name in COUNTERS)
-        )
-
-    # A file that may be valid but is too large must not pass for unreadable: older saves would win.
-    entries = F.when(
-        F.expr(f"members IS NULL AND octet_length(content) > {_LARGEST_VARIANT}"),
-        F.expr("raise_error(concat('Snapshot file too large to parse: ', file_name))"),
-    ).otherwise(F.transform_values("members", counters))
-    return with_members(files, "content").select("file_name", entries.alias("entries"))
+    """From `(file_name, content)` to `(file_name, is_readable, isbn, counters)`; no `isbn` if the file gives none."""
+    entries = with_many_members(files, "content").selectExpr(
+        "file_name", "members IS NOT NULL AS is_readable", "members"
+    )
+    counters = (json_integer(F.try_variant_get("entry", f"$.{name}", "variant")).alias(name) for name in COUNTERS)
+    return entries.selectExpr("file_name", "is_readable", "explode_outer(members) AS (isbn, entry)").select(
+        "file_name", "is_readable", "isbn", F.struct(*counters).alias("counters")
+    )
 
 
 def snapshot_stock(parsed: DataFrame) -> DataFrame:
     """One row per ISBN of the parsed files. Where several hold it, the greatest file name wins."""
     return (
-        parsed.selectExpr("file_name", "explode(entries) AS (isbn, counters)")
+        parsed.where("isbn IS NOT NULL")
         .groupBy("isbn")
         .agg(F.expr("max_by(counters, file_name) AS counters"), F.expr("max(file_name) AS file_name"))
         .selectExpr("isbn", "counters.*", "file_name")
@@ -78,4 +72,5 @@ def write_snapshot(stock: DataFrame, folder: str, isbns_per_file: int = 100_000)
         objects = rows.groupBy(F.expr(f"pmod(xxhash64(isbn), {n_files})")).agg(
             F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"}).alias("content")
         )
-        replacing(objects.select("content"), folder).option("maxRecordsPerFile", 1).text(folder)
+        with replacing(stock.sparkSession, folder) as aside:
+            objects.select("content").write.option("maxRecordsPerFile", 1).text(aside)

@@ -13,7 +13,8 @@ def read_text(spark: SparkSession, folder: str) -> DataFrame:
 def write_word_counts(counts: DataFrame, folder: str) -> None:
     """Replace `folder` by files in word order. Words hold no tabs, so nothing is quoted or escaped."""
     lines = counts.sortWithinPartitions("word").selectExpr(r"concat(word, '\t', count)")
-    replacing(lines, folder).text(folder)
+    with replacing(counts.sparkSession, folder) as aside:
+        lines.write.text(aside)
 
 
 def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from shelfstream.operators.delivery import records_by_name
 from shelfstream.operators.words import count_words
 from shelfstream.scratch import cached
 from shelfstream.sources.deliveries import number_lines, scan_lines
+from shelfstream.sources.files import arriving_files
 from shelfstream.sources.stored import BatchLog, KeyedTable
 from shelfstream.sources.topics import stream_folder
 from shelfstream.streaming.runner import RunningJob, start_batches
@@ -31,11 +32,11 @@ def start_books(spark: SparkSession, delivery: str, output: str, every: str | No
     def current() -> DataFrame:
         return books.read().selectExpr("* EXCEPT (first_seq)", "first_seq.file_name AS first_file")
 
-    return start_batches(scan_lines(spark.readStream, delivery), merge, output, every, current)
+    return start_batches(scan_lines(arriving_files(spark), delivery), merge, output, every, current)
 
 
 def start_word_counts(spark: SparkSession, documents: str, output: str, every: str | None = None) -> RunningJob:
     """Keep word counts per language current from a folder of `(lang, text)` Parquet files."""
-    totals = KeyedTable(spark, f"{output}/counts", "lang string, word string, count bigint", ["lang", "word"])
+    totals = KeyedTable(spark, f"{output}/counts", "lang string, word string, count bigint", ["word", "lang"])
     counts = count_words(stream_folder(spark, documents, schemas.DOCUMENTS), "text", ["lang"])
     return start_batches(counts, totals.upsert, output, every, totals.read)

@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from shelfstream import schemas
 from shelfstream.operators.catalogue import consolidate
 from shelfstream.operators.stock import apply_summaries, rebase_changes, replay, summarize
-from shelfstream.scratch import cached, materialize, release
+from shelfstream.scratch import cached, materialize, release, short_lived_scratch
 from shelfstream.sources.reports import write_table
 from shelfstream.sources.snapshots import load_snapshot, read_snapshot, write_snapshot
 from shelfstream.sources.stored import BatchLog, KeyedTable
 
 _MONTHLY_CHANGES = "month_start date, isbn string, n_movements bigint, stock_before bigint, stock_after bigint"
 
+# A merge is numbered yyyymm and then its revision: how many movements it took, or the last if the month was finished.
+# The stock is written last, so its version says where to resume.
+_REVISIONS = 10**13
+_FINISHED = _REVISIONS - 1
+
 
 def import_snapshot(spark: SparkSession, snapshot: str, output: str) -> DataFrame:
     """Turn a folder of ISBN-keyed JSON files into a stock table, and list the unreadable files."""
-    return write_table(load_snapshot(spark, snapshot, f"{output}/unreadable_files"), f"{output}/stock")
+    with short_lived_scratch(spark):
+        return write_table(load_snapshot(spark, snapshot, f"{output}/unreadable_files"), f"{output}/stock")
 
 
 def export_snapshot(spark: SparkSession, stock: str, snapshot: str) -> DataFrame:
@@ -50,10 +56,10 @@ def rebase_stock(spark: SparkSession, opening: str, catalogue: str, stock: str)
 def merge_months(
     spark: SparkSession, opening: str, movements: str, output: str, today: date | None = None
 ) -> DataFrame:
-    """Merge each month of the log not yet merged into the stock table, and return the change history.
+    """Merge each unfinished month of the log into the stock table, and return the change history.
 
-    With `today`, only months that have ended are merged. A month is numbered yyyymm in both tables.
-    The stock is written last, so its version is the last finished month.
+    A month is finished once the log holds a later one, or `today` has passed it; with `today`, only such
+    months are merged. An open month is merged again by every run that finds it grown, from the stock before it.
     """
     stock = KeyedTable(spark, f"{output}/stock", schemas.STOCK, ["isbn"])
     history = BatchLog(spark, f"{output}/history", _MONTHLY_CHANGES)
@@ -62,17 +68,22 @@ def merge_months(
 
     log = spark.read.parquet(movements).withColumn("month_start", F.expr("trunc(date(logged_at), 'month')"))
     if stock.version != KeyedTable.INITIAL:
-        finished = date(*divmod(stock.version, 100), 1)
-        log = log.where(f"logged_at >= TIMESTAMP_NTZ'{finished}' + INTERVAL 1 MONTH")
+        last, revision = divmod(stock.version, _REVISIONS)
+        resume_at = f"TIMESTAMP_NTZ'{date(*divmod(last, 100), 1)}' + INTERVAL {int(revision == _FINISHED)} MONTH"
+        log = log.where(f"logged_at >= {resume_at}")
     if today:
         log = log.where(f"logged_at < TIMESTAMP_NTZ'{today.replace(day=1)}'")
 
     # A month's summary does not depend on the stock, so one pass over the log serves all months.
     summaries = materialize(summarize(log, ["isbn", "month_start"]).sortWithinPartitions("month_start"))
-    for (month,) in sorted(summaries.select("month_start").distinct().collect()):
-        number = month.year * 100 + month.month
-        with cached(apply_summaries(stock.read(), summaries.where(f"month_start = DATE'{month}'"))) as merged:
+    months = dict(summaries.groupBy("month_start").sum("n_movements").collect())
+    for month, n_movements in sorted(months.items()):
+        first = (month.year * 100 + month.month) * _REVISIONS
+        number = first + (_FINISHED if today or month < max(months) else n_movements)
+        own = summaries.where(f"month_start = DATE'{month}'")
+        with cached(apply_summaries(stock.read(before=first), own)) as merged:
             history.append(merged.withColumn("stock_after", F.col("stock_actuel")), number)
             stock.upsert(merged.fillna(0, "stock_initial"), number)
     release(summaries)
-    return history.read()
+    latest = {number // _REVISIONS: number for number in sorted(history.batches)}
+    return history.read_batches(latest.values()).drop("batch")

@@ -6,11 +6,12 @@ from datetime import date, datetime
 import pytest
 
 from shelfstream import cli, schemas
+from shelfstream.operators.delivery import records_by_name
 from shelfstream.operators.quality import date_verdict
 from shelfstream.plans import catalogue, reports, serving, stock
 from shelfstream.plans.library import run_library
 from shelfstream.plans.words import count_folder
-from shelfstream.sources.deliveries import read_delivery
+from shelfstream.sources.stored import KeyedTable
 from shelfstream.sources.tables import table_path
 from tests.support import crashing_writes, data_files, setting, store, table, tuples, until_it_succeeds, write_files
 
@@ -45,9 +46,19 @@ def test_landing_replaces_the_earlier_copy_whole(spark, delivery, landed, tmp_pa
     assert tuples(spark.read.parquet(folder), "row_seq", "line_no", "isbn")[3] == (4, 5, " 001 ")
 
 
-def test_a_lost_record_fails_the_landing(spark, delivery, landed):
+def test_a_lost_record_fails_the_landing_and_leaves_the_earlier_copy(spark, delivery, tmp_path, monkeypatch):
+    folder = store(spark, "earlier int", [(1,)], tmp_path / "landed")
+    monkeypatch.setattr(catalogue, "records_by_name", lambda lines: records_by_name(lines).where("row_seq > 1"))
     with pytest.raises(catalogue.LandingError, match="export.csv has 6 records but 5 landed"):
-        catalogue.reconcile(read_delivery(spark, delivery), spark.read.parquet(landed).where("row_seq > 1"))
+        catalogue.ingest(spark, delivery, folder)
+    assert tuples(spark.read.parquet(folder)) == [(1,)]
+
+
+def test_an_empty_file_is_in_the_manifest_and_a_skipped_one_fails_the_landing(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"export.csv": DELIVERY, "empty.csv": ""})
+    assert tuples(catalogue.ingest(spark, folder, f"{tmp_path}/landed"))[0] == ("empty.csv", 0, 0, 0, False)
+    with pytest.raises(OSError, match="_annexe.csv"):
+        catalogue.ingest(spark, write_files(folder, {"nord/_annexe.csv": DELIVERY}), f"{tmp_path}/landed")
 
 
 def test_all_checks_report_and_the_repeated_rows_are_stored(spark, landed, tmp_path):
@@ -63,11 +74,27 @@ def test_the_date_check_can_accept_further_formats(spark):
     assert tuples(date_verdict(holdings, ["dd/MM/yyyy", "yyyy"])) == [(5, 1, False)]
 
 
+def test_dates_are_read_by_the_first_format_that_fits(spark, tmp_path):
+    readings = {
+        None: ("blank", None, None),
+        " 1999\t": ("readable", "yyyy", date(1999, 1, 1)),
+        "31/12/1999": ("readable", "dd/MM/yyyy", date(1999, 12, 31)),
+        "02/02/2003": ("readable", "MM/dd/yyyy", date(2003, 2, 2)),
+        "01/02/2003": ("ambiguous", "MM/dd/yyyy", date(2003, 1, 2)),
+        "0001-01": ("readable", "yyyy-MM", date(1, 1, 1)),
+    } | dict.fromkeys(["2004-02-30", "0000", "1/2/2003", "１９９９"], ("unreadable", None, None))
+    holdings = store(spark, "date_publication string", [(text,) for text in readings], tmp_path / "in")
+    dated = catalogue.normalize_dates(spark, holdings, f"{tmp_path}/out")
+    assert {row[0]: row[1:] for row in tuples(dated.drop("date_text"))} == readings
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/verdict")) == [(10, 4, False)]
+
+
 def test_cleaning_sets_rejected_rows_aside_or_fails_on_them(spark, landed, tmp_path):
     assert catalogue.clean(spark, landed, str(tmp_path)).count() == 5
     assert tuples(spark.read.parquet(f"{tmp_path}/rejected"), "isbn", "nb_exemplaires") == [("004", "2.5")]
     with pytest.raises(Exception, match="Unreadable number of copies.*Givre"):
-        catalogue.clean(spark, landed, f"{tmp_path}/strict", strict=True)
+        catalogue.clean(spark, landed, str(tmp_path), strict=True)
+    assert spark.read.parquet(f"{tmp_path}/holdings").count() == 5
 
 
 def test_the_reports_are_single_ordered_files_and_a_keyed_snapshot(spark, delivery, tmp_path):
@@ -118,6 +145,20 @@ def test_monthly_runs_resume_and_apply_nothing_twice(spark, tmp_path):
     assert history == run() == [(date(2024, 12, 1), 7), (date(2025, 1, 1), 5), (date(2025, 3, 1), 3)]
 
 
+def test_an_open_month_is_merged_again_when_it_has_grown(spark, tmp_path):
+    opening, output = store(spark, schemas.STOCK, [("a", 5, 5)], tmp_path / "opening"), f"{tmp_path}/out"
+
+    def stock_after(*arrived):
+        rows = [(day.toordinal(), "a", action, "ana", copies, day, day) for day, action, copies in arrived]
+        history = stock.merge_months(spark, opening, store(spark, schemas.MOVEMENTS, rows, tmp_path / "log"), output)
+        [(current,)] = tuples(KeyedTable(spark, f"{output}/stock", schemas.STOCK, ["isbn"]).read(), "stock_actuel")
+        return current, tuples(history, "month(month_start)", "stock_before", "stock_after")
+
+    assert stock_after((datetime(2025, 1, 5), "pret", 1)) == stock_after() == (4, [(1, 5, 4)])
+    later = (datetime(2025, 1, 20), "pret", 3), (datetime(2025, 2, 2), "retour", 1)
+    assert stock_after(*later) == (2, [(1, 5, 1), (2, 1, 2)])
+
+
 def test_word_files_are_sorted_unquoted_and_share_no_word(spark, tmp_path):
     texts = write_files(tmp_path / "in", {"a.txt": 'sac "dit", sac\n\n', "more/b.txt": "Sac sac a\\b é z"})
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
@@ -161,5 +202,6 @@ def test_options_take_the_types_of_the_parameters():
     parser = cli.build_parser()
     assert parser.parse_args(["merge-months", "a", "b", "c", "--today", "2025-02-03"]).today == date(2025, 2, 3)
     assert parser.parse_args(["clean", "a", "b", "--strict"]).strict is True
+    assert parser.parse_args(["verify", "a", "b", "--date-formats", "yyyy", "MM/yyyy"]).date_formats[1] == "MM/yyyy"
     assert parser.parse_args(["visits", "a", "b"]).every is None
     assert all(command in parser.format_help() for command in cli.COMMANDS)

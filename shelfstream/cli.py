@@ -6,16 +6,16 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstream.plans import catalogue, library, reports, serving, stock, words
+from shelfstream.plans import catalogue, library, redrive, reports, serving, stock, words
 from shelfstream.queries.index import named_queries
 from shelfstream.scratch import short_lived_scratch
 from shelfstream.session import build_session
 from shelfstream.sources.reports import write_table
-from shelfstream.streaming import availability, circulation, desk, files, intake, live_stock, messages
+from shelfstream.streaming import availability, circulation, desk, files, intake, live_stock, messages, partitioned
 from shelfstream.streaming.runner import RunningJob
 
 
@@ -29,6 +29,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {
     "run-library": library.run_library,
     "ingest": catalogue.ingest,
     "verify": catalogue.verify,
+    "normalize-dates": catalogue.normalize_dates,
     "clean": catalogue.clean,
     "publish-books": catalogue.publish_books,
     "merge-delivery": catalogue.merge_delivery,
@@ -53,6 +54,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {
     "intake-to-stock": intake.start_intake_to_stock,
     "live-stock": live_stock.start_from_snapshot,
     "live-stock-from-table": live_stock.start_from_table,
+    "partitioned-stock": partitioned.start_partitioned_stock,
+    "redrive": redrive.redrive,
+    "serve-books": availability.start_book_serving,
     "decode-topic": messages.start_decoding,
     "dead-letters": messages.start_dead_letters,
     "archive-topic": messages.start_archive,
@@ -96,6 +100,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.epilog = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in queries.items())
     elif parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name)
+    elif get_origin(parameter.annotation) is Sequence:
+        command.add_argument(option, nargs="+", default=parameter.default)
     elif bool in kinds:
         command.add_argument(option, action="store_true")
     else:

@@ -108,8 +108,8 @@ def weeks_around(daily: DataFrame) -> DataFrame:
 
 
 def most_borrowed(daily: DataFrame, weeks: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` books with most loans in each of `weeks_around`, which has seven rows per calendar day at most."""
-    windowed = daily.join(F.broadcast(weeks), "loan_date")
+    """The `k` books with most loans in each of `weeks_around`."""
+    windowed = daily.join(weeks, "loan_date")
     totals = windowed.groupBy("window_start", "isbn").agg(F.expr("sum(n_loans) AS n_loans"))
     ranked = top_k(totals, ["window_start"], ["n_loans DESC", "isbn"], k)
     return ranked.selectExpr("window_start", "rank_no", "isbn", "n_loans")

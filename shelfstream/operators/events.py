@@ -1,13 +1,14 @@
 """Loan and return events as JSON: validating what clients submit and decoding what the topic holds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.functions.casts import as_bigint, as_timestamp, stamp
-from shelfstream.functions.json_values import is_empty_json, json_string, json_whole_part, with_members
+from shelfstream.functions.json_values import is_empty_json, json_string, json_whole_part, set_members, with_members
 from shelfstream.functions.text import trimmed
+from shelfstream.operators.skew import lookup
 from shelfstream.operators.stock import with_deltas
 from shelfstream.schemas import LOAN, RETURN
 
@@ -30,11 +31,9 @@ def validate(submissions: DataFrame) -> DataFrame:
     The message keeps all of the body's fields, but its `timestamp` becomes the time of receipt.
     Neither the action nor the book is checked here.
     """
-    stamped = """
-        IF(members['timestamp'] IS NULL,
-           concat('{"timestamp":"', stamp, '",', substr(body, instr(body, '{') + 1)),
-           to_json(transform_values(members, (name, value) -> IF(name = 'timestamp', stamp::VARIANT, value))))
-    """
+    prefixed = F.expr("""concat('{"timestamp":"', stamp, '",', substr(body, instr(body, '{') + 1))""")
+    restamped = set_members(F.col("body"), timestamp=F.col("stamp"))
+    stamped = F.when(F.col("status") != "accepted", None).when(F.isnull(_member("timestamp")), prefixed)
     status = """
         CASE WHEN members IS NULL THEN 'malformed'
              WHEN size(members) = 0 THEN 'no_data'
@@ -53,13 +52,14 @@ def validate(submissions: DataFrame) -> DataFrame:
         with_members(submissions, "body")
         .withColumns(findings)
         .withColumn("status", F.expr(status))
+        .withColumn("msg_value", stamped.otherwise(restamped))
         .selectExpr(
             *submissions.columns,
             "status",
             "IF(status IN ('missing_fields', 'empty_fields'), ifnull(missing, blank), NULL) AS fields",
             "IF(status = 'accepted', isbn, NULL) AS msg_key",
             "IF(status = 'accepted', stamp, NULL) AS stamp",
-            f"IF(status = 'accepted', {stamped}, NULL) AS msg_value",
+            "msg_value",
         )
     )
 
@@ -91,7 +91,34 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The decoded messages that change no stock, with their raw value and the reason."""
-    return decoded.where("reason IS NOT NULL").selectExpr("seq", "msg_value AS raw", "reason")
+    return decoded.where("reason IS NOT NULL").selectExpr("seq", "msg_value AS raw", "reason", "msg_key", "logged_at")
+
+
+def mark_repeats(messages: DataFrame, earlier: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add `repeated`: whether a lower `seq`, here or in `earlier`, has the same non-null `identity`."""
+    sendings = messages.select("seq", *identity).union(earlier.select("seq", *identity)).dropna()
+    spans = sendings.groupBy(*identity).agg(F.expr("min(seq) AS first_sent"), F.expr("max(seq) AS last_sent"))
+    marked = lookup(messages, spans.where("last_sent > first_sent"), identity)
+    return marked.selectExpr(*messages.columns, "(seq > first_sent) IS TRUE AS repeated")
+
+
+def repair(letters: DataFrame, known: DataFrame) -> DataFrame:
+    """Give the dead letters whose meaning is clear a `repair_key` and `repair_value` to publish; the others nulls.
+
+    A message without a usable ISBN takes its key, if `known` has that `isbn`. An action may be padded,
+    in upper case or spelt with its circumflex. All other fields stay as they are.
+    """
+    keys = known.selectExpr("isbn AS msg_key", "isbn AS known_key")
+    isbn = F.coalesce(json_string(_member("isbn")), F.col("known_key"))
+    action = F.regexp_replace(F.lower(trimmed(json_string(_member("action")))), "\u00ea|e\u0302", "e")
+    is_clear = (F.col("isbn") != "") & F.col("action").isin(LOAN, RETURN)
+    mended = set_members(F.col("raw"), isbn=F.col("isbn"), action=F.col("action"))
+    return (
+        with_members(lookup(letters, keys, ["msg_key"]), "raw")
+        .withColumns({"isbn": isbn, "action": action})
+        .withColumns({"repair_key": F.when(is_clear, F.col("isbn")), "repair_value": F.when(is_clear, mended)})
+        .select(*letters.columns, "repair_key", "repair_value")
+    )
 
 
 def daily_health(messages: DataFrame, late_after: str = "1 hour") -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators.ordered import numbered
 from shelfstream.operators.skew import explode_range, lookup
+from shelfstream.operators.stock import stock_as_of
 from shelfstream.schemas import BOOK_ATTRIBUTES, BOOK_ROUTE, PAGE_ROUTE, STOCK_ROUTE
 from shelfstream.scratch import materialize
 
@@ -71,6 +72,7 @@ def _page_requests(requests: DataFrame) -> DataFrame:
         .fillna({"page_no": DEFAULT_PAGE_NO, "page_size": DEFAULT_PAGE_SIZE})
         .selectExpr(
             "request_id",
+            "received_at",
             "page_no",
             "page_size",
             "page_no >= 1 AND page_size >= 1 AS is_valid",
@@ -80,17 +82,38 @@ def _page_requests(requests: DataFrame) -> DataFrame:
 
 
 def page_contents(requests: DataFrame, view: DataFrame) -> DataFrame:
-    """The books of each page request, numbered in the order in which the catalogue first names them.
-
-    A page becomes its list of book numbers, which turns a range join into an equi-join.
-    """
+    """The books of each page request, numbered in the order in which the catalogue first names them."""
     books = materialize(view)
+    found = _on_pages(requests, numbered(books, ["first_seq"], "book_no"), books.count())
+    return found.selectExpr("request_id", "book_no", "isbn", *_SERVED)
+
+
+def _on_pages(requests: DataFrame, listed: DataFrame, n_books: int) -> DataFrame:
+    """A page becomes its list of book numbers, which turns a range join into an equi-join."""
     pages = _page_requests(requests).where("is_valid")
-    wanted = explode_range(pages, "page_end - page_size + 1", f"least(page_end, {books.count()})", "book_no")
-    listed = numbered(books, ["first_seq"], "book_no")
+    wanted = explode_range(pages, "page_end - page_size + 1", f"least(page_end, {n_books})", "book_no")
     # Every number has its book. A left join keeps Spark, which underrates exploded rows, from broadcasting them.
-    found = lookup(wanted.selectExpr("request_id", "book_no"), listed, ["book_no"])
-    return found.selectExpr("request_id", "book_no", "isbn", *_SERVED)
+    return lookup(wanted.select("request_id", "received_at", "book_no"), listed, ["book_no"])
+
+
+def answer_as_of(requests: DataFrame, view: DataFrame, changes: DataFrame) -> DataFrame:
+    """The books of each book or page request, with their stock at the moment of the request.
+
+    `view` is stored, and holds the stock from before all `changes`. A request that gets no book has the book number 0.
+    """
+    listed = materialize(numbered(view, ["first_seq"], "book_no"))
+    numbers = listed.select("book_no", "isbn")
+    named = requests.where(f"route = '{BOOK_ROUTE}' AND isbn <> ''").select("request_id", "received_at", "isbn")
+    wanted = lookup(named, numbers, ["isbn"], "inner").unionByName(_on_pages(requests, numbers, view.count()))
+    stocked = stock_as_of(wanted, changes).rows.where("request_id IS NOT NULL")
+    found = lookup(materialize(stocked.select("request_id", "book_no", "live_stock")), listed, ["book_no"])
+    return (
+        requests.where(f"route IN ('{BOOK_ROUTE}', '{PAGE_ROUTE}')")
+        .select("request_id", "route")
+        .join(found.withColumn("stock_actuel", F.coalesce("live_stock", "stock_actuel")), "request_id", "left")
+        .fillna(0, "book_no")
+        .selectExpr("request_id", "route", "book_no", "isbn", *_SERVED, "stock_actuel > 0 AS disponible")
+    )
 
 
 def page_summaries(requests: DataFrame, books: DataFrame) -> DataFrame:

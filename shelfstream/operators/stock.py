@@ -15,15 +15,22 @@ numbers, which lets the parts of a hot book be worked on separately and then be
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.ordered import OrderedGroups, ordered_groups
 from shelfstream.operators.skew import PART
 from shelfstream.schemas import LOAN, RETURN
+from shelfstream.scratch import materialize
 
 _LIFT = "IF(delta < 0, -(net + delta), NULL)"
 _LARGEST_STOCK = 2**63 - 1
+_WIDE = "decimal(20, 0)"
+
+# A book's new `applied_seq`. The floor makes the order matter, so a movement from before the stored stock is refused.
+APPLIED_IN_ORDER = """IF(first_seq <= applied_seq,
+    raise_error(format_string('Movement %d of %s arrived after %d was applied', first_seq, isbn, applied_seq)),
+    last_seq)"""
 
 # What a sender repeats when it sends a movement again.
 _PAYLOAD = ("isbn", "action", "login", "quantite", "event_ts")
@@ -36,25 +43,26 @@ def with_deltas(movements: DataFrame) -> DataFrame:
     return usable.withColumn("delta", F.expr(f"{sign} * quantite"))
 
 
-def first_sendings(movements: DataFrame) -> DataFrame:
+def first_sendings(movements: DataFrame, *over_all_sendings: Column) -> DataFrame:
     """The movements that do not repeat an earlier one, own time included. Also works on a stream.
 
-    `dropDuplicates` would keep any one of the copies, whereas the first one is wanted.
+    `dropDuplicates` would keep any one of the copies, whereas the first one is wanted. Further
+    aggregates over a movement and its resends may be added.
     """
     return (
         movements.groupBy(*_PAYLOAD, F.expr("IF(event_ts IS NULL, seq, NULL) AS never_a_resend"))
-        .agg(F.expr("min(seq) AS seq"), F.expr("min_by(logged_at, seq) AS logged_at"))
-        .selectExpr("seq", *_PAYLOAD, "logged_at")
+        .agg(F.expr("min(seq) AS seq"), F.expr("min_by(logged_at, seq) AS logged_at"), *over_all_sendings)
+        .selectExpr("seq", "* EXCEPT (seq, never_a_resend)")
     )
 
 
-def stock_history(opening: DataFrame, movements: DataFrame) -> OrderedGroups:
+def stock_history(opening: DataFrame, movements: DataFrame, delta_type: str = "bigint") -> OrderedGroups:
     """Each book's movements in order, with `delta`, `stock_before`, `stock_actuel` and `stock_initial`."""
-    books = ordered_groups(with_deltas(movements.where("isbn IS NOT NULL")), ["isbn"], ["seq"])
+    books = ordered_groups(_changes(movements, delta_type), ["isbn"], ["seq"])
     within_parts = books.part_by_part().earlier(net=("sum", "delta")).earlier(lift=("max", _LIFT)).parts
     start = "ifnull(opening, 0)"
     if books.hot:
-        within_parts = within_parts.join(_lead_ins(books), ["isbn", PART], "left")
+        within_parts = within_parts.join(materialize(_lead_ins(books)), ["isbn", PART], "left")
         start = f"ifnull(net_before, 0) + greatest({start}, lift_before)"
     return (
         replace(books, parts=within_parts)
@@ -67,6 +75,10 @@ def stock_history(opening: DataFrame, movements: DataFrame) -> OrderedGroups:
     )
 
 
+def _changes(movements: DataFrame, delta_type: str) -> DataFrame:
+    return with_deltas(movements.where("isbn IS NOT NULL")).withColumn("delta", F.col("delta").cast(delta_type))
+
+
 def _lead_ins(books: OrderedGroups) -> DataFrame:
     """For each part of a hot book, the `net` and `lift` of all movements before it."""
     earlier_parts = f"OVER (PARTITION BY isbn ORDER BY {PART} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -82,15 +94,34 @@ def ledger(opening: DataFrame, movements: DataFrame) -> DataFrame:
     return stock_history(opening, movements).rows.selectExpr("seq", "isbn", "delta", "stock_actuel")
 
 
+def message_ledger(opening: DataFrame, messages: DataFrame) -> DataFrame:
+    """`(seq, isbn, stock_actuel)` just after each decoded message, however large the quantities that clients sent."""
+    history = stock_history(opening, messages.select("seq", "isbn", "action", "quantite"), _WIDE)
+    return history.rows.selectExpr("seq", "isbn", f"bigint(least(stock_actuel, {_LARGEST_STOCK})) AS stock_actuel")
+
+
+def stock_as_of(asked: DataFrame, changes: DataFrame) -> OrderedGroups:
+    """Requests `(request_id, isbn, received_at)` with `live_stock`, null if the book has not moved by then.
+
+    It is the `stock_actuel` of the highest `seq` among the `changes` logged up to that moment. Both are merged
+    into one timeline per book, so nothing is ever paired. The changes stay on it, without a `request_id`.
+    """
+    moments = changes.selectExpr("isbn", "logged_at AS received_at", "struct(seq, stock_actuel) AS change")
+    timeline = materialize(moments.unionByName(asked, allowMissingColumns=True))
+    return (
+        ordered_groups(timeline, ["isbn"], ["received_at", "change IS NULL", "ifnull(change.seq, request_id)"])
+        .earlier(latest=("max", "change"))
+        .derive(live_stock="latest.stock_actuel")
+    )
+
+
 def summarize(movements: DataFrame, keys: Sequence[str] = ("isbn",)) -> DataFrame:
     """Shrink the log to one row per book, from which `apply_summaries` gets the final stock.
 
     From any opening stock `s`, the movements end at `greatest(s + net, least_stock)`. Both values are
     wide decimals, so that no quantity a client sends can overflow them.
     """
-    changes = with_deltas(movements.where("isbn IS NOT NULL"))
-    wide = changes.withColumn("delta", F.expr("CAST(delta AS DECIMAL(20, 0))"))
-    books = ordered_groups(wide, keys, ["seq"])
+    books = ordered_groups(_changes(movements, _WIDE), keys, ["seq"])
     return chain_summaries(_part_summaries(books), keys) if books.hot else _part_summaries(books)
 
 
@@ -131,13 +162,15 @@ def apply_summaries(stock: DataFrame, summaries: DataFrame, how: str = "right")
     """Move `stock_actuel` past the summarized movements, keeping the old value as `stock_before`.
 
     `how` joins `stock` to the summaries; by default only the books with movements come back.
-    A book that `stock` lacks starts at 0. A stock too large for 64 bits stays at the largest value.
+    A book that `stock` lacks starts at 0. A stock too large for 64 bits stays at the largest value, and is
+    marked `overflowed`.
     """
-    after = f"bigint(least(greatest(stock_before + ifnull(net, 0), least_stock), {_LARGEST_STOCK}))"
+    after = F.expr("greatest(stock_before + ifnull(net, 0), least_stock)")
     return (
         stock.join(summaries, "isbn", how)
         .withColumn("stock_before", F.expr("ifnull(stock_actuel, 0)"))
-        .withColumn("stock_actuel", F.expr(after))
+        .withColumn("stock_actuel", F.least(after, F.lit(_LARGEST_STOCK)).cast("bigint"))
+        .withColumn("overflowed", after > _LARGEST_STOCK)
     )
 
 

@@ -7,7 +7,15 @@ from shelfstream.operators.identity import with_canonical_isbn
 from shelfstream.operators.ordered import ordered_groups
 from shelfstream.operators.serving import book_view
 from shelfstream.operators.skew import lookup
-from shelfstream.operators.stock import apply_summaries, first_sendings, replay, stock_history, summarize, with_deltas
+from shelfstream.operators.stock import (
+    apply_summaries,
+    first_sendings,
+    replay,
+    stock_as_of,
+    stock_history,
+    summarize,
+    with_deltas,
+)
 from shelfstream.schemas import BORROW_ROUTE
 from shelfstream.scratch import materialize
 
@@ -162,28 +170,17 @@ def daily_category_stock(books: DataFrame, opening: DataFrame, movements: DataFr
 
 
 def stale_admissions(requests: DataFrame, opening: DataFrame, movements: DataFrame) -> DataFrame:
-    """Each borrow request's answer by the opening snapshot, against the true stock at that moment.
-
-    This is an as-of join. Requests and movements are merged into one timeline per book, on which a
-    request picks up the latest movement before it, so nothing is ever paired.
-    """
-    moments = stock_history(opening, movements).rows.selectExpr(
-        "isbn", "logged_at AS moment", "FALSE AS is_request", "seq AS id", "stock_actuel"
-    )
-    asked = requests.where(f"route = '{BORROW_ROUTE}' AND isbn IS NOT NULL").selectExpr(
-        "isbn", "received_at AS moment", "TRUE AS is_request", "request_id AS id"
-    )
-    timeline = materialize(moments.unionByName(asked, allowMissingColumns=True))
+    """Each borrow request's answer by the opening snapshot, against the true stock at that moment."""
+    asked = requests.where(f"route = '{BORROW_ROUTE}' AND isbn IS NOT NULL").select("request_id", "isbn", "received_at")
     return (
-        ordered_groups(timeline, ["isbn"], ["moment", "is_request", "id"])
-        .earlier(latest=("max", "IF(is_request, NULL, struct(id, stock_actuel))"))
+        stock_as_of(asked, stock_history(opening, movements).rows)
         .attach(opening.selectExpr("isbn", "stock_actuel AS start"))
         .derive(
             snapshot_stock="ifnull(start, 0)",
-            live_stock="ifnull(latest.stock_actuel, snapshot_stock)",
+            live_stock="ifnull(live_stock, snapshot_stock)",
             verdict="""CASE WHEN (snapshot_stock > 0) = (live_stock > 0) THEN 'same'
                             WHEN snapshot_stock > 0 THEN 'wrongly_accepted' ELSE 'wrongly_refused' END""",
         )
-        .rows.where("is_request")
-        .selectExpr("id AS request_id", "isbn", "snapshot_stock", "live_stock", "verdict")
+        .rows.where("request_id IS NOT NULL")
+        .select("request_id", "isbn", "snapshot_stock", "live_stock", "verdict")
     )

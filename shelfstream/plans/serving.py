@@ -7,19 +7,31 @@ from shelfstream.operators.serving import DEFAULT_PAGE_NO, DEFAULT_PAGE_SIZE, on
 from shelfstream.streaming.live_stock import live_stock_table
 
 
-def find_book(spark: SparkSession, books: str, isbn: str) -> DataFrame:
-    """The published book with exactly this ISBN; no row if there is none."""
-    return spark.read.parquet(books).where(F.col("isbn") == isbn)
+def find_book(spark: SparkSession, books: str, isbn: str, live: str | None = None) -> DataFrame:
+    """The published book with exactly this ISBN, if any. `live` is the output of a stock job, which may be running."""
+    return _with_live_stock(spark.read.parquet(books).where(F.col("isbn") == isbn), live)
 
 
 def find_stock(spark: SparkSession, live: str, isbn: str) -> DataFrame:
     """The counters that the live stock job saved last for exactly this ISBN; no row if it has none."""
-    stock = live_stock_table(spark, live).read()
+    stock = live_stock_table(spark, live).read(matching=spark.range(1).select(F.lit(isbn).alias("isbn")))
     return stock.where(F.col("isbn") == isbn).select("isbn", "stock_initial", "stock_actuel")
 
 
 def list_books(
-    spark: SparkSession, books: str, page_no: int = DEFAULT_PAGE_NO, page_size: int = DEFAULT_PAGE_SIZE
+    spark: SparkSession,
+    books: str,
+    page_no: int = DEFAULT_PAGE_NO,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    live: str | None = None,
 ) -> DataFrame:
-    """One page of the published books, each row with the total number of books."""
-    return one_page(spark.read.parquet(books), page_no, page_size)
+    """One page of the published books, each row with the total number of books; with `live`, with its current stock."""
+    return _with_live_stock(one_page(spark.read.parquet(books), page_no, page_size), live)
+
+
+def _with_live_stock(shown: DataFrame, live: str | None) -> DataFrame:
+    if live is None:
+        return shown
+    stock = live_stock_table(shown.sparkSession, live).read(matching=shown.select("isbn"))
+    current = shown.drop("stock_actuel").join(stock.select("isbn", "stock_actuel"), "isbn", "left")
+    return current.fillna(0, "stock_actuel").withColumn("disponible", F.col("stock_actuel") > 0).orderBy("first_seq")

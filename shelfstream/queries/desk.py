@@ -7,9 +7,11 @@ from shelfstream.operators.desk import judge_by_snapshot, shelf
 from shelfstream.plans.catalogue import publish_books
 from shelfstream.plans.library import run_library
 from shelfstream.queries.warehouse import Warehouse
-from shelfstream.schemas import BORROW_ROUTE, RETURN_ROUTE
-from shelfstream.sources.archives import deliver
-from shelfstream.streaming import desk
+from shelfstream.schemas import BORROW_ROUTE, DESK_REQUESTS, RETURN_ROUTE
+from shelfstream.sources.archives import deliver, periods
+from shelfstream.sources.files import Location
+from shelfstream.sources.stored import BatchLog
+from shelfstream.streaming import availability, desk
 
 
 def library_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,11 +86,28 @@ def desk_requests_to_stock(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def live_desk_loop(spark: SparkSession, folder: str) -> DataFrame:
-    """The decision on each streamed request, judged by whichever stock the live job had saved last."""
+def live_desk_loop(spark: SparkSession, folder: str, period: str = "month") -> DataFrame:
+    """The decision on each request while desk and stock job both run, the stock catching up once a `period`."""
     data = Warehouse(spark, folder)
+    inbox = data.scratch("requests")
+    arrivals = BatchLog(spark, inbox, DESK_REQUESTS)
+    Location(spark, inbox).make_folder()
     inputs = data.path("catalogue"), data.path("opening_stock")
-    return data.replay("desk_requests", "request_id", desk.start_desk_loop, *inputs)
+    job = desk.start_desk_loop(spark, inbox, *inputs, data.scratch(), every="50 milliseconds")
+    try:
+        for number, asked in enumerate(periods(data.table("desk_requests"), "request_id", "received_at", period)):
+            arrivals.append(asked, number)
+            job.catch_up()
+    finally:
+        decisions = job.stop()
+    return decisions
+
+
+def live_book_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer to every book and page request, with the stock that the streamed log had reached at its moment."""
+    data = Warehouse(spark, folder)
+    inputs = map(data.path, ("desk_requests", "catalogue", "opening_stock"))
+    return data.replay("movements", "seq", availability.start_book_serving, *inputs)
 
 
 def stream_live_admission(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream.operators.events import accepted_messages, daily_health, validate
+from shelfstream.plans.redrive import redrive
 from shelfstream.queries.warehouse import Warehouse
-from shelfstream.streaming import intake, messages
+from shelfstream.sources.archives import deliver
+from shelfstream.streaming import intake, live_stock, messages
 
 
 def event_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +41,17 @@ def event_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed messages that the stock job cannot apply, with the reason."""
-    return Warehouse(spark, folder).replay("topic_messages", "seq", messages.start_dead_letters)
+    letters = Warehouse(spark, folder).replay("topic_messages", "seq", messages.start_dead_letters)
+    return letters.select("seq", "raw", "reason")
+
+
+def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dead letter of the stock job, with its repair if its meaning is clear, and the stock after that."""
+    data = Warehouse(spark, folder)
+    topic, live = data.scratch("topic"), data.scratch()
+    deliver(data.table("topic_messages"), topic)
+    live_stock.start_from_table(spark, topic, data.path("opening_stock"), live).wait()
+    return redrive(spark, live, data.path("opening_stock"))
 
 
 def stream_topic_archive(spark: SparkSession, folder: str) -> DataFrame:

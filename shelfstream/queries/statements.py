@@ -23,10 +23,10 @@ _SHORTHANDS = {
 
 def statements() -> dict[str, str]:
     """The statement of every query that has one, over views named like the warehouse's tables."""
-    return {path.stem: _standalone(path.read_text("utf-8")) for path in sorted(_FOLDER.glob("*.sql"))}
+    return {path.stem: standalone(path.read_text("utf-8")) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
-def _standalone(statement: str) -> str:
+def standalone(statement: str) -> str:
     """Put the relations of `sql/shared` that the statement reads before it, and spell out shorthands."""
     shared = {path.stem: path.read_text("utf-8") for path in (_FOLDER / "shared").glob("*.sql")}
     needed: dict[str, str] = {}

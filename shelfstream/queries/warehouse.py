@@ -49,12 +49,16 @@ class Warehouse:
         return self._restored("text_lines", archives.restore_text)
 
     def replay(self, name: str, order: str, start: Callable[..., RunningJob], *inputs: str) -> DataFrame:
-        """Feed a whole table in `order` to `start(spark, stream, *inputs, output)` and return its result.
+        """`feed` a whole table."""
+        return self.feed(self.table(name), order, start, *inputs)
 
-        The job is started again for each stretch of the table, and resumes from its checkpoint.
+    def feed(self, rows: DataFrame, order: str, start: Callable[..., RunningJob], *inputs: str) -> DataFrame:
+        """Feed rows in `order` to `start(spark, stream, *inputs, output)` and return its result.
+
+        The job is started again for each stretch of the rows, and resumes from its checkpoint.
         """
-        inbox, output = self.scratch(name), self.scratch()
-        for stretch in archives.stretches(self.table(name), order):
+        inbox, output = self.scratch("inbox"), self.scratch()
+        for stretch in archives.stretches(rows, order):
             archives.deliver(stretch, inbox)
             result = start(self.spark, inbox, *inputs, output).wait()
         return result

@@ -43,6 +43,10 @@ MOVEMENTS = (
     "event_ts timestamp_ntz, logged_at timestamp_ntz"
 )
 MESSAGES = "seq bigint, msg_key string, msg_value string, logged_at timestamp_ntz"
+RECORDS = (
+    "partition_no int, record_offset bigint, message_id bigint, msg_key string, msg_value string, "
+    "logged_at timestamp_ntz"
+)
 SUBMISSIONS = "submission_id bigint, received_at timestamp_ntz, body string"
 DESK_REQUESTS = (
     "request_id bigint, received_at timestamp_ntz, route string, isbn string, login string, "

@@ -9,12 +9,19 @@ import uuid
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfstream.session import shuffle_partitions
 from shelfstream.sources.files import Location
 
+# Into how many buckets a new keyed table is split; by default one for every 16 shuffle partitions.
+KEY_BUCKETS = "spark.shelfstream.keyBuckets"
+
+_BUCKET = "key_bucket"
+_PARTS = ("full", "changes")
+
 
 class BatchLog:
     """An append-only table, partitioned by batch number. `spark.read.parquet(folder)` reads it too."""
@@ -70,6 +77,7 @@ class KeyedTable:
 
     An upsert stores only the changed rows, and a read takes the newest row of each key. After
     `compact_every` upserts a full copy is stored, so a read never opens more change sets than that.
+    Rows lie in buckets by a hash of the first key, so a read for a few keys opens only their buckets.
     """
 
     INITIAL = -1
@@ -77,10 +85,15 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_every: int = 16
     ):
-        self._copies = BatchLog(spark, f"{folder}/full", schema)
-        self._changes = BatchLog(spark, f"{folder}/changes", schema)
+        # The number of buckets is part of the folders' names, so it stays what it was at the first write.
+        stored = [name.partition("-")[2] or 1 for name in Location(spark, folder).names() if name.startswith(_PARTS)]
+        self._n_buckets = int(stored[0] if stored else spark.conf.get(KEY_BUCKETS, str(shuffle_partitions(spark) // 16)))
+        suffix, layout = "", (schema,)
+        if self._n_buckets > 1:
+            suffix, layout = f"-{self._n_buckets}", (f"{schema}, {_BUCKET} int", [_BUCKET])
+        self._copies, self._changes = (BatchLog(spark, f"{folder}/{part}{suffix}", *layout) for part in _PARTS)
         self._keys = list(keys)
-        self._values = [name for name in self._changes.columns if name not in keys]
+        self._values = [name for name in self._changes.columns if name not in (*keys, _BUCKET)]
         self._compact_every = compact_every
 
     @property
@@ -88,16 +101,21 @@ class KeyedTable:
         """The number of the last upsert; `INITIAL` if there are only first rows, None if nothing at all."""
         return max(self._copies.batches | self._changes.batches, default=None)
 
+    @property
+    def upserts(self) -> set[int]:
+        """The numbers of all upserts."""
+        return self._changes.batches
+
     def initialize(self, rows: DataFrame) -> None:
         """Store the first rows. A table that already exists is left as it is."""
         if self.version is None:
-            self._copies.append(rows, self.INITIAL)
+            self._copies.append(self._in_buckets(rows), self.INITIAL)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, which hold each key at most once."""
-        self._changes.append(rows, batch)
+        self._changes.append(self._in_buckets(rows), batch)
         if len(self._changes_between(self._copies.last_batch(), batch + 1)) >= self._compact_every:
-            self._copies.append(self.read(before=batch + 1), batch)
+            self._copies.append(self._in_buckets(self.read(before=batch + 1)), batch)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add the values of `rows` to the stored ones, key by key."""
@@ -114,12 +132,21 @@ class KeyedTable:
         changes = self._changes_between(copy, before)
         rows = self._copies.read_batches([copy]).unionByName(self._changes.read_batches(changes))
         if matching is not None:
+            if self._n_buckets > 1 and self._keys[0] in matching.columns:
+                touched = [bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()]
+                rows = rows.where(F.col(_BUCKET).isin(touched))
             same_key = " AND ".join(f"stored.{key} <=> wanted.{key}" for key in matching.columns)
             rows = rows.alias("stored").join(matching.distinct().alias("wanted"), F.expr(same_key), "semi")
         if len(changes) + (copy is not None) > 1:
             newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY batch DESC)"
             rows = rows.withColumn("age", F.expr(newest)).where("age = 1")
-        return rows.drop("batch", "age")
+        return rows.drop("batch", "age", _BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64(string({self._keys[0]})), {self._n_buckets}))")
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET) if self._n_buckets > 1 else rows
 
     def _changes_between(self, after: int | None, before: int | None) -> list[int]:
         return [

@@ -17,6 +17,7 @@ TABLE_SCHEMAS = {
     "desk_requests": schemas.DESK_REQUESTS,
     "text_lines": _LINES,
     "documents": f"doc_id bigint, {schemas.DOCUMENTS}",
+    "terminal_movements": schemas.MOVEMENTS,
 }
 
 

@@ -2,23 +2,27 @@
 
 A topic is either `kafka://<servers>/<name>?<connector options>`, which needs Spark's Kafka connector,
 or a folder of Parquet files to which one publisher adds messages in `seq` order.
+
+A publisher that dies while sending to Kafka sends again, and the copies get new offsets. Its records
+therefore carry its name and its own number for the message, by which readers recognise such copies.
 """
 
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstream import schemas
-from shelfstream.sources.files import Location
+from shelfstream.sources.files import Location, arriving_files
 from shelfstream.sources.stored import BatchLog
 
 _KAFKA_PREFIX = "kafka://"
-_MAX_KAFKA_PARTITIONS = 2**16
+_MAX_PARTITIONS = 2**16
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files below `folder` as a stream. Each batch takes all files that are new."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    return arriving_files(spark).schema(schema).parquet(folder)
 
 
 def stream_topic(spark: SparkSession, topic: str) -> DataFrame:
@@ -26,7 +30,7 @@ def stream_topic(spark: SparkSession, topic: str) -> DataFrame:
     if not topic.startswith(_KAFKA_PREFIX):
         return stream_folder(spark, topic, schemas.MESSAGES)
     reader = spark.readStream.format("kafka").options(**kafka_options(topic, "subscribe"))
-    return from_kafka_records(reader.option("startingOffsets", "earliest").load())
+    return from_kafka_records(reader.options(startingOffsets="earliest", includeHeaders=True).load())
 
 
 def kafka_options(topic: str, name_option: str) -> dict[str, str]:
@@ -36,27 +40,37 @@ def kafka_options(topic: str, name_option: str) -> dict[str, str]:
     return options | dict(parse_qsl(address.query))
 
 
+def record_seq(partition: str, offset: str) -> Column:
+    """The `seq` of a record. Offsets repeat across partitions, so it is made of both columns."""
+    return (F.col(offset) * _MAX_PARTITIONS + F.col(partition)).alias("seq")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Offsets repeat across partitions, so `seq` is made of both."""
-    return records.selectExpr(
-        f"offset * {_MAX_KAFKA_PARTITIONS} + partition AS seq",
+    """Kafka records as messages, with the `publisher` and `message_id` of their headers if they have such."""
+    header = "string(get(filter(headers, header -> header.key = '{}'), 0).value)"
+    return records.withColumn("seq", record_seq("partition", "offset")).selectExpr(
+        "seq",
         "string(key) AS msg_key",
         "string(value) AS msg_value",
         "convert_timezone('UTC', timestamp) AS logged_at",
+        f"ifnull({header.format('publisher')}, '') AS publisher",
+        f"try_cast({header.format('message_id')} AS BIGINT) AS message_id",
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, publisher: str) -> DataFrame:
     """A batch of messages as Kafka records. Only a single sender can keep a key's messages in order."""
+    identity = {"publisher": F.lit(publisher), "message_id": F.col("seq").cast("string")}
+    headers = (F.struct(F.lit(key).alias("key"), value.cast("binary").alias("value")) for key, value in identity.items())
     ordered = messages.repartition("msg_key").sortWithinPartitions("seq")
-    return ordered.selectExpr("msg_key AS key", "msg_value AS value")
+    return ordered.withColumn("headers", F.array(*headers)).selectExpr("msg_key AS key", "msg_value AS value", "headers")
 
 
 class Publisher:
     """Sends batches of messages to a topic, and does not send a finished batch again.
 
-    A folder receives each batch whole or not at all. Kafka may receive part of a batch twice if
-    the job dies while sending it. `outbox` is the publisher's own folder, for what it sent to Kafka.
+    A folder receives each batch whole or not at all. `outbox` is the publisher's own folder, which holds
+    what it sent to Kafka and is its name there.
     """
 
     def __init__(self, spark: SparkSession, topic: str, outbox: str):
@@ -65,11 +79,12 @@ class Publisher:
         self.sent = BatchLog(spark, folder, schemas.MESSAGES)
         if self.sent.batches and not Location(spark, outbox).exists():
             raise FileExistsError(f"Another job already publishes to {topic}")
+        self._name = Location(spark, outbox).uri()
         for path in (outbox, folder):
             Location(spark, path).make_folder()
 
     def publish(self, messages: DataFrame, batch: int) -> None:
         """Send one batch."""
         if self._kafka and batch not in self.sent.batches:
-            to_kafka_records(messages).write.format("kafka").options(**self._kafka).save()
+            to_kafka_records(messages, self._name).write.format("kafka").options(**self._kafka).save()
         self.sent.append(messages, batch)

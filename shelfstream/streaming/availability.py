@@ -1,18 +1,30 @@
 """What is on the shelves, kept current from a folder to which movements are added in `seq` order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream import schemas
 from shelfstream.operators.catalogue import consolidate
-from shelfstream.operators.serving import book_view
-from shelfstream.operators.stock import apply_summaries, availability_changes, stock_history, summarize
+from shelfstream.operators.serving import answer_as_of, book_view
+from shelfstream.operators.stock import (
+    APPLIED_IN_ORDER,
+    apply_summaries,
+    availability_changes,
+    stock_history,
+    summarize,
+)
 from shelfstream.scratch import cached
+from shelfstream.sources.files import Location
+from shelfstream.sources.reports import write_table
 from shelfstream.sources.stored import BatchLog, KeyedTable
 from shelfstream.sources.topics import stream_folder
-from shelfstream.streaming.runner import RunningJob, start_batches
+from shelfstream.streaming.runner import BatchHandler, RunningJob, start_batches
 
 _ALERTS = "seq bigint, isbn string, logged_at timestamp_ntz, alert string, stock_actuel bigint"
+_LEDGER = "seq bigint, isbn string, logged_at timestamp_ntz, stock_actuel bigint"
+_CATEGORY_STOCK = "isbn string, categorie string, stock_actuel bigint, applied_seq bigint"
 _DASHBOARD = "categorie string, n_books bigint, n_available bigint, copies_on_shelf bigint"
 
 
@@ -20,38 +32,78 @@ def start_stock_alerts(
     spark: SparkSession, movements: str, opening: str, output: str, every: str | None = None
 ) -> RunningJob:
     """Append an alert for each movement at which a book runs out or becomes available again."""
-    stock = KeyedTable(spark, f"{output}/stock", schemas.STOCK, ["isbn"])
     alerts = BatchLog(spark, f"{output}/alerts", _ALERTS)
+
+    def announce(history: DataFrame, batch: int) -> None:
+        alerts.append(availability_changes(history), batch)
+
+    return _follow_history(spark, movements, opening, announce, output, every, alerts.read)
+
+
+def start_book_serving(
+    spark: SparkSession, movements: str, requests: str, catalogue: str, opening: str, output: str, every: str | None = None
+) -> RunningJob:
+    """Keep the served books' stock current. The job returns each request's answer by the stock of its moment.
+
+    While it runs, `find_book` and `list_books` answer from `<output>/books`, with `output` as `live`.
+    """
+    books, changes = f"{output}/books", BatchLog(spark, f"{output}/ledger", _LEDGER)
+    if not Location(spark, books).exists():
+        write_table(book_view(consolidate(spark.read.parquet(catalogue)), spark.read.parquet(opening)), books)
+
+    def answers() -> DataFrame:
+        return answer_as_of(spark.read.parquet(requests), spark.read.parquet(books), changes.read())
+
+    return _follow_history(spark, movements, opening, changes.append, output, every, answers)
+
+
+def _follow_history(
+    spark: SparkSession,
+    movements: str,
+    opening: str,
+    handle: BatchHandler,
+    output: str,
+    every: str | None,
+    finish: Callable[[], DataFrame],
+) -> RunningJob:
+    """Keep `<output>/stock` current, and call `handle` with the stock around each movement of a batch."""
+    stock = KeyedTable(spark, f"{output}/stock", f"{schemas.STOCK}, applied_seq bigint", ["isbn"])
     if stock.version is None:
-        stock.initialize(spark.read.parquet(opening))
+        stock.initialize(spark.read.parquet(opening).withColumn("applied_seq", F.lit(None)))
 
-    def announce(moved: DataFrame, batch: int) -> None:
+    def apply(moved: DataFrame, batch: int) -> None:
         before = stock.read(before=batch, matching=moved.select("isbn"))
         needed = ("seq", "isbn", "logged_at", "stock_initial", "stock_before", "stock_actuel")
-        with cached(stock_history(before, moved).rows.selectExpr(*needed)) as history:
-            alerts.append(availability_changes(history), batch)
-            latest = F.expr("max_by(stock_actuel, seq) AS stock_actuel")
-            stock.upsert(history.groupBy("isbn", "stock_initial").agg(latest), batch)
+        with cached(before), cached(stock_history(before, moved).rows.selectExpr(*needed)) as history:
+            latest = history.groupBy("isbn", "stock_initial").agg(
+                F.expr("max_by(stock_actuel, seq) AS stock_actuel"),
+                F.expr("min(seq) AS first_seq"),
+                F.expr("max(seq) AS last_seq"),
+            )
+            checked = latest.join(before.select("isbn", "applied_seq"), "isbn", "left")
+            stock.upsert(checked.withColumn("applied_seq", F.expr(APPLIED_IN_ORDER)), batch)
+            handle(history, batch)
 
     stream = stream_folder(spark, movements, schemas.MOVEMENTS).drop("login", "event_ts")
-    return start_batches(stream, announce, output, every, alerts.read)
+    return start_batches(stream, apply, output, every, finish)
 
 
 def start_category_dashboard(
     spark: SparkSession, movements: str, catalogue: str, opening: str, output: str, every: str | None = None
 ) -> RunningJob:
     """Keep each category's books, available books and copies on the shelf, adding only what a batch changed."""
-    stock = KeyedTable(spark, f"{output}/stock", "isbn string, categorie string, stock_actuel bigint", ["isbn"])
+    stock = KeyedTable(spark, f"{output}/stock", _CATEGORY_STOCK, ["isbn"])
     dashboard = KeyedTable(spark, f"{output}/dashboard", _DASHBOARD, ["categorie"])
     if dashboard.version is None:
-        stock.initialize(book_view(consolidate(spark.read.parquet(catalogue)), spark.read.parquet(opening)))
+        view = book_view(consolidate(spark.read.parquet(catalogue)), spark.read.parquet(opening))
+        stock.initialize(view.withColumn("applied_seq", F.lit(None)))
         totals = ("count(*)", "count_if(stock_actuel > 0)", "sum(stock_actuel)")
         dashboard.initialize(_per_category(stock.read(), *totals))
 
     def update(moved: DataFrame, batch: int) -> None:
         before = stock.read(before=batch, matching=moved.select("isbn"))
         with cached(apply_summaries(before, summarize(moved), "inner")) as changed:
-            stock.upsert(changed, batch)
+            stock.upsert(changed.withColumn("applied_seq", F.expr(APPLIED_IN_ORDER)), batch)
             more_available = "count_if(stock_actuel > 0) - count_if(stock_before > 0)"
             dashboard.add(_per_category(changed, "0", more_available, "sum(stock_actuel - stock_before)"), batch)
 

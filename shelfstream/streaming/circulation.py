@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from shelfstream import schemas
 from shelfstream.operators import circulation
 from shelfstream.operators.catalogue import consolidate
-from shelfstream.operators.loans import READER_AND_BOOK, loan_outcomes, reader_movements
+from shelfstream.operators.loans import LOAN_DAYS, READER_AND_BOOK, loan_outcomes, reader_movements
 from shelfstream.operators.stock import first_sendings
 from shelfstream.scratch import cached, materialize
 from shelfstream.sources.stored import BatchLog, KeyedTable
 from shelfstream.sources.topics import stream_folder
-from shelfstream.streaming.runner import RunningJob, SeenFilter, start_batches
+from shelfstream.streaming.runner import RunningJob, start_batches
 
 _COUNTS = "n_loans bigint, n_returns bigint"
 _HOURS = f"hour_start timestamp_ntz, categorie string, {_COUNTS}, copies_out bigint, copies_in bigint"
 _DAILY_LOANS = "loan_date date, isbn string, n_loans bigint"
 _CHARTS = "window_start date, rank_no int, isbn string, n_loans bigint"
 _SLOTS = f"login string, slot timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, {_COUNTS}"
+_VISIT = f"visit_start timestamp_ntz, visit_end timestamp_ntz, {_COUNTS}"
 _REMINDERS = "loan_seq bigint, login string, isbn string, due_at timestamp_ntz"
 _READER_MOVEMENT = "login string, isbn string, seq bigint, logged_at timestamp_ntz, is_loan boolean"
 
@@ -59,47 +60,60 @@ def start_weekly_charts(spark: SparkSession, movements: str, output: str, every:
 
 
 def start_visits(spark: SparkSession, movements: str, output: str, every: str | None = None) -> RunningJob:
-    """Keep each reader's half-hour slots of activity. The job returns the visits that they form.
+    """Keep each reader's visits, forming them again only for the readers that a batch touches.
 
-    A late movement changes one slot only, even if it joins two visits, so no stored row is ever withdrawn.
+    They are formed from half-hour slots of activity. A late movement changes one slot only, even if it joins two visits.
     """
     slots = KeyedTable(spark, f"{output}/slots", _SLOTS, ["login", "slot"])
+    visits = KeyedTable(spark, f"{output}/visits", f"login string, visits array<struct<{_VISIT}>>", ["login"])
+
+    def regroup(changed: DataFrame, batch: int) -> None:
+        slots.upsert(changed, batch)
+        formed = circulation.visits(slots.read(matching=changed.select("login")))
+        visits.upsert(formed.groupBy("login").agg(F.collect_list(F.struct(*formed.columns[1:])).alias("visits")), batch)
+
     counts = circulation.visit_slots(_stream(spark, movements))
-    return start_batches(counts, slots.upsert, output, every, lambda: circulation.visits(slots.read()))
+    return start_batches(counts, regroup, output, every, lambda: visits.read().selectExpr("login", "inline(visits)"))
 
 
 def start_resend_filter(spark: SparkSession, movements: str, output: str, every: str | None = None) -> RunningJob:
     """Append the movements that are not resends of an earlier one. They must arrive in `seq` order."""
     kept = BatchLog(spark, f"{output}/movements", schemas.MOVEMENTS)
-    stored = SeenFilter(kept)
 
     def keep(firsts: DataFrame, batch: int) -> None:
-        # A resend makes the state store emit its first sending once more.
-        kept.append(stored.unseen(firsts), batch)
+        # A resend makes the state store emit its first sending once more, in a later batch than that arrived in.
+        kept.append(firsts.where("first_batch = last_batch"), batch)
 
-    return start_batches(first_sendings(_stream(spark, movements)), keep, output, every, kept.read)
+    stamped = _stream(spark, movements).withColumn("batch_time", F.current_timestamp())
+    firsts = first_sendings(stamped, F.expr("min(batch_time) AS first_batch"), F.expr("max(batch_time) AS last_batch"))
+    return start_batches(firsts, keep, output, every, kept.read)
 
 
 def start_reminders(spark: SparkSession, movements: str, output: str, every: str | None = None) -> RunningJob:
     """Append a reminder for each loan that is not back when the log passes its due time.
 
-    Movements must arrive in the order of `logged_at`. Their `seq` need not agree with it, which is why
-    each reader's last return of a book is kept: it may settle a loan that is still to arrive.
+    A loan is stored once, under its due day, and read only when that day has come. Movements must arrive
+    in the order of `logged_at`, so any stored return of a reader's book is in time, and only the last is kept.
     """
     reminders = BatchLog(spark, f"{output}/reminders", _REMINDERS)
-    waiting = BatchLog(spark, f"{output}/waiting", _READER_MOVEMENT)
+    waiting = BatchLog(spark, f"{output}/waiting", f"{_READER_MOVEMENT}, due_day date", ["due_day"])
     last_returns = KeyedTable(spark, f"{output}/last_returns", _READER_MOVEMENT, READER_AND_BOOK)
+    clock = BatchLog(spark, f"{output}/clock", "logged_at timestamp_ntz")
 
     def remind(moved: DataFrame, batch: int) -> None:
-        is_due = f"due_at < TIMESTAMP_NTZ'{moved.selectExpr('string(max(logged_at))').first()[0]}'"
-        arrived = reader_movements(moved).selectExpr(*waiting.columns)
-        returned_before = last_returns.read(before=batch, matching=arrived.select(*READER_AND_BOOK))
-        lent_before = waiting.read_batches([waiting.last_batch(before=batch)]).drop("batch")
-        with cached(arrived.unionByName(returned_before).unionByName(lent_before)) as known:
-            with cached(loan_outcomes(known).where("NOT settled")) as unsettled:
-                reminders.append(unsettled.where(is_due).withColumnRenamed("seq", "loan_seq"), batch)
-                waiting.append(unsettled.where(f"NOT {is_due}"), batch)
+        times = clock.read_batches([clock.last_batch(before=batch)]).union(moved.selectExpr("logged_at", "NULL"))
+        latest = times.selectExpr("string(max(logged_at) FILTER (WHERE batch IS NOT NULL))", "string(max(logged_at))")
+        before, now = (F.lit(moment).cast("timestamp_ntz") for moment in latest.first())
+        due_at = F.expr(f"logged_at + INTERVAL {LOAN_DAYS} DAYS")
+        arrived = reader_movements(moved).withColumn("due_day", due_at.cast("date")).select(*waiting.columns)
+        come_due = waiting.read().where(F.col("due_day").between(before.cast("date"), now.cast("date")))
+        current = arrived.union(come_due.where(due_at >= before)).where(~F.col("is_loan") | (due_at < now))
+        returned = last_returns.read(before=batch, matching=current.select(*READER_AND_BOOK))
+        with cached(current.drop("due_day").unionByName(returned)) as known:
+            reminders.append(loan_outcomes(known).where("NOT settled").withColumnRenamed("seq", "loan_seq"), batch)
             last = (F.expr("max(seq) AS seq"), F.expr("max_by(logged_at, seq) AS logged_at"))
             last_returns.upsert(known.where("NOT is_loan").groupBy(*READER_AND_BOOK, "is_loan").agg(*last), batch)
+        waiting.append(arrived.where(F.col("is_loan") & (due_at >= now)).hint("rebalance", "due_day"), batch)
+        clock.append(spark.range(0, 1, 1, 1).select(now.alias("logged_at")), batch)
 
     return start_batches(_stream(spark, movements).drop("event_ts"), remind, output, every, reminders.read)

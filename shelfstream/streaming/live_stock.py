@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream import schemas
 from shelfstream.operators.events import dead_letters
-from shelfstream.operators.stock import apply_summaries, summarize
+from shelfstream.operators.stock import APPLIED_IN_ORDER, apply_summaries, summarize
 from shelfstream.sources.snapshots import load_snapshot, write_snapshot
 from shelfstream.sources.stored import BatchLog, KeyedTable
 from shelfstream.streaming.messages import DEAD_LETTERS, consume
@@ -12,15 +12,34 @@ from shelfstream.streaming.runner import RunningJob
 
 
 def live_stock_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The stock that the job in `output` keeps, with how many messages, loans and returns each book had."""
-    tallies = "total_messages bigint, total_loans bigint, total_returns bigint"
+    """The stock that the job in `output` keeps, with how many messages, loans and returns each book had.
+
+    `applied_seq` is a book's latest message, and `unreliable` marks one whose stock ever went beyond 64 bits.
+    """
+    tallies = "total_messages bigint, total_loans bigint, total_returns bigint, applied_seq bigint, unreliable boolean"
     return KeyedTable(spark, f"{output}/stock", f"{schemas.STOCK}, {tallies}", ["isbn"])
 
 
 def seed(stock: KeyedTable, opening: DataFrame) -> None:
     """Give a new `live_stock_table` its own copy of the opening stock."""
-    tallies = ("0 AS total_messages", "0 AS total_loans", "0 AS total_returns")
-    stock.initialize(opening.selectExpr("isbn", "stock_initial", "stock_actuel", *tallies).fillna(0))
+    tallies = ("0 AS total_messages", "0 AS total_loans", "0 AS total_returns", "NULL AS applied_seq")
+    stock.initialize(opening.fillna(0).selectExpr("isbn", "stock_initial", "stock_actuel", *tallies, "FALSE AS unreliable"))
+
+
+def apply_messages(stock: KeyedTable, decoded: DataFrame, step: int, are_repairs: bool = False) -> None:
+    """Store the stock that some messages leave. Raises if one is older than the stored stock, unless they are repairs."""
+    before = stock.read(before=step, matching=decoded.select("isbn"))
+    changed = apply_summaries(before, summarize(decoded)).selectExpr(
+        "isbn",
+        "ifnull(stock_initial, 0) AS stock_initial",
+        "stock_actuel",
+        "ifnull(total_messages, 0) + n_movements AS total_messages",
+        "ifnull(total_loans, 0) + n_loans AS total_loans",
+        "ifnull(total_returns, 0) + n_returns AS total_returns",
+        "applied_seq" if are_repairs else f"{APPLIED_IN_ORDER} AS applied_seq",
+        "overflowed OR unreliable IS TRUE AS unreliable",
+    )
+    stock.upsert(changed, step)
 
 
 def start_from_table(
@@ -54,15 +73,6 @@ def _follow(spark: SparkSession, topic: str, stock: KeyedTable, output: str, eve
 
     def apply(decoded: DataFrame, batch: int) -> None:
         letters.append(dead_letters(decoded), batch)
-        before = stock.read(before=batch, matching=decoded.select("isbn"))
-        changed = apply_summaries(before, summarize(decoded)).selectExpr(
-            "isbn",
-            "ifnull(stock_initial, 0) AS stock_initial",
-            "stock_actuel",
-            "ifnull(total_messages, 0) + n_movements AS total_messages",
-            "ifnull(total_loans, 0) + n_loans AS total_loans",
-            "ifnull(total_returns, 0) + n_returns AS total_returns",
-        )
-        stock.upsert(changed, batch)
+        apply_messages(stock, decoded, batch)
 
     return consume(spark, topic, apply, output, every, stock.read)

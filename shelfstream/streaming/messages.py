@@ -1,18 +1,23 @@
 """Reading the message topic: each message once and decoded, whatever it holds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.operators.events import dead_letters, decode
-from shelfstream.scratch import cached
+from shelfstream.operators.events import dead_letters, decode, mark_repeats
+from shelfstream.scratch import cached, scratch_folder
 from shelfstream.sources.stored import BatchLog
 from shelfstream.sources.topics import stream_topic
-from shelfstream.streaming.runner import BatchHandler, RunningJob, SeenFilter, start_batches
+from shelfstream.streaming.runner import BatchHandler, RunningJob, start_uncached
 
-DEAD_LETTERS = "seq bigint, raw string, reason string"
+# A backlog is worked through in committed steps of about this many messages.
+STEP_MESSAGES = "spark.shelfstream.stepMessages"
+DEFAULT_STEP_MESSAGES = 100_000_000
 
+DEAD_LETTERS = "seq bigint, raw string, reason string, msg_key string, logged_at timestamp_ntz"
+
+_SENT_AS = ("publisher", "message_id")
 _DECODED = (
     "seq bigint, isbn string, action string, login string, quantite bigint, delta bigint, "
     "event_ts timestamp_ntz"
@@ -20,6 +25,41 @@ _DECODED = (
 _AS_RECEIVED = "msg_key string, msg_value string, logged_at timestamp_ntz, log_date date"
 
 
+class Receipts:
+    """What a job has consumed, by step. A step's receipts are written last, so a step that has them is complete."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._log = BatchLog(spark, f"{output}/receipts", "seq bigint, publisher string, message_id bigint, highest bigint")
+        latest = (self._log.read_batches([step]).first() for step in sorted(self._log.batches, reverse=True))
+        self._highest = next((receipt.highest for receipt in latest if receipt), None)
+
+    @property
+    def next_step(self) -> int:
+        return max(self._log.batches, default=-1) + 1
+
+    def unseen(self, messages: DataFrame, first: int, last: int) -> DataFrame | None:
+        """The messages, numbered from `first` to `last`, that have no receipt; None if all have.
+
+        Messages nearly always come after all earlier ones, and then no receipt is read.
+        """
+        if self._highest is None or first > self._highest:
+            return messages
+        unseen = messages.join(self._log.read().where(F.col("seq").between(first, last)), "seq", "anti")
+        return None if unseen.isEmpty() else unseen
+
+    def first_sendings(self, messages: DataFrame) -> DataFrame:
+        """The messages but for those that their publisher had sent before, under another `seq`."""
+        low, high = messages.selectExpr("min(message_id)", "max(message_id)").first()
+        earlier = self._log.read().where(F.col("message_id").between(low, high))
+        return mark_repeats(messages, earlier, _SENT_AS).where("NOT repeated").drop("repeated")
+
+    def close_step(self, messages: DataFrame, last: int | None = None) -> None:
+        """Store the receipts of `next_step`, whose highest `seq` is `last`."""
+        self._highest = max({self._highest, last} - {None}, default=None)
+        absent = {name: F.lit(None) for name in _SENT_AS if name not in messages.columns}
+        self._log.append(messages.withColumns(absent | {"highest": F.lit(self._highest)}), self.next_step)
+
+
 def consume(
     spark: SparkSession,
     topic: str,
@@ -27,19 +67,43 @@ def consume(
     output: str,
     every: str | None,
     finish: Callable[[], DataFrame],
+    keep_values: bool = False,
 ) -> RunningJob:
-    """Call `handle` with each batch of decoded messages, leaving out every `seq` delivered before."""
-    receipts = BatchLog(spark, f"{output}/receipts", "seq bigint")
-    delivered = SeenFilter(receipts)
-
-    def on_batch(messages: DataFrame, batch: int) -> None:
-        # The receipts are written last, so a batch that has them is complete.
-        if batch not in receipts.batches:
-            with cached(decode(delivered.unseen(messages).distinct())) as decoded:
-                handle(decoded, batch)
-                receipts.append(decoded, batch)
-
-    return start_batches(stream_topic(spark, topic), on_batch, output, every, finish)
+    """Call `handle` with each step of decoded messages and its number, leaving out all that was delivered before.
+
+    Unless `keep_values`, only dead letters keep their `msg_value`, so that payloads are not shuffled.
+    """
+    receipts = Receipts(spark, output)
+
+    def on_batch(backlog: DataFrame, _: int) -> None:
+        for messages, first, last in _steps(backlog):
+            if (unseen := receipts.unseen(messages, first, last)) is None:
+                continue
+            has_identity = _SENT_AS[0] in unseen.columns
+            decoded = decode(receipts.first_sendings(unseen) if has_identity else unseen)
+            if not keep_values:
+                decoded = decoded.withColumn("msg_value", F.expr("IF(reason IS NULL, NULL, msg_value)"))
+            with cached(decoded.distinct()) as once:
+                handle(once, receipts.next_step)
+                receipts.close_step(unseen if has_identity else once, last)
+
+    return start_uncached(stream_topic(spark, topic), on_batch, output, every, finish)
+
+
+def _steps(backlog: DataFrame) -> Iterator[tuple[DataFrame, int, int]]:
+    """Consecutive ranges of `seq`, each with its first and last. A batch that Spark repeats is cut the same way."""
+    spark = backlog.sparkSession
+    n_messages, first, last = backlog.selectExpr("count(*)", "min(seq)", "max(seq)").first()
+    n_steps = -(-n_messages // int(spark.conf.get(STEP_MESSAGES, str(DEFAULT_STEP_MESSAGES))))
+    if n_steps == 1:
+        yield backlog, first, last
+    elif n_steps > 1:
+        # Laid out by step once, or every step would read the whole backlog.
+        numbered = backlog.withColumn("step", F.expr(f"(seq - {first}L) DIV {(last - first) // n_steps + 1}L"))
+        numbered.write.partitionBy("step").parquet(folder := scratch_folder(spark, "backlog"))
+        staged = spark.read.schema(numbered.schema).parquet(folder)
+        for step, low, high in sorted(staged.groupBy("step").agg(F.min("seq"), F.max("seq")).collect()):
+            yield staged.where(F.col("step") == step).drop("step"), low, high
 
 
 def start_decoding(spark: SparkSession, topic: str, output: str, every: str | None = None) -> RunningJob:
@@ -87,4 +151,4 @@ def start_archive(spark: SparkSession, topic: str, output: str, every: str | Non
             )
         )
 
-    return consume(spark, topic, store, output, every, manifest)
+    return consume(spark, topic, store, output, every, manifest, keep_values=True)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfstream.scratch import cached, short_lived_scratch
 from shelfstream.sources.files import Location
-from shelfstream.sources.stored import BatchLog
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -30,6 +29,13 @@ class RunningJob:
             raise
         return self.stop()
 
+    def catch_up(self) -> None:
+        """Block until a job that keeps running has worked through all that has arrived."""
+        for query in self.queries:
+            # The first wait may be ended by a look at the input that began before the latest arrival.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
     def stop(self) -> DataFrame:
         """End the job now and return its stored result. An unfinished batch is redone at the next start."""
         self._halt()
@@ -47,10 +53,22 @@ def start_batches(
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         # Counting reads every partition, which a stateful query needs in order to commit its state.
-        with cached(rows), short_lived_scratch(rows.sparkSession):
+        with cached(rows):
             if rows.count():
                 handle(rows, batch)
 
+    return start_uncached(stream, on_batch, output, every, finish)
+
+
+def start_uncached(
+    stream: DataFrame, handle: BatchHandler, output: str, every: str | None, finish: Callable[[], DataFrame]
+) -> RunningJob:
+    """Call `handle` with each micro-batch as it is, and delete the scratch tables that it made."""
+
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(rows.sparkSession):
+            handle(rows, batch)
+
     checkpoint = _checkpoint(stream.sparkSession, output)
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -80,24 +98,3 @@ def chain(upstream: RunningJob, start_downstream: Callable[[], RunningJob], ever
         upstream.stop()
         raise
     return RunningJob([*upstream.queries, *downstream.queries], downstream.finish)
-
-
-class SeenFilter:
-    """Drops the rows whose `seq` a log already holds.
-
-    Rows nearly always come after all that the log holds, and then it is not read at all. Otherwise
-    Parquet statistics narrow the read to the files that overlap the batch.
-    """
-
-    def __init__(self, log: BatchLog):
-        self._log = log
-        self._highest = log.read().selectExpr("max(seq)").first()[0] if log.batches else None
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The new rows of a batch that is not empty. The caller appends them to the log."""
-        first, last = rows.selectExpr("min(seq)", "max(seq)").first()
-        if self._highest is None or first > self._highest:
-            self._highest = last
-            return rows
-        self._highest = max(self._highest, last)
-        return rows.join(self._log.read().where(f"seq BETWEEN {first} AND {last}"), "seq", "anti")

@@ -11,13 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfstream.operators.skew import HOT_KEY_ROWS
-from shelfstream.sources.stored import BatchLog
+from shelfstream.sources.stored import KEY_BUCKETS, BatchLog
 from shelfstream.sources.tables import TABLE_SCHEMAS, table_path
 
 CRASH = "crash staged by the test"
 
 # Even a handful of rows is too many for one task, and every table is too large to broadcast.
-SPLIT_EVERYTHING = {HOT_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SPLIT_EVERYTHING = {HOT_KEY_ROWS: "2", KEY_BUCKETS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def table(spark, schema, rows):

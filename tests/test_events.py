@@ -40,6 +40,15 @@ def test_any_quantity_becomes_a_usable_one(spark):
     assert dict(tuples(decoded, "msg_key", "-delta")) == QUANTITIES
 
 
+def test_restamping_leaves_the_spelling_of_every_other_field(spark):
+    others = ['"isbn":"1"', '"action":"pret"', '"login":"u"', f'"n":{"7" * 43}', r'"s":"\ud83d\",{😂"', '"e":1e999']
+    others += ['"inner": {"timestamp": [1, {}]}']
+    stamps = [r'"timestamp" : {"a":"}"}', '"timestamp":null', '"timestamp":"x"']
+    bodies = [" {" + ",".join([*others[:at], old, *others[at:]]) + "}\n" for at, old in zip((0, 3, 7), stamps)]
+    published = validate(table(spark, schemas.SUBMISSIONS, [(0, NOW, body) for body in bodies]))
+    assert tuples(published, "msg_value") == [("{" + ",".join(others) + ',"timestamp":"2026-01-02T03:04:05.000000"}',)] * 3
+
+
 def test_published_messages_are_the_bodies_with_a_new_timestamp(spark, unruly):
     outcomes = events.event_intake(spark, unruly)
     with duck(unruly) as connection:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfstream.operators.events import dead_letters, decode
+from shelfstream.operators.skew import PART
 from shelfstream.queries.index import named_queries
 from shelfstream.sources.tables import read_table
 from tests.support import setting
@@ -47,6 +48,12 @@ def test_each_table_is_shuffled_at_most_once(spark, warehouse, plan_of, name, n_
     assert not re.search("Python|Pandas|Arrow|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize("name", ["stock_ledger", "stockout_periods", "peak_copies_out"])
+def test_split_keys_do_not_multiply_the_scans_of_the_log(spark, warehouse, plan_of, split_hot_keys, name):
+    plan = plan_of(named_queries()[name](spark, warehouse))
+    assert PART in plan and len(re.findall(r"ReadSchema: struct<seq:bigint,isbn", plan)) == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, warehouse, plan_of):
     plan = plan_of(named_queries()["book_turnover"](spark, warehouse))
     assert "EqualTo(action,pret)" in plan

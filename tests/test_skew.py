@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from shelfstream.operators.ordered import numbered, ordered_groups, top_k
-from shelfstream.operators.skew import HOT_KEY_ROWS, PART, explode_range, find_hot_keys, lookup, n_parts
+from shelfstream.operators.skew import HOT_KEY_ROWS, PART, HotKeys, explode_range, find_hot_keys, lookup, n_parts
 from tests.support import assert_same_rows, setting, table, tuples
 
 
@@ -37,6 +37,15 @@ def test_a_hot_group_is_cut_into_similar_consecutive_parts(spark, lopsided):
     assert counted.where("27 * n_before * n_before * n_before <> position").isEmpty()
 
 
+def test_hot_keys_get_parts_by_their_size(spark):
+    keys = spark.range(41)
+    hashes = [key_hash for _, key_hash in tuples(keys, "id", "xxhash64(string(id))")]
+    hot = HotKeys(dict.fromkeys(hashes, 75_000) | {hashes[0]: 3_000_000})
+    with setting(spark, "spark.sql.shuffle.partitions", "8000"):
+        copies = hot.replicate(keys, ["id"])
+    assert tuples(copies.groupBy("id").count()) == [(0, 16_384), *((key, 512) for key in range(1, 41))]
+
+
 def test_a_hot_key_is_joined_by_several_tasks(spark, lopsided):
     names = lopsided.groupBy("key").count()
     with (
@@ -53,7 +62,7 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, lopsided):
 def test_a_salted_join_equals_a_plain_one(spark, split_hot_keys, how):
     rows = table(spark, "id int, key int", list(enumerate([1] * 30 + [None] * 30 + [2] * 30 + [3, 4, 5])))
     names = table(spark, "key bigint, name string", [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (9, "e")])
-    assert len(find_hot_keys(rows, ["key"]).hashes) == 3
+    assert len(find_hot_keys(rows, ["key"]).sizes) == 3
     assert tuples(lookup(rows, names, ["key"], how)) == tuples(rows.join(names, "key", how))
 
 

@@ -12,7 +12,7 @@ from shelfstream.scratch import materialize, release, scratch_folder, short_live
 from shelfstream.sources import archives, snapshots, topics
 from shelfstream.sources.deliveries import read_delivery
 from shelfstream.sources.reports import write_csv_report, write_table
-from shelfstream.sources.stored import BatchLog, KeyedTable
+from shelfstream.sources.stored import KEY_BUCKETS, BatchLog, KeyedTable
 from shelfstream.sources.tables import read_table
 from tests.support import assert_same_rows, data_files, setting, table, tuples, write_files
 
@@ -41,7 +41,7 @@ def test_a_delivery_restored_in_pieces_reads_back_unchanged(spark, data_dir, tmp
 
 def test_snapshot_files_restored_as_partitions_keep_their_names(spark, unruly, tmp_path):
     files = read_table(spark, unruly, "stock_files")
-    archives.write_named_partitions(files, f"{tmp_path}/files")
+    archives.restore_snapshot(files, f"{tmp_path}/files")
     restored = snapshots.read_snapshot(spark, f"{tmp_path}/files")
     assert tuples(restored) == tuples(snapshots.snapshot_stock(snapshots.parse_snapshot_files(files)))
 
@@ -63,6 +63,30 @@ def test_unreadable_snapshot_files_give_nothing_and_are_named(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/unreadable")) == [("2.json",), ("3.json",)]
 
 
+def test_a_snapshot_file_beyond_the_size_of_a_variant_loads(spark, tmp_path):
+    whole = json.dumps({str(number): {"stock_actuel": number, "note": "x" * 2**16} for number in range(2100)})
+    assert len(whole) > 128 * 2**20
+    stock = snapshots.read_snapshot(spark, write_files(tmp_path, {"large.json": whole}))
+    assert tuples(stock, "count(*)", "sum(stock_actuel)") == [(2100, sum(range(2100)))]
+
+
+def test_only_a_single_strict_object_is_a_snapshot(spark):
+    # Corrupted saves, made up for the test.
+    faulty = ['{"a":{},"a":{}}', '{"a":{"x":1,"x":2}}', "{'a':{}}", '{"a":NaN}', '{"a":01}', '{"a":{},}', "{},{}", "{} x"]
+    faulty += ["[]", "[{}]", "null", "7", '"{}"', " ", '{"a":{"stock_actuel":1}']
+    files = table(spark, "file_name string, content string", [(text, text) for text in [*faulty, "{}", '{"a":null}']])
+    assert tuples(snapshots.parse_snapshot_files(files).where("is_readable"), "file_name") == [('{"a":null}',), ("{}",)]
+
+
+def test_a_failed_save_leaves_the_earlier_snapshot(spark, tmp_path):
+    stock, folder = table(spark, schemas.STOCK, [("a", 2, 1)]), f"{tmp_path}/snapshot"
+    snapshots.write_snapshot(stock, folder)
+    with pytest.raises(Exception, match="NULL_MAP_KEY"):
+        snapshots.write_snapshot(table(spark, schemas.STOCK, [(None, 0, 0)]), folder)
+    assert tuples(snapshots.read_snapshot(spark, folder).drop("file_name")) == [("a", 2, 1)]
+    assert [path.name for path in tmp_path.iterdir()] == ["snapshot"]
+
+
 def test_a_csv_report_keeps_every_character(spark, tmp_path):
     names = [None, "key", " padded\t", 'Roy, "A."', "back\\", "two\nlines", "two\r\nlines", "#é ", '"']
     rows = [(name, number) for number, name in enumerate(names)] + [(None, None)]
@@ -102,14 +126,27 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_pat
     }
 
 
+def test_a_read_for_one_key_opens_only_its_bucket(spark, tmp_path):
+    with setting(spark, KEY_BUCKETS, "8"):
+        KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).initialize(table(spark, PAIRS, [(str(n), n) for n in range(99)]))
+    totals, one = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), table(spark, PAIRS, [("7", 1)])
+    totals.add(one, 0)
+    (touched,) = tmp_path.glob("changes*/*/key_bucket=*")
+    others = [path for path in tmp_path.glob("full*/*/*/part-*") if path.parent.name != touched.name]
+    for path in others:
+        path.write_text("corrupted by the test, so that reading it would fail")
+    assert len(others) == 7 and tuples(totals.read(matching=one.select("key"))) == [("7", 8)]
+
+
 def test_kafka_records_become_messages_and_back(spark):
     logged = datetime(2026, 3, 29, 2, 30, tzinfo=timezone.utc)
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    schema += ", headers array<struct<key string, value binary>>"
     key = "é".encode()
     records = [(key, b"second", 0, 8, logged), (key, b"first", 0, 7, logged), (None, b"x", 1, 7, logged)]
     messages = topics.from_kafka_records(table(spark, schema, records))
     assert tuples(messages, "count(DISTINCT seq)", "max(logged_at)") == [(3, datetime(2026, 3, 29, 2, 30))]
-    assert [row.value for row in topics.to_kafka_records(messages).collect() if row.key == "é"] == ["first", "second"]
+    assert [row.value for row in topics.to_kafka_records(messages, "").collect() if row.key == "é"] == ["first", "second"]
     options = topics.kafka_options("kafka://one.example:9092,two.example:9092/loans", "subscribe")
     assert options == {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "subscribe": "loans"}
 

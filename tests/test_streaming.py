@@ -1,28 +1,36 @@
 """Restarts, crashes, redeliveries and continuous running of the streaming jobs."""
 
 import json
+import os
 import shutil
 import time
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
 from shelfstream import schemas
+from shelfstream.plans.redrive import redrive
+from shelfstream.plans.serving import find_book, list_books
 from shelfstream.queries.index import named_queries
 from shelfstream.queries.statements import statements
 from shelfstream.queries.warehouse import Warehouse
-from shelfstream.streaming import circulation, desk, files, intake, live_stock, messages
+from shelfstream.sources import topics
+from shelfstream.streaming import availability, circulation, desk, files, intake, live_stock, messages, partitioned
 from shelfstream.streaming.runner import RunningJob
 from tests.support import (
     assert_same_rows,
     crashing_writes,
     data_files,
     duck,
+    setting,
     store,
+    table,
     tuples,
     until_it_succeeds,
     write_files,
 )
+from tests.unruly import write_warehouse
 
 NOON = datetime(2026, 1, 1, 12)
 HOLDINGS = f"row_seq bigint, {schemas.CATALOGUE_AS_TEXT}"
@@ -41,6 +49,7 @@ class Finished(RunningJob):
     "name",
     [
         "desk_requests_to_stock",
+        "live_book_serving",
         "stream_category_availability",
         "stream_drop_resends",
         "stream_overdue_loans",
@@ -150,3 +159,118 @@ def test_the_running_desk_judges_by_the_stock_saved_last(spark, tmp_path):
     published = json.loads(spark.read.parquet(f"{output}/topic").where("seq = 11").first().msg_value)
     stamp = "2026-01-01T12:00:00.000000"
     assert published == {"isbn": "a", "action": "retour", "login": "user1", "quantite": 1, "timestamp": stamp}
+
+
+def test_the_replayed_desk_judges_each_month_by_the_stock_that_the_months_before_left(spark, tmp_path):
+    months = [["emprunter"] * 3, ["emprunter", "retourner"], ["emprunter"], ["emprunter"]]
+    asked = [(10 * n + k, NOON.replace(month=n), route, "a") for n, own in enumerate(months, 1) for k, route in enumerate(own)]
+    tables = {"catalogue": [(1, "a", "T", "A", "C", "", "1", "B")], "opening_stock": [("a", 2, 2)], "desk_requests": asked}
+    decisions = named_queries()["live_desk_loop"](spark, write_warehouse(tmp_path, tables))
+    assert [row[1:] for row in tuples(decisions, "request_id", "stock_version", "status")] == [
+        *[(-1, "accepted")] * 3,
+        *[(0, "out_of_stock"), (0, "accepted"), (1, "accepted"), (2, "out_of_stock")],
+    ]
+
+
+def test_a_file_that_keeps_an_old_date_is_still_read(spark, tmp_path):
+    for name, age in (("b", timedelta(0)), ("a", timedelta(days=10))):
+        write_files(tmp_path / "csv" / name, {"export.csv": "isbn,nb_exemplaires\n1,2"})
+        store(spark, schemas.DOCUMENTS, [("fr", "mot")], tmp_path / "texts" / name)
+        for path in tmp_path.glob(f"*/{name}/*"):
+            os.utime(path, (time.time() - age.total_seconds(),) * 2)
+        books = files.start_books(spark, f"{tmp_path}/csv", f"{tmp_path}/books").wait()
+        counts = files.start_word_counts(spark, f"{tmp_path}/texts", f"{tmp_path}/counts").wait()
+    assert (tuples(books, "stock_initial"), tuples(counts, "count")) == ([(4,)], [(2,)])
+
+
+def test_a_backlog_is_applied_in_committed_steps_and_a_late_message_is_refused(spark, tmp_path):
+    actions = ["pret", "pret", "retour", "pret", "retour", "retour", "pret", "retour", "retour"]
+    backlog = [message(2 * seq, action) for seq, action in enumerate(actions)]
+    topic = store(spark, schemas.MESSAGES, backlog[::-1] + backlog[:2], tmp_path / "topic")
+    opening, output = store(spark, schemas.STOCK, [("a", 1, 1)], tmp_path / "opening"), f"{tmp_path}/out"
+    with setting(spark, messages.STEP_MESSAGES, "4"), crashing_writes():
+        until_it_succeeds(lambda: live_stock.start_from_table(spark, topic, opening, output).wait())
+    stock = live_stock.live_stock_table(spark, output)
+    after_steps = [tuples(stock.read(before=step + 1), "stock_actuel", "total_messages") for step in sorted(stock.upserts)]
+    assert after_steps == [[(1, 3)], [(2, 6)], [(3, 9)]]
+
+    store(spark, schemas.MESSAGES, [message(5, "pret")], topic)
+    with pytest.raises(Exception, match="Movement 5 of a arrived after 16 was applied"):
+        live_stock.start_from_table(spark, topic, opening, output).wait()
+
+
+def test_a_kafka_record_sent_again_under_a_new_offset_changes_the_stock_once(spark, tmp_path, monkeypatch):
+    schema = "key string, value string, headers array<struct<key string, value binary>>, partition int, offset bigint"
+    opening, broker = store(spark, schemas.STOCK, [("a", 9, 9)], tmp_path / "opening"), f"{tmp_path}/broker"
+    loans = table(spark, schemas.MESSAGES, [message(1, "pret"), message(2, "pret")])
+    (first, second), (foreign, _) = (topics.to_kafka_records(loans, name).collect() for name in ("desk", "intake"))
+    monkeypatch.setattr(
+        messages,
+        "stream_topic",
+        lambda *_: topics.from_kafka_records(topics.stream_folder(spark, broker, f"{schema}, timestamp timestamp")),
+    )
+    for offset, sent in ((0, [first, first]), (2, [first, second, foreign])):
+        store(spark, schema, [(*record, 0, offset + number) for number, record in enumerate(sent)], broker)
+        stock = live_stock.start_from_table(spark, "kafka://broker.example/loans", opening, f"{tmp_path}/out").wait()
+    assert tuples(stock, "stock_actuel") == [(6,)]
+
+
+def test_partitions_resume_from_their_own_positions_through_crashes(spark, tmp_path):
+    opening, loan = store(spark, schemas.STOCK, [("a", 9, 9)], tmp_path / "opening"), message(0, "pret")[1:]
+    for arrived in ([(6, 0, 7, *loan), (0, 0, 8)], [(6, 0, 7, *loan), (6, 1, 7, *loan), (6, 2, 3, *loan), (0, 1, 8)]):
+        topic = store(spark, schemas.RECORDS, arrived, tmp_path / "topic")
+        with crashing_writes():
+            start = partial(partitioned.start_partitioned_stock, spark, topic, opening, f"{tmp_path}/out")
+            outcomes = until_it_succeeds(lambda: start().wait())
+    assert tuples(outcomes, "partition_no", "record_offset", "outcome", "stock_actuel") == [
+        *[(0, 0, "skipped", None), (0, 1, "repeat", None)],
+        *[(6, 0, "applied", 8), (6, 1, "repeat", None), (6, 2, "applied", 7)],
+    ]
+    assert spark.read.parquet(f"{tmp_path}/out/dead_letters").count() == 1
+
+
+def test_repairs_apply_once_through_crashes_and_the_stock_job_goes_on_after_them(spark, tmp_path):
+    # Faulty messages, made up for the test.
+    faulty = [message(1, " PRÊT"), (2, "a", '{"isbn":7,"action":"pret","quantite":2,"note":1e999}', NOON), message(3, "?")]
+    opening, live = store(spark, schemas.STOCK, [("a", 9, 9)], tmp_path / "opening"), f"{tmp_path}/live"
+
+    def stock_after(*arrived):
+        topic = store(spark, schemas.MESSAGES, arrived, tmp_path / "topic")
+        return tuples(live_stock.start_from_table(spark, topic, opening, live).wait(), "stock_actuel")
+
+    assert stock_after(*faulty) == [(9,)]
+    with crashing_writes():
+        letters = until_it_succeeds(lambda: redrive(spark, live, opening))
+    assert tuples(letters, "seq", "repaired", "stock_actuel") == [(1, True, 8), (2, True, 6), (3, False, None)]
+    assert '"note":1e999' in spark.read.parquet(f"{live}/redrive/topic").where("seq = 2").first().msg_value
+    assert stock_after(message(4, "pret")) == [(5,)]
+    assert tuples(redrive(spark, live, opening)) == tuples(letters) and stock_after() == [(5,)]
+
+
+def test_a_lookup_and_a_page_show_a_loan_while_the_stream_runs(spark, tmp_path):
+    catalogue = store(spark, HOLDINGS, [(1, "a", "T", "A", "C", "", "1", "B")], tmp_path / "catalogue")
+    opening, output = store(spark, schemas.STOCK, [("a", 1, 1)], tmp_path / "opening"), f"{tmp_path}/out"
+    log, requests = (store(spark, getattr(schemas, name), [], tmp_path / name) for name in ("MOVEMENTS", "DESK_REQUESTS"))
+    job = availability.start_book_serving(spark, log, requests, catalogue, opening, output, every="100 milliseconds")
+    try:
+        assert tuples(find_book(spark, f"{output}/books", "a", live=output), "disponible") == [(True,)]
+        store(spark, schemas.MOVEMENTS, [(1, "a", "pret", "ana", 1, NOON, NOON)], log)
+        job.catch_up()
+        for shown in (find_book(spark, f"{output}/books", "a", output), list_books(spark, f"{output}/books", live=output)):
+            assert tuples(shown, "stock_actuel", "disponible") == [(0, False)]
+    finally:
+        job.stop()
+
+
+def test_a_waiting_loan_is_stored_once_and_not_read_before_its_day(spark, tmp_path):
+    def reminders_after(day):
+        log = store(spark, schemas.MOVEMENTS, [(day, "a", "pret", "ana", 1, NOON, NOON + timedelta(day))], tmp_path / "log")
+        return tuples(circulation.start_reminders(spark, log, f"{tmp_path}/out").wait(), "loan_seq")
+
+    assert reminders_after(0) == []
+    (stored,) = tmp_path.glob("out/waiting/*/due_day=2026-01-29/part-*")
+    content = stored.read_bytes()
+    stored.write_text("corrupted by the test, so that reading it would fail the batch")
+    assert reminders_after(10) == []
+    stored.write_bytes(content)
+    assert reminders_after(30) == [(0,)]

@@ -140,6 +140,9 @@ class _Maker(random.Random):
         payloads += self.sample(payloads, 30) + payloads[-20:]
         return [(seq, *payload, self.time()) for seq, payload in zip(self.ids(len(payloads)), payloads)]
 
+    def terminal_movements(self):
+        return self.movements()
+
     def topic_messages(self):
         seqs = sorted(self.ids(250))
         rows = [(seq, self.isbn(), self.event(), self.time(2026 if seq < seqs[150] else 2027)) for seq in seqs]

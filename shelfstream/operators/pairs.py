@@ -2,13 +2,15 @@
 
 Pairing the members of a group costs the square of its size, so the largest groups are never paired.
 Each item carries a bit for each of them instead, and a pair found elsewhere reads its remaining
-count from the bits. Items in too few groups to qualify are dropped first, and what remains of a
-group is cut into tiles, which bounds the work of any one row.
+count from the bits. Beyond those, a prefix filter takes each item out of its own largest groups.
+Items in too few groups to qualify are dropped first, and what remains of a group is cut into tiles,
+which bounds the work of any one row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.operators.ordered import top_k
 from shelfstream.operators.skew import lookup
 from shelfstream.scratch import materialize, release
 from shelfstream.session import shuffle_partitions
@@ -16,8 +18,10 @@ from shelfstream.session import shuffle_partitions
 # How many groups can be left unpaired: an item's bits for them are the lowest of its 64-bit code.
 MASK_BITS = 8
 
+_TILE_SIZE = 256
 
-def tiled_pairs(members: DataFrame, tile_size: int = 256) -> DataFrame:
+
+def tiled_pairs(members: DataFrame, tile_size: int = _TILE_SIZE) -> DataFrame:
     """From distinct `(group, item)` rows, one row `(a, b)` with `a < b` for each group that holds both."""
     sizes = members.groupBy("group").count().where("count > 1")
     tiles = (
@@ -65,15 +69,32 @@ def shared_groups(members: DataFrame, least: int, n_unpaired: int) -> tuple[Data
     )
     ordinary = marked.where("bit IS NULL").drop("bit")
     coded = materialize(lookup(ordinary, items, ["item"], "inner").selectExpr("group", "code AS item"))
-    pairs = materialize(
-        tiled_pairs(coded)
-        .groupBy(F.expr("a AS code_a"), F.expr("b AS code_b"))
-        .count()
-        .selectExpr("code_a", "code_b", f"count + bit_count(code_a & code_b & {2**MASK_BITS - 1}) AS n_common")
-        .where(f"n_common >= {least}")
-    )
-    release(largest, coded)
+    spared = materialize(_largest_of_each_item(coded, least - 1))
+    counts = tiled_pairs(coded.join(spared, ["group", "item"], "anti")).groupBy("a", "b").count()
+    if not spared.isEmpty():
+        counts = _with_spared_groups(materialize(counts), spared, coded)
+    common = f"count + bit_count(a & b & {2**MASK_BITS - 1}) AS n_common"
+    pairs = materialize(counts.selectExpr("a AS code_a", "b AS code_b", common).where(f"n_common >= {least}"))
+    release(largest, coded, spared)
     for side in "ab":
         decoded = items.selectExpr(f"code AS code_{side}", f"struct(item, n_groups, mask) AS {side}")
         pairs = lookup(pairs, decoded, [f"code_{side}"], "inner")
     return items.drop("code"), pairs.select("a", "b", "n_common")
+
+
+def _largest_of_each_item(coded: DataFrame, n_groups: int) -> DataFrame:
+    """The memberships in large groups that need no pairing: each item's `n_groups` largest, its bits included.
+
+    Of more than `n_groups` groups that two items share, the smallest is then paired for both.
+    """
+    large = coded.groupBy("group").count().where(f"count > {_TILE_SIZE}")
+    ranked = top_k(coded.join(large, "group"), ["item"], ["count DESC", "group"], n_groups)
+    return ranked.where(f"rank_no + bit_count(item & {2**MASK_BITS - 1}) <= {n_groups}").select("group", "item")
+
+
+def _with_spared_groups(counts: DataFrame, spared: DataFrame, coded: DataFrame) -> DataFrame:
+    """Add to each pair's `count` the groups that were spared for one of its items and hold the other."""
+    sides = counts.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, other)")
+    held = lookup(sides, spared, ["item"], "inner").join(coded.toDF("group", "other"), ["group", "other"], "semi")
+    missed = held.select("a", "b", "group").distinct().selectExpr("a", "b", "1L")
+    return counts.union(missed).groupBy("a", "b").agg(F.sum("count").alias("count"))

@@ -1,7 +1,9 @@
 """Stock under the desk's rule: a loan that the shelf cannot cover is refused whole.
 
 Unlike the floor of `operators.stock`, this rule has no closed form, because a lower stock can end
-higher by refusing a large loan. The movements are therefore walked in order, as a stream.
+higher by refusing a large loan. But up to a book's first refusal its stock is a running sum, and refusing
+loans of one copy is the same as a floor. So only the books with a larger loan from their first refusal
+on are walked in order, and only from there.
 
 The parts of a hot book are walked in parallel from guessed stocks. Chaining their results gives better
 guesses, and only the parts whose guess changed are walked again. The first wrong guess is always put
@@ -17,33 +19,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.ordered import OrderedGroups, ordered_groups
-from shelfstream.operators.skew import PART
+from shelfstream.operators.skew import PART, lookup
 from shelfstream.operators.stock import with_deltas
 from shelfstream.scratch import materialize, release
 
 _WALK = ["isbn", PART, "start"]
-_TOTALS = ("net", "n_granted", "n_refused", "copies_refused")
+_REFUSALS = ("n_refused", "copies_refused")
 
 
 def strict_replay(opening: DataFrame, movements: DataFrame) -> DataFrame:
     """Per book, the final stock and the loans granted and refused."""
     changes = with_deltas(movements.where("isbn IS NOT NULL")).selectExpr("isbn", "seq", "delta")
     starts = opening.selectExpr("isbn", "stock_actuel AS opening")
-    books = ordered_groups(changes, ["isbn"], ["seq"]).attach(starts).derive(opening="ifnull(opening, 0)")
-    walks = _walk(books.derive(start="opening"))
-    if books.hot:
-        walks = materialize(walks)
-        settled = _settle(books, walks.where(f"{PART} > 0"))
-        walks = walks.where(f"{PART} = 0").unionByName(settled)
+    overdraws = "delta < 0 AND opening + net + delta < 0"
+    facts = materialize(
+        ordered_groups(changes, ["isbn"], ["seq"])
+        .attach(starts)
+        .derive(opening="ifnull(opening, 0)")
+        .earlier(net=("sum", "delta"), returned=("sum", "greatest(delta, 0)"))
+        .rows.groupBy("isbn")
+        .agg(
+            F.expr("sum(delta) AS net_asked"),
+            F.expr("count_if(delta < 0) AS n_loans"),
+            F.expr(f"min(seq) FILTER (WHERE {overdraws}) AS first_refusal"),
+            F.expr(f"min_by(opening + net, seq) FILTER (WHERE {overdraws}) AS stock_then"),
+            F.expr("max(seq) FILTER (WHERE delta < -1) AS last_large_loan"),
+            F.expr("max(least(opening + returned, 0) - (opening + net + delta)) FILTER (WHERE delta < 0) AS lift"),
+        )
+    )
+    hard = facts.where("last_large_loan >= first_refusal")
+    rest = materialize(
+        lookup(changes, hard.selectExpr("isbn", "first_refusal", "stock_then AS opening"), ["isbn"], "inner")
+        .where("seq >= first_refusal")
+        .drop("first_refusal")
+    )
+    refusals = {total: F.expr(f"ifnull({total}, greatest(lift, 0))") for total in _REFUSALS}
     return (
-        walks.groupBy("isbn")
-        .agg(*(F.sum(total).alias(total) for total in _TOTALS))
+        facts.join(_walked_refusals(rest), "isbn", "left")
+        .withColumns(refusals)
         .join(starts, "isbn", "full")
         .fillna(0)
-        .selectExpr("isbn", "opening + net AS stock_actuel", "n_granted", "n_refused", "copies_refused")
+        .selectExpr(
+            "isbn", "opening + net_asked + copies_refused AS stock_actuel", "n_loans - n_refused AS n_granted", *_REFUSALS
+        )
     )
 
 
+def _walked_refusals(changes: DataFrame) -> DataFrame:
+    books = ordered_groups(changes, ["isbn"], ["seq"])
+    walks = _walk(books.derive(start="opening"))
+    if books.hot:
+        walks = materialize(walks)
+        walks = walks.where(f"{PART} = 0").unionByName(_settle(books, walks.where(f"{PART} > 0")))
+    return walks.groupBy("isbn").agg(*(F.sum(total).alias(total) for total in _REFUSALS))
+
+
 def _walk(books: OrderedGroups) -> DataFrame:
     """The totals of each part's movements, taken in order from its `start`."""
 
@@ -66,7 +96,6 @@ def _walk(books: OrderedGroups) -> DataFrame:
         .groupBy(*_WALK, "opening")
         .agg(
             F.expr("sum(IF(refused, 0, delta)) AS net"),
-            F.expr("count_if(delta < 0 AND NOT refused) AS n_granted"),
             F.expr("count_if(refused) AS n_refused"),
             F.expr("sum(IF(refused, -delta, 0)) AS copies_refused"),
         )

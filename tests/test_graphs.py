@@ -66,6 +66,20 @@ def test_readers_who_borrow_everything_count_without_pairing_their_books(spark):
     ]
 
 
+def test_fifty_heavy_readers_count_exactly(spark):
+    draw = np.random.default_rng(0)
+    read = np.vstack([draw.random((50, 1500)) < 0.22, draw.random((40, 1500)) < 0.01])
+    common = read.T.astype(float) @ read - np.diag(read.sum(axis=0))
+    expected = [
+        (f"{book:04}", rank, f"{other:04}", int(common[book, other]))
+        for book in range(1500)
+        for rank, other in enumerate(np.argsort(-common[book], kind="stable")[:3], start=1)
+        if common[book, other] >= 6
+    ]
+    log = loans(spark, [(f"reader{reader}", f"{book:04}") for reader, book in np.argwhere(read)])
+    assert tuples(co_borrowed(log, k=3, least_readers=6), "isbn", "rank_no", "other_isbn", "n_common") == expected
+
+
 def test_a_basket_of_everything_counts_without_pairing_its_books(spark):
     draw = random.Random(0)
     baskets = [sorted(draw.sample("abcdefgh", draw.randrange(1, 6))) for _ in range(25)]

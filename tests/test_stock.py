@@ -1,6 +1,7 @@
 import random
 
 from shelfstream import schemas
+from shelfstream.operators import strict_stock
 from shelfstream.operators.stock import apply_summaries, chain_summaries, ledger, replay, summarize
 from shelfstream.operators.strict_stock import strict_replay
 from tests.support import assert_same_rows, table, tuples
@@ -76,3 +77,14 @@ def test_the_strict_replay_is_exact_even_if_walks_never_meet(spark, either_layou
             refused += 1
     result = strict_replay(table(spark, schemas.STOCK, [("a", 3, 3)]), log_of(spark, moves))
     assert_same_rows(result, [("a", stock, granted, refused, 2 * refused)])
+
+
+def test_only_books_without_a_closed_form_are_walked_and_only_from_their_first_refusal(spark, monkeypatch):
+    walked, walk = [], strict_stock._walk
+    monkeypatch.setattr(strict_stock, "_walk", lambda books: walked.extend(tuples(books.rows, "seq")) or walk(books))
+    moves = [("covered", "pret", 2), ("singles", "pret", 2), ("singles", "pret", 1), ("singles", "retour", 3)]
+    moves += [("hard", "pret", 1), ("hard", "pret", 2), ("hard", "pret", 1)]
+    opening = table(spark, schemas.STOCK, [(isbn, 2, 2) for isbn in ("covered", "singles", "hard")])
+    result = tuples(strict_replay(opening, log_of(spark, moves)))
+    assert result == [("covered", 0, 1, 0, 0), ("hard", 0, 2, 1, 2), ("singles", 3, 1, 1, 1)]
+    assert walked == [(5,), (6,)]

@@ -1,27 +1,22 @@
 """The logins and days whose borrowing departs from what the log shows to be normal.
 
 Each signal is a count per login and day. The number of `movements` is judged against the login's
-other days. The rest are judged against everybody's rate per movement, so that a client that is
-always faulty does not pass for normal. A score is the Poisson deviance of the count, in standard
-deviations of the spread that the signal really has.
+other days, so a class set borrowed every week is normal. The rest are judged against everybody's
+rate per movement, so that a client that is always faulty does not pass for normal. A score is the
+Poisson deviance of the count, in standard deviations of the spread that the signal really has.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.stock import stock_history
+from shelfstream.operators.loans import copy_spans, loan_outcomes, reader_movements
+from shelfstream.operators.stock import first_sendings, stock_history
 from shelfstream.operators.stock_audit import flag_breaches
-from shelfstream.scratch import materialize
+from shelfstream.scratch import materialize, release
 
-# Each signal as an aggregate over movements that are equal but for their place in the log.
-SIGNALS = {
-    "movements": "count(*)",
-    "extra_copies": "sum(quantite - 1)",
-    "resends": "IF(event_ts IS NULL, 0, count(*) - 1)",
-    "unknown_actions": "count_if(delta = 0)",
-    "overdrafts": "count_if(is_overdraft)",
-    "excess_returns": "count_if(is_excess_return)",
-}
+SIGNALS = ("movements", "resends", "unknown_actions", "bulk_movements", "overdrafts", "excess_returns", "lost_loans")
 
 # A login's habit starts with this many imaginary days of average activity.
 _PRIOR_DAYS = 3
@@ -29,13 +24,7 @@ _PRIOR_DAYS = 3
 
 def find_anomalies(opening: DataFrame, movements: DataFrame, least_score: float = 4.0) -> DataFrame:
     """One row per login, day and `signal` whose `observed` count is far above the `expected` one."""
-    days = materialize(
-        flag_breaches(stock_history(opening, movements).rows)
-        .groupBy("login", F.expr("date(logged_at) AS log_date"), "isbn", "action", "quantite", "event_ts")
-        .agg(*(F.expr(f"{count} AS {signal}") for signal, count in SIGNALS.items()))
-        .groupBy("login", "log_date")
-        .agg(*(F.sum(signal).alias(signal) for signal in SIGNALS))
-    )
+    days = _daily_signals(opening, movements)
     means = days.selectExpr(f"struct({', '.join(f'avg({signal}) AS {signal}' for signal in SIGNALS)})")
     of_login = "OVER (PARTITION BY login)"
     expected = {signal: f"movements * mean.{signal} / mean.movements" for signal in SIGNALS} | {
@@ -55,6 +44,7 @@ def find_anomalies(opening: DataFrame, movements: DataFrame, least_score: float
             "deviance", F.expr("2 * (IF(observed > 0, observed * ln(observed / expected), 0) - observed + expected)")
         )
     )
+    release(days)
     # One row per entry of SIGNALS.
     spreads = counts.groupBy("signal").agg(F.expr("greatest(avg(deviance), 1) AS spread"))
     return (
@@ -62,3 +52,27 @@ def find_anomalies(opening: DataFrame, movements: DataFrame, least_score: float
         .where(f"observed > expected AND deviance >= spread * {least_score**2}")
         .selectExpr("login", "log_date", "signal", "observed", "expected", "sqrt(deviance / spread) AS score")
     )
+
+
+def _daily_signals(opening: DataFrame, movements: DataFrame) -> DataFrame:
+    """The `SIGNALS` per login and day. A resend counts as that and as a movement, and as nothing else.
+
+    An excess return closes no loan of its reader. A lost loan is past due when the log ends, and was never returned.
+    """
+    sent = materialize(first_sendings(movements, F.expr("count(*) AS n_sendings")))
+    end = sent.selectExpr("max(logged_at)").scalar()
+    counted = [
+        flag_breaches(stock_history(opening, sent).rows).selectExpr(
+            *("login", "logged_at", "n_sendings AS movements", "n_sendings - 1 AS resends"),
+            *("delta = 0 AS unknown_actions", "quantite > 1 AS bulk_movements", "is_overdraft AS overdrafts"),
+        ),
+        copy_spans(sent).rows.where("high <= low").selectExpr("login", "logged_at", "1 AS excess_returns"),
+        loan_outcomes(reader_movements(sent))
+        .where(F.isnull("returned_at") & (F.col("due_at") < end))
+        .selectExpr("login", "logged_at", "1 AS lost_loans"),
+    ]
+    events = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), counted)
+    totals = (F.expr(f"ifnull(sum(bigint({signal})), 0) AS {signal}") for signal in SIGNALS)
+    days = materialize(events.groupBy("login", F.expr("date(logged_at) AS log_date")).agg(*totals))
+    release(sent)
+    return days

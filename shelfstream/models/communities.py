@@ -13,25 +13,30 @@ from shelfstream.operators.loans import READER_AND_BOOK, reader_loans
 from shelfstream.operators.skew import find_hot_keys, lookup
 from shelfstream.scratch import materialize, release
 
+# Sums of floats differ by less than this from one order to another.
+_ROUNDING = 1e-12
 
-def find_communities(movements: DataFrame, max_sweeps: int = 10, least_gain: float = 0.02) -> DataFrame:
+
+def find_communities(movements: DataFrame) -> DataFrame:
     """One row per reader and book. A `community` is named by the ISBN of its most borrowed book.
 
-    The search stops after a sweep that raises modularity by less than `least_gain`.
+    The search goes on until a sweep no longer raises modularity, and gives the best labelling that it saw.
     """
     graph = _LoanGraph(movements)
-    readers = graph.readers_alone()
-    modularity = 0.0
-    for _ in range(max_sweeps):
+    modularity, best, readers = -1.0, (), graph.readers_alone()
+    while True:
         books = graph.choose("isbn", readers)
         flows = graph.flows(readers, books)
         previous, modularity = modularity, graph.modularity(flows)
-        merged = graph.merge(books, flows)
-        release(readers, books, flows)
-        books, readers = merged, graph.choose("login", merged)
-        if modularity - previous < least_gain:
+        if modularity <= previous + _ROUNDING:
+            release(readers, books, flows)
             break
+        merged = graph.merge(books, flows)
+        release(flows, *best)
+        best, readers = (readers, books), graph.choose("login", merged)
+        release(merged)
 
+    readers, books = best
     members = readers.selectExpr("'reader' AS kind", "login AS member", "n_loans", "community").union(
         books.selectExpr("'book'", "isbn", "n_loans", "community")
     )

@@ -1,17 +1,16 @@
 """Segments of readers with a similar mix of categories, by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfstream.operators.loans import reader_loans
+from shelfstream.operators.ordered import numbered
 from shelfstream.operators.skew import lookup
 from shelfstream.scratch import materialize
 
-# A profile is a dense vector with one share per category, and every task holds the centres.
-MAX_CATEGORIES = 10_000
-
 
 def segment_readers(
     books: DataFrame, movements: DataFrame, n_segments: int = 8, least_loans: int = 5
@@ -20,21 +19,22 @@ def segment_readers(
     categorized = books.where("categorie <> ''").selectExpr("isbn", "categorie")
     loans = lookup(reader_loans(movements).selectExpr("seq", "login", "isbn"), categorized, ["isbn"], "inner")
     counts = materialize(loans.groupBy("login", "categorie").count())
-    categories = sorted(row.categorie for row in counts.select("categorie").distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"Readers borrow from over {MAX_CATEGORIES} categories; merge some of them first")
-
-    shares = F.transform(F.lit(categories), lambda name: F.nvl(F.col("mix")[name], F.lit(0)) / F.col("n_loans"))
-    profiles = materialize(
-        counts.groupBy("login")
-        .agg(F.expr("sum(count) AS n_loans"), F.expr("map_from_entries(collect_list((categorie, count))) AS mix"))
+    categories = materialize(counts.select("categorie").distinct())
+    indexed = lookup(counts, materialize(numbered(categories, ["categorie"], "place")), ["categorie"])
+    # Spark has no function that makes a sparse vector, but it reads one from the JSON of its fields.
+    shares = f"""to_json(named_struct('shares', named_struct(
+        'type', 0, 'size', {categories.count()}, 'indices', mix.index, 'values', transform(mix.count, n -> n / n_loans)
+    )))"""
+    points = materialize(
+        indexed.groupBy("login")
+        .agg(F.expr("sum(count) AS n_loans"), F.expr("sort_array(collect_list((place - 1 AS index, count))) AS mix"))
         .where(f"n_loans >= {least_loans}")
-        .select("login", "n_loans", shares.alias("shares"))
+        .withColumn("features", F.from_json(F.expr(shares), StructType().add("shares", VectorUDT())).shares)
+        .drop("mix")
         .sortWithinPartitions("login")
     )
-    if profiles.isEmpty():
-        return profiles.selectExpr("login", "n_loans", "0 AS segment")
-    points = profiles.withColumn("features", array_to_vector("shares"))
+    if points.isEmpty():
+        return points.selectExpr("login", "n_loans", "0 AS segment")
     # The block solver fails when there are fewer distinct profiles than segments.
     model = KMeans(k=n_segments, predictionCol="segment", solver="row", maxIter=100, tol=1e-3, seed=0).fit(points)
     return model.transform(points).select("login", "n_loans", "segment")

@@ -16,7 +16,8 @@ from shelfstream.models.categories import HELD_OUT, propose_categories
 from shelfstream.models.communities import find_communities
 from shelfstream.models.demand import forecast_demand
 from shelfstream.models.overdue import predict_overdue
-from shelfstream.operators.loans import reader_loans
+from shelfstream.models.segments import segment_readers
+from shelfstream.operators.loans import reader_loans, reader_movements
 from shelfstream.queries import models
 from shelfstream.queries.warehouse import Warehouse
 from tests.support import table, tuples
@@ -118,6 +119,14 @@ def test_overdue_loans_get_higher_risks_from_the_past_alone(spark, sample):
     assert scored.risk.between(0, 1).all()
     assert (scored.risk.rank()[scored.overdue].sum() - n_late * (n_late + 1) / 2) / (n_late * n_in_time) >= 0.6
 
+    log = {row.seq: row for row in reader_movements(sample.table("movements")).collect()}
+    returns = defaultdict(list)
+    for row in log.values():
+        returns[row.login, row.isbn] += [] if row.is_loan else [row]
+    for loan, overdue in zip(map(log.get, scored.loan_seq), scored.overdue):
+        due = loan.logged_at + timedelta(28)
+        assert overdue != any(back.seq > loan.seq and back.logged_at <= due for back in returns[loan.login, loan.isbn])
+
     cut_short = sample.table("movements").where("logged_at < TIMESTAMP_NTZ'2025-10-10 12:00:00'")
     early = predict_overdue(sample.books(), cut_short, date(2025, 9, 1), date(2025, 10, 1), date(2025, 12, 1))
     risks, early_risks = dict(zip(scored.loan_seq, scored.risk)), dict(tuples(early, "loan_seq", "risk"))
@@ -147,6 +156,14 @@ def test_segments_are_tight_and_readers_are_nearest_their_own(spark, sample):
     assert own.sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_readers_of_very_many_categories_are_segmented(spark):
+    books = table(spark, "isbn string, categorie string", [(str(n), f"category {n}") for n in range(12_000)])
+    loans = [(0, "omnivore", str(n), "pret") for n in range(12_000)]
+    loans += [(0, login, isbn, "pret") for login, isbn in (("ana", "1"), ("bo", "1"), ("cy", "2"))] * 5
+    segments = dict(tuples(segment_readers(books, log_of(spark, loans)), "login", "segment"))
+    assert segments["ana"] == segments["bo"] and len(set(segments.values())) == 3
+
+
 def test_planted_communities_are_found_despite_a_bestseller(spark, split_hot_keys):
     draw = random.Random(0)
     movements = []
@@ -172,6 +189,22 @@ def test_a_runaway_client_and_invented_returns_stand_out(spark, either_layout):
     ]
 
 
+def test_faults_planted_in_the_sample_log_are_found_among_few_other_flags(spark, sample):
+    movements, moment = sample.table("movements"), datetime(2025, 6, 2, 10)
+    loans = reader_loans(movements).dropDuplicates(["login"]).sort("login").limit(80).collect()
+    # Runs of twelve faulty messages, made up for the test. Each fault has its own reader.
+    faults = {"resends": "pret", "excess_returns": "retour", "lost_loans": "pret", "unknown_actions": "p?et"}
+    planted, rows = set(), []
+    for reader, (signal, action) in zip(loans, list(faults.items()) * 3):
+        planted.add((reader.login, moment.date(), signal))
+        for step in [0] * 12 if signal == "resends" else range(12):
+            sent = moment + timedelta(seconds=step)
+            rows.append((-1 - len(rows), loans[-1 - step].isbn, action, reader.login, 1, sent, sent))
+    log = movements.union(table(spark, schemas.MOVEMENTS, rows))
+    flagged = tuples(find_anomalies(sample.table("opening_stock"), log), "login", "log_date", "signal")
+    assert planted <= set(flagged) and len(flagged) < 5 * len(planted)
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [

@@ -47,7 +47,7 @@ class ChatTemplate:
 
         def read(turn: Column) -> Column:
             parts = F.split(turn, "|".join(map(re.escape, (self.role_end, self.turn_end))))
-            return let(F.transform(parts, self.unescape), lambda own: F.struct(own[0].alias("role"), own[1].alias("text")))
+            return F.struct(self.unescape(parts[0]).alias("role"), self.unescape(parts[1]).alias("text"))
 
         return F.transform(F.filter(F.split(formatted, re.escape(self.turn_start)), lambda _, i: i > 0), read)
 
@@ -98,7 +98,8 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     parents = reaches[0].selectExpr("ancestor AS node").distinct()
     leaves = reaches[-1].where("ancestor IS NULL").join(parents, "node", "anti")
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "node")
-    ranked = leaves.withColumn("branch_score", F.expr("total / length")).withColumn("branch", F.row_number().over(ranking))
+    scored = leaves.withColumn("branch_score", F.expr("total / length"))
+    ranked = scored.withColumn("branch", F.row_number().over(ranking))
     chosen = ranked if n_branches is None else ranked.where(F.col("branch") <= n_branches)
     path = chosen.selectExpr("branch", "branch_score", "node", "length AS position")
     for level, reach in enumerate(reaches[:-1]):
@@ -118,7 +119,8 @@ def format_branches(branches: DataFrame, template: ChatTemplate = ChatTemplate()
     """
     role, body = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turns = branches.withColumn("body", body).withColumn(
-        "written", F.concat(F.lit(template.turn_start), role, F.lit(template.role_end), "body", F.lit(template.turn_end))
+        "written",
+        F.concat(F.lit(template.turn_start), role, F.lit(template.role_end), "body", F.lit(template.turn_end)),
     )
     so_far = F.sum(F.length("written")).over(Window.partitionBy("conv_id", "branch").orderBy("position"))
     start = (so_far - len(template.turn_end) - F.length("body")).cast("int")

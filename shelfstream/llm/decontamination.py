@@ -126,7 +126,8 @@ class HammingIndex:
         probe, place = ranges(end - first)
         query, owner = probes[probe] // keys.shape[1], self._owners[first[probe] + place]
         close = np.bitwise_count(queries[query] ^ self._fingerprints[owner]) <= self._radius
-        query, owner = np.divmod(np.unique(query[close] * len(self._fingerprints) + owner[close]), len(self._fingerprints))
+        n_stored = len(self._fingerprints)
+        query, owner = np.divmod(np.unique(query[close] * n_stored + owner[close]), n_stored)
         return query, owner, np.bitwise_count(queries[query] ^ self._fingerprints[owner])
 
 
@@ -143,7 +144,8 @@ class _Index:
     """Some benchmark items, with a `HammingIndex` for each of their sizes."""
 
     def __init__(self, ids: list, shingles: list[np.ndarray], weights: HashTable, top_weight: int, rules: MatchRules):
-        self._ids, self._shingles, self._weights, self._top_weight, self._rules = ids, shingles, weights, top_weight, rules
+        self._ids, self._shingles, self._rules = ids, shingles, rules
+        self._weights, self._top_weight = weights, top_weight
         self._item_weights = [weights.find(item)[1] for item in shingles]
         prints = from_bits(np.array([_votes(*item).sum(axis=0) > 0 for item in zip(shingles, self._item_weights)]))
         sizes = np.array([len(item) for item in shingles])
@@ -173,7 +175,9 @@ class _Index:
             matches[text].append((self._ids[item], start, end, similarity, distance))
         return matches
 
-    def _candidates(self, words: Words, shingles: np.ndarray, weights: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
+    def _candidates(
+        self, words: Words, shingles: np.ndarray, weights: np.ndarray, known: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
         """`(distance, first shingle, text, item)` for each window within the radius of an item of its size."""
         longest = max(self._by_size)
         # Shingles outside the benchmark weigh most, so a match has at least this share of known ones.

@@ -38,7 +38,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, report: str = "removed_
     repeats = repeated_lines(docs, threshold).groupBy("doc").agg(F.sort_array(F.collect_list(details)))
     joined = docs.withColumn(key, _document()).join(repeats.toDF(key, found).hint("shuffle_hash"), key, "left")
     shortened = let(F.split("text", "\n"), lambda lines: F.concat_ws("\n", _without(lines, F.col(found).line_no)))
-    changes = {"text": F.when(F.isnull(found), F.col("text")).otherwise(shortened), report: F.coalesce(found, F.array())}
+    text = F.when(F.isnull(found), F.col("text")).otherwise(shortened)
+    changes = {"text": text, report: F.coalesce(found, F.array())}
     return joined.withColumns(changes).drop(*{key, found} - {report})
 
 
@@ -188,7 +189,8 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     positional_filter = f"{p + q}L * least(reach, other.reach) >= {p}L * (size + other.size)"
 
     def verified(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        met = probes.join(partners, "signature").where(f"other.place < place AND {length_filter} AND {positional_filter}")
+        met = probes.join(partners, "signature").where("other.place < place")
+        met = met.where(length_filter).where(positional_filter)
         return _verify(met.selectExpr("id", "other.id AS other_id").distinct(), sets, least)
 
     earliest = materialize(others.groupBy("signature").agg(F.min("other").alias("other")))

@@ -46,7 +46,10 @@ class MergeRules:
         self._followers = lru_cache(2**11)(self._find_followers)
 
     def step(self, state: tuple, symbol: int) -> tuple[tuple, int, int]:
-        """The next state, the change in the number of tokens, and the token that ends at `symbol`."""
+        """The next state, the change in the number of tokens, and the token that ends at `symbol`.
+
+        A state is the last token, and then each begun token with its `lag`: the tokens before it less all so far.
+        """
         if symbol == SPACE:
             return START, 0, NO_TOKEN
         if symbol >= SPECIAL:
@@ -56,7 +59,8 @@ class MergeRules:
         [(token, emitted)] = [(ended, lag + 1) for ended, _, lag in outcomes if ended != NO_TOKEN]
         if symbol >= WORD_END:
             return START, emitted, token
-        return (token, *(part for _, begun, lag in outcomes if begun for part in (begun, lag - emitted))), emitted, token
+        unfinished = (part for _, begun, lag in outcomes if begun for part in (begun, lag - emitted))
+        return (token, *unfinished), emitted, token
 
     def _advance(self, begun: tuple[str, int, int], symbol: int) -> tuple[int, tuple | None]:
         """Read on in a token: the token that this completes, and what may still become a longer one.

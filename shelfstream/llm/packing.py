@@ -44,7 +44,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             break
         shortest, longest = np.flatnonzero(n_waiting)[[0, -1]]
         opened = n_sequences + _sequences_lacking(n_waiting, n_gaps)
-        gaps = gaps.where(f"size >= {shortest}").union(spark.range(n_sequences, opened).selectExpr("id", f"{capacity}L"))
+        new_gaps = spark.range(n_sequences, opened).selectExpr("id", f"{capacity}L AS size")
+        gaps = gaps.where(f"size >= {shortest}").union(new_gaps)
         steps.append(_place(waiting, gaps, longest, capacity))
         waiting = steps[-1].where("sequence_id IS NULL").selectExpr("piece AS id", "size")
         gaps = steps[-1].where("piece IS NULL").selectExpr("sequence_id AS id", f"{capacity} - offset AS size")
@@ -56,7 +57,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """`(sequence_id, ids, doc_ids, offsets)` from packed `token_pieces`: the ids joined, and where each piece starts."""
+    """`(sequence_id, ids, doc_ids, offsets)` from packed `token_pieces`: all ids, and where each piece starts."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda before, ids: F.concat(before, ids))
     sequences = packed.groupBy("sequence_id").agg(ordered).withColumn("ids", joined)
@@ -67,7 +68,8 @@ def _size_counts(waiting: DataFrame, gaps: DataFrame, capacity: int) -> np.ndarr
     """How many pieces, and how many gaps, there are of each size up to `capacity`."""
     sizes = waiting.selectExpr("0 AS kind", f"IF(size BETWEEN 1 AND {capacity}, size, 0) AS size")
     counts = np.zeros((2, capacity + 1), np.int64)
-    for kind, size, n in sizes.union(gaps.selectExpr("1", "size")).groupBy("kind", "size").count().coalesce(1).collect():
+    both = sizes.union(gaps.selectExpr("1 AS kind", "size"))
+    for kind, size, n in both.groupBy("kind", "size").count().coalesce(1).collect():
         counts[kind, size] = n
     if counts[0, 0]:
         raise ValueError(f"{counts[0, 0]} pieces have no length from 1 to {capacity}")

@@ -62,7 +62,9 @@ THRESHOLDS = (
 )
 
 
-def assess(text: Column, thresholds: Sequence[Threshold] = THRESHOLDS, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+def assess(
+    text: Column, thresholds: Sequence[Threshold] = THRESHOLDS, stop_words: Sequence[str] = STOP_WORDS
+) -> Column:
     """A struct of the text's `measures`, the names of its `failed_rules`, and `kept` if it fails none."""
 
     def judge(measures: Column) -> Column:
@@ -115,7 +117,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def equals_neighbour(entry: Column, place: Column) -> Column:
-            return (entry.phrase == F.get(ordered, place - 1).phrase) | (entry.phrase == F.get(ordered, place + 1).phrase)
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (entry.phrase == before.phrase) | (entry.phrase == after.phrase)
 
         return F.sort_array(F.filter(ordered, equals_neighbour).start)
 

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, line_dedup, packing, quality, simhash, tokens, toxicity, url_reputation, warc
+from shelfstream.llm import (
+    decontamination,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    tokens,
+    toxicity,
+    url_reputation,
+    warc,
+)
 from shelfstream.llm.tables import read_corpus
 from shelfstream.llm.url_reputation import Rule
 from shelfstream.scratch import scratch_folder
@@ -83,15 +93,15 @@ def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """The place of every piece of `docs` in the training sequences, with a checksum of its token ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of `docs` in pieces that fit a training sequence, each with a checksum."""
     pieces = tokens.token_pieces(docs, tokens.tokenizer_path(TOKENIZER), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")
 
 
 def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
-    """All documents, tokenized and packed into as few sequences as best fit finds."""
-    return pack_documents(read_corpus(spark, corpus, "documents"))
+    """The place of every piece of every document in as few training sequences as best fit finds."""
+    return packing.pack(document_pieces(read_corpus(spark, corpus, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:

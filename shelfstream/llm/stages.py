@@ -7,7 +7,7 @@ rows stay repeated until near duplicates are dropped. An empty table gives an em
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm import decontamination, line_dedup, queries, simhash, toxicity
+from shelfstream.llm import decontamination, line_dedup, packing, queries, simhash, toxicity
 from shelfstream.llm.columns import has_word, unused_name
 from shelfstream.llm.tables import read_corpus
 
@@ -37,5 +37,5 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, corpus: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return queries.pack_documents(docs)
+    """Tokenize the documents and give each piece, with its `ids`, a place in a training sequence."""
+    return packing.pack(queries.document_pieces(docs), queries.SEQUENCE_LENGTH).selectExpr("* EXCEPT (ids)", "ids")

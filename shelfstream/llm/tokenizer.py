@@ -13,7 +13,11 @@ from shelfstream.llm.transducer import Transducer
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 # The settings of the tokenizers that can be compiled: lower-cased byte-level BPE with marked word ends.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
@@ -77,7 +81,8 @@ class CompiledTokenizer:
     def _symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The input of the merger, with spaces around every text, and the positions of those spaces."""
         texts = [self._normalized(text) for text in texts]
-        points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.intp)
+        joined = " ".join(["", *texts, ""])
+        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.intp)
         for point in np.unique(points[self._kind.take(points) == 0]).tolist():
             self._classify(point)
         breaks = np.pad(self._scanner.run(self._kind.take(points)).labels()[: len(points)], (0, 2), constant_values=1)

@@ -48,7 +48,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
 
     def cut(ids: Column) -> Column:
         size = max_length * BYTES_PER_ID
-        return F.transform(F.sequence(F.lit(1), F.length(ids), F.lit(size)), lambda first: F.substring(ids, first, size))
+        firsts = F.sequence(F.lit(1), F.length(ids), F.lit(size))
+        return F.transform(firsts, lambda first: F.substring(ids, first, size))
 
     encoded = docs.select("doc_id", _tokenizing(docs.sparkSession, tokenizer_file, encode, "binary").alias("all_ids"))
     return encoded.select("doc_id", F.posexplode(let(F.col("all_ids"), cut)).alias("piece", "ids")).selectExpr(

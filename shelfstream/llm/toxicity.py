@@ -83,9 +83,9 @@ def fit_toxicity(
     sample = known.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     sketch = text_function(docs.sparkSession, _sketches, "array<bigint>")(F.col("text"))
-    stored = materialize(texts.select(F.monotonically_increasing_id().alias("id"), "text", "toxic", sketch.alias("sketch")))
+    stored = materialize(texts.withColumn("sketch", sketch))
     weights = materialize(_copy_weights(stored))
-    examples = stored.join(F.broadcast(weights), "id").select("text", "toxic", "weight", "held_back")
+    examples = stored.join(F.broadcast(weights), "doc_id").select("text", "toxic", "weight", "held_back")
     counts = materialize(
         examples.mapInArrow(_word_holders, "word bigint, stem bigint, toxic boolean, weight double, held_back boolean")
         .groupBy("word", "stem")
@@ -149,11 +149,11 @@ def _sketches(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _copy_weights(stored: DataFrame) -> DataFrame:
-    """`(id, weight, held_back)`. Near copies share one vote, or all words of a much-copied insult would look toxic."""
-    marks = stored.selectExpr("id", "explode(IF(size(sketch) = 0, array(id), array_distinct(sketch))) AS mark")
+    """`(doc_id, weight, held_back)`. Near copies share one vote, or all words of a much-copied text would count."""
+    marks = stored.selectExpr("doc_id", "explode(IF(size(sketch) = 0, array(doc_id), array_distinct(sketch))) AS mark")
     return (
         lookup(marks, marks.groupBy("mark").count(), ["mark"])
-        .groupBy("id")
+        .groupBy("doc_id")
         .agg(F.expr("1 / median(count) AS weight"), F.expr(f"pmod(min(mark), {_CALIBRATION_ONE_IN}) = 0 AS held_back"))
     )
 
@@ -171,7 +171,8 @@ def _word_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             held = pa.table(used).group_by(list(used), use_threads=False).aggregate([])
             for name in ("toxic", "weight", "held_back"):
                 held = held.append_column(name, examples[name].take(held["example"]))
-            totals = held.group_by(["word", "stem", "toxic", "held_back"], use_threads=False).aggregate([("weight", "sum")])
+            by_word = held.group_by(["word", "stem", "toxic", "held_back"], use_threads=False)
+            totals = by_word.aggregate([("weight", "sum")])
             totals = totals.rename_columns({"weight_sum": "weight"})
             yield from totals.select(["word", "stem", "toxic", "weight", "held_back"]).to_batches()
 
@@ -200,12 +201,14 @@ def _fit_lexicon(counts: DataFrame, max_lexicon: int) -> Lexicon:
     stems = materialize(most_significant(by_stem.where((score > 0) & (surprise > math.log(n_distinct))), "stem"))
     under_stems = counts.join(F.broadcast(stems.selectExpr("stem", "share AS stem_share")), "stem", "left")
     stands_out = (score > 0) & (surprise > _STRICTNESS * math.log(n_distinct))
-    candidates = under_stems.withColumn("prior", F.coalesce("stem_share", base)).where(stands_out | F.isnotnull("stem_share"))
+    under_stems = under_stems.withColumn("prior", F.coalesce("stem_share", base))
+    candidates = under_stems.where(stands_out | F.isnotnull("stem_share"))
     words, stem_rows = most_significant(candidates, "word").toArrow(), stems.toArrow()
     release(stems)
 
     n_scored, in_toxic = (words[name].to_numpy() @ (words["score"].to_numpy() > 0) for name in ("n", "n_toxic"))
-    rest_toxic, rest_clean = 1 - in_toxic / (n_toxic + _PRIOR_COUNT), 1 - (n_scored - in_toxic) / (n_clean + _PRIOR_COUNT)
+    rest_toxic = 1 - in_toxic / (n_toxic + _PRIOR_COUNT)
+    rest_clean = 1 - (n_scored - in_toxic) / (n_clean + _PRIOR_COUNT)
     tables = (HashTable(rows[0].to_numpy().view(np.uint64), rows["score"].to_numpy()) for rows in (words, stem_rows))
     return Lexicon(*tables, min(math.log(rest_toxic / rest_clean), 0))
 
@@ -229,8 +232,9 @@ def _calibrate(unseen: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by damped Newton steps, drawn towards taking evidence at face value where toxicity is rare."""
-    features, prior, pull = np.c_[np.ones(len(evidence)), evidence], np.array([math.log(0.01), 1.0]), np.diag([0.1, 1.0])
+    """Intercept and slope by damped Newton steps. The prior takes toxicity for rare, and evidence at face value."""
+    features = np.c_[np.ones(len(evidence)), evidence]
+    prior, pull = np.array([math.log(0.01), 1.0]), np.diag([0.1, 1.0])
     line = np.zeros(2)
     for _ in range(100):
         chances = (1 + np.tanh(features @ line / 2)) / 2

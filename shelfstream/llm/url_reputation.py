@@ -83,7 +83,8 @@ def host_reputations(pages: DataFrame, z: float = 1.645, long_suffixes: Sequence
     rated = counts["web"].selectExpr("web", "(n_bad + 0.5) / (n + 1) AS bad_rate")
     for parent, child in zip(_LEVELS, _LEVELS[1:]):
         rated = lookup(counts[child], materialize(rated.selectExpr(parent, "bad_rate AS prior")), [parent])
-        rated = rated.withColumn("bad_rate", F.expr(f"(n_bad + {strengths[child]}D * prior) / (n + {strengths[child]}D)"))
+        strength = strengths[child]
+        rated = rated.withColumn("bad_rate", (F.col("n_bad") + strength * F.col("prior")) / (F.col("n") + strength))
     deviation = f"sqrt(bad_rate * (1 - bad_rate) / (n + {strengths['host']}D + 1))"
     low = f"greatest(0, bad_rate - {z}D * {deviation}) AS bad_rate_low"
     reputations = materialize(rated.selectExpr("host", "domain", "suffix", "n AS n_labelled", "n_bad", "bad_rate", low))
@@ -91,7 +92,9 @@ def host_reputations(pages: DataFrame, z: float = 1.645, long_suffixes: Sequence
     return reputations
 
 
-def judge_urls(pages: DataFrame, reputations: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, reputations: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5
+) -> DataFrame:
     """`pages` with `host`, `path`, the `rule` that fits their `url`, the host's rates, and a `verdict`.
 
     The longest rule decides, and of equally long ones the first. Without one, a URL is blocked if even

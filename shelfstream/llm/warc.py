@@ -120,7 +120,8 @@ def _record(fetched_at: datetime) -> Column:
 
     moment = fetched_at.astimezone(timezone.utc)
     revisit = F.col("page_id") < F.col("original")
-    http = fields("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")})
+    about_payload = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
+    http = fields("HTTP/1.1 200 OK", about_payload)
     body = F.when(revisit, "").otherwise(F.col("payload").cast("string"))
     url = F.coalesce("url", F.lit(""))
     for blank in "\r\n\t ":
@@ -194,7 +195,8 @@ def _reachable(candidates: DataFrame, starts: DataFrame) -> DataFrame:
             release(jumps, further)
             return reached
         reached = reached.union(further)
-        twice = jumps.toDF("file", "offset", "middle").join(jumps.toDF("file", "middle", "successor"), ["file", "middle"])
+        onward = jumps.toDF("file", "middle", "successor")
+        twice = jumps.toDF("file", "offset", "middle").join(onward, ["file", "middle"])
         shorter, jumps = jumps, materialize(twice.drop("middle"))
         release(shorter)
 
@@ -212,6 +214,6 @@ def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         while at < len(data):
             frame = _frame(data, at)
             header, block = data[at : frame.block_start], data[frame.block_start : frame.block_end]
-            records.append({"file": stretch["file"], "offset": stretch["offset"] + at, "header": header, "block": block})
+            records.append(stretch | {"offset": stretch["offset"] + at, "header": header, "block": block})
             at = frame.successor
         yield pa.RecordBatch.from_pylist(records, schema)

@@ -10,7 +10,8 @@ from tests.support import table
 
 DOCS = "doc_id bigint, text string"
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two  WORDS", "É é\xa0x \x1c\x85 😂 İ\x00", "a b c d", "\n\na b c d e\n"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two  WORDS", "a b c d", "\n\na b c d e\n"]
+ODD_TEXTS += ["É é\xa0x \x1c\x85 😂 İ\x00"]
 
 
 def words_in(text):

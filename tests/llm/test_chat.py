@@ -13,7 +13,7 @@ MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, te
 def test_all_branches_are_found_and_ranked_as_by_walking_up_from_each_leaf(spark, either_layout):
     draw, rows, expected = random.Random(0), [], []
     for conv_id, n_messages in enumerate([1, 2, 30, 45]):
-        parents = {n: draw.choice([max(0, n - 1), max(0, n - 2), 0 if n % 9 == 0 else n - 1]) for n in range(n_messages)}
+        parents = {n: max(0, draw.choice([n - 1, n - 2, n - 1 if n % 9 else 0])) for n in range(n_messages)}
         scores = {n: draw.choice([None, 0.0, 1.0]) for n in parents}
         rows += [(conv_id, n, parent if n else None, "user", "", scores[n]) for n, parent in parents.items()]
         paths = [[leaf] for leaf in parents.keys() - {parents[n] for n in parents if n}]
@@ -27,7 +27,8 @@ def test_all_branches_are_found_and_ranked_as_by_walking_up_from_each_leaf(spark
 
 
 def test_orphans_are_roots_and_cycles_repeats_and_clashing_columns_do_no_harm(spark):
-    rows = [(None, 1, 99, "user", "q", None, "x"), (None, 2, 1, "assistant", "poor", 1.0), (None, None, 1, None, None, 2.0)]
+    rows = [(None, 1, 99, "user", "q", None, "x")]
+    rows += [(None, 2, 1, "assistant", "poor", 1.0), (None, None, 1, None, None, 2.0)]
     rows += [rows[0], (7, 1, 2, "user", "loop"), (7, 2, 1, "user", "loop"), (7, 3, 2, "user", "below")]
     formatted = format_branches(best_branches(table(spark, f"{MESSAGES}, position string", rows)))
     assert tuples(formatted) == [(None, 1, 1.0, "<s>user<|sep|>q</s><s><|sep|></s>", [])]
@@ -43,7 +44,10 @@ def test_any_turns_and_their_loss_mask_read_back_exactly(spark):
     turns += [(2, 900, "assistant", "twice")] * 2 + [(2, None, "user", "last")]
     messages = turns_as_replies(table(spark, CORPUS_SCHEMAS["conversations"], turns[::-1]))
     read_back = format_branches(best_branches(messages), template).select(
-        "conv_id", "text", template.read_turns(F.col("text")), template.read_loss_text(F.col("text"), F.col("loss_spans"))
+        "conv_id",
+        "text",
+        template.read_turns(F.col("text")),
+        template.read_loss_text(F.col("text"), F.col("loss_spans")),
     )
     rows = read_back.collect()
     assert len(rows) == 20

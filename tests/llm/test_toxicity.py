@@ -57,7 +57,8 @@ def test_words_of_a_much_copied_text_and_clean_words_of_a_toxic_stem_are_harmles
 
 
 def test_odd_rows_get_the_lowest_score_and_clashing_columns_are_replaced(spark, model):
-    docs = table(spark, f"{DOCS}, score string, toxicity string", [(None, text, "old", "own") for text in ODD_TEXTS * 2])
+    twice = [(None, text, "old", "own") for text in ODD_TEXTS * 2]
+    docs = table(spark, f"{DOCS}, score string, toxicity string", twice)
     [(score, n_passages, own)] = set(rows := tuples(score_toxicity(docs, model), "score", "size(passages)", "toxicity"))
     assert len(rows) == 2 * len(ODD_TEXTS) and 0 < score < 0.1 and (n_passages, own) == (0, "own")
 

@@ -29,8 +29,10 @@ def outcomes(host, n_bad, n_good):
 
 
 def test_the_longest_fitting_rule_decides_and_clashing_columns_are_replaced(spark):
-    pages = table(spark, f"{OUTCOMES}, host int, verdict int, bad_rate int", [(url, None, 1, 1, 1) for url in RULINGS] * 2)
-    rows = tuples(judge_urls(pages, host_reputations(pages), queries.URL_RULES), "url", "host", "path", "rule", "verdict")
+    twice = [(url, None, 1, 1, 1) for url in RULINGS] * 2
+    pages = table(spark, f"{OUTCOMES}, host int, verdict int, bad_rate int", twice)
+    judged = judge_urls(pages, host_reputations(pages), queries.URL_RULES)
+    rows = tuples(judged, "url", "host", "path", "rule", "verdict")
     assert len(rows) == 2 * len(RULINGS) and {row[0]: row[1:] for row in rows} == RULINGS
 
 
@@ -57,11 +59,13 @@ def test_rates_approach_the_posterior_of_the_prior_that_made_the_data(spark):
 
 def test_pages_are_labelled_by_their_visible_text(spark):
     article = f"<p>the {prose(0, 9)} and {prose(1, 9)}</p>"
-    cases = {None: None, "": True, f"<script>casino</script>{article}": False, f"{article}Casino": True, "<!--" * 10**5: True}
+    cases = {None: None, f"<script>casino</script>{article}": False}
+    cases |= dict.fromkeys(["", f"{article}Casino", "<!--" * 10**5], True)
     assert dict(tuples(label_pages(table(spark, "html string", [(html,) for html in cases])))) == cases
 
 
 def test_the_sample_is_ruled_as_its_statement_says(spark, data_dir):
     corpus = str(data_dir / "sf0.01")
-    ruled = queries.url_verdicts(spark, corpus).selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL)")
+    judged = queries.url_verdicts(spark, corpus)
+    ruled = judged.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)")
     assert_same_rows(ruled, answer_of(queries.URL_RULINGS_SQL, corpus))

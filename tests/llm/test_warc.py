@@ -28,7 +28,8 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
         own = ("revisit", original, None) if page_id is not None and page_id < original else ("response", None, payload)
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *own))
     pages = archived_pages(read_warc(spark, f"{tmp_path}/a b%41", split_bytes=700))
-    assert_same_rows(pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"), expected)
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
+    assert_same_rows(pages.select(*columns), expected)
 
 
 def test_payloads_below_the_least_size_are_all_stored(spark, tmp_path):
@@ -43,10 +44,12 @@ def test_false_records_that_lead_into_the_true_chain_are_rejected_and_damage_is_
     # The inner record ends exactly where its host does, so its successor is a true record.
     blocks = [record("inner").removesuffix("\r\n\r\n"), "", "plain"] * 3
     whole = "".join(map(record, blocks))
-    folder = write_files(tmp_path, {"whole": whole, "cut": whole + record("lost")[:-5], "foreign": "x" + whole, "empty": ""})
+    files = {"whole": whole, "cut": whole + record("lost")[:-5], "foreign": "x" + whole, "empty": ""}
+    folder = write_files(tmp_path, files)
     offsets = [len("".join(map(record, blocks[:number]))) for number in range(len(blocks))]
     expected = [(name, *place) for name in ("whole", "cut") for place in zip(offsets, blocks)]
-    records = read_warc(spark, folder, split_bytes).selectExpr("substring_index(file, '/', -1)", "offset", "string(block)")
+    columns = ("substring_index(file, '/', -1)", "offset", "string(block)")
+    records = read_warc(spark, folder, split_bytes).selectExpr(*columns)
     assert_same_rows(records, [*expected, ("cut", len(whole), None), ("foreign", 0, None)])
 
 

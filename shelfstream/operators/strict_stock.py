@@ -60,7 +60,10 @@ def strict_replay(opening: DataFrame, movements: DataFrame) -> DataFrame:
         .join(starts, "isbn", "full")
         .fillna(0)
         .selectExpr(
-            "isbn", "opening + net_asked + copies_refused AS stock_actuel", "n_loans - n_refused AS n_granted", *_REFUSALS
+            "isbn",
+            "opening + net_asked + copies_refused AS stock_actuel",
+            "n_loans - n_refused AS n_granted",
+            *_REFUSALS,
         )
     )
 

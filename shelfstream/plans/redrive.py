@@ -30,7 +30,8 @@ def redrive(spark: SparkSession, live: str, opening: str) -> DataFrame:
         judged = repairs.read().select("seq").union(unrepaired.read().select("seq"))
         examined = materialize(repair(letters.read().join(judged, "seq", "anti"), spark.read.parquet(opening)))
         mended = examined.selectExpr("seq", "repair_key AS msg_key", "repair_value AS msg_value", "logged_at")
-        for log, rows in ((repairs, mended.dropna(subset="msg_key")), (unrepaired, examined.where("repair_key IS NULL"))):
+        outcomes = {repairs: mended.where("msg_key IS NOT NULL"), unrepaired: examined.where("repair_key IS NULL")}
+        for log, rows in outcomes.items():
             if not rows.isEmpty():
                 log.append(rows, len(log.batches))
 

@@ -35,7 +35,8 @@ def read_records(spark: SparkSession, folder: str, parse: Callable[[DataFrame],
     lines = _scan_all(spark, folder).withColumn("first_line", F.expr(_PIECE_START))
     parsed = materialize(parse(lines.selectExpr(*place, "line = '' AS is_empty", "line")))
     headers = parsed.where("opens IS NOT NULL").groupBy("opens").agg(F.expr("min(nth_line) AS nth_line"))
-    records = parsed.where("NOT is_empty").join(broadcast_if_few(materialize(headers.drop("opens"))), "nth_line", "anti")
+    header_lines = broadcast_if_few(materialize(headers.drop("opens")))
+    records = parsed.where("NOT is_empty").join(header_lines, "nth_line", "anti")
     return records.drop("opens", "nth_line", "is_empty")
 
 

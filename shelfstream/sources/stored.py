@@ -87,7 +87,8 @@ class KeyedTable:
     ):
         # The number of buckets is part of the folders' names, so it stays what it was at the first write.
         stored = [name.partition("-")[2] or 1 for name in Location(spark, folder).names() if name.startswith(_PARTS)]
-        self._n_buckets = int(stored[0] if stored else spark.conf.get(KEY_BUCKETS, str(shuffle_partitions(spark) // 16)))
+        wanted = spark.conf.get(KEY_BUCKETS, str(shuffle_partitions(spark) // 16))
+        self._n_buckets = int(stored[0] if stored else wanted)
         suffix, layout = "", (schema,)
         if self._n_buckets > 1:
             suffix, layout = f"-{self._n_buckets}", (f"{schema}, {_BUCKET} int", [_BUCKET])

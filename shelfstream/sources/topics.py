@@ -61,9 +61,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame, publisher: str) -> DataFrame:
     """A batch of messages as Kafka records. Only a single sender can keep a key's messages in order."""
     identity = {"publisher": F.lit(publisher), "message_id": F.col("seq").cast("string")}
-    headers = (F.struct(F.lit(key).alias("key"), value.cast("binary").alias("value")) for key, value in identity.items())
+    headers = F.array(*(F.struct(F.lit(key), value) for key, value in identity.items()))
     ordered = messages.repartition("msg_key").sortWithinPartitions("seq")
-    return ordered.withColumn("headers", F.array(*headers)).selectExpr("msg_key AS key", "msg_value AS value", "headers")
+    labelled = ordered.withColumn("headers", headers.cast("array<struct<key string, value binary>>"))
+    return labelled.selectExpr("msg_key AS key", "msg_value AS value", "headers")
 
 
 class Publisher:

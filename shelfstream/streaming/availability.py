@@ -41,7 +41,13 @@ def start_stock_alerts(
 
 
 def start_book_serving(
-    spark: SparkSession, movements: str, requests: str, catalogue: str, opening: str, output: str, every: str | None = None
+    spark: SparkSession,
+    movements: str,
+    requests: str,
+    catalogue: str,
+    opening: str,
+    output: str,
+    every: str | None = None,
 ) -> RunningJob:
     """Keep the served books' stock current. The job returns each request's answer by the stock of its moment.
 

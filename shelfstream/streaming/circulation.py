@@ -62,7 +62,7 @@ def start_weekly_charts(spark: SparkSession, movements: str, output: str, every:
 def start_visits(spark: SparkSession, movements: str, output: str, every: str | None = None) -> RunningJob:
     """Keep each reader's visits, forming them again only for the readers that a batch touches.
 
-    They are formed from half-hour slots of activity. A late movement changes one slot only, even if it joins two visits.
+    They are made of half-hour slots of activity. A late movement changes one slot only, even if it joins two visits.
     """
     slots = KeyedTable(spark, f"{output}/slots", _SLOTS, ["login", "slot"])
     visits = KeyedTable(spark, f"{output}/visits", f"login string, visits array<struct<{_VISIT}>>", ["login"])

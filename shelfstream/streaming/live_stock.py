@@ -23,11 +23,12 @@ def live_stock_table(spark: SparkSession, output: str) -> KeyedTable:
 def seed(stock: KeyedTable, opening: DataFrame) -> None:
     """Give a new `live_stock_table` its own copy of the opening stock."""
     tallies = ("0 AS total_messages", "0 AS total_loans", "0 AS total_returns", "NULL AS applied_seq")
-    stock.initialize(opening.fillna(0).selectExpr("isbn", "stock_initial", "stock_actuel", *tallies, "FALSE AS unreliable"))
+    counters = opening.select("isbn", "stock_initial", "stock_actuel").fillna(0)
+    stock.initialize(counters.selectExpr("*", *tallies, "FALSE AS unreliable"))
 
 
 def apply_messages(stock: KeyedTable, decoded: DataFrame, step: int, are_repairs: bool = False) -> None:
-    """Store the stock that some messages leave. Raises if one is older than the stored stock, unless they are repairs."""
+    """Store the stock that some messages leave. Raises if one is older than the stored stock, and no repair."""
     before = stock.read(before=step, matching=decoded.select("isbn"))
     changed = apply_summaries(before, summarize(decoded)).selectExpr(
         "isbn",

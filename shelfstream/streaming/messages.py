@@ -18,6 +18,7 @@ DEFAULT_STEP_MESSAGES = 100_000_000
 DEAD_LETTERS = "seq bigint, raw string, reason string, msg_key string, logged_at timestamp_ntz"
 
 _SENT_AS = ("publisher", "message_id")
+_RECEIPTS = "seq bigint, publisher string, message_id bigint, highest bigint"
 _DECODED = (
     "seq bigint, isbn string, action string, login string, quantite bigint, delta bigint, "
     "event_ts timestamp_ntz"
@@ -29,7 +30,7 @@ class Receipts:
     """What a job has consumed, by step. A step's receipts are written last, so a step that has them is complete."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._log = BatchLog(spark, f"{output}/receipts", "seq bigint, publisher string, message_id bigint, highest bigint")
+        self._log = BatchLog(spark, f"{output}/receipts", _RECEIPTS)
         latest = (self._log.read_batches([step]).first() for step in sorted(self._log.batches, reverse=True))
         self._highest = next((receipt.highest for receipt in latest if receipt), None)
 

@@ -14,7 +14,9 @@ from shelfstream.streaming.live_stock import apply_messages, live_stock_table, s
 from shelfstream.streaming.messages import DEAD_LETTERS
 from shelfstream.streaming.runner import RunningJob, start_batches
 
-_OUTCOMES = "partition_no int, record_offset bigint, message_id bigint, isbn string, outcome string, stock_actuel bigint"
+_OUTCOMES = (
+    "partition_no int, record_offset bigint, message_id bigint, isbn string, outcome string, stock_actuel bigint"
+)
 
 
 def to_records(messages: DataFrame, n_partitions: int = 7) -> DataFrame:
@@ -62,6 +64,7 @@ def start_partitioned_stock(
             outcome = F.expr("CASE WHEN repeated THEN 'repeat' WHEN isbn IS NULL THEN 'skipped' ELSE 'applied' END")
             outcomes.append(decoded.join(after, "seq", "left").withColumn("outcome", outcome), batch)
             apply_messages(stock, firsts, batch)
-            positions.upsert(decoded.groupBy("partition_no").agg(F.expr("max(record_offset) + 1 AS next_offset")), batch)
+            reached = decoded.groupBy("partition_no").agg(F.expr("max(record_offset) + 1 AS next_offset"))
+            positions.upsert(reached, batch)
 
     return start_batches(stream_folder(spark, topic, schemas.RECORDS), apply, output, every, outcomes.read)

@@ -46,7 +46,8 @@ def test_restamping_leaves_the_spelling_of_every_other_field(spark):
     stamps = [r'"timestamp" : {"a":"}"}', '"timestamp":null', '"timestamp":"x"']
     bodies = [" {" + ",".join([*others[:at], old, *others[at:]]) + "}\n" for at, old in zip((0, 3, 7), stamps)]
     published = validate(table(spark, schemas.SUBMISSIONS, [(0, NOW, body) for body in bodies]))
-    assert tuples(published, "msg_value") == [("{" + ",".join(others) + ',"timestamp":"2026-01-02T03:04:05.000000"}',)] * 3
+    expected = "{" + ",".join(others) + ',"timestamp":"2026-01-02T03:04:05.000000"}'
+    assert tuples(published, "msg_value") == [(expected,)] * 3
 
 
 def test_published_messages_are_the_bodies_with_a_new_timestamp(spark, unruly):

@@ -49,8 +49,8 @@ def test_each_table_is_shuffled_at_most_once(spark, warehouse, plan_of, name, n_
 
 
 @pytest.mark.parametrize("name", ["stock_ledger", "stockout_periods", "peak_copies_out"])
-def test_split_keys_do_not_multiply_the_scans_of_the_log(spark, warehouse, plan_of, split_hot_keys, name):
-    plan = plan_of(named_queries()[name](spark, warehouse))
+def test_split_keys_do_not_multiply_the_scans_of_the_log(spark, unruly, plan_of, split_hot_keys, name):
+    plan = plan_of(named_queries()[name](spark, unruly))
     assert PART in plan and len(re.findall(r"ReadSchema: struct<seq:bigint,isbn", plan)) == 1
 
 

@@ -107,6 +107,15 @@ def test_the_reports_are_single_ordered_files_and_a_keyed_snapshot(spark, delive
     assert snapshot == {isbn: {"stock_initial": n, "stock_actuel": n} for isbn, n in copies.items()}
 
 
+def test_publishing_sets_rejected_holdings_and_unreadable_saves_aside(spark, landed, tmp_path):
+    # The second save was cut short, made up for the test.
+    saves = write_files(tmp_path / "in", {"1.json": '{"001": {"stock_actuel": 3}}', "2.json": '{"001": {'})
+    books = catalogue.publish_books(spark, landed, saves, f"{tmp_path}/out")
+    assert tuples(books, "isbn", "stock_actuel") == [("001", 3), ("002", 0), ("003", 0)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected"), "isbn") == [("004",)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/unreadable_files")) == [("2.json",)]
+
+
 def test_a_delivery_merges_once_and_a_withdrawn_book_can_return(spark, delivery, landed, tmp_path):
     smaller = write_files(tmp_path / "in", {"new.csv": "nb_exemplaires,isbn\n9,001\n1,005\n"})
     books = f"{tmp_path}/books"

@@ -72,7 +72,8 @@ def test_a_snapshot_file_beyond_the_size_of_a_variant_loads(spark, tmp_path):
 
 def test_only_a_single_strict_object_is_a_snapshot(spark):
     # Corrupted saves, made up for the test.
-    faulty = ['{"a":{},"a":{}}', '{"a":{"x":1,"x":2}}', "{'a':{}}", '{"a":NaN}', '{"a":01}', '{"a":{},}', "{},{}", "{} x"]
+    faulty = ['{"a":{},"a":{}}', '{"a":{"x":1,"x":2}}', "{'a':{}}", '{"a":NaN}', '{"a":01}', '{"a":{},}']
+    faulty += ["{},{}", "{} x"]
     faulty += ["[]", "[{}]", "null", "7", '"{}"', " ", '{"a":{"stock_actuel":1}']
     files = table(spark, "file_name string, content string", [(text, text) for text in [*faulty, "{}", '{"a":null}']])
     assert tuples(snapshots.parse_snapshot_files(files).where("is_readable"), "file_name") == [('{"a":null}',), ("{}",)]
@@ -128,7 +129,8 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_pat
 
 def test_a_read_for_one_key_opens_only_its_bucket(spark, tmp_path):
     with setting(spark, KEY_BUCKETS, "8"):
-        KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).initialize(table(spark, PAIRS, [(str(n), n) for n in range(99)]))
+        first_rows = table(spark, PAIRS, [(str(n), n) for n in range(99)])
+        KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).initialize(first_rows)
     totals, one = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), table(spark, PAIRS, [("7", 1)])
     totals.add(one, 0)
     (touched,) = tmp_path.glob("changes*/*/key_bucket=*")
@@ -146,7 +148,8 @@ def test_kafka_records_become_messages_and_back(spark):
     records = [(key, b"second", 0, 8, logged), (key, b"first", 0, 7, logged), (None, b"x", 1, 7, logged)]
     messages = topics.from_kafka_records(table(spark, schema, records))
     assert tuples(messages, "count(DISTINCT seq)", "max(logged_at)") == [(3, datetime(2026, 3, 29, 2, 30))]
-    assert [row.value for row in topics.to_kafka_records(messages, "").collect() if row.key == "é"] == ["first", "second"]
+    sent = topics.to_kafka_records(messages, "desk").collect()
+    assert [row.value for row in sent if row.key == "é"] == ["first", "second"]
     options = topics.kafka_options("kafka://one.example:9092,two.example:9092/loans", "subscribe")
     assert options == {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "subscribe": "loans"}
 

@@ -163,8 +163,12 @@ def test_the_running_desk_judges_by_the_stock_saved_last(spark, tmp_path):
 
 def test_the_replayed_desk_judges_each_month_by_the_stock_that_the_months_before_left(spark, tmp_path):
     months = [["emprunter"] * 3, ["emprunter", "retourner"], ["emprunter"], ["emprunter"]]
-    asked = [(10 * n + k, NOON.replace(month=n), route, "a") for n, own in enumerate(months, 1) for k, route in enumerate(own)]
-    tables = {"catalogue": [(1, "a", "T", "A", "C", "", "1", "B")], "opening_stock": [("a", 2, 2)], "desk_requests": asked}
+    routes = [(NOON.replace(month=month), route) for month, own in enumerate(months, start=1) for route in own]
+    tables = {
+        "catalogue": [(1, "a", "T", "A", "C", "", "1", "B")],
+        "opening_stock": [("a", 2, 2)],
+        "desk_requests": [(number, *asked, "a") for number, asked in enumerate(routes)],
+    }
     decisions = named_queries()["live_desk_loop"](spark, write_warehouse(tmp_path, tables))
     assert [row[1:] for row in tuples(decisions, "request_id", "stock_version", "status")] == [
         *[(-1, "accepted")] * 3,
@@ -191,7 +195,8 @@ def test_a_backlog_is_applied_in_committed_steps_and_a_late_message_is_refused(s
     with setting(spark, messages.STEP_MESSAGES, "4"), crashing_writes():
         until_it_succeeds(lambda: live_stock.start_from_table(spark, topic, opening, output).wait())
     stock = live_stock.live_stock_table(spark, output)
-    after_steps = [tuples(stock.read(before=step + 1), "stock_actuel", "total_messages") for step in sorted(stock.upserts)]
+    versions = [stock.read(before=step + 1) for step in sorted(stock.upserts)]
+    after_steps = [tuples(version, "stock_actuel", "total_messages") for version in versions]
     assert after_steps == [[(1, 3)], [(2, 6)], [(3, 9)]]
 
     store(spark, schemas.MESSAGES, [message(5, "pret")], topic)
@@ -231,7 +236,8 @@ def test_partitions_resume_from_their_own_positions_through_crashes(spark, tmp_p
 
 def test_repairs_apply_once_through_crashes_and_the_stock_job_goes_on_after_them(spark, tmp_path):
     # Faulty messages, made up for the test.
-    faulty = [message(1, " PRÊT"), (2, "a", '{"isbn":7,"action":"pret","quantite":2,"note":1e999}', NOON), message(3, "?")]
+    unkeyed = (2, "a", '{"isbn":7,"action":"pret","quantite":2,"note":1e999}', NOON)
+    faulty = [message(1, " PRÊT"), unkeyed, message(3, "?")]
     opening, live = store(spark, schemas.STOCK, [("a", 9, 9)], tmp_path / "opening"), f"{tmp_path}/live"
 
     def stock_after(*arrived):
@@ -250,13 +256,15 @@ def test_repairs_apply_once_through_crashes_and_the_stock_job_goes_on_after_them
 def test_a_lookup_and_a_page_show_a_loan_while_the_stream_runs(spark, tmp_path):
     catalogue = store(spark, HOLDINGS, [(1, "a", "T", "A", "C", "", "1", "B")], tmp_path / "catalogue")
     opening, output = store(spark, schemas.STOCK, [("a", 1, 1)], tmp_path / "opening"), f"{tmp_path}/out"
-    log, requests = (store(spark, getattr(schemas, name), [], tmp_path / name) for name in ("MOVEMENTS", "DESK_REQUESTS"))
+    log = store(spark, schemas.MOVEMENTS, [], tmp_path / "log")
+    requests = store(spark, schemas.DESK_REQUESTS, [], tmp_path / "requests")
     job = availability.start_book_serving(spark, log, requests, catalogue, opening, output, every="100 milliseconds")
     try:
         assert tuples(find_book(spark, f"{output}/books", "a", live=output), "disponible") == [(True,)]
         store(spark, schemas.MOVEMENTS, [(1, "a", "pret", "ana", 1, NOON, NOON)], log)
         job.catch_up()
-        for shown in (find_book(spark, f"{output}/books", "a", output), list_books(spark, f"{output}/books", live=output)):
+        books = f"{output}/books"
+        for shown in (find_book(spark, books, "a", live=output), list_books(spark, books, live=output)):
             assert tuples(shown, "stock_actuel", "disponible") == [(0, False)]
     finally:
         job.stop()
@@ -264,7 +272,8 @@ def test_a_lookup_and_a_page_show_a_loan_while_the_stream_runs(spark, tmp_path):
 
 def test_a_waiting_loan_is_stored_once_and_not_read_before_its_day(spark, tmp_path):
     def reminders_after(day):
-        log = store(spark, schemas.MOVEMENTS, [(day, "a", "pret", "ana", 1, NOON, NOON + timedelta(day))], tmp_path / "log")
+        loan = (day, "a", "pret", "ana", 1, NOON, NOON + timedelta(day))
+        log = store(spark, schemas.MOVEMENTS, [loan], tmp_path / "log")
         return tuples(circulation.start_reminders(spark, log, f"{tmp_path}/out").wait(), "loan_seq")
 
     assert reminders_after(0) == []

@@ -9,10 +9,12 @@ Jaccard similarity of their shingles decides. Documents are never shuffled.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.tasks import text_function
@@ -41,28 +43,39 @@ class MatchRules:
     skip_hopeless: bool = True
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """`docs` with the `matches` of `benchmark_matches`, replacing any such column. Repeated rows stay repeated."""
-    return docs.withColumn("matches", benchmark_matches(F.col("text"), items, rules))
-
-
-def benchmark_matches(
-    text: Column, items: DataFrame, rules: MatchRules = MatchRules(), shard_items: int = 8_000, shard_words: int = 10**6
-) -> Column:
-    """The best window in `text` for each of `items` `(item_id, text)` that it holds, in the order of their ids.
+def find_contamination(
+    docs: DataFrame,
+    items: DataFrame,
+    rules: MatchRules = MatchRules(),
+    report: str = "matches",
+    shard_items: int = 8_000,
+    shard_words: int = 10**6,
+) -> DataFrame:
+    """`docs` with a column `report`: the best window in `text` for each of `items` `(item_id, text)` that it holds.
 
     A match has the `start` and `end` of the window in code points from 0, its `similarity` and the `distance`
     of the fingerprints. Of equally good windows the first counts. Case and punctuation are ignored. A null
     text holds nothing, an item with fewer words than a shingle is never found, and a repeated item is found
-    once. The items are broadcast in shards of about `shard_items` items or `shard_words` words at most.
+    once. Repeated rows stay repeated, and a column named like `report` is replaced.
+
+    Only a shard of about `shard_items` items or `shard_words` words is broadcast at a time. A larger
+    benchmark takes one pass over the documents for each shard.
     """
+    spark, searched, shared = docs.sparkSession, docs.withColumn(report, F.array().cast(_MATCHES)), None
+    passes = []
+    for index in _indexes(items, rules, shard_items, shard_words):
+        if shared:
+            passes.append(searched := materialize(searched))
+            release(*passes[-2:-1])
+            shared.destroy()
+        shared = spark.sparkContext.broadcast(index)
+        search = text_function(spark, partial(_search, shared), _MATCHES)
+        searched = searched.withColumn(report, F.sort_array(F.concat(report, search(F.col("text")))))
+    return searched
 
-    def search(index: _Index) -> Column:
-        shared = items.sparkSession.sparkContext.broadcast(index)
-        return text_function(items.sparkSession, lambda texts: shared.value.search(texts), _MATCHES)(text)
 
-    found = [search(index) for index in _indexes(items, rules, shard_items, shard_words)]
-    return F.sort_array(F.concat(*found, F.array().cast(_MATCHES)))
+def _search(index: Broadcast, texts: pa.Array) -> list[list[tuple]]:
+    return index.value.search(texts)
 
 
 def _indexes(items: DataFrame, rules: MatchRules, shard_items: int, shard_words: int) -> Iterator["_Index"]:
@@ -163,7 +176,7 @@ class _Index:
         best = {}
         for distance, start, text, item in self._candidates(words, shingles, weights, known):
             found = best.get((text, item), (self._rules.min_similarity, -len(shingles)))
-            if (1, -start) > found[:2] and not (found[0] == 1 and distance):
+            if found[0] < 1:
                 window = slice(start, start + len(self._shingles[item]))
                 similarity = self._similarity(item, shingles[window], weights[window])
                 if (similarity, -start) > found[:2]:
@@ -178,7 +191,10 @@ class _Index:
     def _candidates(
         self, words: Words, shingles: np.ndarray, weights: np.ndarray, known: np.ndarray
     ) -> Iterator[tuple[int, int, int, int]]:
-        """`(distance, first shingle, text, item)` for each window within the radius of an item of its size."""
+        """`(distance, first shingle, text, item)` for each window within the radius of an item of its size.
+
+        Of neighbouring windows the nearest come first, so an exact quotation spares the others their verification.
+        """
         longest = max(self._by_size)
         # Shingles outside the benchmark weigh most, so a match has at least this share of known ones.
         share = self._rules.min_similarity if self._rules.skip_hopeless else 0

@@ -32,8 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
     """Drop the documents that hold an item of the corpus's benchmark."""
-    matches = decontamination.benchmark_matches(F.col("text"), read_corpus(spark, corpus, "benchmark"))
-    return docs.where(F.size(matches) == 0)
+    report = unused_name(docs, "matches")
+    searched = decontamination.find_contamination(docs, read_corpus(spark, corpus, "benchmark"), report=report)
+    return searched.where(F.size(report) == 0).drop(report)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:

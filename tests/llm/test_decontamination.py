@@ -1,9 +1,8 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfstream.llm import queries
-from shelfstream.llm.decontamination import HammingIndex, MatchRules, benchmark_matches, find_contamination
+from shelfstream.llm.decontamination import HammingIndex, MatchRules, find_contamination
 from shelfstream.llm.tables import read_corpus
 from tests.llm.corpus import DOCS, ODD_TEXTS, docs_of, prose
 from tests.support import table, tuples
@@ -33,7 +32,7 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
 
 
 def test_matches_equal_trying_every_window_with_or_without_skipping_and_sharding(spark):
-    items = [prose(f"item {size}", size, 10**6) for size in (5, 6, 14, 30, 30 + 1, 59, 120, 200)]
+    items = [prose(f"item {size}", size, 10**6) for size in (5, 6, 14, 30, 31, 59, 120, 200)]
     texts = []
     for number, item in enumerate(items * 5):
         words = item.split()
@@ -46,8 +45,7 @@ def test_matches_equal_trying_every_window_with_or_without_skipping_and_sharding
     matches = found(find_contamination(docs, benchmark))
     scored = [(d, i, best_similarity(text, item)) for d, text in enumerate(texts) for i, item in enumerate(items)]
     assert [(d, i, similarity) for d, i, _, _, similarity in matches] == [pair for pair in scored if pair[2] >= 0.8]
-    thorough = benchmark_matches(F.col("text"), benchmark, MatchRules(skip_hopeless=False), shard_items=3)
-    assert found(docs.withColumn("matches", thorough)) == matches
+    assert found(find_contamination(docs, benchmark, MatchRules(skip_hopeless=False), shard_items=3)) == matches
 
 
 def test_a_shared_instruction_alone_is_no_match(spark):

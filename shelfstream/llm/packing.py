@@ -135,9 +135,9 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stack_levels(swept: DataFrame) -> DataFrame:
     """Each entry with every `level` of the whole stack that it fills or takes, but for levels that no piece reaches."""
-    summaries = sorted(swept.where(f"change = {_SUMMARY}").select("part", "depth", "size").collect())
-    carried = np.cumsum([0, *(summary.depth for summary in summaries)])
-    floor = min(before + summary.size for before, summary in zip(carried, summaries) if summary.size is not None)
+    summaries = {row.part: row for row in swept.where(f"change = {_SUMMARY}").collect()}
+    carried = np.cumsum([0, *(summaries[part].depth if part in summaries else 0 for part in range(max(summaries)))])
+    floor = min(carried[part] + summary.size for part, summary in summaries.items() if summary.size is not None)
     levels = f"IF(change = {_PIECE}, array(depth + 1), sequence(greatest(depth - change, {floor}) + 1, depth))"
     return (
         swept.withColumn("depth", F.expr(f"depth + array({', '.join(map(str, carried))})[part]"))

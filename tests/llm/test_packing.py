@@ -1,10 +1,16 @@
 import random
+import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
+from shelfstream.llm import queries
 from shelfstream.llm.packing import assemble_sequences, pack
+from shelfstream.llm.tables import read_corpus
+from shelfstream.llm.tokens import tokenizer_path
 from tests.support import setting, table, tuples
 
 
@@ -45,6 +51,18 @@ def test_pieces_in_many_ranges_pack_as_tightly_as_one_sequential_pass(spark, dra
     assert count_sequences(packed, 256) <= 1.01 * best_fit_decreasing([length for _, length in rows], 256)
 
 
+def test_the_sample_fills_hardly_more_sequences_than_its_tokens_need(spark, data_dir):
+    corpus, library = str(data_dir / "sf0.001"), Tokenizer.from_file(tokenizer_path(queries.TOKENIZER))
+    expected = []
+    for doc_id, text in tuples(read_corpus(spark, corpus, "documents"), "doc_id", "text"):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = np.split(ids, range(2048, len(ids), 2048))
+        expected += [(doc_id, n, 2048 * n, len(piece), zlib.crc32(piece)) for n, piece in enumerate(pieces)]
+    packed = queries.packed_pieces(spark, corpus)
+    assert tuples(packed.drop("sequence_id", "offset")) == expected
+    assert count_sequences(packed, 2048) <= sum(piece[3] for piece in expected) // 2048 + 2
+
+
 def test_repeated_rows_are_all_placed_and_assemble_in_order(spark):
     rows = [(None, 3, b"aaa", "old", "own"), (None, 3, b"aaa", "old", "own"), (1, 1, b"b"), (2, 4, b"cccc")]
     packed = pack(table(spark, "doc_id int, length int, ids binary, offset string, piece_key string", rows), 4)

@@ -6,7 +6,8 @@ length filters (Xiao et al., "Efficient similarity joins for near duplicate dete
 In a large corpus even a rare word stands in thousands of lines, so lines do not meet on single prefix
 words. Words are dealt into m lanes and the prefix is made m words longer. Similar lines then share
 m + 1 prefix words, two of which lie in one lane, and such a pair is the join key (Wang et al.,
-"Local similarity search for unstructured text", 2016).
+"Local similarity search for unstructured text", 2016). A bitmap filter (Sandes et al., 2020) then
+spares most near misses their verification. No filter can lose a match.
 """
 
 from fractions import Fraction
@@ -20,11 +21,15 @@ from shelfstream.llm.columns import has_word, let, unused_name, words_of
 from shelfstream.llm.tasks import short_lived_shuffles
 from shelfstream.operators.skew import find_hot_keys, lookup
 from shelfstream.scratch import materialize, release
+from shelfstream.sizes import estimated_bytes
 
+# Lines are taken for equal if 128 bits of their hashes are.
+_DIGEST = ["first_hash", "second_hash"]
 _RARITY_BUCKETS = 2**16
 _HASH_BITS = 56
 _POSITION = 2**32 - 1
 _STEPS = 256
+_MAX_BROADCAST_BYTES = 2**23
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, report: str = "removed_lines") -> DataFrame:
@@ -58,16 +63,17 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         docs.select(_document().alias("doc"), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(has_word(F.col("line")))
-        .select(F.struct("doc", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"), "line")
+        .select(F.struct("doc", "line_no").alias("place"), "line")
+        .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
     )
     with short_lived_shuffles(docs.sparkSession):
         sets = materialize(_distinct_sets(lines), "zstd")
         matches = _earlier_matches(sets, least)
         firsts = sets.join(matches, "id", "left").where("n_copies > 1 OR match IS NOT NULL")
-        verdicts = materialize(firsts.selectExpr("digest", "place AS first", "match", "similarity"))
+        verdicts = materialize(firsts.selectExpr(*_DIGEST, "place AS first", "match", "similarity"))
         release(sets)
         repeats = materialize(
-            lines.join(verdicts, "digest")
+            lines.join(verdicts, _DIGEST)
             .where("place <> first OR match IS NOT NULL")
             .selectExpr(
                 "place.*",
@@ -95,13 +101,20 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
     """One row for all exact copies of a line: an `id`, their first `place` and the hashes of their words."""
     hashes = F.transform(words_of(F.col("line")), lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
     return (
-        lines.groupBy("digest")
+        lines.groupBy(*_DIGEST)
         .agg(F.min("place").alias("place"), F.count("*").alias("n_copies"), F.first("line").alias("line"))
-        .select("digest", "place", "n_copies", F.array_distinct(hashes).alias("tokens"))
+        .select(*_DIGEST, "place", "n_copies", F.array_distinct(hashes).alias("tokens"))
         .selectExpr("*", "size(tokens) AS size", "monotonically_increasing_id() AS id")
+        .withColumns({"low_bits": _parities("tokens", 0), "high_bits": _parities("tokens", 64)})
     )
 
 
+def _parities(tokens: str, half: int) -> Column:
+    """Half of a 128-bit map in which each token flips one bit. Two sets differ in no fewer tokens than their maps."""
+    flip = f"IF(token & 64 = {half}, bits ^ shiftleft(1L, int(token & 63)), bits)"
+    return F.expr(f"aggregate({tokens}, 0L, (bits, token) -> {flip})")
+
+
 def _frequency_levels(sets: DataFrame) -> Column:
     """For each bucket of token hashes, the logarithm of the number of distinct lines that hold its tokens.
 
@@ -169,8 +182,12 @@ def _shared_signatures(sets: DataFrame, least: Fraction) -> DataFrame:
     if hot:
         is_hot = hot.include(["signature"])
         salted = salted.bitwiseXOR(F.pmod(F.hash("entry"), hot.parts(sets.sparkSession, ["signature"]) + 1))
-    counted = _signatures(sets, levels, least).withColumn("n_lines", F.count("*").over(Window.partitionBy(salted)))
-    shared = counted.where(is_hot | (F.col("n_lines") > 1))
+    # Of two similar lines, the smaller can leave only this share of its tokens unmatched.
+    could_be_smaller = F.col("entry") % _STEPS <= int(_STEPS * (1 - least) / (1 + least))
+    same = Window.partitionBy(salted)
+    counts = {"n_lines": F.count("*").over(same), "n_smaller": F.count_if(could_be_smaller).over(same)}
+    counted = _signatures(sets, levels, least).withColumns(counts)
+    shared = counted.where(is_hot | F.expr("n_lines > 1 AND n_smaller > 0"))
     return shared.selectExpr("signature", f"entry DIV {_STEPS} AS id", f"entry % {_STEPS} AS unmatched")
 
 
@@ -182,21 +199,25 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     """
     shared = materialize(_shared_signatures(sets, least))
     reach = F.expr(f"size - size * unmatched DIV {_STEPS}")
-    entries = materialize(shared.join(sets.select("id", "place", "size"), "id").withColumn("reach", reach))
-    others = entries.select("signature", F.struct("place", "id", "size", "reach").alias("other"))
+    facts = ("place", "id", "size", "low_bits", "high_bits")
+    entries = materialize(shared.join(sets.select(*facts), "id").select("signature", *facts, reach.alias("reach")))
+    release(shared)
+    others = entries.select("signature", F.struct(*facts, "reach").alias("other"))
     p, q = least.as_integer_ratio()
     length_filter = f"{q}L * least(size, other.size) >= {p}L * greatest(size, other.size)"
     positional_filter = f"{p + q}L * least(reach, other.reach) >= {p}L * (size + other.size)"
+    differing = "bit_count(low_bits ^ other.low_bits) + bit_count(high_bits ^ other.high_bits)"
+    bitmap_filter = f"{p + q}L * ({differing}) <= {q - p}L * (size + other.size)"
 
     def verified(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        met = probes.join(partners, "signature").where("other.place < place")
-        met = met.where(length_filter).where(positional_filter)
+        possible = " AND ".join([bitmap_filter, length_filter, positional_filter, "other.place < place"])
+        met = probes.join(partners, "signature").where(possible)
         return _verify(met.selectExpr("id", "other.id AS other_id").distinct(), sets, least)
 
     earliest = materialize(others.groupBy("signature").agg(F.min("other").alias("other")))
     settled = verified(entries, earliest)
     remaining = verified(entries.join(settled, "id", "anti"), others)
-    release(shared, entries, earliest)
+    release(entries, earliest)
     return settled.union(remaining)
 
 
@@ -204,7 +225,8 @@ def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFram
     """For each `id`, the earliest of its candidates `other_id` that reaches the threshold."""
     pairs = materialize(candidates)
     involved = pairs.selectExpr("explode(array(id, other_id)) AS id").distinct()
-    tokens = materialize(sets.join(involved.hint("shuffle_hash"), "id", "semi").select("id", "place", "tokens"))
+    strategy = "broadcast" if estimated_bytes(pairs) <= _MAX_BROADCAST_BYTES else "shuffle_hash"
+    tokens = materialize(sets.join(involved.hint(strategy), "id", "semi").select("id", "place", "tokens"))
     p, q = least.as_integer_ratio()
     matches = materialize(
         lookup(pairs, tokens.toDF("other_id", "match", "other_tokens"), ["other_id"], "inner")

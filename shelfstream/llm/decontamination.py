@@ -56,7 +56,8 @@ def find_contamination(
     A match has the `start` and `end` of the window in code points from 0, its `similarity` and the `distance`
     of the fingerprints. Of equally good windows the first counts. Case and punctuation are ignored. A null
     text holds nothing, an item with fewer words than a shingle is never found, and a repeated item is found
-    once. Repeated rows stay repeated, and a column named like `report` is replaced.
+    once. Texts of any length are searched whole. Repeated rows stay repeated, a column named like `report` is
+    replaced, an empty `docs` stays empty, and with no items nothing matches.
 
     Only a shard of about `shard_items` items or `shard_words` words is broadcast at a time. A larger
     benchmark takes one pass over the documents for each shard.

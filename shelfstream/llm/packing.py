@@ -30,7 +30,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """`pieces` with a `sequence_id` and an `offset` in that sequence, gapless from 0, by their column `length`.
 
     Every row is placed, also a repeated one; pieces of equal length are interchangeable. A length that
-    is null, below 1 or above `capacity` raises. The two new columns replace any of the same name.
+    is null, below 1 or above `capacity` raises. The two new columns replace any of the same name. An empty
+    table opens no sequence.
     """
     spark, key = pieces.sparkSession, unused_name(pieces, "piece_key")
     prepare_workers(spark)

@@ -80,8 +80,9 @@ def apply_quality_rules(
 ) -> DataFrame:
     """`docs` with the measures of their whole `text`, `failed_rules` and `kept`.
 
-    Every row is judged by itself, so repeated rows stay repeated. A null text is an empty one: all its
-    measures are 0. A value exactly on a threshold passes. The new columns replace any of the same name.
+    Every row is judged by itself, so repeated rows stay repeated and an empty table stays empty. A null text
+    is an empty one: all its measures are 0. A value exactly on a threshold passes. The new columns replace any
+    of the same name.
     """
     name = unused_name(docs, "assessment")
     judged = docs.withColumn(name, computed_once(assess(F.col("text"), thresholds, stop_words)))

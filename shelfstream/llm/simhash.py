@@ -44,7 +44,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """`(doc_id, fingerprint, component_id)` per row: the least id that steps of at most `max_distance` bits reach.
 
     Equal fingerprints are merged before the join, so a crowd of copies costs as much as one document.
-    Repeated rows stay repeated. `component_id` is null only if all ids of the group are.
+    Repeated rows stay repeated. `component_id` is null only if all ids of the group are. Other columns are
+    ignored, texts of any length count whole, and an empty table gives an empty one.
     """
     printed = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

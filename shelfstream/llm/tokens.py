@@ -28,7 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """`docs` with `n_tokens`, replacing any such column: how many ids the tokenizer gives the whole `text`.
 
     No begin or end token is added; a special token's string inside a text is that one token. A null or
-    empty text has 0. Every row is counted by itself, so repeated rows stay repeated.
+    empty text has 0. Every row is counted by itself, so repeated rows stay repeated and an empty table stays empty.
     """
     count = _tokenizing(docs.sparkSession, tokenizer_file, CompiledTokenizer.count, "bigint")
     return docs.withColumn("n_tokens", count)

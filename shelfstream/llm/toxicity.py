@@ -128,7 +128,10 @@ def toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.05) -
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`docs` with the `score` and `passages` of `toxicity`, replacing such columns. Repeated rows stay repeated."""
+    """`docs` with the `score` and `passages` of `toxicity`, replacing any such columns.
+
+    Only `text` is read, however long it is. Repeated rows stay repeated, and an empty table stays empty.
+    """
     name = unused_name(docs, "toxicity")
     judged = docs.withColumn(name, toxicity(docs, model))
     return judged.withColumns({field: F.col(name)[field] for field in ("score", "passages")}).drop(name)

@@ -99,7 +99,8 @@ def judge_urls(
 
     The longest rule decides, and of equally long ones the first. Without one, a URL is blocked if even
     `bad_rate_low` is above `max_bad_rate`; a host that `reputations` lacks is allowed. A null URL has an
-    empty host and path. Repeated rows stay repeated, and the new columns replace any of the same name.
+    empty host and path. No URL is cut. Repeated rows stay repeated, an empty table stays empty, and the
+    new columns replace any of the same name.
     """
     located = pages.drop("bad_rate", "bad_rate_low").withColumns(
         {"host": host_of(F.col("url")), "path": path_of(F.col("url"))}

@@ -43,7 +43,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, fetche
 
     Of equal payloads of at least `min_revisit_bytes`, only the greatest `page_id` is stored; smaller ids become
     revisit records that refer to it. A null `html` is an empty payload, and a null URL an empty one. Repeated
-    rows give repeated records, and a row without an id is always stored. Other columns are ignored.
+    rows give repeated records, and a row without an id is always stored. No payload is cut, other columns are
+    ignored, and an empty table gives a folder without records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     # SHA-1 collisions can be made, so it does not decide alone which payloads are equal.

@@ -8,6 +8,7 @@ from shelfstream.llm import stages
 from shelfstream.llm.tables import read_corpus
 from shelfstream.scratch import scratch_folder, short_lived_scratch
 from shelfstream.session import build_session
+from shelfstream.sources.files import Location
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -20,13 +21,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the documents of a corpus folder. Each stage's result is stored, and read by the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs, consumed = read_corpus(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
         with short_lived_scratch(spark):
             result = stage(spark, docs, sf_dir)
             result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+        if consumed:
+            consumed.delete()
+        docs, consumed = spark.read.schema(result.schema).parquet(folder), Location(spark, folder)
     return docs
 
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstream.llm.columns import let
 from shelfstream.operators.skew import lookup
 from shelfstream.scratch import materialize
 
@@ -75,37 +74,28 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     Gives `(conv_id, branch, branch_score, position, message_id, role, text)`, both counted from 1.
     Branches rank by their mean score, a null score being 0, then by length, then by the least leaf id.
     A message whose parent is null or absent is a root. Messages in or below a cycle are on no path. Of rows
-    with one id the least counts, and a null id is an id like any other. Other columns are ignored.
+    with one id the least counts, and a null id is an id like any other. Other columns are ignored, no text is
+    cut, and an empty table gives an empty one.
 
     Each self-join doubles how far every message sees towards its root, so depth d takes log d joins, and
-    they carry no text. The same jumps then lead from the chosen leaves to all their ancestors.
+    they carry no text. The same jumps, longest first, then reach each ancestor of a chosen leaf exactly once.
     """
     node = F.struct("conv_id", "message_id").alias("node")
     stored = materialize(
         messages.groupBy(node).agg(F.expr("min((parent_id, role, text, score)) AS own")).select("node", "own.*")
     )
     parent = "IF(parent_id IS NULL, NULL, (node.conv_id AS conv_id, parent_id AS message_id))"
-    reaches = [stored.selectExpr("node", f"{parent} AS ancestor", "1L AS length", "ifnull(double(score), 0) AS total")]
-    n_open, n_open_before = _count_open(reaches[-1]), None
-    while n_open and n_open != n_open_before:
-        above = reaches[-1].select(F.col("node").alias("ancestor"), F.struct("ancestor", "length", "total").alias("up"))
-        doubled = _follow(reaches[-1], above).selectExpr(
-            "node", "up.ancestor", "length + ifnull(up.length, 0) AS length", "total + ifnull(up.total, 0) AS total"
-        )
-        reaches.append(materialize(doubled))
-        n_open, n_open_before = _count_open(reaches[-1]), n_open
-
-    parents = reaches[0].selectExpr("ancestor AS node").distinct()
-    leaves = reaches[-1].where("ancestor IS NULL").join(parents, "node", "anti")
+    replies = stored.selectExpr("node", f"{parent} AS ancestor", "1L AS length", "ifnull(double(score), 0) AS total")
+    rooted, jumps = _paths_to_roots(replies)
+    leaves = rooted.join(replies.selectExpr("ancestor AS node").distinct(), "node", "anti")
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "node")
     scored = leaves.withColumn("branch_score", F.expr("total / length"))
     ranked = scored.withColumn("branch", F.row_number().over(ranking))
     chosen = ranked if n_branches is None else ranked.where(F.col("branch") <= n_branches)
-    path = chosen.selectExpr("branch", "branch_score", "node", "length AS position")
-    for level, reach in enumerate(reaches[:-1]):
-        both = f"inline(array((node, position), (ancestor AS node, position - {2**level} AS position)))"
-        path = path.join(reach.select("node", "ancestor"), "node")
-        path = path.selectExpr("branch", "branch_score", both).where("position > 0")
+    path = materialize(chosen.selectExpr("branch", "branch_score", "node", "length AS position"))
+    for distance, jump in reversed(jumps.items()):
+        higher = path.withColumn("position", F.col("position") - distance).where("position > 0").join(jump, "node")
+        path = path.union(materialize(higher.selectExpr("branch", "branch_score", "ancestor AS node", "position")))
     return path.join(stored, "node").select(
         "node.conv_id", "branch", "branch_score", "position", "node.message_id", "role", "text"
     )
@@ -134,11 +124,20 @@ def format_branches(branches: DataFrame, template: ChatTemplate = ChatTemplate()
     )
 
 
-def _count_open(reach: DataFrame) -> int:
-    return reach.where("ancestor IS NOT NULL").count()
-
+def _paths_to_roots(replies: DataFrame) -> tuple[DataFrame, dict[int, DataFrame]]:
+    """The `length` and `total` score of each message's path to its root, and by distance the `ancestor` that far up.
 
-def _follow(reach: DataFrame, above: DataFrame) -> DataFrame:
-    """Join the messages that have an ancestor left to it. The others would all meet under the key null."""
-    joined = lookup(reach.where("ancestor IS NOT NULL"), above, ["ancestor"])
-    return joined.unionByName(reach.where("ancestor IS NULL"), allowMissingColumns=True)
+    A message leaves the joins once it has reached its root. If a pass brings none there, the rest lie on cycles.
+    """
+    rooted, climbing = replies.where("ancestor IS NULL"), replies.where("ancestor IS NOT NULL")
+    jumps, n_before = {}, 0
+    while (n_climbing := climbing.count()) not in (0, n_before):
+        jumps[2 ** len(jumps)], n_before = climbing.select("node", "ancestor"), n_climbing
+        above = rooted.union(climbing).selectExpr("node AS ancestor", "(ancestor, length, total) AS up")
+        doubled = materialize(
+            lookup(climbing, above, ["ancestor"]).selectExpr(
+                "node", "up.ancestor", "length + ifnull(up.length, 0) AS length", "total + ifnull(up.total, 0) AS total"
+            )
+        )
+        rooted, climbing = rooted.union(doubled.where("ancestor IS NULL")), doubled.where("ancestor IS NOT NULL")
+    return rooted, jumps

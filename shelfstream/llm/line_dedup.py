@@ -105,14 +105,14 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("place"), F.count("*").alias("n_copies"), F.first("line").alias("line"))
         .select(*_DIGEST, "place", "n_copies", F.array_distinct(hashes).alias("tokens"))
         .selectExpr("*", "size(tokens) AS size", "monotonically_increasing_id() AS id")
-        .withColumns({"low_bits": _parities("tokens", 0), "high_bits": _parities("tokens", 64)})
     )
 
 
-def _parities(tokens: str, half: int) -> Column:
-    """Half of a 128-bit map in which each token flips one bit. Two sets differ in no fewer tokens than their maps."""
-    flip = f"IF(token & 64 = {half}, bits ^ shiftleft(1L, int(token & 63)), bits)"
-    return F.expr(f"aggregate({tokens}, 0L, (bits, token) -> {flip})")
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """128 bits per `id`, of which each token flips one. Two sets differ in no fewer tokens than their bits do."""
+    flipped = "bit_xor(IF(token & 64 = {}, shiftleft(1L, int(token & 63)), 0)) AS {}"
+    tokens = sets.selectExpr("id", "explode(tokens) AS token")
+    return tokens.groupBy("id").agg(F.expr(flipped.format(0, "low_bits")), F.expr(flipped.format(64, "high_bits")))
 
 
 def _frequency_levels(sets: DataFrame) -> Column:
@@ -200,7 +200,8 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     shared = materialize(_shared_signatures(sets, least))
     reach = F.expr(f"size - size * unmatched DIV {_STEPS}")
     facts = ("place", "id", "size", "low_bits", "high_bits")
-    entries = materialize(shared.join(sets.select(*facts), "id").select("signature", *facts, reach.alias("reach")))
+    described = sets.select("id", "place", "size").join(_bitmaps(sets), "id")
+    entries = materialize(shared.join(described, "id").withColumn("reach", reach).drop("unmatched"))
     release(shared)
     others = entries.select("signature", F.struct(*facts, "reach").alias("other"))
     p, q = least.as_integer_ratio()

@@ -186,7 +186,7 @@ def _shared_signatures(sets: DataFrame, least: Fraction) -> DataFrame:
     could_be_smaller = F.col("entry") % _STEPS <= int(_STEPS * (1 - least) / (1 + least))
     same = Window.partitionBy(salted)
     counts = {"n_lines": F.count("*").over(same), "n_smaller": F.count_if(could_be_smaller).over(same)}
-    counted = _signatures(sets, levels, least).withColumns(counts)
+    counted = _signatures(sets, levels, least).repartition(salted).withColumns(counts)
     shared = counted.where(is_hot | F.expr("n_lines > 1 AND n_smaller > 0"))
     return shared.selectExpr("signature", f"entry DIV {_STEPS} AS id", f"entry % {_STEPS} AS unmatched")
 

@@ -29,6 +29,7 @@ _RARITY_BUCKETS = 2**16
 _HASH_BITS = 56
 _POSITION = 2**32 - 1
 _STEPS = 256
+_CROWD = 16
 _MAX_BROADCAST_BYTES = 2**23
 
 
@@ -188,13 +189,15 @@ def _shared_signatures(sets: DataFrame, least: Fraction) -> DataFrame:
     counts = {"n_lines": F.count("*").over(same), "n_smaller": F.count_if(could_be_smaller).over(same)}
     counted = _signatures(sets, levels, least).repartition(salted).withColumns(counts)
     shared = counted.where(is_hot | F.expr("n_lines > 1 AND n_smaller > 0"))
-    return shared.selectExpr("signature", f"entry DIV {_STEPS} AS id", f"entry % {_STEPS} AS unmatched")
+    return shared.withColumn("crowded", is_hot | (F.col("n_lines") > _CROWD)).selectExpr(
+        "signature", f"entry DIV {_STEPS} AS id", f"entry % {_STEPS} AS unmatched", "crowded"
+    )
 
 
 def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     """`(id, match, similarity)` for each set that is similar to an earlier one, at the place `match`.
 
-    One match settles a line. So each line first tries only the earliest line of each of its signatures,
+    One match settles a line. So where many lines share a signature, each first tries only the earliest,
     which settles a crowd of near copies in linear time. Only the lines left over try all earlier ones.
     """
     shared = materialize(_shared_signatures(sets, least))
@@ -203,7 +206,7 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     described = sets.select("id", "place", "size").join(_bitmaps(sets), "id")
     entries = materialize(shared.join(described, "id").withColumn("reach", reach).drop("unmatched"))
     release(shared)
-    others = entries.select("signature", F.struct(*facts, "reach").alias("other"))
+    other = F.struct(*facts, "reach")
     p, q = least.as_integer_ratio()
     length_filter = f"{q}L * least(size, other.size) >= {p}L * greatest(size, other.size)"
     positional_filter = f"{p + q}L * least(reach, other.reach) >= {p}L * (size + other.size)"
@@ -215,9 +218,11 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
         met = probes.join(partners, "signature").where(possible)
         return _verify(met.selectExpr("id", "other.id AS other_id").distinct(), sets, least)
 
-    earliest = materialize(others.groupBy("signature").agg(F.min("other").alias("other")))
-    settled = verified(entries, earliest)
-    remaining = verified(entries.join(settled, "id", "anti"), others)
+    crowds = entries.where("crowded")
+    earliest = materialize(crowds.groupBy("signature").agg(F.min(other).alias("other")))
+    settled = verified(crowds, earliest)
+    unsettled = entries.join(_ids_to_join(settled), "id", "anti")
+    remaining = verified(unsettled, entries.select("signature", other.alias("other")))
     release(entries, earliest)
     return settled.union(remaining)
 
@@ -225,9 +230,8 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
 def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """For each `id`, the earliest of its candidates `other_id` that reaches the threshold."""
     pairs = materialize(candidates)
-    involved = pairs.selectExpr("explode(array(id, other_id)) AS id").distinct()
-    strategy = "broadcast" if estimated_bytes(pairs) <= _MAX_BROADCAST_BYTES else "shuffle_hash"
-    tokens = materialize(sets.join(involved.hint(strategy), "id", "semi").select("id", "place", "tokens"))
+    involved = materialize(pairs.selectExpr("explode(array(id, other_id)) AS id").distinct())
+    tokens = materialize(sets.join(_ids_to_join(involved), "id", "semi").select("id", "place", "tokens"))
     p, q = least.as_integer_ratio()
     matches = materialize(
         lookup(pairs, tokens.toDF("other_id", "match", "other_tokens"), ["other_id"], "inner")
@@ -239,5 +243,10 @@ def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFram
         .agg(F.expr("min((match, similarity)) AS best"))
         .select("id", "best.*")
     )
-    release(pairs, tokens)
+    release(pairs, involved, tokens)
     return matches
+
+
+def _ids_to_join(stored: DataFrame) -> DataFrame:
+    """The ids of a stored table, to be broadcast if it is small. The wide other side is never sorted."""
+    return stored.select("id").hint("broadcast" if estimated_bytes(stored) <= _MAX_BROADCAST_BYTES else "shuffle_hash")

@@ -100,7 +100,14 @@ def _without(lines: Column, numbers: Column) -> Column:
 
 def _distinct_sets(lines: DataFrame) -> DataFrame:
     """One row for all exact copies of a line: an `id`, their first `place` and the hashes of their words."""
-    hashes = F.transform(words_of(F.col("line")), lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+
+    def hashed(word: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+
+    # Most lines hold no white space but spaces, and splitting at one fixed character takes half the time.
+    line = F.col("line")
+    words = F.when(line.rlike(r"[\t-\r]"), words_of(line)).otherwise(F.split(line, " "))
+    hashes = F.array_remove(F.transform(words, hashed), hashed(F.lit("")))
     return (
         lines.groupBy(*_DIGEST)
         .agg(F.min("place").alias("place"), F.count("*").alias("n_copies"), F.first("line").alias("line"))

@@ -37,11 +37,12 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, report: str = "removed_
     """`docs` with the lines of `repeated_lines` taken out of `text` and listed, in order, in the column `report`.
 
     Other lines and columns stay as they are, save one named like `report`. A null text stays null,
-    and a text that loses all its lines becomes empty.
+    and a text that loses all its lines becomes empty. Lines of any length are compared whole. Repeated rows
+    get the same result, and an empty table stays empty.
     """
     key, found = unused_name(docs, "doc"), unused_name(docs, "repeats")
     details = F.struct("line_no", "match_doc_id", "match_line_no", "similarity")
-    repeats = repeated_lines(docs, threshold).groupBy("doc").agg(F.sort_array(F.collect_list(details)))
+    repeats = repeated_lines(docs, threshold).groupBy("doc").agg(F.sort_array(F.collect_set(details)))
     joined = docs.withColumn(key, _document()).join(repeats.toDF(key, found).hint("shuffle_hash"), key, "left")
     shortened = let(F.split("text", "\n"), lambda lines: F.concat_ws("\n", _without(lines, F.col(found).line_no)))
     text = F.when(F.isnull(found), F.col("text")).otherwise(shortened)
@@ -55,7 +56,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines end at `\\n`, count from 0 and are ordered by `doc_id`, null first. Words are compared with their
     case and punctuation. A similarity equal to `threshold` is a match, and so is one with a line that is
     itself repeated. Lines without words never match. `doc` is the `doc_id` with a hash of the text:
-    rows equal in both are one document, and different texts under one id are ordered by that hash.
+    rows equal in both are one document, listed once for each, and different texts under one id are ordered
+    by that hash.
     """
     least = Fraction(str(threshold))
     if not 0.5 < least <= 1:
@@ -82,7 +84,6 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 "IF(place = first, match, first).line_no AS match_line_no",
                 "IF(place = first, similarity, 1D) AS similarity",
             )
-            .distinct()
         )
     release(verdicts)
     return repeats
@@ -161,8 +162,8 @@ def _signatures(sets: DataFrame, levels: Column, least: Fraction) -> DataFrame:
         .selectExpr("*", "shiftleft(1, length(bin(size)) - 1) AS floor_size")
         .selectExpr("id", "size", "rarest", f"inline(array({own_band}, {next_band}))")
         .where("overlap <= size")
-        .selectExpr("*", f"int(greatest(1, {q - p}L * band DIV {q})) AS lanes")
-        .selectExpr("*", "IF(size = 1, rarest || rarest, slice(rarest, 1, int(size - overlap) + lanes + 1)) AS prefix")
+        .selectExpr("*", f"greatest(1, {q - p}L * band DIV {q}) AS lanes")
+        .selectExpr("*", "IF(size = 1, rarest || rarest, slice(rarest, 1, int(size - overlap + lanes + 1))) AS prefix")
         .withColumn("by_lane", F.sort_array(F.transform("prefix", in_lane)))
         .withColumn("lane_starts", computed_once(F.expr(f"filter(sequence(0, size(prefix)), {lane_changes})")))
         .selectExpr("*", "posexplode_outer(lane_starts) AS (lane, lane_start)")
@@ -208,32 +209,38 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     which settles a crowd of near copies in linear time. Only the lines left over try all earlier ones.
     """
     shared = materialize(_shared_signatures(sets, least))
-    reach = F.expr(f"size - size * unmatched DIV {_STEPS}")
-    facts = ("place", "id", "size", "low_bits", "high_bits")
-    described = sets.select("id", "place", "size").join(_bitmaps(sets), "id")
-    entries = materialize(shared.join(described, "id").withColumn("reach", reach).drop("unmatched"))
+    # Entries hold plain numbers only. So they order lines roughly, and verification has the last word.
+    described = sets.selectExpr("id", f"ifnull(place.doc.doc_id, {-(2**63)}L) AS doc_id", "place.line_no", "size")
+    entries = materialize(
+        shared.join(described.join(_bitmaps(sets), "id"), "id")
+        .withColumn("reach", F.expr(f"size - size * unmatched DIV {_STEPS}"))
+        .drop("unmatched")
+    )
     release(shared)
-    other = F.struct(*facts, "reach")
-    p, q = least.as_integer_ratio()
-    length_filter = f"{q}L * least(size, other.size) >= {p}L * greatest(size, other.size)"
-    positional_filter = f"{p + q}L * least(reach, other.reach) >= {p}L * (size + other.size)"
-    differing = "bit_count(low_bits ^ other.low_bits) + bit_count(high_bits ^ other.high_bits)"
-    bitmap_filter = f"{p + q}L * ({differing}) <= {q - p}L * (size + other.size)"
-
-    def verified(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        possible = " AND ".join([bitmap_filter, length_filter, positional_filter, "other.place < place"])
-        met = probes.join(partners, "signature").where(possible)
-        return _verify(met.selectExpr("id", "other.id AS other_id").distinct(), sets, least)
-
     crowds = entries.where("crowded")
-    earliest = materialize(crowds.groupBy("signature").agg(F.min(other).alias("other")))
-    settled = verified(crowds, earliest)
+    first = F.min(F.struct("doc_id", "line_no", "id", "size", "reach", "low_bits", "high_bits"))
+    earliest = materialize(crowds.groupBy("signature").agg(first.alias("first")).select("signature", "first.*"))
+    settled = _verify(_candidates(crowds, earliest, least), sets, least)
     unsettled = entries.join(_ids_to_join(settled), "id", "anti")
-    remaining = verified(unsettled, entries.select("signature", other.alias("other")))
+    remaining = _verify(_candidates(unsettled, entries, least), sets, least)
     release(entries, earliest)
     return settled.union(remaining)
 
 
+def _candidates(probes: DataFrame, partners: DataFrame, least: Fraction) -> DataFrame:
+    """The distinct `(id, other_id)` of entries that share a signature and pass all filters."""
+    p, q = least.as_integer_ratio()
+    differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+    filters = {
+        "order": "b.doc_id <= a.doc_id AND b.id <> a.id",
+        "bitmap": f"{p + q}L * ({differing}) <= {q - p}L * (a.size + b.size)",
+        "length": f"{q}L * least(a.size, b.size) >= {p}L * greatest(a.size, b.size)",
+        "position": f"{p + q}L * least(a.reach, b.reach) >= {p}L * (a.size + b.size)",
+    }
+    met = probes.alias("a").join(partners.alias("b"), "signature").where(" AND ".join(filters.values()))
+    return met.selectExpr("a.id", "b.id AS other_id").distinct()
+
+
 def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """For each `id`, the earliest of its candidates `other_id` that reaches the threshold."""
     pairs = materialize(candidates)
@@ -243,6 +250,7 @@ def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFram
     matches = materialize(
         lookup(pairs, tokens.toDF("other_id", "match", "other_tokens"), ["other_id"], "inner")
         .join(tokens, "id")
+        .where("match < place")
         .withColumn("overlap", computed_once(F.size(F.array_intersect("tokens", "other_tokens"))))
         .withColumn("similarity", F.expr("overlap / (size(tokens) + size(other_tokens) - overlap)"))
         .where(f"{p + q}L * overlap >= {p}L * (size(tokens) + size(other_tokens))")

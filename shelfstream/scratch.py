@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -40,14 +40,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table, cutting their lineage.
+def materialize(rows: DataFrame, compression: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table, cutting their lineage. `options` go to the Parquet writer.
 
     A Parquet table, unlike an RDD checkpoint, lets later steps prune columns and see its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder, compression=compression)
+    rows.write.options(**(options or {})).parquet(folder, compression=compression)
     table = spark.read.schema(rows.schema).parquet(folder)
     _materialized[table] = folder
     return table

@@ -11,6 +11,8 @@ spares most near misses their verification. No filter can lose a match.
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +33,13 @@ _POSITION = 2**32 - 1
 _STEPS = 256
 _CROWD = 16
 _MAX_BROADCAST_BYTES = 2**23
+# Hashes overflow a dictionary and are never looked up by range, so the writer need not try either.
+_HASH_COLUMNS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, report: str = "removed_lines") -> DataFrame:
@@ -70,7 +79,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
     )
     with short_lived_shuffles(docs.sparkSession):
-        sets = materialize(_distinct_sets(lines), "zstd")
+        sets = materialize(_distinct_sets(lines), "zstd", _HASH_COLUMNS)
         matches = _earlier_matches(sets, least)
         firsts = sets.join(matches, "id", "left").where("n_copies > 1 OR match IS NOT NULL")
         verdicts = materialize(firsts.selectExpr(*_DIGEST, "place AS first", "match", "similarity"))
@@ -107,7 +116,8 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
 
     # Most lines hold no white space but spaces, and splitting at one fixed character takes half the time.
     line = F.col("line")
-    words = F.when(line.rlike(r"[\t-\r]"), words_of(line)).otherwise(F.split(line, " "))
+    has_other_space = reduce(or_, map(line.contains, "\t\v\f\r"))
+    words = F.when(has_other_space, words_of(line)).otherwise(F.split(line, " "))
     hashes = F.array_remove(F.transform(words, hashed), hashed(F.lit("")))
     return (
         lines.groupBy(*_DIGEST)

@@ -17,8 +17,8 @@ def words_of(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    """Whether `words_of` would find anything."""
-    return text.rlike(r"\S")
+    """Whether `words_of` would find anything. The first character mostly tells, which spares decoding the text."""
+    return (text >= "!") | text.rlike(r"\S")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -65,8 +65,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines end at `\\n`, count from 0 and are ordered by `doc_id`, null first. Words are compared with their
     case and punctuation. A similarity equal to `threshold` is a match, and so is one with a line that is
     itself repeated. Lines without words never match. `doc` is the `doc_id` with a hash of the text:
-    rows equal in both are one document, listed once for each, and different texts under one id are ordered
-    by that hash.
+    rows equal in both are one document, whose exact repeats are listed once for each row, and different texts
+    under one id are ordered by that hash.
     """
     least = Fraction(str(threshold))
     if not 0.5 < least <= 1:
@@ -80,21 +80,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     with short_lived_shuffles(docs.sparkSession):
         sets = materialize(_distinct_sets(lines), "zstd", _HASH_COLUMNS)
-        matches = _earlier_matches(sets, least)
-        firsts = sets.join(matches, "id", "left").where("n_copies > 1 OR match IS NOT NULL")
-        verdicts = materialize(firsts.selectExpr(*_DIGEST, "place AS first", "match", "similarity"))
-        release(sets)
+        matches = _earlier_matches(sets, least).unionByName(_later_copies(lines, sets))
         repeats = materialize(
-            lines.join(verdicts, _DIGEST)
-            .where("place <> first OR match IS NOT NULL")
-            .selectExpr(
-                "place.*",
-                "IF(place = first, match, first).doc.doc_id AS match_doc_id",
-                "IF(place = first, match, first).line_no AS match_line_no",
-                "IF(place = first, similarity, 1D) AS similarity",
+            matches.selectExpr(
+                "place.*", "match.doc.doc_id AS match_doc_id", "match.line_no AS match_line_no", "similarity"
             )
         )
-    release(verdicts)
+    release(sets)
     return repeats
 
 
@@ -127,6 +119,13 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
     )
 
 
+def _later_copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """`(place, match, similarity)` for each exact copy of the line at the earlier place `match`."""
+    firsts = sets.where("n_copies > 1").selectExpr(*_DIGEST, "place AS match")
+    copies = lines.join(firsts.hint("shuffle_hash"), _DIGEST).where("place <> match")
+    return copies.selectExpr("place", "match", "1D AS similarity")
+
+
 def _bitmaps(sets: DataFrame) -> DataFrame:
     """128 bits per `id`, of which each token flips one. Two sets differ in no fewer tokens than their bits do."""
     flipped = "bit_xor(IF(token & 64 = {}, shiftleft(1L, int(token & 63)), 0)) AS {}"
@@ -213,7 +212,7 @@ def _shared_signatures(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
-    """`(id, match, similarity)` for each set that is similar to an earlier one, at the place `match`.
+    """`(place, match, similarity)` for each set that is similar to an earlier one, at the place `match`.
 
     One match settles a line. So where many lines share a signature, each first tries only the earliest,
     which settles a crowd of near copies in linear time. Only the lines left over try all earlier ones.
@@ -234,7 +233,7 @@ def _earlier_matches(sets: DataFrame, least: Fraction) -> DataFrame:
     unsettled = entries.join(_ids_to_join(settled), "id", "anti")
     remaining = _verify(_candidates(unsettled, entries, least), sets, least)
     release(entries, earliest)
-    return settled.union(remaining)
+    return settled.union(remaining).drop("id")
 
 
 def _candidates(probes: DataFrame, partners: DataFrame, least: Fraction) -> DataFrame:
@@ -252,7 +251,7 @@ def _candidates(probes: DataFrame, partners: DataFrame, least: Fraction) -> Data
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """For each `id`, the earliest of its candidates `other_id` that reaches the threshold."""
+    """For each `id`, its `place` and the earliest of its candidates `other_id` that reaches the threshold."""
     pairs = materialize(candidates)
     involved = materialize(pairs.selectExpr("explode(array(id, other_id)) AS id").distinct())
     tokens = materialize(sets.join(_ids_to_join(involved), "id", "semi").select("id", "place", "tokens"))
@@ -265,7 +264,7 @@ def _verify(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFram
         .withColumn("similarity", F.expr("overlap / (size(tokens) + size(other_tokens) - overlap)"))
         .where(f"{p + q}L * overlap >= {p}L * (size(tokens) + size(other_tokens))")
         .groupBy("id")
-        .agg(F.expr("min((match, similarity)) AS best"))
+        .agg(F.expr("min((place, match, similarity)) AS best"))
         .select("id", "best.*")
     )
     release(pairs, involved, tokens)

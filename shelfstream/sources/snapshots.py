@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.json_values import json_integer, with_many_members
 from shelfstream.scratch import cached, materialize
+from shelfstream.session import by_default
 from shelfstream.sources.files import file_name, listed_files, replacing
 from shelfstream.sources.reports import write_table
 
 COUNTERS = ("stock_initial", "stock_actuel")
 
+# Spark counts every file as at least 4 MiB, which would start a task for each 32 small saves.
+_OPEN_COST = "64k"
+
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stock in the JSON files below `folder`, with the `file_name` that each entry comes from."""
@@ -25,7 +29,8 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def load_snapshot(spark: SparkSession, folder: str, unreadable: str) -> DataFrame:
     """`read_snapshot`, which also stores the names of the files that cannot be read in `unreadable`."""
     files = _scan(spark, folder)
-    parsed = materialize(_parse_scan(files, folder).hint("rebalance"))
+    with by_default(spark, "spark.sql.files.openCostInBytes", _OPEN_COST):
+        parsed = materialize(_parse_scan(files, folder).hint("rebalance"))
     # From the listing, since a scan passes over the files of length zero that an interrupted save leaves.
     names = listed_files(files).select(file_name(spark, folder, "uri").alias("file_name"))
     readable = parsed.where("is_readable").select("file_name").distinct()

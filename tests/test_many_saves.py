@@ -7,7 +7,8 @@ import pytest
 
 from shelfstream.sources import archives, snapshots
 from shelfstream.sources.tables import TABLE_SCHEMAS
-from tests.support import table, tuples
+from shelfstream.streaming.live_stock import start_from_snapshot
+from tests.support import store, table, tuples, write_files
 
 SAVES = [(f"{number:04}.json", json.dumps({str(number % 3): {"stock_actuel": number}})) for number in range(3000)]
 
@@ -31,3 +32,19 @@ def test_odd_saves_are_restored_alike_on_any_file_system(spark, tmp_path, arrow_
     stock = snapshots.load_snapshot(spark, f"{tmp_path}/files", f"{tmp_path}/unreadable")
     assert tuples(stock, "isbn", "file_name") == [(f"é{number}", name or "") for number, name in enumerate(names)]
     assert tuples(spark.read.parquet(f"{tmp_path}/unreadable")) == [("empty",), ("null",), ("twice",)]
+
+
+def test_the_live_stock_reads_many_saves_in_few_tasks(spark, tmp_path):
+    message = (1, "0", json.dumps({"isbn": "0", "action": "pret"}))
+    topic = store(spark, TABLE_SCHEMAS["topic_messages"], [message], tmp_path / "topic")
+    saves, n_tasks, parse = write_files(tmp_path / "saves", dict(SAVES)), [], snapshots._parse_scan
+
+    def count_and_parse(files, folder):
+        n_tasks.append(files.rdd.getNumPartitions())
+        return parse(files, folder)
+
+    with patch.object(snapshots, "_parse_scan", count_and_parse):
+        stock = start_from_snapshot(spark, topic, saves, f"{tmp_path}/live").wait()
+    assert tuples(stock, "isbn", "stock_actuel") == [("0", 2996), ("1", 2998), ("2", 2999)]
+    assert sum(n_tasks) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None

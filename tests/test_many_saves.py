@@ -1,12 +1,15 @@
 """A snapshot of many small saves costs one file each, and its jobs give the same rows."""
 
 import json
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
+from shelfstream.queries.desk import book_view_publish
+from shelfstream.queries.warehouse import Warehouse
 from shelfstream.sources import archives, snapshots
-from shelfstream.sources.tables import TABLE_SCHEMAS
+from shelfstream.sources.tables import TABLE_SCHEMAS, table_path
 from shelfstream.streaming.live_stock import start_from_snapshot
 from tests.support import store, table, tuples, write_files
 
@@ -48,3 +51,18 @@ def test_the_live_stock_reads_many_saves_in_few_tasks(spark, tmp_path):
     assert tuples(stock, "isbn", "stock_actuel") == [("0", 2996), ("1", 2998), ("2", 2999)]
     assert sum(n_tasks) <= spark.sparkContext.defaultParallelism + 1
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_publishing_from_archived_saves_makes_few_folders_and_sets_faults_aside(spark, tmp_path):
+    # A save that was cut short and a spoilt count, made up for the test.
+    saves = [*SAVES[:200], ("cut.json", '{"1": {')]
+    store(spark, TABLE_SCHEMAS["stock_files"], saves, table_path(str(tmp_path), "stock_files"))
+    holdings = table(spark, "row_seq bigint, isbn string, nb_exemplaires string", [(1, "1", "4"), (2, "2", "x")])
+    catalogue = table(spark, TABLE_SCHEMAS["catalogue"], []).unionByName(holdings, allowMissingColumns=True)
+    catalogue.write.parquet(table_path(str(tmp_path), "catalogue"))
+    with patch.object(Warehouse, "scratch", lambda _, label="output": f"{tmp_path}/{label}"):
+        books = book_view_publish(spark, str(tmp_path))
+    assert tuples(books, "isbn", "stock_initial", "stock_actuel") == [("1", 4, 199)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/output/unreadable_files")) == [("cut.json",)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/output/rejected"), "row_seq") == [(2,)]
+    assert sum(path.is_dir() for path in Path(tmp_path, "stock_files").rglob("*")) <= 40

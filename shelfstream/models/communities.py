@@ -4,18 +4,41 @@ Modularity compares the loans inside communities with what chance would put ther
 that everyone borrows binds nobody together. Every reader starts alone. In each sweep the books join
 the community that suits them best, small communities merge into larger ones, and then the readers
 choose (after Liu and Murata, 2010). The number of communities is whatever remains.
+
+Each reader and book is a row that carries its own links, so a side chooses with one shuffle and no join of the loans.
 """
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.loans import READER_AND_BOOK, reader_loans
 from shelfstream.operators.skew import find_hot_keys, lookup
 from shelfstream.scratch import materialize, release
 
+# The functions that run in tasks travel with them, so workers need not import this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Sums of floats differ by less than this from one order to another.
 _ROUNDING = 1e-12
 
+_LINKS_PER_TASK = 100_000
+_MOST_LINKS_PER_TASK = 600_000
+
+_LABELLING = (
+    "node bigint, n_loans bigint, community bigint, neighbours array<bigint>, loans array<bigint>, "
+    "partners array<bigint>, partner_loans array<bigint>"
+)
+_OFFERS = "task int, " + ", ".join(f"{name} array<bigint>" for name in ("node", "loans", "other", "target", "volume"))
+
 
 def find_communities(movements: DataFrame) -> DataFrame:
     """One row per reader and book. A `community` is named by the ISBN of its most borrowed book.
@@ -23,20 +46,21 @@ def find_communities(movements: DataFrame) -> DataFrame:
     The search goes on until a sweep no longer raises modularity, and gives the best labelling that it saw.
     """
     graph = _LoanGraph(movements)
-    modularity, best, readers = -1.0, (), graph.readers_alone()
+    modularity, best, readers = -1.0, (), graph.readers_alone
     while True:
-        books = graph.choose("isbn", readers)
-        flows = graph.flows(readers, books)
+        books = graph.choose("isbn", readers, graph.unmerged(readers))
+        flows = graph.flows(books)
         previous, modularity = modularity, graph.modularity(flows)
         if modularity <= previous + _ROUNDING:
-            release(readers, books, flows)
+            release(flows)
+            graph.forget(readers, books)
             break
-        merged = graph.merge(books, flows)
-        release(flows, *best)
-        best, readers = (readers, books), graph.choose("login", merged)
-        release(merged)
+        merged = graph.merge(flows)
+        release(flows)
+        graph.forget(*best)
+        best, readers = (readers, books), graph.choose("login", books, merged)
 
-    readers, books = best
+    readers, books = map(graph.named, READER_AND_BOOK, best)
     members = readers.selectExpr("'reader' AS kind", "login AS member", "n_loans", "community").union(
         books.selectExpr("'book'", "isbn", "n_loans", "community")
     )
@@ -50,43 +74,77 @@ def find_communities(movements: DataFrame) -> DataFrame:
 
 
 class _LoanGraph:
-    """Loans per reader and book. A labelling of either side is `(login or isbn, n_loans, community)`."""
+    """Loans per reader and book, both numbered as nodes.
+
+    A labelling of either side gives each `node` its `community`, its `neighbours` and its `loans` with each of
+    them. A hot node has a negative number, and its links are spread over several rows. A table of targets
+    `(community, target, volume)` says which community each one becomes, and how many loans that side has there.
+    """
 
     def __init__(self, movements: DataFrame):
         counts = materialize(reader_loans(movements).groupBy(*READER_AND_BOOK).agg(F.expr("count(*) AS loans")))
+        n_links, n_loans = counts.selectExpr("count(*)", "sum(loans)").first()
+        self._n_loans = n_loans or 1
+        self._total = f"{self._n_loans}D"
         self._hot = {side: find_hot_keys(counts, [side]) for side in READER_AND_BOOK}
-        edges = counts
-        for side in READER_AND_BOOK:
-            degrees = counts.groupBy(side).agg(F.expr(f"sum(loans) AS {side}_loans"))
-            edges = lookup(edges, degrees, [side], "inner", self._hot[side])
-        self._edges = materialize(edges)
-        self._total = f"{counts.selectExpr('sum(loans)').first()[0] or 1}D"
+        n_cores = movements.sparkSession.sparkContext.defaultParallelism
+        self._n_tasks = max(min(n_cores, n_links // _LINKS_PER_TASK + 2), n_links // _MOST_LINKS_PER_TASK + 1)
+
+        self._nodes, links = {}, counts
+        for side, hot in reversed(self._hot.items()):
+            sign = F.when(hot.include([side]), -1).otherwise(1) if hot else 1
+            degrees = counts.groupBy(side).agg(F.expr("sum(loans) AS n_loans"))
+            nodes = materialize(degrees.withColumn("node", (F.monotonically_increasing_id() + 1) * sign))
+            links = lookup(links, nodes.selectExpr(side, f"node AS {side}_node"), [side], "inner", hot)
+            self._nodes[side] = nodes
+        task = f"int(pmod(IF(login_node < 0, isbn_node, login_node), {self._n_tasks})) AS task"
+        offers = links.selectExpr(task, "login_node", "loans", "isbn_node", "xxhash64(login) AS own", "0L AS volume")
+        self.readers_alone = self._label(offers)
+        self._stored = {self.readers_alone: self.readers_alone}
         release(counts)
 
-    def readers_alone(self) -> DataFrame:
-        readers = self._edges.selectExpr("login", "login_loans AS n_loans", "xxhash64(login) AS community")
-        return materialize(readers.distinct())
-
-    def choose(self, side: str, others: DataFrame) -> DataFrame:
-        """Label each node of `side` with the community of `others` to which it has most loans above chance."""
-        other_side = others.columns[0]
-        volumes = others.groupBy("community").agg(F.expr("sum(n_loans) AS volume"))
-        labels = lookup(others.drop("n_loans"), volumes, ["community"], "inner")
-        return materialize(
-            lookup(self._edges, labels, [other_side], "inner", self._hot[other_side])
-            .groupBy(side, F.expr(f"{side}_loans AS n_loans"), "community", "volume")
+    def unmerged(self, labels: DataFrame) -> DataFrame:
+        """The targets if every community stays as it is."""
+        volumes = labels.groupBy("community").agg(F.expr("sum(n_loans) AS volume"))
+        return materialize(volumes.selectExpr("community", "community AS target", "volume"))
+
+    def choose(self, side: str, others: DataFrame, targets: DataFrame) -> DataFrame:
+        """Label each node of `side` with the target to which it has most loans above chance. Releases `targets`."""
+        links = lookup(others.select("node", "community", "neighbours", "loans"), targets, ["community"], "inner")
+        labels = stored = self._label(links.mapInArrow(partial(_make_offers, n_tasks=self._n_tasks), _OFFERS))
+        if self._hot[side]:
+            labels = stored.withColumn("community", self._settle_hot_nodes(side, stored, targets))
+        self._stored[labels] = stored
+        release(targets)
+        return labels
+
+    def _label(self, offers: DataFrame) -> DataFrame:
+        """The labelling from the columns of `_OFFERS`, in that order, as lists or as single values."""
+        by_task = offers.repartitionById(self._n_tasks, "task")
+        return materialize(by_task.mapInArrow(partial(_take_best_offers, total=self._n_loans), _LABELLING))
+
+    def _settle_hot_nodes(self, side: str, labels: DataFrame, targets: DataFrame) -> Column:
+        """Each row's community, where a hot node chooses by all its rows together. Fewer than `n_parts` are hot."""
+        chosen = (
+            labels.where("node < 0")
+            .selectExpr("node", "inline(arrays_zip(partners, partner_loans)) AS (target, loans)")
+            .groupBy("node", "target")
             .agg(F.expr("sum(loans) AS loans"))
-            .groupBy(side, "n_loans")
-            .agg(F.expr(f"max((loans - n_loans / {self._total} * volume, community)).community AS community"))
+            .join(targets.where("community = target"), "target")
+            .join(F.broadcast(self._nodes[side].where("node < 0")), "node")
+            .groupBy("node")
+            .agg(F.expr(f"max((loans - n_loans / {self._total} * volume, target)).target"))
         )
+        by_node = ", ".join(f"{node}L, {community}L" for node, community in chosen.collect())
+        return F.expr(f"IF(node < 0, map({by_node})[node], community)")
 
-    def flows(self, readers: DataFrame, books: DataFrame) -> DataFrame:
+    def flows(self, books: DataFrame) -> DataFrame:
         """For communities `a` and `b`, the loans by a's readers of b's books (`took`) and the reverse (`gave`)."""
-        edges = self._edges
-        for labels, side, name in ((readers, "login", "a"), (books, "isbn", "b")):
-            edges = lookup(edges, labels.selectExpr(side, f"community AS {name}"), [side], "inner", self._hot[side])
         return materialize(
-            edges.selectExpr("stack(2, a, b, loans, 0L, b, a, 0L, loans) AS (a, b, took, gave)")
+            books.selectExpr("inline(arrays_zip(partners, partner_loans)) AS (a, loans)", "community AS b")
+            .groupBy("a", "b")
+            .agg(F.expr("sum(loans) AS loans"))
+            .selectExpr("stack(2, a, b, loans, 0L, b, a, 0L, loans) AS (a, b, took, gave)")
             .groupBy("a", "b")
             .agg(F.expr("sum(took) AS took"), F.expr("sum(gave) AS gave"))
         )
@@ -96,8 +154,8 @@ class _LoanGraph:
         shares = flows.groupBy("a").agg(F.expr(above_chance))
         return shares.selectExpr(f"sum(above_chance) / {self._total}").first()[0] or 0.0
 
-    def merge(self, books: DataFrame, flows: DataFrame) -> DataFrame:
-        """Move each community's books to its best partner, if that is larger and itself stays put."""
+    def merge(self, flows: DataFrame) -> DataFrame:
+        """The targets that move each community's books to its best partner, if that is larger and stays put."""
         volumes = flows.groupBy("a").agg(F.expr("(sum(took) AS took, sum(gave) AS gave) AS volume"))
         hubs = find_hot_keys(flows, ["a"])
         partners = lookup(flows.where("a <> b"), volumes.toDF("a", "of_a"), ["a"], "inner", hubs)
@@ -115,7 +173,66 @@ class _LoanGraph:
             .selectExpr("a AS community", "best.b AS target")
         )
         moves = wishes.join(wishes.selectExpr("community AS target"), "target", "anti")
-        moved = lookup(books, moves, ["community"])
-        merged = materialize(moved.selectExpr("isbn", "n_loans", "ifnull(target, community) AS community"))
+        moved = volumes.selectExpr("a AS community", "volume.gave").join(moves, "community", "left")
+        moved = moved.withColumn("target", F.expr("ifnull(target, community)"))
+        merged = materialize(moved.selectExpr("community", "target", "sum(gave) OVER (PARTITION BY target) AS volume"))
         release(wishes)
         return merged
+
+    def named(self, side: str, labels: DataFrame) -> DataFrame:
+        """A labelling as `(login or isbn, n_loans, community)`."""
+        return materialize(self._nodes[side].join(labels.select("node", "community").distinct(), "node").drop("node"))
+
+    def forget(self, *labellings: DataFrame) -> None:
+        release(*map(self._stored.pop, labellings))
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)), values)
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
+def _make_offers(batches: Iterator[pa.RecordBatch], n_tasks: int) -> Iterator[pa.RecordBatch]:
+    """Offer each node's target to its neighbours, as one row of lists for every task that they choose in."""
+    for batch in batches:
+        nodes, loans = (batch[name].flatten().to_numpy() for name in ("neighbours", "loans"))
+        senders = pc.list_parent_indices(batch["neighbours"]).to_numpy()
+        tasks = (np.where(nodes < 0, batch["node"].to_numpy()[senders], nodes) % n_tasks).astype(np.int32)
+        order = np.argsort(tasks, kind="stable")
+        starts, senders = _run_starts(tasks[order]), senders[order]
+        of_senders = (batch[name].to_numpy()[senders] for name in ("node", "target", "volume"))
+        lists = (_lists(values, starts) for values in (nodes[order], loans[order], *of_senders))
+        yield pa.record_batch([tasks[order[starts]], *lists], ["task", "node", "loans", "other", "target", "volume"])
+
+
+def _take_best_offers(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.RecordBatch]:
+    """Sum each node's loans by target, and label it with the one most above chance; of equals, the highest."""
+    if not (received := list(batches)):
+        return
+    node, loans, other, target, volume = (
+        (pc.list_flatten(column) if pa.types.is_list(column.type) else column).to_numpy()
+        for column in pa.Table.from_batches(received).columns[1:]
+    )
+    (node_no, nodes), (target_no, targets) = pd.factorize(node), pd.factorize(target, sort=True)
+    order = np.argsort(pair := node_no * len(targets) + target_no)
+    pair_starts, loans = _run_starts(pair[order]), loans[order]
+
+    pairs, pair_loans = order[pair_starts], np.add.reduceat(loans, pair_starts)
+    starts = _run_starts(owner := node_no[pairs])
+    n_loans = np.add.reduceat(pair_loans, starts)
+    gain = pair_loans - n_loans[owner] / total * volume[pairs]
+    is_best = gain == np.maximum.reduceat(gain, starts)[owner]
+    yield pa.record_batch(
+        {
+            "node": nodes,
+            "n_loans": n_loans,
+            "community": targets[np.maximum.reduceat(np.where(is_best, target_no[pairs], -1), starts)],
+            "neighbours": _lists(other[order], pair_starts[starts]),
+            "loans": _lists(loans, pair_starts[starts]),
+            "partners": _lists(target[pairs], starts),
+            "partner_loans": _lists(pair_loans, starts),
+        }
+    )

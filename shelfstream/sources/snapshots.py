@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfstream.functions.json_values import json_integer, with_many_members
 from shelfstream.scratch import cached, materialize
 from shelfstream.session import by_default
-from shelfstream.sources.files import file_name, listed_files, replacing
+from shelfstream.sources.files import Location, file_name, listed_files, replacing
 from shelfstream.sources.reports import write_table
 
 COUNTERS = ("stock_initial", "stock_actuel")
@@ -23,24 +23,27 @@ _OPEN_COST = "64k"
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stock in the JSON files below `folder`, with the `file_name` that each entry comes from."""
-    return snapshot_stock(_parse_scan(_scan(spark, folder), folder))
+    return snapshot_stock(_parse_scan(*_scan(spark, folder)))
 
 
 def load_snapshot(spark: SparkSession, folder: str, unreadable: str) -> DataFrame:
     """`read_snapshot`, which also stores the names of the files that cannot be read in `unreadable`."""
-    files = _scan(spark, folder)
+    files, root = _scan(spark, folder)
     with by_default(spark, "spark.sql.files.openCostInBytes", _OPEN_COST):
-        parsed = materialize(_parse_scan(files, folder).hint("rebalance"))
+        parsed = materialize(_parse_scan(files, root).hint("rebalance"))
     # From the listing, since a scan passes over the files of length zero that an interrupted save leaves.
-    names = listed_files(files).select(file_name(spark, folder, "uri").alias("file_name"))
+    names = listed_files(files).select(file_name(spark, root, "uri").alias("file_name"))
     readable = parsed.where("is_readable").select("file_name").distinct()
     write_table(names.join(readable, "file_name", "anti"), unreadable)
     return snapshot_stock(parsed)
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
+def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The whole files below `folder`, and the folder as their paths spell it."""
+    # A listing through a mount table also asks for the permissions of every file, which can start a process each.
+    root = Location(spark, folder).resolved_uri()
     # Several times faster per file than the text reader's `wholetext` mode.
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return spark.read.load(root, "binaryFile", recursiveFileLookup=True), root
 
 
 def _parse_scan(files: DataFrame, folder: str) -> DataFrame:

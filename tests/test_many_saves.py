@@ -9,6 +9,7 @@ import pytest
 from shelfstream.queries.desk import book_view_publish
 from shelfstream.queries.warehouse import Warehouse
 from shelfstream.sources import archives, snapshots
+from shelfstream.sources.files import file_name, listed_files
 from shelfstream.sources.tables import TABLE_SCHEMAS, table_path
 from shelfstream.streaming.live_stock import start_from_snapshot
 from tests.support import store, table, tuples, write_files
@@ -66,3 +67,30 @@ def test_publishing_from_archived_saves_makes_few_folders_and_sets_faults_aside(
     assert tuples(spark.read.parquet(f"{tmp_path}/output/unreadable_files")) == [("cut.json",)]
     assert tuples(spark.read.parquet(f"{tmp_path}/output/rejected"), "row_seq") == [(2,)]
     assert sum(path.is_dir() for path in Path(tmp_path, "stock_files").rglob("*")) <= 40
+
+
+def test_publishing_through_a_mount_table_makes_no_folder_or_checksum_per_save(spark, tmp_path):
+    store(spark, TABLE_SCHEMAS["stock_files"], SAVES[:200], table_path(str(tmp_path), "stock_files"))
+    holding = (1, "1", None, None, None, None, "4", None)
+    store(spark, TABLE_SCHEMAS["catalogue"], [holding], table_path(str(tmp_path), "catalogue"))
+    mounted, link = tmp_path / "mounted", "fs.viewfs.mounttable.saves.link./shared"
+    mounted.mkdir()
+    spark._jsc.hadoopConfiguration().set(link, mounted.as_uri())
+    try:
+        with patch.object(Warehouse, "scratch", lambda _, label="output": f"viewfs://saves/shared/{label}"):
+            books = book_view_publish(spark, str(tmp_path))
+        assert tuples(books, "isbn", "stock_initial", "stock_actuel") == [("1", 4, 199)]
+    finally:
+        spark._jsc.hadoopConfiguration().unset(link)
+    made = list((mounted / "stock_files").rglob("*"))
+    assert sum(path.is_dir() for path in made) <= 40
+    assert sorted(path.read_text() for path in made if path.is_file()) == sorted(f"{s}\n" for _, s in SAVES[:200])
+
+
+def test_the_names_of_listed_saves_are_decoded_by_tasks(spark, tmp_path, capsys):
+    saves = dict(SAVES[:20]) | {"an empty one.json": ""}
+    folder = write_files(tmp_path / "saves", saves)
+    names = listed_files(spark.read.load(folder, "binaryFile")).select(file_name(spark, folder, "uri"))
+    assert tuples(names) == [(name,) for name in saves]
+    names.explain()
+    assert "LocalTableScan" not in capsys.readouterr().out

@@ -20,6 +20,9 @@ COUNTERS = ("stock_initial", "stock_actuel")
 # Spark counts every file as at least 4 MiB, which would start a task for each 32 small saves.
 _OPEN_COST = "64k"
 
+# The entries of a large save are stored in several files, so that later tasks share them without a shuffle.
+_IN_PIECES = {"maxRecordsPerFile": "100000"}
+
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stock in the JSON files below `folder`, with the `file_name` that each entry comes from."""
@@ -30,7 +33,7 @@ def load_snapshot(spark: SparkSession, folder: str, unreadable: str) -> DataFram
     """`read_snapshot`, which also stores the names of the files that cannot be read in `unreadable`."""
     files, root = _scan(spark, folder)
     with by_default(spark, "spark.sql.files.openCostInBytes", _OPEN_COST):
-        parsed = materialize(_parse_scan(files, root).hint("rebalance"))
+        parsed = materialize(_parse_scan(files, root), options=_IN_PIECES)
     # From the listing, since a scan passes over the files of length zero that an interrupted save leaves.
     names = listed_files(files).select(file_name(spark, root, "uri").alias("file_name"))
     readable = parsed.where("is_readable").select("file_name").distinct()
@@ -56,9 +59,12 @@ def parse_snapshot_files(files: DataFrame) -> DataFrame:
     entries = with_many_members(files, "content").selectExpr(
         "file_name", "members IS NOT NULL AS is_readable", "members"
     )
-    counters = (json_integer(F.try_variant_get("entry", f"$.{name}", "variant")).alias(name) for name in COUNTERS)
-    return entries.selectExpr("file_name", "is_readable", "explode_outer(members) AS (isbn, entry)").select(
-        "file_name", "is_readable", "isbn", F.struct(*counters).alias("counters")
+    counters = (json_integer(F.col(name)).alias(name) for name in COUNTERS)
+    return (
+        entries.selectExpr("file_name", "is_readable", "explode_outer(members) AS (isbn, entry)")
+        # Columns of their own, or each would be copied out of its entry once for its type and again for its value.
+        .withColumns({name: F.try_variant_get("entry", f"$.{name}", "variant") for name in COUNTERS})
+        .select("file_name", "is_readable", "isbn", F.struct(*counters).alias("counters"))
     )
 
 

@@ -12,7 +12,7 @@ from shelfstream.sources import archives, snapshots
 from shelfstream.sources.files import file_name, listed_files
 from shelfstream.sources.tables import TABLE_SCHEMAS, table_path
 from shelfstream.streaming.live_stock import start_from_snapshot
-from tests.support import store, table, tuples, write_files
+from tests.support import setting, store, table, tuples, write_files
 
 SAVES = [(f"{number:04}.json", json.dumps({str(number % 3): {"stock_actuel": number}})) for number in range(3000)]
 
@@ -94,3 +94,25 @@ def test_the_names_of_listed_saves_are_decoded_by_tasks(spark, tmp_path, capsys)
     assert tuples(names) == [(name,) for name in saves]
     names.explain()
     assert "LocalTableScan" not in capsys.readouterr().out
+
+
+def test_all_tasks_share_the_restoring_evenly(spark, tmp_path):
+    saves = table(spark, TABLE_SCHEMAS["stock_files"], SAVES)
+    with setting(spark, "spark.sql.shuffle.partitions", "20"):
+        with patch.object(type(saves), "foreachPartition", autospec=True) as write:
+            archives.restore_snapshot(saves, f"{tmp_path}/files")
+        tasks = write.call_args.args[0].selectExpr("spark_partition_id() AS task")
+        loads = [n_saves for _, n_saves in tasks.groupBy("task").count().collect()]
+    assert (len(loads), sum(loads)) == (20, len(SAVES))
+    assert max(loads) <= 1.5 * min(loads)
+
+
+def test_a_large_save_is_spread_over_files_without_a_shuffle(spark, tmp_path, capsys):
+    large = json.dumps({str(number): {"stock_actuel": 1} for number in range(250_000)})
+    saves = write_files(tmp_path / "saves", {"1.json": large, "2.json": '{"7": {"stock_actuel": 5}}'})
+    with patch.object(snapshots, "materialize", wraps=snapshots.materialize) as stored:
+        stock = snapshots.load_snapshot(spark, saves, f"{tmp_path}/unreadable")
+    assert tuples(stock, "count(*)", "sum(stock_actuel)") == [(250_000, 250_004)]
+    assert max(spark.read.parquet(file).count() for file in stock.inputFiles()) <= 100_000
+    stored.call_args.args[0].explain()
+    assert "Exchange" not in capsys.readouterr().out

live_book_serving: build the answers once, straight from the ledger

Symptom: the query read 29.4 million rows to answer requests against 2 million movements.
Evidence: the event log shows every stop of the stream answering all requests, though only the last answers are returned, and each time copying the ledger into a scratch timeline first.
Fix: answer after the last run only, and store just the requested books; the ledger is read where it lies and its window feeds the book join directly. Hot books are still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1910 -> 1536 s, shuffle 3.26 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 9.97 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5752 -> 4388 s, shuffle 19.50 -> 15.63 GB, spill 0.00 -> 0.00 GB, read 68.41 -> 59.44 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1879 -> 1565 s, shuffle 3.19 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 9.18 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.ordered import numbered
-from shelfstream.operators.skew import explode_range, lookup
+from shelfstream.operators.skew import explode_range, find_hot_keys, lookup
 from shelfstream.operators.stock import stock_as_of
 from shelfstream.schemas import BOOK_ATTRIBUTES, BOOK_ROUTE, PAGE_ROUTE, STOCK_ROUTE
 from shelfstream.scratch import materialize
@@ -99,14 +99,18 @@ def _on_pages(requests: DataFrame, listed: DataFrame, n_books: int) -> DataFrame
 def answer_as_of(requests: DataFrame, view: DataFrame, changes: DataFrame) -> DataFrame:
     """The books of each book or page request, with their stock at the moment of the request.
 
-    `view` is stored, and holds the stock from before all `changes`. A request that gets no book has the book number 0.
+    `view` holds the stock from before all `changes`, and both are stored. A request that gets no book has the book
+    number 0.
     """
     listed = materialize(numbered(view, ["first_seq"], "book_no"))
     numbers = listed.select("book_no", "isbn")
     named = requests.where(f"route = '{BOOK_ROUTE}' AND isbn <> ''").select("request_id", "received_at", "isbn")
-    wanted = lookup(named, numbers, ["isbn"], "inner").unionByName(_on_pages(requests, numbers, view.count()))
-    stocked = stock_as_of(wanted, changes).rows.where("request_id IS NOT NULL")
-    found = lookup(materialize(stocked.select("request_id", "book_no", "live_stock")), listed, ["book_no"])
+    paged = _on_pages(requests, numbers, view.count())
+    wanted = materialize(lookup(named, numbers, ["isbn"], "inner").unionByName(paged))
+    stocked = stock_as_of(wanted, changes, are_stored=True).rows.where("request_id IS NOT NULL")
+    # `stocked` names the same books, but a sample of it would compute the whole timeline.
+    hot = find_hot_keys(wanted.select("request_id", "book_no"), ["book_no"])
+    found = lookup(stocked.select("request_id", "book_no", "live_stock"), listed, ["book_no"], hot=hot)
     return (
         requests.where(f"route IN ('{BOOK_ROUTE}', '{PAGE_ROUTE}')")
         .select("request_id", "route")

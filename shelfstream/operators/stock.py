@@ -100,14 +100,17 @@ def message_ledger(opening: DataFrame, messages: DataFrame) -> DataFrame:
     return history.rows.selectExpr("seq", "isbn", f"bigint(least(stock_actuel, {_LARGEST_STOCK})) AS stock_actuel")
 
 
-def stock_as_of(asked: DataFrame, changes: DataFrame) -> OrderedGroups:
+def stock_as_of(asked: DataFrame, changes: DataFrame, are_stored: bool = False) -> OrderedGroups:
     """Requests `(request_id, isbn, received_at)` with `live_stock`, null if the book has not moved by then.
 
     It is the `stock_actuel` of the highest `seq` among the `changes` logged up to that moment. Both are merged
     into one timeline per book, so nothing is ever paired. The changes stay on it, without a `request_id`.
+    Splitting hot books reads the timeline several times, so it is copied first unless both inputs `are_stored`.
     """
     moments = changes.selectExpr("isbn", "logged_at AS received_at", "struct(seq, stock_actuel) AS change")
-    timeline = materialize(moments.unionByName(asked, allowMissingColumns=True))
+    timeline = moments.unionByName(asked, allowMissingColumns=True)
+    if not are_stored:
+        timeline = materialize(timeline)
     return (
         ordered_groups(timeline, ["isbn"], ["received_at", "change IS NULL", "ifnull(change.seq, request_id)"])
         .earlier(latest=("max", "change"))

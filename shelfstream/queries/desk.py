@@ -12,6 +12,7 @@ from shelfstream.sources.archives import deliver, periods
 from shelfstream.sources.files import Location
 from shelfstream.sources.stored import BatchLog
 from shelfstream.streaming import availability, desk
+from shelfstream.streaming.runner import RestartedJob
 
 
 def library_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,9 @@ def live_book_serving(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every book and page request, with the stock that the streamed log had reached at its moment."""
     data = Warehouse(spark, folder)
     inputs = map(data.path, ("desk_requests", "catalogue", "opening_stock"))
-    return data.replay("movements", "seq", availability.start_book_serving, *inputs)
+    job = RestartedJob(availability.start_book_serving)
+    data.replay("movements", "seq", job.start, *inputs)
+    return job.finish()
 
 
 def stream_live_admission(spark: SparkSession, folder: str) -> DataFrame:

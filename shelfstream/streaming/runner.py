@@ -46,6 +46,22 @@ class RunningJob:
             query.stop()
 
 
+class RestartedJob:
+    """A job that is run several times for the result of its last run. Its `finish` must store nothing lasting."""
+
+    def __init__(self, start: Callable[..., RunningJob]):
+        self._start = start
+
+    def start(self, spark: SparkSession, *locations: str) -> RunningJob:
+        """Start the job's next run, which returns no rows when it ends."""
+        self._latest = self._start(spark, *locations)
+        return RunningJob(self._latest.queries, lambda: spark.range(0))
+
+    def finish(self) -> DataFrame:
+        """The result of the latest run, which must have ended."""
+        return self._latest.finish()
+
+
 def start_batches(
     stream: DataFrame, handle: BatchHandler, output: str, every: str | None, finish: Callable[[], DataFrame]
 ) -> RunningJob:

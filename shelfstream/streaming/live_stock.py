partitioned_topic_delivery: compute each batch's inputs once

Symptom: 400,000 records caused 306 MB of shuffle, and every batch read the stored stock twice.
Evidence: the event log shows the whole records deduplicated four times per batch, once for each pass of the search for repeats, then shuffled with their payloads for its join. Outcomes and stock each rebuilt the stock before the batch.
Fix: reuse both within the batch. Records are deduplicated and decoded before the search, keeping the payload only for dead letters, and one read of the stock serves both writes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1491 -> 1362 s, shuffle 3.44 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 21.61 -> 8.07 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 178 -> 177 MB; at 6 GB of input CPU 3730 -> 3243 s, shuffle 19.98 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 128.90 -> 48.00 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 403 -> 361 MB; with hot keys, at 1 GB of input CPU 1567 -> 1412 s, shuffle 3.44 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 21.61 -> 8.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 178 -> 177 MB.

@@ -27,9 +27,15 @@ def seed(stock: KeyedTable, opening: DataFrame) -> None:
     stock.initialize(counters.selectExpr("*", *tallies, "FALSE AS unreliable"))
 
 
-def apply_messages(stock: KeyedTable, decoded: DataFrame, step: int, are_repairs: bool = False) -> None:
-    """Store the stock that some messages leave. Raises if one is older than the stored stock, and no repair."""
-    before = stock.read(before=step, matching=decoded.select("isbn"))
+def apply_messages(
+    stock: KeyedTable, decoded: DataFrame, step: int, are_repairs: bool = False, before: DataFrame | None = None
+) -> None:
+    """Store the stock that some messages leave. Raises if one is older than the stored stock, and no repair.
+
+    A caller that has already read their books' stock for this step passes it as `before`.
+    """
+    if before is None:
+        before = stock.read(before=step, matching=decoded.select("isbn"))
     changed = apply_summaries(before, summarize(decoded)).selectExpr(
         "isbn",
         "ifnull(stock_initial, 0) AS stock_initial",

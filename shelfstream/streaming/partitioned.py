@@ -57,14 +57,30 @@ def start_partitioned_stock(
         unread = placed.where("record_offset >= ifnull(next_offset, 0)").withColumn("seq", seq)
         same_ids = F.col("message_id").between(*records.selectExpr("min(message_id)", "max(message_id)").first())
         earlier = outcomes.read().where(same_ids).withColumn("seq", seq)
-        with cached(decode(mark_repeats(unread.distinct(), earlier, ["message_id"]))) as decoded:
-            firsts = decoded.where("NOT repeated")
-            letters.append(dead_letters(firsts.where("isbn IS NULL")), batch)
-            after = message_ledger(stock.read(before=batch, matching=firsts.select("isbn")), firsts).drop("isbn")
+        # Looking for repeats reads its input several times, so it gets rows that are already distinct and narrow.
+        with (
+            cached(_without_payloads(decode(unread.distinct()))) as decoded,
+            cached(mark_repeats(decoded, earlier, ["message_id"])) as marked,
+        ):
+            store(marked, batch)
+
+    def store(marked: DataFrame, batch: int) -> None:
+        firsts = marked.where("NOT repeated")
+        letters.append(dead_letters(firsts.where("isbn IS NULL")), batch)
+        with cached(stock.read(before=batch, matching=firsts.select("isbn"))) as before:
+            after = message_ledger(before, firsts).drop("isbn")
             outcome = F.expr("CASE WHEN repeated THEN 'repeat' WHEN isbn IS NULL THEN 'skipped' ELSE 'applied' END")
-            outcomes.append(decoded.join(after, "seq", "left").withColumn("outcome", outcome), batch)
-            apply_messages(stock, firsts, batch)
-            reached = decoded.groupBy("partition_no").agg(F.expr("max(record_offset) + 1 AS next_offset"))
-            positions.upsert(reached, batch)
+            outcomes.append(marked.join(after, "seq", "left").withColumn("outcome", outcome), batch)
+            apply_messages(stock, firsts, batch, before=before)
+        reached = marked.groupBy("partition_no").agg(F.expr("max(record_offset) + 1 AS next_offset"))
+        positions.upsert(reached, batch)
 
     return start_batches(stream_folder(spark, topic, schemas.RECORDS), apply, output, every, outcomes.read)
+
+
+def _without_payloads(decoded: DataFrame) -> DataFrame:
+    """Each record's place and movement. Only one without an ISBN keeps what its dead letter needs."""
+    as_received = (f"IF(isbn IS NULL, {name}, NULL) AS {name}" for name in ("msg_key", "msg_value", "logged_at"))
+    return decoded.selectExpr(
+        "partition_no", "record_offset", "message_id", "seq", "isbn", "action", "quantite", "reason", *as_received
+    )

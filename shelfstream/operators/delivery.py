@@ -44,27 +44,47 @@ def records_by_position(lines: DataFrame) -> DataFrame:
     return bind_by_position(lines.where(_IS_RECORD).select("line"))
 
 
+def with_positions(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines that are records, with the `positions` of the columns by their file's line 1 in `headers`."""
+    return lookup(lines.where(_IS_RECORD), broadcast_if_few(materialize(_column_positions(headers))), ["file_name"])
+
+
 def records_by_name(lines: DataFrame) -> DataFrame:
-    """Text records whose fields bind by their file's header; what is missing is empty."""
-    positions = broadcast_if_few(materialize(_column_positions(lines)))
+    """Text records whose fields bind by their file's header; what is missing is empty.
+
+    Finding the headers takes a pass over the lines, unless they come `with_positions`.
+    """
+    records = lines if "positions" in lines.columns else with_positions(lines, headers=lines)
     columns = {
         name: field_at("fields", F.expr(f"positions[{place}]")) for place, name in enumerate(CATALOGUE_COLUMNS)
     }
     return (
-        lookup(lines.where(_IS_RECORD), positions, ["file_name"])
-        .withColumn("fields", computed_once(split_fields("line")))
+        records.withColumn("fields", computed_once(split_fields("line")))
         .withColumns(columns)
         .drop("line", "fields", "positions")
     )
 
 
-def file_summaries(lines: DataFrame) -> DataFrame:
-    """Per file, its numbers of lines and records, and whether its header names every catalogue column."""
-    complete = F.size(F.array_except(F.lit(list(CATALOGUE_COLUMNS)), split_fields("line"))) == 0
-    return lines.groupBy("file_name").agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr(f"count_if({_IS_RECORD}) AS n_records"),
-        F.bool_or(F.when(F.col("line_no") == 1, complete).otherwise(False)).alias("header_ok"),
+def line_tallies(lines: DataFrame) -> DataFrame:
+    """`n_lines` and `n_records` per file. Line 1 is counted apart, under its text as `header`."""
+    return lines.groupBy("file_name", F.expr("IF(line_no = 1, line, NULL) AS header")).agg(
+        F.expr("count(*) AS n_lines"), F.expr(f"count_if({_IS_RECORD}) AS n_records")
+    )
+
+
+def header_lines(tallies: DataFrame) -> DataFrame:
+    """Each file's line 1 from the `line_tallies`, as often as it was delivered."""
+    copies = "explode(array_repeat(header, int(n_lines))) AS line"
+    return tallies.where("header IS NOT NULL").selectExpr("file_name", "1 AS line_no", copies)
+
+
+def file_summaries(tallies: DataFrame) -> DataFrame:
+    """Per file of the `line_tallies`, its lines and records, and whether its header names every catalogue column."""
+    complete = F.size(F.array_except(F.lit(list(CATALOGUE_COLUMNS)), split_fields("header"))) == 0
+    return tallies.groupBy("file_name").agg(
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("sum(n_records) AS n_records"),
+        F.bool_or(F.isnotnull("header") & complete).alias("header_ok"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfstream.functions.casts import as_bigint, as_date_in
 from shelfstream.functions.text import trimmed
 from shelfstream.operators.catalogue import trimmed_holdings
-from shelfstream.operators.skew import lookup
+from shelfstream.operators.skew import hot_keys_by_count, lookup
 from shelfstream.schemas import BOOK_ATTRIBUTES, CATALOGUE_COLUMNS
 
 # Accepted date formats, the preferred reading first.
@@ -60,9 +60,9 @@ def copies_verdict(catalogue: DataFrame) -> DataFrame:
     return verdict(_with_faults(trimmed_holdings(catalogue)), "bad_copies")
 
 
-def verdicts(catalogue: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
-    """The checks `duplicate_isbn`, `dates` and `copies`, from a single pass over the catalogue."""
-    per_isbn = (
+def isbn_tallies(catalogue: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
+    """Per trimmed ISBN, its `n_rows` and how many of them have bad `dates` and `copies`."""
+    return (
         _with_faults(trimmed_holdings(catalogue), date_formats)
         .groupBy("isbn")
         .agg(
@@ -71,7 +71,15 @@ def verdicts(catalogue: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> D
             F.expr("count_if(bad_copies) AS copies"),
         )
     )
-    totals = per_isbn.selectExpr(
+
+
+def verdicts(
+    catalogue: DataFrame, date_formats: Sequence[str] = ISO_DATES, tallies: DataFrame | None = None
+) -> DataFrame:
+    """The checks `duplicate_isbn`, `dates` and `copies`, from one pass over the catalogue or its `isbn_tallies`."""
+    if tallies is None:
+        tallies = isbn_tallies(catalogue, date_formats)
+    totals = tallies.selectExpr(
         "sum(n_rows) AS n_rows",
         "sum(n_rows) FILTER (WHERE n_rows > 1) AS duplicate_isbn",
         "sum(dates) AS dates",
@@ -81,11 +89,18 @@ def verdicts(catalogue: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> D
     return checks.selectExpr("check_name", "n_rows", "n_bad", "n_bad = 0 AS ok")
 
 
-def repeated_isbn_rows(catalogue: DataFrame) -> DataFrame:
-    """Every row whose trimmed ISBN (`isbn_key`) is on `n_same` rows, two or more."""
+def repeated_isbn_rows(catalogue: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """Every row whose trimmed ISBN (`isbn_key`) is on `n_same` rows, two or more.
+
+    Given its stored `isbn_tallies`, the catalogue is neither counted again nor sampled for hot ISBNs.
+    """
     keyed = catalogue.withColumn("isbn_key", trimmed("isbn"))
-    repeated = keyed.groupBy("isbn_key").agg(F.expr("count(*) AS n_same")).where("n_same > 1")
-    return lookup(keyed, repeated, ["isbn_key"], "inner").selectExpr(*keyed.columns, "n_same")
+    if tallies is None:
+        counts, hot = keyed.groupBy("isbn_key").agg(F.expr("count(*) AS n_same")), None
+    else:
+        counts = tallies.selectExpr("isbn AS isbn_key", "n_rows AS n_same")
+        hot = hot_keys_by_count(counts, ["isbn_key"], "n_same")
+    return lookup(keyed, counts.where("n_same > 1"), ["isbn_key"], "inner", hot).selectExpr(*keyed.columns, "n_same")
 
 
 def conflicts(catalogue: DataFrame) -> DataFrame:

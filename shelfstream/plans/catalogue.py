@@ -15,7 +15,7 @@ from shelfstream.operators.catalogue import (
     rejected_holdings,
     typed_holdings,
 )
-from shelfstream.operators.delivery import file_summaries, records_by_name
+from shelfstream.operators.delivery import file_summaries, header_lines, line_tallies, records_by_name, with_positions
 from shelfstream.operators.serving import book_view
 from shelfstream.scratch import materialize, short_lived_scratch
 from shelfstream.sources.deliveries import delivered_files, read_delivery
@@ -40,18 +40,20 @@ def land(lines: DataFrame, files: DataFrame, landed: str) -> DataFrame:
     The earlier copy is replaced only once the new one has been read back and found complete.
     """
     spark, columns = lines.sparkSession, ("row_seq", *schemas.CATALOGUE_COLUMNS, "file_name", "line_no")
-    records = records_by_name(lines).selectExpr(*columns).sortWithinPartitions("row_seq")
+    tallies = materialize(line_tallies(lines))
+    placed = with_positions(lines, header_lines(tallies))
+    records = records_by_name(placed).selectExpr(*columns).sortWithinPartitions("row_seq")
     with replacing(spark, landed) as aside:
         records.write.parquet(aside)
-        return reconcile(lines, files, spark.read.schema(records.schema).parquet(aside))
+        return reconcile(tallies, files, spark.read.schema(records.schema).parquet(aside))
 
 
-def reconcile(lines: DataFrame, files: DataFrame, landed: DataFrame) -> DataFrame:
-    """The manifest, with a row for each of `files`. Raises `LandingError` if a file's record count is off."""
+def reconcile(tallies: DataFrame, files: DataFrame, landed: DataFrame) -> DataFrame:
+    """The manifest, with a row for each of `files`. Raises `LandingError` if a count differs from `line_tallies`."""
     arrived = landed.groupBy("file_name").agg(
         F.expr("count(*) AS n_landed"), F.expr("count(DISTINCT nullif(isbn, '')) AS n_isbns")
     )
-    counted = files.join(file_summaries(lines), "file_name", "left").join(arrived, "file_name", "full")
+    counted = files.join(file_summaries(tallies), "file_name", "left").join(arrived, "file_name", "full")
     manifest = materialize(counted.fillna(0).fillna(False))
     if wrong := manifest.where("n_landed <> n_records").first():
         raise LandingError(f"{wrong.file_name} has {wrong.n_records} records but {wrong.n_landed} landed")
@@ -63,8 +65,10 @@ def verify(
 ) -> DataFrame:
     """Check the landed catalogue for repeated ISBNs, unreadable dates and counts that are not integers."""
     holdings = spark.read.parquet(catalogue)
-    write_table(quality.repeated_isbn_rows(holdings), f"{output}/repeated_isbns")
-    return write_table(quality.verdicts(holdings, date_formats), f"{output}/verdicts")
+    with short_lived_scratch(spark):
+        tallies = materialize(quality.isbn_tallies(holdings, date_formats))
+        write_table(quality.repeated_isbn_rows(holdings, tallies), f"{output}/repeated_isbns")
+        return write_table(quality.verdicts(holdings, date_formats, tallies), f"{output}/verdicts")
 
 
 def normalize_dates(
